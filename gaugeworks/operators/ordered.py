@@ -100,7 +100,7 @@ def with_running(
     return with_columns(
         within_slice.join(F.broadcast(carried), F.expr(same_stretch), "left"),
         **{name: each.combined.format(near=name, far=f"_carried_{name}") for name, each in aggregates.items()},
-    ).drop(*carried.columns)
+    ).drop("_slice", *carried.columns)
 
 
 def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

@@ -72,7 +72,8 @@ def day_profiles(readings: DataFrame) -> DataFrame:
 def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 0) -> tuple[DataFrame, DataFrame]:
     """The profiles with a k-means `cluster_no`, and each cluster's number of `days` and `mean_profile`."""
     profiles = materialize(profiles)
-    if profiles.isEmpty():
+    clusters = profiles.select("profile").distinct().limit(clusters).count()
+    if clusters < 2:
         assigned = with_columns(profiles, cluster_no="0")
     else:
         kmeans = KMeans(k=clusters, seed=seed, tol=0.01, predictionCol="cluster_no")

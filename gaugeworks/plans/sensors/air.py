@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeworks.functions import exprs, stacked, with_columns
+from gaugeworks.functions import exprs, quoted, stacked, with_columns
 from gaugeworks.functions.numbers import floor_div, strict_greatest
 from gaugeworks.functions.times import HOUR, from_micros, to_micros
 from gaugeworks.operators.ordered import Running, with_row_number, with_running
@@ -18,7 +18,7 @@ _WORST_ROOM_NO = f"int(array_position(array({', '.join(AIR_VALUES)}), {_WORST_AI
 
 
 def _room_name(room_no: str) -> str:
-    return f"element_at(array{ROOMS}, {room_no})"
+    return f"elt({room_no}, {', '.join(map(quoted, ROOMS))})"
 
 
 def ranked_by_air(readings: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from gaugeworks.streaming.runner import catch_up_in_batches, keep_current
 from gaugeworks.workspace import Workspace, materialize
 
 _READING_COLUMNS = "reading_id BIGINT, home_id BIGINT, ts TIMESTAMP_NTZ"
+_IS_FRESH = "newest_ts IS NULL OR ts > newest_ts"
 
 
 def keep_first_readings(readings: DataFrame, workspace: Workspace) -> DataFrame:
@@ -50,7 +51,7 @@ def stream_distinct_readings(spark: SparkSession, data_dir: str, workspace: Work
 def _with_newest_before(batch: DataFrame, remembered: DataFrame) -> DataFrame:
     """Both sets of readings with `newest_ts`, the home's greatest time among those that arrived before.
 
-    Remembered readings have no `landed_at`, which puts them first.
+    Readings that land together are taken in order of time. Those without `landed_at` come first.
     """
     readings = batch.unionByName(remembered, allowMissingColumns=True)
     return with_running(readings, ["home_id"], ["landed_at", "ts", "reading_id"], {"newest_ts": Running.highest("ts")})
@@ -68,7 +69,7 @@ def raise_humidity_alerts(readings: DataFrame, workspace: Workspace) -> DataFram
 
     def check(batch: DataFrame, batch_id: int) -> None:
         judged = _with_newest_before(batch, recent.read())
-        fresh = materialize(judged.where("newest_ts IS NULL OR ts > newest_ts").drop("landed_at", "newest_ts"))
+        fresh = materialize(judged.where(_IS_FRESH).drop("landed_at", "newest_ts"))
         # The remembered readings are a home's first few here, so they cannot raise an alert again.
         alerts.append(humidity_jumps(fresh), batch_id)
         recent.replace_partitions(top_per_key(fresh, ["home_id"], ["ts DESC"], READINGS_BACK, "age"), batch_id)
@@ -88,15 +89,15 @@ def flag_late_readings(readings: DataFrame, workspace: Workspace, allowed_second
     """Append to `late_readings` those that land too far behind their home's newest time, and return that table."""
     lateness = "newest_ts TIMESTAMP_NTZ, behind_seconds DOUBLE"
     late = VersionedTable(workspace, "late_readings", f"{_READING_COLUMNS}, {lateness}")
-    newest = VersionedTable(workspace, "newest_times", "home_id BIGINT, ts TIMESTAMP_NTZ")
+    newest = VersionedTable(workspace, "newest_times", "home_id BIGINT, landed_at TIMESTAMP_NTZ, ts TIMESTAMP_NTZ")
 
     def check(batch: DataFrame, batch_id: int) -> None:
-        remembered = newest.read()
-        # Readings that land together are taken in order of time, so none of them makes another late.
-        judged = with_columns(_with_newest_before(batch, remembered), behind_seconds=seconds_between("ts", "newest_ts"))
-        late.append(judged.where(f"behind_seconds > {allowed_seconds}"), batch_id)
-        times = batch.select("home_id", "ts").union(remembered)
-        newest.replace_partitions(times.groupBy("home_id").agg(*exprs("max(ts) AS ts")), batch_id)
+        judged = materialize(_with_newest_before(batch, newest.read()))
+        behind = with_columns(judged, behind_seconds=seconds_between("ts", "newest_ts"))
+        late.append(behind.where(f"behind_seconds > {allowed_seconds}"), batch_id)
+        # The last landing may go on in the next batch, which must then be judged by the one before.
+        advances = judged.where(_IS_FRESH).groupBy("home_id", "landed_at").agg(*exprs("max(ts) AS ts"))
+        newest.replace_partitions(top_per_key(advances, ["home_id"], ["landed_at DESC"], 2, "age"), batch_id)
 
     catch_up_in_batches(timed(readings, [], ["landed_at"]), workspace.path("progress", "late_readings"), check)
     return late.read()

@@ -5,6 +5,7 @@ import pytest
 
 from gaugeworks.session import build_session
 from gaugeworks.workspace import Workspace
+from tests.awkward import awkward_folder
 from tests.support import DataFolder
 
 
@@ -38,3 +39,9 @@ def workspace(spark):
 def data(tmp_path):
     """A data folder whose input tables start out empty."""
     return DataFolder(tmp_path / "data")
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory):
+    """The path of a data folder full of odd rows."""
+    return awkward_folder(tmp_path_factory.mktemp("awkward")).path

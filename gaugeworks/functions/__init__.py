@@ -21,6 +21,11 @@ def quoted(text: str) -> str:
     return f"'{escaped}'"
 
 
+def bound(name: str, value: str, body: str) -> str:
+    """`body` with `name` standing for `value`, which is computed once however often `body` uses it."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def with_columns(rows: DataFrame, **expressions: str) -> DataFrame:
     """Add or replace columns, each given as a SQL expression."""
     return rows.withColumns({name: F.expr(expression) for name, expression in expressions.items()})

@@ -1,22 +1,22 @@
 """Landing the sensor topic as JSON lines, and the tables over them.
 
-A landed line holds the message's `msg_offset`, its `home_id` and either `reading`, the JSON object
-that was sent, or `unreadable`, the text of a value that is no JSON object.
+A landed line is a JSON object of the message's `msg_offset`, its `home_id` and its `msg_value` exactly
+as it was sent. Nothing is judged on the way in, so nothing is lost; types are applied on reading.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeworks.functions import exprs, quoted
-from gaugeworks.plans.sensors.messages import TYPED_FIELDS, sensor_messages, with_reading
+from gaugeworks.functions import exprs, quoted, with_columns
+from gaugeworks.plans.sensors.messages import sensor_messages, typed_readings_sql, with_typed_fields
 from gaugeworks.registry import job
 from gaugeworks.schemas import MEASURE_COLUMNS, MEASURES, SENSOR_TOPIC
 from gaugeworks.sources.inputs import stream_table
 from gaugeworks.sources.topics import first_deliveries
 from gaugeworks.sources.versioned import VersionedTable, store_table
 from gaugeworks.streaming.runner import catch_up
-from gaugeworks.workspace import Workspace
+from gaugeworks.workspace import Workspace, materialize
 
-LANDED_COLUMNS = "msg_offset BIGINT, home_id BIGINT, reading VARIANT, unreadable STRING"
+LANDED_COLUMNS = "msg_offset BIGINT, home_id BIGINT, msg_value STRING"
 
 
 def landing_folder(workspace: Workspace) -> str:
@@ -26,8 +26,8 @@ def landing_folder(workspace: Workspace) -> str:
 
 def land_sensor_messages(stream: DataFrame, workspace: Workspace) -> None:
     """Land every sensor message that has not landed yet, and return when all have."""
-    lines = with_reading(first_deliveries(sensor_messages(stream))).selectExpr(
-        "msg_offset", "home_id", "reading", "nvl2(reading, NULL, msg_value) AS unreadable", "partition_id AS partition"
+    lines = first_deliveries(sensor_messages(stream)).selectExpr(
+        "msg_offset", "home_id", "msg_value", "partition_id AS partition"
     )
     writer = lines.writeStream.format("json").partitionBy("partition").option("path", landing_folder(workspace))
     catch_up(workspace.spark, {workspace.path("progress", "sensor_landing"): writer})
@@ -43,8 +43,7 @@ def register_sensor_table(workspace: Workspace) -> str:
     table, view = f"{database}.sensor_data", f"{database}.sensor_readings"
     location = quoted(landing_folder(workspace))
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({LANDED_COLUMNS}) USING json LOCATION {location}")
-    typed = f"SELECT home_id, {', '.join(TYPED_FIELDS)} FROM {table} WHERE reading IS NOT NULL"
-    spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS {typed}")
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS {typed_readings_sql(table)}")
     spark.catalog.refreshTable(table)
     return view
 
@@ -64,10 +63,12 @@ def compact_landed(workspace: Workspace) -> DataFrame:
     Lines without a JSON object are set aside in the table `unreadable_lines`.
     """
     landed = workspace.spark.read.schema(f"{LANDED_COLUMNS}, `partition` BIGINT").json(landing_folder(workspace))
-    store_table(landed.where("reading IS NULL").drop("reading"), workspace, "unreadable_lines")
+    typed = with_columns(with_typed_fields(landed), readable="reading IS NOT NULL")
+    parsed = materialize(with_columns(typed, msg_value="if(readable, NULL, msg_value)").drop("reading"))
+    store_table(parsed.where("NOT readable").select(landed.columns), workspace, "unreadable_lines")
     columns = f"home_id BIGINT, ts TIMESTAMP_NTZ, {MEASURE_COLUMNS}"
     compacted = VersionedTable(workspace, "compacted_readings", columns, partition_by="date(ts)")
-    compacted.replace_partitions(landed.where("reading IS NOT NULL").selectExpr("home_id", *TYPED_FIELDS))
+    compacted.replace_partitions(parsed.where("readable"))
     return compacted.read()
 
 

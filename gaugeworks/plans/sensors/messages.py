@@ -2,13 +2,31 @@
 
 from pyspark.sql import DataFrame
 
-from gaugeworks.functions.json_values import field, float_field, holds_number, time_field, with_json_object
+from gaugeworks.functions import quoted, with_costly_column
+from gaugeworks.functions.json_values import fields_as_text, typed_fields
+from gaugeworks.functions.times import parsed_time
 from gaugeworks.schemas import MEASURES, SENSOR_FIELDS, SENSOR_TOPIC
 
-# The typed columns of a parsed message. A field that cannot be read is null and harms no other.
-TYPED_FIELDS = (
-    f"{time_field('reading', 'timestamp')} AS ts",
-    *(f"{float_field('reading', measure)} AS {measure}" for measure in MEASURES),
+_PLAIN_DECIMAL = quoted(r"\A-?[0-9]++(?:\.[0-9]++)?\z")
+
+# `reading` holds the sensor fields as text and is null unless the value is a JSON object. An exponent
+# is fine in a JSON number but not inside a string, so a message that has one is asked for its `numbers`.
+_PARSING_STEPS = {
+    "reading": fields_as_text("msg_value", SENSOR_FIELDS),
+    "numbers": f"""if(
+        contains(upper(concat_ws('', {", ".join(f"reading.{measure}" for measure in MEASURES)})), 'E'),
+        filter({typed_fields("msg_value")}, field -> field.type = 'number').name,
+        array())""",
+}
+
+
+def _is_number(measure: str) -> str:
+    return f"(reading.{measure} RLIKE {_PLAIN_DECIMAL} OR array_contains(numbers, '{measure}'))"
+
+
+_TYPED_FIELDS = (
+    f"{parsed_time('reading.timestamp')} AS ts",
+    *(f"try_cast(if({_is_number(measure)}, reading.{measure}, NULL) AS FLOAT) AS {measure}" for measure in MEASURES),
 )
 
 
@@ -17,14 +35,21 @@ def sensor_messages(messages: DataFrame) -> DataFrame:
     return messages.where(messages["topic"] == SENSOR_TOPIC)
 
 
-def with_reading(messages: DataFrame) -> DataFrame:
-    """Add `reading`: the value as a parsed JSON object, or null if it is not one."""
-    return with_json_object(messages, "msg_value", "reading")
+def with_typed_fields(messages: DataFrame) -> DataFrame:
+    """Add `reading`, null unless `msg_value` is a JSON object, and from it `ts` and the twelve measures.
+
+    A measure is a JSON number or a string holding a plain decimal. Anything else is null and harms
+    no other field.
+    """
+    for name, expression in _PARSING_STEPS.items():
+        messages = with_costly_column(messages, name, expression)
+    return messages.selectExpr("*", *_TYPED_FIELDS).drop("numbers")
 
 
-def with_typed_fields(messages: DataFrame) -> DataFrame:
-    """Add `reading`, and from it `ts` and the twelve measures."""
-    return with_reading(messages).selectExpr("*", *TYPED_FIELDS)
+def typed_readings_sql(table: str) -> str:
+    """A query for `home_id`, `ts` and the measures of the JSON objects in a table of messages."""
+    steps = " ".join(f"LATERAL VIEW explode(array({step})) AS {name}" for name, step in _PARSING_STEPS.items())
+    return f"SELECT home_id, {', '.join(_TYPED_FIELDS)} FROM {table} {steps} WHERE reading IS NOT NULL"
 
 
 def placed_readings(messages: DataFrame) -> DataFrame:
@@ -34,16 +59,14 @@ def placed_readings(messages: DataFrame) -> DataFrame:
 
 def with_verdict(messages: DataFrame) -> DataFrame:
     """`with_typed_fields`, plus `verdict`: 'ok' or the first thing that is wrong with the message."""
-    absent = " OR ".join(f"{field('reading', name)} IS NULL" for name in SENSOR_FIELDS)
-    unreadable = " OR ".join(
-        f"({name} IS NULL AND {field('reading', name, 'string')} != '' AND NOT {holds_number('reading', name)})"
-        for name in MEASURES
-    )
+    any_null = " OR ".join(f"reading.{name} IS NULL" for name in SENSOR_FIELDS)
+    unreadable = " OR ".join(f"({measure} IS NULL AND reading.{measure} != '')" for measure in MEASURES)
     verdict = f"""CASE
         WHEN msg_value IS NULL OR msg_value = '' THEN 'empty'
         WHEN reading IS NULL THEN 'not_object'
         WHEN home_id IS NULL THEN 'no_home'
-        WHEN {absent} THEN 'missing_field'
+        WHEN ({any_null}) AND size(array_except(array{SENSOR_FIELDS}, json_object_keys(msg_value))) > 0
+            THEN 'missing_field'
         WHEN ts IS NULL THEN 'bad_timestamp'
         WHEN {unreadable} THEN 'bad_measure'
         ELSE 'ok'

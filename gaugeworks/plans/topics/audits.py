@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeworks.functions import exprs, quoted
-from gaugeworks.functions.json_values import json_type, with_json_object
+from gaugeworks.functions import exprs, quoted, with_costly_column
+from gaugeworks.functions.json_values import is_valid_json, typed_fields
 from gaugeworks.operators.ordered import with_previous
 from gaugeworks.operators.spans import consecutive_runs
 from gaugeworks.registry import job
@@ -60,10 +60,10 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_census(messages: DataFrame) -> DataFrame:
     """Per topic, top-level JSON field and type: how many messages have it, and when it was first and last seen."""
-    fields = with_json_object(first_deliveries(messages), "msg_value", "document").selectExpr(
-        "topic", "appended_at", "explode(CAST(document AS MAP<STRING, VARIANT>)) AS (field_name, value)"
-    )
-    return fields.groupBy(*exprs("topic", "field_name", f"{json_type('value')} AS json_type")).agg(
+    checked = with_costly_column(first_deliveries(messages), "is_json", is_valid_json("msg_value"))
+    parsed = with_costly_column(checked.where("is_json"), "fields", typed_fields("msg_value"))
+    fields = parsed.selectExpr("topic", "appended_at", "inline(fields)")
+    return fields.groupBy(*exprs("topic", "name AS field_name", "type AS json_type")).agg(
         *exprs("count(*) AS messages", "min(appended_at) AS first_seen", "max(appended_at) AS last_seen")
     )
 

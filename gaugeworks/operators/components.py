@@ -1,5 +1,8 @@
 """Connected components of a graph."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gaugeworks.functions import exprs
@@ -15,12 +18,30 @@ def connected_components(links: DataFrame) -> DataFrame:
     passes even for long chains, and a hub's links are never gathered in one task.
     """
     edges = links.where("one != other").selectExpr("greatest(one, other) AS high", "least(one, other) AS low")
-    edges = materialize(edges.distinct())
+    edges = materialize(edges.distinct().mapInArrow(_local_stars, edges.schema))
     while not _is_stars(edges):
         edges = materialize(_small_star(materialize(_large_star(edges))))
     return edges.selectExpr("high AS node", "low AS root")
 
 
+def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A head start: turn the edges that happen to share a batch into stars, which keeps the components as they are."""
+    for batch in batches:
+        parents = {}
+        for edge in zip(*batch.to_pydict().values()):
+            low, high = sorted(_root(parents, node) for node in edge)
+            parents[high] = low
+        stars = [{"high": node, "low": _root(parents, node)} for node in parents if parents[node] != node]
+        yield pa.RecordBatch.from_pylist(stars, batch.schema)
+
+
+def _root[Node](parents: dict[Node, Node], node: Node) -> Node:
+    while (parent := parents.setdefault(node, node)) != node:
+        parents[node] = parents[parent]
+        node = parents[node]
+    return node
+
+
 def _is_stars(edges: DataFrame) -> bool:
     ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)").groupBy("node")
     return ends.agg(*exprs("any(is_high) AND count(*) > 1 AS is_inner")).where("is_inner").isEmpty()

@@ -2,52 +2,67 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gaugeworks.functions import exprs, with_columns
-from gaugeworks.operators.joins import salted_join
-from gaugeworks.workspace import materialize
+from gaugeworks.operators.slicing import Cuts
 
-# Each refinement cuts a cell of time into 2**6 smaller ones.
-_REFINEMENT_BITS = 6
 
+def with_first_at_or_below(probes: DataFrame, points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `found_at` to each probe: the least `at` after its `after` whose `value` is at most its `level`.
 
-def with_first_at_or_below(
-    probes: DataFrame, points: DataFrame, keys: Sequence[str], probe_id: str, horizon: int, max_cell_points: int = 2048
-) -> DataFrame:
-    """Add `found_at` to each probe: the least `at` in `(after, after + horizon]` whose `value <= level`.
+    `probes` are distinct rows with the keys, `after` and `level`. `points` has the keys, a `point_id`
+    that is unique within a key, the integer `at` and a finite `value`.
 
-    `probes` has the keys, `probe_id`, `after` and `level`; `points` has the keys, `at` and `value`.
-    Comparing a probe with every point of its horizon is quadratic for a dense series. So time is cut
-    into ever finer cells until none is crowded, and at each stage a probe keeps just two cells: its
-    own and the first later one whose minimum is low enough.
+    A range join would compare each probe with every later point, which is quadratic for a dense series.
+    Here a probe visits two slices of the points at most: the one it starts in, and the first later one
+    whose minimum is low enough. Inside a slice the search takes logarithmic time.
     """
-    columns = probes.columns
-    shift = horizon.bit_length()
-    candidates = with_columns(probes, _cell=f"explode(sequence(after >> {shift}, after + {horizon} >> {shift}))")
-    while shift > 0 and not _cell_lows(points, keys, shift).where(f"_points > {max_cell_points}").isEmpty():
-        finer = max(shift - _REFINEMENT_BITS, 0)
-        lows = with_columns(_cell_lows(points, keys, finer), _cell=f"_part >> {shift - finer}")
-        own = f"_low <= level AND _part = after >> {finer}"
-        later = f"_low <= level AND _part > after >> {finer}"
-        kept = (
-            salted_join(materialize(candidates), lows, [*keys, "_cell"], probe_id, "left")
-            .groupBy(*columns)
-            .agg(*exprs(f"min(_part) FILTER (WHERE {own}) AS _own", f"min(_part) FILTER (WHERE {later}) AS _later"))
-        )
-        candidates = kept.selectExpr(*columns, "explode(array_distinct(array(_own, _later))) AS _cell")
-        shift = finer
-
-    if shift == 0:
-        points = _cell_lows(points, keys, 0).selectExpr(*keys, "_part AS at", "_low AS value")
-    low_enough = f"value <= level AND at > after AND at <= after + {horizon}"
-    return (
-        candidates.join(with_columns(points, _cell=f"at >> {shift}"), [*keys, "_cell"], "left")
-        .groupBy(*columns)
-        .agg(*exprs(f"min(at) FILTER (WHERE {low_enough}) AS found_at"))
+    keys, columns = list(keys), probes.columns
+    cuts = Cuts.sample(points, [*keys, "at", "point_id"])
+    # A slice holds two cut keys at most, so there are no more than twice MAX_SLICES minima.
+    minima = (
+        cuts.count_passed(cuts.rows_of_cut_keys(points, keys), "_later")
+        .groupBy(*keys, "_later")
+        .agg(*exprs("min(value) AS _low"))
     )
+    started = cuts.count_passed(with_columns(probes, at="after + 1", point_id="bigint(NULL)"), "_own")
+    visits = (
+        started.join(F.broadcast(minima), keys, "left")
+        .groupBy(*columns, "_own")
+        .agg(*exprs("min(_later) FILTER (WHERE _later > _own AND _low <= level) AS _later"))
+        .selectExpr(*columns, "explode(array_compact(array(_own, _later))) AS _slice")
+    )
+
+    def search(asked: pa.Table, series: pa.Table) -> pa.Table:
+        series = series.sort_by("at")
+        starts = np.searchsorted(series["at"].to_numpy(), asked["after"].to_numpy(), side="right")
+        found = _first_low_enough(series["value"].to_numpy(), starts, asked["level"].to_numpy())
+        times = series["at"].take(pa.array(found, mask=found == series.num_rows))
+        return asked.select(columns).append_column("found_at", times)
+
+    # Probes and points usually come from one table, and a cogroup needs distinct columns on its two sides.
+    sliced = cuts.count_passed(points, "_slice").selectExpr(*(f"{key} AS {key}" for key in keys), "_slice", "at", "value")
+    schema = with_columns(probes, found_at="0L").schema.simpleString()
+    searched = visits.groupBy(*keys, "_slice").cogroup(sliced.groupBy(*keys, "_slice")).applyInArrow(search, schema)
+    return searched.groupBy(columns).agg(*exprs("min(found_at) AS found_at"))
 
 
-def _cell_lows(points: DataFrame, keys: Sequence[str], shift: int) -> DataFrame:
-    cells = points.groupBy(*keys, *exprs(f"at >> {shift} AS _part"))
-    return cells.agg(*exprs("min(value) AS _low", "count(*) AS _points"))
+def _first_low_enough(values: np.ndarray, starts: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """For each start, the first index from there whose value is at most its level, or `len(values)`.
+
+    All searches move together, skipping ever larger and then ever smaller blocks that are too high.
+    """
+    height = len(values).bit_length()
+    minima = [np.pad(values.astype(float), (0, 2**height - len(values)), constant_values=-np.inf)]
+    for _ in range(height):
+        minima.append(np.minimum(minima[-1][::2], minima[-1][1::2]))
+    # On the way up each size is tried twice, which always reaches a block of the next size.
+    places = starts
+    for size in [*sorted(2 * list(range(height))), *reversed(range(height))]:
+        blocks = places >> size
+        places = np.where(minima[size][blocks] > levels, (blocks + 1) << size, places)
+    return places

@@ -1,32 +1,22 @@
 """Window functions over an order that is too long for one task.
 
 A plain window sends all rows of a key to one task, and all rows of the table when there is no key.
-Here a sample cuts the order `(keys, order)` into slices of about equal size, wherever the rows
-happen to crowd. Each slice runs an ordinary window in its own task and is told the little that it
-needs to know about the other slices.
+Here the order `(keys, order)` is cut into slices of about equal size. Each slice runs an ordinary
+window in its own task and is told the little that it needs to know about the other slices.
 
 `order` is a list of SQL expressions, each ascending with nulls first, that together tell the rows
 of a key apart. The input is counted and sampled before the result is planned, so it must give the
 same rows each time it is read; `materialize` it first if it is costly.
 """
 
-import json
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions import exprs, with_columns
-from gaugeworks.session import shuffle_partitions
-
-MIN_SLICE_ROWS = 256
-MAX_SLICE_ROWS = 4_000_000
-MAX_SLICES = 20_000
-SAMPLED_ROWS_PER_SLICE = 100
-
-_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+from gaugeworks.operators.slicing import MAX_SLICES, Cuts
 
 
 @dataclass(frozen=True)
@@ -69,7 +59,7 @@ def with_previous(
     """
     if offset < 1:
         raise ValueError(f"The offset must be at least 1, got {offset}.")
-    cuts = _Cuts.sample(rows, [*keys, *order], overlap=offset)
+    cuts = Cuts.sample(rows, [*keys, *order], overlap=offset)
     # Cuts come in pairs: where the rows shared with the next slice begin, and where that slice begins.
     sliced = with_columns(cuts.count_passed(rows, "_zone"), _slice="explode(sequence(_zone >> 1, _zone + 1 >> 1))")
     window = _window(keys, order)
@@ -82,13 +72,18 @@ def with_previous(
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], aggregates: Mapping[str, Running]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    aggregates: Mapping[str, Running],
+    spread_like: DataFrame | None = None,
 ) -> DataFrame:
     """Add one column per aggregate, taken over all strictly earlier rows of the key.
 
-    The result comes out sorted by `(keys, order)`, within and across partitions.
+    The result comes out sorted by `(keys, order)`, within and across partitions. If `rows` is an
+    aggregate, `spread_like` may name its input, which is cheaper to sample.
     """
-    cuts = _Cuts.sample(rows, [*keys, *order])
+    cuts = Cuts.sample(rows if spread_like is None else spread_like, [*keys, *order])
     window = f"{_window(keys, order)} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     within_slice = with_columns(
         cuts.count_passed(rows, "_slice").repartitionById(cuts.count + 1, "_slice"),
@@ -109,60 +104,15 @@ def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     return with_columns(counted, **{name: f"coalesce({name}, 0) + 1"})
 
 
-@dataclass(frozen=True)
-class _Cuts:
-    """A sorted array of places in an order. `place` is the expression that gives a row's own."""
-
-    place: str
-    places: Column
-    count: int
-
-    @classmethod
-    def sample(cls, rows: DataFrame, order: Sequence[str], overlap: int = 0) -> "_Cuts":
-        """Cut at evenly spaced sampled rows; with `overlap`, also that many sampled rows before each."""
-        place = "struct(" + ", ".join(f"{part} AS part_{i}" for i, part in enumerate(order)) + ")"
-        total = rows.count()
-        wanted = max(shuffle_partitions(rows.sparkSession), math.ceil(total / MAX_SLICE_ROWS))
-        slices = max(1, min(wanted, MAX_SLICES, total // MIN_SLICE_ROWS))
-        fraction = min(1.0, slices * SAMPLED_ROWS_PER_SLICE / max(total, 1))
-
-        stride = f"greatest(size(sampled) div {slices} + 1, {2 * overlap})"
-        chosen = (
-            rows.selectExpr(f"{place} AS place")
-            .sample(fraction, seed=0)
-            .selectExpr("sort_array(collect_set(place)) AS sampled")
-            .selectExpr("sampled", f"{stride} AS stride")
-            .selectExpr(
-                f"""filter(sampled, (place, i) -> i > 0 AND (
-                    i % stride = 0 OR (i + {overlap}) % stride = 0 AND i + {overlap} < size(sampled))) AS places"""
-            )
-        )
-        ((as_json,),) = chosen.select(F.to_json("places", _JSON_OPTIONS)).collect()
-        places = F.from_json(F.lit(as_json), chosen.schema["places"].dataType, _JSON_OPTIONS)
-        return cls(place, places, len(json.loads(as_json)))
-
-    def count_passed(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the number of cuts at or before each row, by a binary search of one projection per step."""
-        place, passed = F.expr(self.place), F.col(name)
-        rows = rows.withColumn(name, F.lit(0))
-        for step in (1 << bit for bit in reversed(range(self.count.bit_length()))):
-            reached = place >= F.get(self.places, passed + (step - 1))
-            rows = rows.withColumn(name, passed + F.when(reached, step).otherwise(0))
-        return rows
-
-
 def _window(keys: Sequence[str], order: Sequence[str]) -> str:
     return f"PARTITION BY {', '.join((*keys, '_slice'))} ORDER BY {', '.join(order)}"
 
 
 def _carried_into_slices(
-    rows: DataFrame, keys: Sequence[str], cuts: _Cuts, aggregates: Mapping[str, Running]
+    rows: DataFrame, keys: Sequence[str], cuts: Cuts, aggregates: Mapping[str, Running]
 ) -> DataFrame:
     """For each slice that continues a key, the aggregates over that key's rows in earlier slices."""
-    if keys:
-        cut_places = rows.sparkSession.range(1, numPartitions=1).select(F.explode(cuts.places).alias("_cut"))
-        is_cut = " AND ".join(f"{key} <=> _cut.part_{i}" for i, key in enumerate(keys))
-        rows = rows.join(F.broadcast(cut_places), F.expr(is_cut), "left_semi")
+    rows = cuts.rows_of_cut_keys(rows, keys)
     totals = [
         f"{each.over_slice.format(value=each.value, place=cuts.place)} AS {name}" for name, each in aggregates.items()
     ]

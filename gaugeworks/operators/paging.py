@@ -1,9 +1,9 @@
 """Cutting a whole table into numbered pages."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions import with_columns
+from gaugeworks.functions import exprs, with_columns
 from gaugeworks.operators.ordered import Running, with_running
 from gaugeworks.session import shuffle_partitions
 from gaugeworks.workspace import materialize
@@ -18,8 +18,7 @@ def with_page_slots(rows: DataFrame, page_size: int, copies_per_task: int = 100_
     if page_size < 1:
         raise ValueError(f"A page must hold at least one row, got {page_size}.")
     groups = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")))
-    order = [part for column in rows.columns for part in (f"`{column}` IS NULL", f"`{column}`")]
-    placed = with_running(groups, [], order, {"_before": Running.total("_copies")})
+    placed = with_running(groups, [], _nulls_last(rows), {"_before": Running.total("_copies")})
     placed = with_columns(placed, _first="coalesce(_before, 0)", _last="coalesce(_before, 0) + _copies - 1")
     portions = with_columns(placed, _from=f"explode(sequence(_first, _last, {copies_per_task}))")
     numbered = with_columns(
@@ -41,6 +40,12 @@ def pages(rows: DataFrame, page_size: int) -> DataFrame:
 
 def preview(rows: DataFrame, count: int) -> DataFrame:
     """The first `count` rows by all columns, nulls last, numbered as `preview_no`. Each task keeps only that many."""
-    order = [rows[column].asc_nulls_last() for column in rows.columns]
-    first = rows.orderBy(order).limit(count)
-    return first.select(F.row_number().over(Window.orderBy(order)).alias("preview_no"), "*")
+    order = _nulls_last(rows)
+    place = ", ".join(f"{part} AS part_{i}" for i, part in enumerate(order))
+    first = rows.orderBy(exprs(*order)).limit(count)
+    listed = first.selectExpr(f"sort_array(collect_list(struct({place}, struct(*) AS row))).row AS rows")
+    return listed.selectExpr("posexplode(rows) AS (index, row)").selectExpr("index + 1 AS preview_no", "row.*")
+
+
+def _nulls_last(rows: DataFrame) -> list[str]:
+    return [part for column in rows.columns for part in (f"`{column}` IS NULL", f"`{column}`")]

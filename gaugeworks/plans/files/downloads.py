@@ -28,7 +28,8 @@ def store_downloads(manifest: DataFrame, service: Service, workspace: Workspace)
     entered in the ledger only once its file is whole, so a stop midway loses nothing.
     """
     ledger = VersionedTable(workspace, "download_ledger", "download_id BIGINT, path STRING")
-    answers = service.get(manifest.join(ledger.read(), "download_id", "left_anti"))
+    pending = manifest.join(ledger.read(), "download_id", "left_anti")
+    answers = service.get(pending.withColumnRenamed("uri", "url"))
     fetched = materialize(
         answers.withColumnRenamed("content", "payload").selectExpr(
             "download_id",

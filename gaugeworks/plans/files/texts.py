@@ -15,7 +15,7 @@ log = logging.getLogger(__name__)
 # An ordinary path is absolute, with a dot in its file name and none in its folders, and is kept as it
 # is. Any other could leave the root, or name the same file as another path or one of its folders, and
 # is kept under its hash.
-_ORDINARY = quoted(r"\A(?:/[^/.\x00]++)*+/[^/.\x00]++\.[^/\x00]*+\z")
+_ORDINARY = quoted(r"\A/(?:[^/.\x00]++/)*+[^/.\x00]++\.[^/\x00]*+\z")
 _STORED_PATH = f"""if(
     file_path RLIKE {_ORDINARY} AND octet_length(file_path) <= 255,
     substr(file_path, 2),

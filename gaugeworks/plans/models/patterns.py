@@ -1,6 +1,7 @@
 """Patterns that many homes share."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,15 @@ from gaugeworks.schemas import MEASURES
 from gaugeworks.sources.versioned import store_table
 from gaugeworks.workspace import Workspace, materialize
 
-_LOADING_COLUMNS = "component_no INT, measure_name STRING, loading DOUBLE, variance_share DOUBLE, readings BIGINT"
+_LOADINGS = pa.schema(
+    {
+        "component_no": pa.int32(),
+        "measure_name": pa.string(),
+        "loading": pa.float64(),
+        "variance_share": pa.float64(),
+        "readings": pa.int64(),
+    }
+)
 
 
 def principal_components(readings: DataFrame, components: int = 3) -> DataFrame:
@@ -32,7 +41,8 @@ def principal_components(readings: DataFrame, components: int = 3) -> DataFrame:
             vector, share = vectors[:, -number], float(variances[-number]) / len(MEASURES)
             signed = vector * np.sign(vector[np.abs(vector).argmax()])
             loadings += [(number, name, loading, share, count) for name, loading in zip(MEASURES, signed.tolist())]
-    return readings.sparkSession.createDataFrame(loadings, _LOADING_COLUMNS)
+    rows = [dict(zip(_LOADINGS.names, row)) for row in loadings]
+    return readings.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _LOADINGS))
 
 
 def _covariance(readings: DataFrame) -> tuple[int, np.ndarray]:

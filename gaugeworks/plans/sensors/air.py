@@ -11,7 +11,6 @@ from gaugeworks.operators.spans import merge_spans
 from gaugeworks.plans.sensors.readings import cleaned, read_readings, timed
 from gaugeworks.registry import job
 from gaugeworks.schemas import AIR_VALUES, ROOMS
-from gaugeworks.workspace import materialize
 
 _WORST_AIR = f"greatest({', '.join(AIR_VALUES)})"
 _WORST_ROOM_NO = f"int(array_position(array({', '.join(AIR_VALUES)}), {_WORST_AIR}))"
@@ -80,11 +79,11 @@ def episodes_above(readings: DataFrame, limit: float = 1000, max_gap: int = HOUR
     Of several values at one time the highest counts.
     """
     highest = (f"max({air}) AS {air}" for air in AIR_VALUES)
-    points = materialize(timed(readings, AIR_VALUES).groupBy("home_id", "ts").agg(*exprs(*highest)))
+    points = timed(readings, AIR_VALUES).groupBy("home_id", "ts").agg(*exprs(*highest))
     # Poor points that follow the same good point have no good point between them.
     last_good = {f"good_{room}": Running.highest(f"if(air_{room} <= {limit}, ts, NULL)") for room in ROOMS}
     poor = (
-        with_running(points, ["home_id"], ["ts"], last_good)
+        with_running(points, ["home_id"], ["ts"], last_good, spread_like=readings)
         .selectExpr("home_id", "ts", stacked("room", ROOMS, air="air_{}", last_good="good_{}"))
         .where(f"air > {limit}")
         .selectExpr("*", f"{to_micros('ts')} AS at")

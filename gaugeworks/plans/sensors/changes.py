@@ -42,6 +42,12 @@ def humidity_moves(readings: DataFrame, back: int = READINGS_BACK, order: Sequen
     return lagged.selectExpr("reading_id", "home_id", "ts", *changes)
 
 
+@job
+def humidity_relative_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every reading its relative change in humidity against four readings earlier, to help choose a threshold."""
+    return humidity_moves(read_readings(spark, data_dir))
+
+
 def humidity_jumps(
     readings: DataFrame, back: int = READINGS_BACK, threshold: float = JUMP_THRESHOLD, order: Sequence[str] = TIME_ORDER
 ) -> DataFrame:
@@ -118,10 +124,11 @@ def drying_times(readings: DataFrame, horizon: int = DAY, threshold: float = JUM
     )
     points = (
         with_columns(timed(readings, indoor), at=to_micros("ts"))
-        .selectExpr("home_id", "at", stacked("room", INDOOR_ROOMS, value="humidity_{}"))
+        .selectExpr("home_id", "at", "reading_id AS point_id", stacked("room", INDOOR_ROOMS, value="humidity_{}"))
         .where("value IS NOT NULL")
     )
-    return with_first_at_or_below(rises, points, ["home_id", "room"], "reading_id", horizon).selectExpr(
+    dried = with_first_at_or_below(rises, points, ["home_id", "room"])
+    return with_columns(dried, found_at=f"if(found_at <= after + {horizon}, found_at, NULL)").selectExpr(
         "reading_id",
         "room",
         "home_id",

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from gaugeworks.functions import exprs, with_columns, with_costly_column
 from gaugeworks.functions.csv_text import csv_rows
-from gaugeworks.functions.text import json_object
 from gaugeworks.functions.times import parsed_time
-from gaugeworks.plans.sensors.messages import placed_readings, sensor_messages
+from gaugeworks.plans.sensors.messages import as_messages, placed_readings, sensor_messages
 from gaugeworks.registry import job
 from gaugeworks.schemas import MEASURES, SENSOR_FIELDS, SENSOR_TOPIC
 from gaugeworks.sources.files import list_files, read_files, write_files
@@ -62,6 +61,12 @@ def accepted_records(checked_files: DataFrame, *carried: str) -> DataFrame:
     return bound.selectExpr(*carried, "places", "explode(body) AS record").selectExpr(*carried, *values)
 
 
+@job
+def csv_scan_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the records of the acceptable sensor CSV files as text, each beside the file it came from."""
+    return accepted_records(checked(read_table(spark, data_dir, "sensor_files")), "file_id", "home_id")
+
+
 def write_intake(files: DataFrame, folder: str) -> int:
     """Put received files into an intake folder as `<home_id>/<file_id>.csv`."""
     named = files.selectExpr("concat(home_id, '/', file_id, '.csv') AS path", "binary(nvl(csv_text, '')) AS content")
@@ -87,10 +92,7 @@ def publish_intake(spark: SparkSession, folder: str, topic: Topic, rejects_folde
         rejects.observe(rejected, *exprs("count(*) AS files")).write.mode("append").parquet(rejects_folder)
         if rejected.get["files"]:
             log.warning("Rejected %d CSV files; they are listed in %s", rejected.get["files"], rejects_folder)
-        records = accepted_records(files, "home_id")
-        return topic.publish(
-            records.selectExpr("home_id", "string(NULL) AS msg_key", f"{json_object(SENSOR_FIELDS)} AS msg_value")
-        )
+        return topic.publish(as_messages(accepted_records(files, "home_id")))
     finally:
         files.unpersist()
 

@@ -1,9 +1,10 @@
-"""Reading the JSON messages of the sensor topic. Everything here works on streams too."""
+"""Writing and reading the JSON messages of the sensor topic. Everything here works on streams too."""
 
 from pyspark.sql import DataFrame
 
 from gaugeworks.functions import quoted, with_costly_column
 from gaugeworks.functions.json_values import fields_as_text, typed_fields
+from gaugeworks.functions.text import json_object
 from gaugeworks.functions.times import parsed_time
 from gaugeworks.schemas import MEASURES, SENSOR_FIELDS, SENSOR_TOPIC
 
@@ -30,6 +31,12 @@ _TYPED_FIELDS = (
 )
 
 
+def as_messages(records: DataFrame) -> DataFrame:
+    """Rows of `home_id` and the sensor fields as unkeyed messages: JSON objects of the fields in order, as strings."""
+    value = json_object(f"string({name}) AS {name}" for name in SENSOR_FIELDS)
+    return records.selectExpr("home_id", "string(NULL) AS msg_key", f"{value} AS msg_value")
+
+
 def sensor_messages(messages: DataFrame) -> DataFrame:
     """The messages of the sensor topic."""
     return messages.where(messages["topic"] == SENSOR_TOPIC)
@@ -59,13 +66,13 @@ def placed_readings(messages: DataFrame) -> DataFrame:
 
 def with_verdict(messages: DataFrame) -> DataFrame:
     """`with_typed_fields`, plus `verdict`: 'ok' or the first thing that is wrong with the message."""
-    any_null = " OR ".join(f"reading.{name} IS NULL" for name in SENSOR_FIELDS)
+    any_null = f"exists(array({', '.join(f'reading.{name}' for name in SENSOR_FIELDS)}), text -> text IS NULL)"
     unreadable = " OR ".join(f"({measure} IS NULL AND reading.{measure} != '')" for measure in MEASURES)
     verdict = f"""CASE
         WHEN msg_value IS NULL OR msg_value = '' THEN 'empty'
         WHEN reading IS NULL THEN 'not_object'
         WHEN home_id IS NULL THEN 'no_home'
-        WHEN ({any_null}) AND size(array_except(array{SENSOR_FIELDS}, json_object_keys(msg_value))) > 0
+        WHEN {any_null} AND size(array_except(array{SENSOR_FIELDS}, json_object_keys(msg_value))) > 0
             THEN 'missing_field'
         WHEN ts IS NULL THEN 'bad_timestamp'
         WHEN {unreadable} THEN 'bad_measure'

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks.functions import exprs, with_columns
-from gaugeworks.functions.numbers import floor_div
+from gaugeworks.functions.numbers import ceil_div, floor_div
 from gaugeworks.functions.times import HOUR, MINUTE, from_micros, to_micros
 from gaugeworks.operators.moving import centred_means
+from gaugeworks.operators.ordered import Running, with_running
 from gaugeworks.plans.sensors.readings import read_readings, timed
 from gaugeworks.registry import job
 from gaugeworks.schemas import MEASURES
@@ -17,43 +18,33 @@ def resampled(readings: DataFrame, step: int = 15 * MINUTE, max_gap: int = 6 * H
     Values at one time are averaged. A grid time takes the value lying on it, or else the straight
     line between its neighbours if those are at most `max_gap` apart. Nothing is extrapolated.
     """
-    # Only the first and last point of a cell can be a neighbour of a grid time. After this a home
-    # has one row per step, however fast it reports, and can be walked in order.
-    cells = _cell_ends(readings, step)
-    by_time = "OVER (PARTITION BY home_id ORDER BY cell)"
-    neighbours = cells.selectExpr(
-        "home_id",
-        "cell",
-        f"greatest(lag(cell, 1, cell - 1) {by_time} + 1, cell - {max_gap // step}) AS first_step",
-        *(f"lag(last_{measure}) IGNORE NULLS {by_time} AS before_{measure}" for measure in MEASURES),
-        *(f"nvl(first_{measure}, lead(first_{measure}) IGNORE NULLS {by_time}) AS {measure}" for measure in MEASURES),
-    )
-    grid = with_columns(neighbours, at=f"explode(sequence(first_step * {step}, cell * {step}, {step}))")
-    values = (f"{_interpolated(f'before_{measure}', measure, max_gap)} AS {measure}" for measure in MEASURES)
-    return grid.selectExpr("home_id", f"{from_micros('at')} AS grid_ts", *values).dropna("all", subset=MEASURES)
-
+    raw = with_columns(timed(readings, MEASURES), at=to_micros("ts"))
+    points = raw.groupBy("home_id", "at").agg(*exprs(*(f"avg({measure}) AS {measure}" for measure in MEASURES)))
+    earlier = {f"earlier_{measure}": Running.latest(measure) for measure in MEASURES}
+    since = {f"since_{measure}": Running.highest(f"nvl2({measure}, at, NULL)") for measure in MEASURES}
+    paired = with_running(points, ["home_id"], ["at"], earlier | since, spread_like=raw)
 
-def _cell_ends(readings: DataFrame, step: int) -> DataFrame:
-    """Per home and step, each measure's first and last point as a struct of `at` and `value`."""
-    points = (
-        timed(readings, MEASURES)
-        .groupBy(*exprs("home_id", f"{to_micros('ts')} AS at"))
-        .agg(*exprs(*(f"avg({measure}) AS {measure}" for measure in MEASURES)))
+    # Each point fills in the grid times back to the previous point, which may differ from measure to
+    # measure. Where that one is too far away, it reaches no further than its own time.
+    reaches = {
+        f"reach_{measure}": f"if({measure} IS NOT NULL AND at - since_{measure} <= {max_gap}, at - since_{measure}, 1)"
+        for measure in MEASURES
+    }
+    first, last = ceil_div(f"at - greatest({', '.join(reaches)}) + 1", step), floor_div("at", step)
+    steps = with_columns(with_columns(paired, **reaches), first_step=first, last_step=last)
+    grid = with_columns(steps, step_no="explode(if(first_step <= last_step, sequence(first_step, last_step), NULL))")
+    return (
+        with_columns(grid, back=f"at - step_no * {step}")
+        .groupBy("home_id", "step_no")
+        .agg(*exprs(*(f"max({_interpolated(measure)}) AS {measure}" for measure in MEASURES)))
+        .selectExpr("home_id", f"{from_micros(f'step_no * {step}')} AS grid_ts", *MEASURES)
     )
-    ends = []
-    for measure in MEASURES:
-        at = f"nvl2({measure}, at, NULL)"
-        for end, extreme in (("first", "min"), ("last", "max")):
-            point = f"struct({extreme}({at}) AS at, {extreme}_by({measure}, {at}) AS value)"
-            ends.append(f"nvl2({extreme}({at}), {point}, NULL) AS {end}_{measure}")
-    return points.groupBy(*exprs("home_id", f"{floor_div('at', step)} AS cell")).agg(*exprs(*ends))
 
 
-def _interpolated(before: str, after: str, max_gap: int) -> str:
-    gap = f"({after}.at - {before}.at)"
+def _interpolated(measure: str) -> str:
     return f"""CASE
-        WHEN {after}.at = at THEN {after}.value
-        WHEN {gap} <= {max_gap} THEN {before}.value + ({after}.value - {before}.value) * (at - {before}.at) / {gap}
+        WHEN back = 0 THEN {measure}
+        WHEN back < reach_{measure} THEN {measure} + (earlier_{measure} - {measure}) * back / reach_{measure}
     END"""
 
 

@@ -1,11 +1,2 @@
-WITH moves AS (
-    SELECT reading_id, home_id, ts,
-           1 - COLUMNS('humidity_(.*)')::DOUBLE / nullif(
-               lag(COLUMNS('humidity_(.*)'), 4, COLUMNS('humidity_(.*)'))
-                   OVER (PARTITION BY home_id ORDER BY ts, reading_id),
-               0)::DOUBLE AS "change_\1"
-    FROM {{finite_readings}}
-    WHERE ts IS NOT NULL
-)
-SELECT * FROM moves
+SELECT * FROM {{humidity_relative_changes}}
 WHERE abs(change_salon) > 0.1 OR abs(change_chambre) > 0.1 OR abs(change_bureau) > 0.1 OR abs(change_exterieur) > 0.1

@@ -9,7 +9,6 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -92,7 +91,9 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
 def open_root(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     """Inside a task: the Arrow file system of a location as Hadoop spells it, and the path within it."""
-    return arrow_fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe=":/@"))
+    scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", uri).groups("")
+    filesystem, top = arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
+    return filesystem, top.rstrip("/") + path
 
 
 def put_file(filesystem: arrow_fs.FileSystem, path: str, content: bytes | pa.Buffer) -> None:

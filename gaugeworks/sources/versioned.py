@@ -32,12 +32,17 @@ class _Version:
 class VersionedTable:
     """A Parquet table with all-or-nothing changes, for one writer at a time.
 
-    `partition_by` is a SQL expression of few distinct values, a date or a small integer. A change may
-    carry a `step`, such as a micro-batch id, that grows from one change to the next. A change whose
-    step the table has already reached is skipped, which makes replays harmless.
+    `partition_by` is a SQL expression of few distinct values, a date or a small integer. Rows are
+    regrouped by it into few files of even size; turn `regroup` off if a change spans few partitions anyway.
+
+    A change may carry a `step`, such as a micro-batch id, that grows from one change to the next. A
+    change whose step the table has already reached is skipped, which makes replays harmless.
     """
 
-    def __init__(self, workspace: Workspace, name: str, columns: str, partition_by: str | None = None):
+    def __init__(
+        self, workspace: Workspace, name: str, columns: str, partition_by: str | None = None, regroup: bool = True
+    ):
+        self._regroup = regroup
         self._spark = workspace.spark
         self._folder = workspace.path(name)
         self._columns = columns
@@ -85,7 +90,9 @@ class VersionedTable:
         if self.has_reached(step):
             return
         if self._current().folders:
-            rows = materialize(rows.select(*self._schema.names))
+            rows = rows.select(*self._schema.names)
+            if self._partition is not None:
+                rows = materialize(rows)
             rows = combine(self.read_partitions_of(rows), rows)
         self.replace_partitions(rows, step)
 
@@ -125,7 +132,8 @@ class VersionedTable:
         if self._partition is None:
             rows.write.parquet(path)
             return {_UNPARTITIONED: folder}
-        rows.withColumn("part", self._partition).hint("rebalance", "part").write.partitionBy("part").parquet(path)
+        rows = rows.withColumn("part", self._partition)
+        (rows.hint("rebalance", "part") if self._regroup else rows).write.partitionBy("part").parquet(path)
         return {name.removeprefix("part="): f"{folder}/{name}" for name in Folder(self._spark, path).names()}
 
 

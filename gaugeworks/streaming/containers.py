@@ -11,7 +11,7 @@ from gaugeworks.functions.numbers import ceil_div
 from gaugeworks.functions.times import HOUR, MINUTE, from_micros, period_number, period_start, to_micros
 from gaugeworks.operators.spans import merge_spans
 from gaugeworks.plans.metrics.lookback import LOOKBACK, Timetable
-from gaugeworks.plans.metrics.samples import CONTAINER, CPU_METRIC, MEMORY_METRIC, named, usage_samples
+from gaugeworks.plans.metrics.samples import CONTAINER, CPU_METRIC, MEMORY_METRIC, by_minute, named, usage_samples
 from gaugeworks.plans.metrics.usage import cpu_usage
 from gaugeworks.registry import job
 from gaugeworks.schemas import TABLES
@@ -25,7 +25,7 @@ _SESSION_BUCKETS = 8
 
 
 def _hourly_table(workspace: Workspace, name: str, columns: str, time: str = "ts") -> VersionedTable:
-    return VersionedTable(workspace, name, columns, partition_by=period_number(time, HOUR))
+    return VersionedTable(workspace, name, columns, partition_by=period_number(time, HOUR), regroup=False)
 
 
 def track_sessions(samples: DataFrame, workspace: Workspace, max_silence: int = 5 * MINUTE) -> DataFrame:
@@ -106,14 +106,15 @@ def join_cpu_and_memory(cpu: DataFrame, memory: DataFrame, workspace: Workspace)
     columns = f"{_CONTAINER_COLUMNS}, ts TIMESTAMP_NTZ, cpu_seconds_total DOUBLE, rss_bytes DOUBLE"
     joined = _hourly_table(workspace, "container_scrape_usage", columns)
     sides = (
-        f"sum(sample_value) FILTER (WHERE metric = '{CPU_METRIC}') AS cpu_seconds_total",
-        f"sum(sample_value) FILTER (WHERE metric = '{MEMORY_METRIC}') AS rss_bytes",
+        f"sum(value) FILTER (WHERE metric = '{CPU_METRIC}') AS cpu_seconds_total",
+        f"sum(value) FILTER (WHERE metric = '{MEMORY_METRIC}') AS rss_bytes",
     )
 
     def rejoin(batch: DataFrame, batch_id: int) -> None:
         seen.append(batch, batch_id)
-        hours = seen.read_partitions_of(batch).distinct()
-        joined.replace_partitions(hours.groupBy(*CONTAINER, "ts").agg(*exprs(*sides)), batch_id)
+        minutes = by_minute(seen.read_partitions_of(batch), labels=CONTAINER)
+        scrapes = minutes.selectExpr(*CONTAINER, "minute", "inline(points)").groupBy(*CONTAINER, "minute", "at")
+        joined.replace_partitions(with_columns(scrapes.agg(*exprs(*sides)), ts=from_micros("at")), batch_id)
 
     catch_up_in_batches(cpu.unionByName(memory), workspace.path("progress", "container_scrape_usage"), rejoin)
     return joined.read()

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from gaugeworks.session import default_settings
 from gaugeworks.sources.versioned import VersionedTable
-from gaugeworks.workspace import Workspace
+from gaugeworks.workspace import Workspace, materialize
 
 # State that no watermark trims belongs on disk and not on the executors' heap.
 _STATE_ON_DISK = {
@@ -47,11 +47,9 @@ def keep_current(
     table = VersionedTable(workspace, name, aggregate.schema.toDDL(), partition_by)
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        if table.has_reached(batch_id):
-            # A replayed batch is stored already, but Spark's own state advances only if it is computed.
-            changed.write.format("noop").mode("append").save()
-        else:
-            table.upsert(changed, keys, batch_id)
+        # Spark's state advances when a batch is computed, so it is computed exactly once, also on a
+        # replay. The merge runs in the workspace's session, since the stream's own cannot adapt plans.
+        table.upsert(materialize(changed, workspace.spark), keys, batch_id)
 
     catch_up_in_batches(aggregate, workspace.path("progress", name), store, "update")
     return table.read()

@@ -46,9 +46,12 @@ class Workspace:
         return database
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, so that reuse is cheap and survives lost executors."""
-    spark = rows.sparkSession
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` once into the shared folder, so that reuse is cheap and survives lost executors.
+
+    They are read back in `spark`, by default their own session.
+    """
+    spark = spark or rows.sparkSession
     path = Workspace.scratch(spark).path("rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeworks.operators import ordered
+from gaugeworks.operators import slicing
 from gaugeworks.operators.components import connected_components
 from gaugeworks.operators.correlation import correlated_links
 from gaugeworks.operators.crossing import with_first_at_or_below
@@ -16,6 +16,7 @@ from gaugeworks.operators.moving import centred_means
 from gaugeworks.operators.ordered import Running, with_previous, with_row_number, with_running
 from gaugeworks.operators.paging import pages, with_page_slots
 from gaugeworks.operators.spans import consecutive_runs, merge_spans
+from gaugeworks.session import default_settings
 from tests.support import assert_same_rows, tuples
 
 
@@ -37,8 +38,8 @@ def events(spark):
 
 @pytest.fixture(params=[4_000_000, 100], ids=["few slices", "many slices"])
 def slice_rows(request, monkeypatch):
-    monkeypatch.setattr(ordered, "MIN_SLICE_ROWS", 1)
-    monkeypatch.setattr(ordered, "MAX_SLICE_ROWS", request.param)
+    monkeypatch.setattr(slicing, "MIN_SLICE_ROWS", 1)
+    monkeypatch.setattr(slicing, "MAX_SLICE_ROWS", request.param)
 
 
 def over(keys):
@@ -95,17 +96,15 @@ def test_moving_means_equal_a_plain_frame(events, max_frame_rows):
     assert_same_rows(tuples(means, "id", "value"), tuples(rows.selectExpr("id", plain)))
 
 
-@pytest.mark.parametrize("max_cell_points", [1, 400, 10_000])
-def test_first_crossing_equals_a_search_of_all_points(events, max_cell_points):
-    points = events.dropna()
-    probes = points.where("id < 600").selectExpr("id", "key", "at AS after", "value div 8 - 1 AS level")
+def test_first_crossing_equals_a_search_of_all_points(events, slice_rows):
+    points = events.dropna().withColumnRenamed("id", "point_id")
+    probes = events.where("id < 900").selectExpr("id", "key", "at AS after", "id % 13 - 1 AS level")
     known = tuples(points, "key", "at", "value")
     expected = [
-        (probe, min((at for k, at, v in known if k == key and after < at <= after + 300 and v <= level), default=None))
+        (probe, min((at for k, at, value in known if k == key and at > after and value <= level), default=None))
         for probe, key, after, level in tuples(probes)
     ]
-    found = with_first_at_or_below(probes, points.drop("id"), ["key"], "id", 300, max_cell_points)
-    assert tuples(found, "id", "found_at") == expected
+    assert tuples(with_first_at_or_below(probes, points, ["key"]), "id", "found_at") == expected
 
 
 @pytest.mark.parametrize("block_size", [1, 4, 1000])
@@ -136,11 +135,13 @@ def test_pages_hold_every_copy_of_a_row(spark):
     assert tuples(pages(rows, 4), "page_no", "page_rows.name") == [(1, ["a", "b", "b", "b"]), (2, ["b", "b", None])]
 
 
-def test_components_of_chains_hubs_and_loops(spark):
+@pytest.mark.parametrize("edges_per_batch", ["3", "10000"])
+def test_components_of_chains_hubs_and_loops(spark, edges_per_batch):
     rng = random.Random(2)
     chain = rng.sample(range(100), 100)
     links = [*itertools.pairwise(chain), *((250, leaf) for leaf in range(200, 300)), (400, 401), (401, 400), (500, 500)]
-    assert tuples(connected_components(spark.createDataFrame(links, ["one", "other"]))) == least_connected(links)
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch}):
+        assert tuples(connected_components(spark.createDataFrame(links, ["one", "other"]))) == least_connected(links)
 
 
 @pytest.mark.parametrize("max_block_series", [4, 256])

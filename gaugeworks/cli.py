@@ -1,4 +1,4 @@
-"""The command line: list the jobs or run one."""
+"""The command line: list the jobs, run one, or look after the tables that they store."""
 
 import argparse
 import inspect
@@ -6,9 +6,12 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
+from pyspark.sql import DataFrame
+
 from gaugeworks.plans.metrics.lookback import Grid
 from gaugeworks.registry import all_jobs
 from gaugeworks.session import build_session
+from gaugeworks.sources.versioned import VersionedTable
 from gaugeworks.sources.web import HttpService
 from gaugeworks.workspace import Workspace
 
@@ -18,16 +21,25 @@ _FLAGS = {"workspace": "--workspace", "at": "--at", "grid": "--range", "service"
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command line with `argv`, by default the process's own arguments."""
-    jobs = all_jobs()
-    parser = _parser(list(jobs))
+    parser = _parser()
     args = parser.parse_args(argv)
-    if args.command == "list":
-        for name, function in jobs.items():
-            print(f"{name:30} {inspect.getdoc(function).splitlines()[0]}")
-        return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    try:
+        args.command(args)
+    except argparse.ArgumentError as error:
+        parser.error(str(error))
+
+
+def _list(args: argparse.Namespace) -> None:
+    for name, function in all_jobs().items():
+        print(f"{name:30} {inspect.getdoc(function).splitlines()[0]}")
 
+
+def _run(args: argparse.Namespace) -> None:
+    job = all_jobs()[args.job]
     if args.step <= 0:
-        parser.error("--step must be above zero")
+        raise argparse.ArgumentError(None, "--step must be above zero")
     options = {
         "workspace": args.workspace,
         "at": args.at,
@@ -35,33 +47,60 @@ def main(argv: Sequence[str] | None = None) -> None:
         "service": args.network and HttpService(),
     }
     options = {name: value for name, value in options.items() if value}
-    for name in options.keys() - inspect.signature(jobs[args.job]).parameters.keys():
-        parser.error(f"{args.job} takes no {_FLAGS[name]}")
+    if unused := sorted(options.keys() - inspect.signature(job).parameters.keys()):
+        raise argparse.ArgumentError(None, f"{args.job} takes no {_FLAGS[unused[0]]}")
 
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger(__package__).setLevel(logging.INFO)
     spark = build_session(args.master)
     if args.workspace:
-        options["workspace"] = Workspace.at(spark, args.workspace)
-    result = jobs[args.job](spark, args.data, **options)
-    if args.output:
-        result.write.parquet(args.output)
+        options["workspace"] = Workspace.at(spark, args.workspace, args.database_suffix)
+    _deliver(job(spark, args.data, **options), args.output)
+
+
+def _show(args: argparse.Namespace) -> None:
+    _deliver(_table(args).read(), args.output)
+
+
+def _compact(args: argparse.Namespace) -> None:
+    table = _table(args)
+    table.compact()
+    print(*table.unused_folders(), sep="\n")
+
+
+def _table(args: argparse.Namespace) -> VersionedTable:
+    return VersionedTable.open(Workspace.at(build_session(args.master), args.workspace), args.table)
+
+
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
     else:
-        result.show(truncate=40)
+        rows.show(truncate=40)
 
 
-def _parser(job_names: list[str]) -> argparse.ArgumentParser:
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gaugeworks", description="Spark jobs for sensors and container metrics.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the jobs and what they do")
+    parser.add_argument("--master", help="the Spark master, if spark-submit has not set one")
+    commands = parser.add_subparsers(required=True)
+    commands.add_parser("list", help="list the jobs and what they do").set_defaults(command=_list)
+
     run = commands.add_parser("run", help="run one job")
-    run.add_argument("job", choices=job_names, metavar="JOB", help="a name from `gaugeworks list`")
+    run.set_defaults(command=_run)
+    run.add_argument("job", choices=all_jobs(), metavar="JOB", help="a name from `gaugeworks list`")
     run.add_argument("--data", required=True, help="the folder that holds the input tables")
-    run.add_argument("--output", help="a new folder for the result as Parquet (default: print its first rows)")
     run.add_argument("--workspace", help="a lasting folder for stored tables and stream progress")
-    run.add_argument("--master", help="the Spark master, if spark-submit has not set one")
+    run.add_argument("--database-suffix", default="", help="added to the names of the workspace's databases")
     run.add_argument("--at", type=datetime.fromisoformat, help="the time of an instant metric query")
     run.add_argument("--range", type=datetime.fromisoformat, nargs=2, metavar=("START", "END"), help="a time range")
     run.add_argument("--step", type=float, default=60, help="the seconds between the times of --range")
     run.add_argument("--network", action="store_true", help="really fetch addresses, ignoring the logged answers")
+
+    show = commands.add_parser("show", help="read a stored table")
+    show.set_defaults(command=_show)
+    compact = commands.add_parser("compact", help="rewrite a stored table and print the folders it no longer needs")
+    compact.set_defaults(command=_compact)
+    for command in (show, compact):
+        command.add_argument("table", help="the table's folder within the workspace")
+        command.add_argument("--workspace", required=True, help="the workspace that the job was run in")
+    for command in (run, show):
+        command.add_argument("--output", help="a new folder for the rows as Parquet (default: print the first)")
     return parser

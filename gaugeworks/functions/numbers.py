@@ -29,6 +29,17 @@ def strict_greatest(values: Sequence[str]) -> str:
     return f"if({incomplete}, NULL, greatest({', '.join(values)}))"
 
 
+def varies(value: str) -> str:
+    """An aggregate: true unless all values are equal. A variance merged from many tasks is not exactly zero then."""
+    return f"(min({value}) < max({value}))"
+
+
+def correlation(one: str, other: str) -> str:
+    """An aggregate: Pearson's coefficient, or null if a side is constant, where the built-in `corr` fails."""
+    coefficient = f"try_divide(covar_pop({one}, {other}), stddev_pop({one}) * stddev_pop({other}))"
+    return f"if({varies(one)} AND {varies(other)}, {coefficient}, NULL)"
+
+
 def floor_div(value: str, divisor: int | str) -> str:
     """Integer division towards minus infinity, for a positive divisor. `div` goes towards zero."""
     return f"((({value}) - pmod({value}, {divisor})) div {divisor})"

@@ -1,6 +1,6 @@
 """Connected components of a graph."""
 
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,7 +35,7 @@ def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(stars, batch.schema)
 
 
-def _root[Node](parents: dict[Node, Node], node: Node) -> Node:
+def _root(parents: dict[Hashable, Hashable], node: Hashable) -> Hashable:
     while (parent := parents.setdefault(node, node)) != node:
         parents[node] = parents[parent]
         node = parents[node]

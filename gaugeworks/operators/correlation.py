@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gaugeworks.functions import exprs, with_columns
-from gaugeworks.operators.joins import salted_join
+from gaugeworks.operators.ordered import Running, with_running
 from gaugeworks.workspace import materialize
 
 MAX_BLOCK_POINTS = 2_000_000
@@ -22,9 +22,9 @@ def correlated_links(
 
     `points` has one `value` per scope, `name` and integer `tick`. Two series of a scope are correlated
     if they share `min_shared` ticks over which neither is constant and Pearson's coefficient reaches
-    `min_correlation`. Since every pair has its own shared ticks, no index can rule pairs out exactly.
-    A scope is therefore cut into blocks of bounded size; a task compares two blocks by matrix products
-    and returns only a spanning forest, fewer links than it has series.
+    `min_correlation`. Since every pair has its own shared ticks, only time can rule pairs out exactly.
+    A task compares the series of one tile of bounded size by matrix products and returns just a
+    spanning forest, fewer links than it has series.
     """
     series = materialize(
         points.groupBy(scope, "name")
@@ -32,10 +32,6 @@ def correlated_links(
         .selectExpr(scope, "name", "points.tick AS ticks", "points.value AS `values`")
         .where(f"size(ticks) >= {min_shared} AND array_min(`values`) < array_max(`values`)")
     )
-    needed = f"ceil(greatest(count(*) / {max_block_series}, sum(size(ticks)) / {MAX_BLOCK_POINTS})) AS blocks"
-    sized = salted_join(series, series.groupBy(scope).agg(*exprs(needed)), [scope], "name")
-    paired = with_columns(sized, block="pmod(xxhash64(name), blocks)", partner="explode(sequence(0, blocks - 1))")
-    tiles = with_columns(paired, row_block="least(block, partner)", column_block="greatest(block, partner)")
 
     def link(tile: pa.Table) -> pa.Table:
         names = tile["name"].to_pylist()
@@ -43,7 +39,29 @@ def correlated_links(
         links = [{"one": names[i], "other": names[j]} for i, j in _spanning_forest(members, min_correlation, min_shared)]
         return pa.Table.from_pylist(links, pa.schema({"one": pa.string(), "other": pa.string()}))
 
-    return tiles.groupBy(scope, "row_block", "column_block").applyInArrow(link, "one STRING, other STRING")
+    return _tiles(series, scope, max_block_series).groupBy(scope, "tile").applyInArrow(link, "one STRING, other STRING")
+
+
+def _tiles(series: DataFrame, scope: str, max_block_series: int) -> DataFrame:
+    """Copy the series into tiles so that any two of a scope that overlap in time meet in one.
+
+    A scope that fits into a block is one tile. Larger ones are cut into blocks in order of first tick,
+    and each two blocks whose times overlap make a tile.
+    """
+    share = f"greatest(1D / {max_block_series}, size(ticks) / {MAX_BLOCK_POINTS})"
+    if series.groupBy(scope).agg(*exprs(f"sum({share}) AS blocks")).where("blocks > 1").isEmpty():
+        return with_columns(series, tile="0")
+    ranked = with_running(series, [scope], ["ticks[0]", "name"], {"filled": Running.total(share)})
+    blocked = materialize(with_columns(ranked, block="floor(nvl(filled, 0))"))
+    spans = blocked.groupBy(scope, "block").agg(*exprs("min(ticks[0]) AS opens", "max(array_max(ticks)) AS closes"))
+    seats = (
+        spans.alias("early")
+        .join(spans.alias("late"), scope)
+        .where("early.block <= late.block AND late.opens <= early.closes")
+        .selectExpr(scope, "array(early.block, late.block) AS tile")
+        .selectExpr("*", "explode(array_distinct(tile)) AS block")
+    )
+    return blocked.join(seats, [scope, "block"])
 
 
 def _spanning_forest(members: list[Series], min_correlation: float, min_shared: int) -> list[tuple[int, int]]:

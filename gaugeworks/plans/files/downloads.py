@@ -8,7 +8,7 @@ from gaugeworks.functions import with_columns
 from gaugeworks.functions.text import line_count
 from gaugeworks.operators.ordered import with_previous
 from gaugeworks.registry import job
-from gaugeworks.sources.files import read_files, write_files
+from gaugeworks.sources.files import read_files, subfolder, write_files
 from gaugeworks.sources.inputs import read_table
 from gaugeworks.sources.versioned import VersionedTable
 from gaugeworks.sources.web import RecordedService, Service
@@ -18,8 +18,6 @@ log = logging.getLogger(__name__)
 
 SUCCEEDED = "(http_status BETWEEN 200 AND 299 AND payload IS NOT NULL) IS TRUE"
 
-_SUBFOLDERS = 256
-
 
 def store_downloads(manifest: DataFrame, service: Service, workspace: Workspace) -> DataFrame:
     """Fetch each `uri` that is not stored yet and keep its bytes unchanged as a file under `downloads/`.
@@ -33,7 +31,7 @@ def store_downloads(manifest: DataFrame, service: Service, workspace: Workspace)
     fetched = materialize(
         answers.withColumnRenamed("content", "payload").selectExpr(
             "download_id",
-            f"if({SUCCEEDED}, concat(pmod(download_id, {_SUBFOLDERS}), '/', download_id), NULL) AS path",
+            f"if({SUCCEEDED}, concat({subfolder('download_id')}, '/', download_id), NULL) AS path",
             f"if({SUCCEEDED}, payload, NULL) AS content",
         )
     )

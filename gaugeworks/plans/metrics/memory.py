@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks.functions import exprs, with_columns
-from gaugeworks.functions.numbers import floor_div
+from gaugeworks.functions.numbers import correlation, floor_div, varies
 from gaugeworks.functions.times import EPOCH, HOUR, MINUTE, SECOND, from_micros, in_micros, period_number
 from gaugeworks.operators.ranking import histogram_percentiles
 from gaugeworks.operators.spans import consecutive_runs
@@ -54,21 +54,20 @@ def growth_trends(samples: DataFrame, min_times: int = 12) -> DataFrame:
     """The least-squares slope of memory against time, for containers seen at `min_times` different times."""
     # Counting from the first sample keeps the fractions of a second that counting from 1970 would lose.
     origin = in_micros(time_span(samples)[0] - EPOCH)
-    seconds = f"(at - ({origin}L)) / {SECOND}D"
     # Packing a container's series together lets one pass count its distinct times as well.
     minutes = by_minute(usage_samples(samples, MEMORY_METRIC), labels=CONTAINER)
     points = with_columns(minutes, times="size(array_distinct(points.at))").selectExpr(
         *CONTAINER, "times", "posexplode(points) AS (place, point)"
     )
     return (
-        points.select("*", "point.*")
+        with_columns(points, value="point.value", elapsed=f"(point.at - ({origin}L)) / {SECOND}D")
         .groupBy(*CONTAINER)
         .agg(
             *exprs(
                 "sum(times) FILTER (WHERE place = 0) AS times",
                 "count(*) AS samples",
-                f"regr_slope(value, {seconds}) AS bytes_per_second",
-                f"try_divide(pow(covar_pop(value, {seconds}), 2), var_pop(value) * var_pop({seconds})) AS r_squared",
+                f"if({varies('value')}, regr_slope(value, elapsed), 0) AS bytes_per_second",
+                f"pow({correlation('value', 'elapsed')}, 2) AS r_squared",
             )
         )
         .where(f"times >= {min_times}")

@@ -10,7 +10,7 @@ from gaugeworks.functions.times import parsed_time
 from gaugeworks.plans.sensors.messages import as_messages, placed_readings, sensor_messages
 from gaugeworks.registry import job
 from gaugeworks.schemas import MEASURES, SENSOR_FIELDS, SENSOR_TOPIC
-from gaugeworks.sources.files import list_files, read_files, write_files
+from gaugeworks.sources.files import list_files, read_files, subfolder, write_files
 from gaugeworks.sources.inputs import read_table
 from gaugeworks.sources.topics import FolderTopic, Topic, first_deliveries
 from gaugeworks.workspace import Workspace
@@ -68,16 +68,18 @@ def csv_scan_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_intake(files: DataFrame, folder: str) -> int:
-    """Put received files into an intake folder as `<home_id>/<file_id>.csv`."""
-    named = files.selectExpr("concat(home_id, '/', file_id, '.csv') AS path", "binary(nvl(csv_text, '')) AS content")
-    return write_files(named, folder)
+    """Put received files into an intake folder as `<home_id>_<file_id>.csv`, spread evenly over subfolders."""
+    path = f"concat({subfolder('file_id')}, '/', home_id, '_', file_id, '.csv') AS path"
+    return write_files(files.selectExpr(path, "binary(nvl(csv_text, '')) AS content"), folder)
 
 
 def read_intake(spark: SparkSession, folder: str) -> DataFrame:
-    """`path`, `home_id` and `csv_text` of every file in an intake folder, empty ones included."""
-    return read_files(list_files(spark, folder), folder).selectExpr(
-        "path", "try_cast(split_part(path, '/', 1) AS BIGINT) AS home_id", "string(content) AS csv_text"
-    )
+    """`path`, `home_id` and `csv_text` of every file in an intake folder, empty ones included.
+
+    A file's name must start with its home's id and an underscore; the subfolder does not matter.
+    """
+    home_id = "try_cast(split_part(split_part(path, '/', -1), '_', 1) AS BIGINT) AS home_id"
+    return read_files(list_files(spark, folder), folder).selectExpr("path", home_id, "string(content) AS csv_text")
 
 
 def publish_intake(spark: SparkSession, folder: str, topic: Topic, rejects_folder: str) -> int:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks.functions import exprs, stacked, with_columns
-from gaugeworks.functions.numbers import finite
+from gaugeworks.functions.numbers import finite, varies
 from gaugeworks.functions.times import HOUR, SECOND, period_start, seconds_between
 from gaugeworks.operators.ordered import Running, with_running
 from gaugeworks.operators.ranking import top_per_key
@@ -28,7 +28,7 @@ def quality_profile(readings: DataFrame) -> DataFrame:
                 "min(value) AS min_value",
                 "max(value) AS max_value",
                 "avg(value) AS mean_value",
-                "stddev_pop(value) AS std_value",
+                f"if(NOT {varies('value')}, 0, stddev_pop(value)) AS std_value",
             )
         )
     )

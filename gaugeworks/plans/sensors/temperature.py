@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks.functions import exprs, stacked, with_columns
-from gaugeworks.functions.numbers import finite
+from gaugeworks.functions.numbers import correlation, finite
 from gaugeworks.functions.times import DAY, HOUR, SECOND, period_start, to_micros
 from gaugeworks.operators.ordered import Running, with_running
 from gaugeworks.plans.sensors.readings import hourly_means, hours_earlier, plausible, read_readings, timed
@@ -128,11 +128,9 @@ def outdoor_correlations(readings: DataFrame, max_lag_hours: int = 6, min_pairs:
         .selectExpr("home_id", "room", "indoor", "posexplode(outdoor_lags) AS (lag_hours, outdoor)")
         .where("indoor IS NOT NULL AND outdoor IS NOT NULL")
     )
-    # The built-in `corr` raises an error for a constant side; this gives null.
-    correlation = "try_divide(covar_pop(indoor, outdoor), stddev_pop(indoor) * stddev_pop(outdoor))"
     return (
         pairs.groupBy("home_id", "room", "lag_hours")
-        .agg(*exprs("count(*) AS pairs", f"{correlation} AS correlation"))
+        .agg(*exprs("count(*) AS pairs", f"{correlation('indoor', 'outdoor')} AS correlation"))
         .where(f"pairs >= {min_pairs}")
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
 from gaugeworks.functions import quoted
+from gaugeworks.sources.folders import Folder
 
 # What a delimited table stores in place of the characters that would break a row over two lines or
 # pass for the null marker. The percent sign comes first, since the others introduce it.
@@ -16,7 +17,7 @@ _ESCAPES = {"%": "%25", "\\": "%5C", "\n": "%0A", "\r": "%0D", "\0": "%00", "\N{
 
 @dataclass(frozen=True)
 class ManagedTable:
-    """A table whose files the catalog owns. Subclasses say how they are stored."""
+    """A table, named `database.table`, whose files the catalog owns. Subclasses say how they are stored."""
 
     spark: SparkSession
     name: str
@@ -26,7 +27,11 @@ class ManagedTable:
 
     def create(self) -> None:
         """Create the table if it is absent. An existing one keeps its rows."""
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({self.columns}) {self.storage}")
+        database, table = self.name.split(".")
+        folder = Folder(self.spark, f"{self.spark.catalog.getDatabase(database).locationUri}/{table}")
+        # A catalog without a metastore forgets its tables when the application ends, but their files remain.
+        location = f"LOCATION {quoted(folder.uri)}" if folder.exists() else ""
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({self.columns}) {self.storage} {location}")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name. Appending the same rows again stores them again."""

@@ -20,6 +20,12 @@ from gaugeworks.sources.folders import Folder
 
 # A task hands its files back to Spark whenever it holds this many bytes.
 BYTES_PER_BATCH = 32 * 2**20
+SUBFOLDERS = 256
+
+
+def subfolder(file_id: str) -> str:
+    """A SQL expression that deals files out over subfolders, so that no single listing grows with one busy sender."""
+    return f"pmod(xxhash64({file_id}), {SUBFOLDERS})"
 
 
 def write_files(files: DataFrame, root: str) -> int:

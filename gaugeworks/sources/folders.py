@@ -19,20 +19,24 @@ class Folder:
         """The full location, scheme included."""
         return self._path.toString()
 
+    def exists(self) -> bool:
+        """Whether the folder is there."""
+        return self._fs.exists(self._path)
+
     def create(self) -> None:
         """Create the folder if it is absent."""
         self._fs.mkdirs(self._path)
 
     def create_temporary(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
-        if self._fs.exists(self._path):
+        if self.exists():
             raise FileExistsError(self.uri)
         self.create()
         self._fs.deleteOnExit(self._path)
 
     def names(self) -> list[str]:
         """The sorted names of the entries that are not hidden; none if the folder is absent."""
-        if not self._fs.exists(self._path):
+        if not self.exists():
             return []
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))

@@ -1,36 +1,35 @@
-"""Parquet tables that jobs update in place of a transactional table format.
+"""Parquet tables that jobs can update safely.
 
-Overwriting a Parquet folder that is also being read is not safe: a stop midway loses data. So each
-change is written to a new folder and counts only once a small note lists it. Nothing is overwritten
-or deleted, and partitions that a change does not touch are not rewritten.
+Overwriting a Parquet folder that is also being read loses data if the job stops midway. So each change
+is written to a new folder and counts only once a small note lists it. Nothing is overwritten or
+deleted, and partitions that a change does not touch are not rewritten.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugeworks.sources.folders import Folder
 from gaugeworks.workspace import Workspace, materialize
 
-_NOTES = "versions"
-_UNPARTITIONED = "all"
-
 
 @dataclass(frozen=True)
 class _Version:
-    number: int
-    step: int | None
+    """What a note says. `folders` lists the data folders of each partition."""
+
     columns: str
-    folders: dict[str, list[str]]
+    partition_by: str | None
+    number: int = 0
+    step: int | None = None
+    folders: dict[str, list[str]] = field(default_factory=dict)
 
 
 class VersionedTable:
-    """A Parquet table with all-or-nothing changes, for one writer at a time.
+    """A Parquet table in a workspace with all-or-nothing changes, for one writer at a time.
 
     `partition_by` is a SQL expression of few distinct values, a date or a small integer. Rows are
     regrouped by it into few files of even size; turn `regroup` off if a change spans few partitions anyway.
@@ -42,13 +41,21 @@ class VersionedTable:
     def __init__(
         self, workspace: Workspace, name: str, columns: str, partition_by: str | None = None, regroup: bool = True
     ):
-        self._regroup = regroup
         self._spark = workspace.spark
         self._folder = workspace.path(name)
-        self._columns = columns
+        self._notes = _notes_folder(workspace, name)
+        self._empty = _Version(columns, partition_by)
         self._schema = StructType.fromDDL(columns).toNullable()
-        self._partition = partition_by and F.expr(f"coalesce(string({partition_by}), 'null')")
-        self._notes = Folder(workspace.spark, workspace.path(name, _NOTES))
+        self._partition = partition_by and f"nvl(string({partition_by}), 'null') AS part"
+        self._regroup = regroup
+
+    @classmethod
+    def open(cls, workspace: Workspace, name: str) -> "VersionedTable":
+        """A table that a job has stored in the workspace."""
+        version = _latest_version(_notes_folder(workspace, name))
+        if version is None:
+            raise FileNotFoundError(f"There is no table {name} in {workspace.root}.")
+        return cls(workspace, name, version.columns, version.partition_by)
 
     @property
     def step(self) -> int | None:
@@ -57,8 +64,7 @@ class VersionedTable:
 
     def has_reached(self, step: int | None) -> bool:
         """Whether the change with this step, or a later one, is already in the table."""
-        reached = self.step
-        return step is not None and reached is not None and step <= reached
+        return step is not None and (reached := self.step) is not None and step <= reached
 
     def read(self) -> DataFrame:
         """The current rows. Later changes do not show in the result."""
@@ -69,7 +75,7 @@ class VersionedTable:
         folders = self._current().folders
         if self._partition is None or not folders:
             return self.read()
-        names = rows.select(self._partition).distinct().collect()
+        names = rows.selectExpr(self._partition).distinct().collect()
         return self._read([folder for (name,) in names for folder in folders.get(name, [])])
 
     def append(self, rows: DataFrame, step: int | None = None) -> DataFrame:
@@ -100,6 +106,10 @@ class VersionedTable:
         """Add `rows` in place of the stored rows with the same non-null `keys`."""
         self.merge(rows, lambda stored, new: new.unionByName(stored.join(new, list(keys), "left_anti")), step)
 
+    def compact(self) -> None:
+        """Rewrite the same rows into few files, after many small appends."""
+        self.replace_partitions(self.read())
+
     def unused_folders(self) -> list[str]:
         """Folders that the current version does not read, for a retention job to remove between runs."""
         used = {folder.split("/")[1] for folders in self._current().folders.values() for folder in folders}
@@ -107,7 +117,7 @@ class VersionedTable:
         return [f"{self._folder}/data/{name}" for name in written if name not in used]
 
     def _current(self) -> _Version:
-        return _latest_version(self._notes) or _Version(0, None, self._columns, {})
+        return _latest_version(self._notes) or self._empty
 
     def _change(self, rows: DataFrame, step: int | None, keep_stored: bool) -> list[str]:
         if self.has_reached(step):
@@ -116,8 +126,9 @@ class VersionedTable:
         folders, written = dict(current.folders), self._write(rows)
         for partition, folder in written.items():
             folders[partition] = [*folders.get(partition, []), folder] if keep_stored else [folder]
-        changed = _Version(current.number + 1, current.step if step is None else step, self._columns, folders)
-        self._notes.add_text(f"{changed.number:012d}.json", json.dumps(vars(changed)))
+        step = current.step if step is None else step
+        changed = replace(current, number=current.number + 1, step=step, folders=folders)
+        self._notes.add_text(f"{changed.number:012d}.json", json.dumps(asdict(changed)))
         return list(written.values())
 
     def _read(self, folders: list[str]) -> DataFrame:
@@ -126,14 +137,17 @@ class VersionedTable:
         return self._spark.read.schema(self._schema).parquet(*(f"{self._folder}/{folder}" for folder in folders))
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
+        """Write to a new folder and return the subfolder of each partition."""
         folder = f"data/{uuid.uuid4().hex}"
         path = f"{self._folder}/{folder}"
         rows = rows.select(*self._schema.names).to(self._schema)
         if self._partition is None:
-            rows.write.parquet(path)
-            return {_UNPARTITIONED: folder}
-        rows = rows.withColumn("part", self._partition)
-        (rows.hint("rebalance", "part") if self._regroup else rows).write.partitionBy("part").parquet(path)
+            rows.write.parquet(path, compression="snappy")
+            return {"all": folder}
+        rows = rows.selectExpr("*", self._partition)
+        if self._regroup:
+            rows = rows.hint("rebalance", "part")
+        rows.write.parquet(path, partitionBy="part", compression="snappy")
         return {name.removeprefix("part="): f"{folder}/{name}" for name in Folder(self._spark, path).names()}
 
 
@@ -146,10 +160,11 @@ def store_table(rows: DataFrame, workspace: Workspace, name: str) -> DataFrame:
 
 def stored_table(workspace: Workspace, name: str) -> DataFrame:
     """The current rows of a table that a job has stored in the workspace."""
-    version = _latest_version(Folder(workspace.spark, workspace.path(name, _NOTES)))
-    if version is None:
-        raise FileNotFoundError(f"There is no table {name} in {workspace.root}.")
-    return VersionedTable(workspace, name, version.columns).read()
+    return VersionedTable.open(workspace, name).read()
+
+
+def _notes_folder(workspace: Workspace, name: str) -> Folder:
+    return Folder(workspace.spark, workspace.path(name, "versions"))
 
 
 def _latest_version(notes: Folder) -> _Version | None:

@@ -45,12 +45,10 @@ def _ledger_entries(files: DataFrame, ledger: DataFrame) -> DataFrame:
             "bigint(octet_length(csv_text)) AS byte_count",
         )
     )
-    firsts = (
-        arrived.groupBy(_CONTENT)
-        .agg(*exprs("min(struct(received_at, file_id)).file_id AS earliest"))
-        .join(ledger.where("is_new"), _CONTENT, "left")
-        .selectExpr(*_CONTENT, "nvl(first_file_id, earliest) AS first_file_id")
-    )
+    # A content's first file from an earlier batch has no `received_at` here, which puts it first.
+    known = ledger.where("is_new").join(arrived.select(_CONTENT).distinct(), _CONTENT, "left_semi")
+    copies = arrived.unionByName(known, allowMissingColumns=True).groupBy(_CONTENT)
+    firsts = copies.agg(*exprs("min(struct(received_at, file_id)).file_id AS first_file_id"))
     return with_columns(salted_join(arrived, firsts, _CONTENT, "file_id"), is_new="first_file_id = file_id")
 
 

@@ -43,6 +43,9 @@ class Workspace:
         database = name + self.database_suffix
         location = self.path("warehouse", f"{name}.db")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {quoted(location)}")
+        found = self.spark.catalog.getDatabase(database).locationUri
+        if found != location:
+            raise ValueError(f"Database {database} already lives in {found}; give this workspace a database suffix.")
         return database
 
 

@@ -50,10 +50,11 @@ def awkward_tables(seed=0):
 
 
 def awkward_folder(path, seed=0):
-    """A data folder holding `awkward_tables`."""
+    """A data folder holding `awkward_tables`, each in three files so that every group spans several tasks."""
     folder = DataFolder(path)
     for name, rows in awkward_tables(seed).items():
-        folder.add(name, rows)
+        for part in range(3):
+            folder.add(name, rows[part::3])
     return folder
 
 

@@ -25,3 +25,12 @@ def test_run_refuses_a_flag_that_the_job_has_no_use_for(capsys):
     with pytest.raises(SystemExit):
         main(["run", "row_greatest", "--data", "unused", "--network"])
     assert "row_greatest takes no --network" in capsys.readouterr().err
+
+
+def test_a_stored_table_can_be_compacted_and_shown(spark, awkward, tmp_path, capsys):
+    workspace = ["--workspace", str(tmp_path / "work")]
+    main(["run", "topic_compact_latest", "--data", awkward, "--output", str(tmp_path / "before"), *workspace])
+    main(["compact", "compacted_topics", *workspace])
+    assert len(capsys.readouterr().out.splitlines()) == 1
+    main(["show", "compacted_topics", "--output", str(tmp_path / "after"), *workspace])
+    assert tuples(spark.read.parquet(str(tmp_path / "after"))) == tuples(spark.read.parquet(str(tmp_path / "before")))

@@ -113,7 +113,7 @@ def test_files_cannot_be_written_outside_their_root(spark, tmp_path):
 def test_csv_files_with_one_header_share_a_table_typed_to_fit_them_all(spark, data, workspace):
     tabular = [
         '# señal\n"Id", "Año", "id", "day", "ok"\r\n1, 2, 007, 2025-03-09, TRUE\r\n'.encode("latin-1"),
-        '﻿Id;Año;id;day;ok\n2;2.5;"a;b";;false\n\n3;-1e2\n4;;;;\n'.encode(),
+        '\ufeffId;Año;id;day;ok\n2;2.5;"a;b";;false\n\n3;-1e2\n4;;;;\n'.encode(),
         b"only\theader\n",
     ]
     not_tabular = {

@@ -16,10 +16,11 @@ from gaugeworks.plans.sensors.history import DailyTemperatureReport, sensor_read
 from gaugeworks.plans.sensors.landing import json_external_table, landed_json_compaction, register_sensor_table
 from gaugeworks.plans.sensors.readings import read_readings
 from gaugeworks.plans.tables.customers import customer_table_paged
-from gaugeworks.plans.tables.users import user_table_upsert
+from gaugeworks.plans.tables.users import user_table_load, user_table_upsert
 from gaugeworks.schemas import SENSOR_FIELDS
 from gaugeworks.sources.topics import FolderTopic, from_kafka_records, to_kafka_records
 from gaugeworks.sources.versioned import stored_table
+from gaugeworks.workspace import Workspace
 from tests.support import at, tuples
 
 
@@ -35,12 +36,12 @@ def reading(reading_id, ts, landed_at, temperature):
 
 @pytest.fixture
 def intake(tmp_path):
-    home = tmp_path / "intake" / "7"
-    home.mkdir(parents=True)
-    (home / "_reversed [1].csv").write_text(",".join(reversed(SENSOR_FIELDS)) + "\n" + "1," * 11 + f"20.5,{at(0)}\n")
-    (home / "empty.csv").write_text("")
-    (home / "other.csv").write_text("a,b\n1,2\n")
-    return str(home.parent)
+    folder = tmp_path / "intake"
+    (folder / "_new").mkdir(parents=True)
+    (folder / "_new/7_[a].csv").write_text(",".join(reversed(SENSOR_FIELDS)) + "\n" + "1," * 11 + f"20.5,{at(0)}\n")
+    (folder / "7_empty.csv").write_text("")
+    (folder / "7_other.csv").write_text("a,b\n1,2\n")
+    return str(folder)
 
 
 @pytest.fixture
@@ -64,7 +65,7 @@ def test_json_validity_agrees_with_the_standard_library(spark):
             return []
 
     rng, whole = random.Random(6), '{"a": "x\\n", "b": [1.5e3, {"c": null}], "a": "y"}'
-    texts = ["[]", "null", "1", "1 2", "-", "01", "NaN", "-Infinity", '"\\x"', "/**/1", "\f{}", "﻿{}", "{}\0"]
+    texts = ["[]", "null", "1", "1 2", "-", "01", "NaN", "-Infinity", '"\\x"', "/**/1", "\f{}", "\ufeff{}", "{}\0"]
     for _ in range(10_000):
         cut = rng.randrange(len(whole) + 1)
         texts.append(whole[:cut] + rng.choice(["", *"{}[],:'\"\\ \n0."]) + whole[cut + rng.randrange(3) :])
@@ -76,7 +77,7 @@ def test_json_validity_agrees_with_the_standard_library(spark):
 def test_main_job_binds_by_header_reports_rejects_and_stores_reports(spark, intake, workspace, topic):
     run_sensor_job(intake, workspace, topic)
     rejected = spark.read.parquet(workspace.path("rejected_files"))
-    assert tuples(rejected, "path", "verdict") == [("7/empty.csv", "empty"), ("7/other.csv", "bad_header")]
+    assert tuples(rejected, "path", "verdict") == [("7_empty.csv", "empty"), ("7_other.csv", "bad_header")]
     ((key, value),) = tuples(topic.read(), "msg_key", "msg_value")
     assert key is None and tuple(json.loads(value)) == SENSOR_FIELDS
     assert tuples(stored_table(workspace, "reports/daily_temperature")) == [(7, date(2025, 3, 9), 1, 20.5, 1, 1, 1)]
@@ -152,6 +153,13 @@ def test_user_loads_continue_with_the_first_unfinished_one(spark, data, workspac
         assert tuples(user_table_upsert(spark, data.path, workspace)) == [(1, None, "new", 1, 3)]
 
 
+def test_a_new_catalog_picks_up_the_rows_that_an_earlier_one_stored(spark, data, workspace):
+    data.add("shop_users", [{"user_id": 1, "batch_no": 1}])
+    user_table_load(spark, data.path, workspace)
+    forgetful = Workspace.at(spark, workspace.root, f"{workspace.database_suffix}_later")
+    assert tuples(user_table_load(spark, data.path, forgetful), "table_rows") == [(2,), (2,)]
+
+
 def test_loading_the_customers_again_appends_them_again(spark, data, workspace):
     data.add("customer_addresses", [{"customer_name": name} for name in "abc"])
     customer_table_paged(spark, data.path, workspace)

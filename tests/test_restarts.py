@@ -95,7 +95,7 @@ def test_only_new_files_reach_the_intake_folder(spark, data, workspace):
     for file_id, text in enumerate(["a", "b", "a"]):
         data.add("sensor_files", [{"file_id": file_id, "home_id": 7, "received_at": at(file_id), "csv_text": text}])
         JOBS["stream_csv_arrivals"](spark, data.path, workspace)
-    assert tuples(read_intake(spark, workspace.path("intake"))) == [("7/0.csv", 7, "a"), ("7/1.csv", 7, "b")]
+    assert tuples(read_intake(spark, workspace.path("intake")), "home_id", "csv_text") == [(7, "a"), (7, "b")]
 
 
 def test_quarantine_keeps_raw_values_and_accepted_rows_are_typed(spark, awkward, workspace):

@@ -43,7 +43,7 @@ def test_a_change_that_fails_midway_leaves_the_table_as_it_was(table):
 def test_only_folders_that_nothing_reads_are_offered_for_removal(table):
     table.replace_partitions(table.read().where("day = 1"))
     assert table.unused_folders() == []
-    table.replace_partitions(table.read())
+    table.compact()
     assert len(table.unused_folders()) == 2
     assert not any(Path(folder).name in file for folder in table.unused_folders() for file in table.read().inputFiles())
 
@@ -53,6 +53,12 @@ def test_a_missing_table_is_an_error(workspace):
         stored_table(workspace, "absent")
 
 
+def test_two_workspaces_cannot_share_a_database(spark, workspace, tmp_path):
+    workspace.database("weather")
+    with pytest.raises(ValueError, match="already lives in"):
+        Workspace.at(spark, str(tmp_path), workspace.database_suffix).database("weather")
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

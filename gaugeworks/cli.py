@@ -16,7 +16,13 @@ from gaugeworks.sources.web import HttpService
 from gaugeworks.workspace import Workspace
 
 # The flag that supplies each optional argument of a job.
-_FLAGS = {"workspace": "--workspace", "at": "--at", "grid": "--range", "service": "--network"}
+_FLAGS = {
+    "workspace": "--workspace",
+    "at": "--at",
+    "grid": "--range",
+    "service": "--network",
+    "kafka_servers": "--kafka",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -45,6 +51,7 @@ def _run(args: argparse.Namespace) -> None:
         "at": args.at,
         "grid": args.range and Grid(*args.range, timedelta(seconds=args.step)),
         "service": args.network and HttpService(),
+        "kafka_servers": args.kafka,
     }
     options = {name: value for name, value in options.items() if value}
     if unused := sorted(options.keys() - inspect.signature(job).parameters.keys()):
@@ -92,6 +99,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--at", type=datetime.fromisoformat, help="the time of an instant metric query")
     run.add_argument("--range", type=datetime.fromisoformat, nargs=2, metavar=("START", "END"), help="a time range")
     run.add_argument("--step", type=float, default=60, help="the seconds between the times of --range")
+    run.add_argument("--kafka", metavar="SERVERS", help="publish to this Kafka cluster and not to the workspace")
     run.add_argument("--network", action="store_true", help="really fetch addresses, ignoring the logged answers")
 
     show = commands.add_parser("show", help="read a stored table")

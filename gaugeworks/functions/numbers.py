@@ -13,6 +13,11 @@ def finite(value: str) -> str:
     return f"if({is_finite(value)}, {value}, NULL)"
 
 
+def clamped(value: str, low: float, high: float) -> str:
+    """A non-null value, moved into the range if it lies outside."""
+    return f"greatest(least({value}, {high}D), {low}D)"
+
+
 def relative_change(current: str, earlier: str) -> str:
     """`1 - current / earlier` in doubles, so a rise is negative. Null if `earlier` is zero."""
     return f"(1 - try_divide(double({current}), double({earlier})))"

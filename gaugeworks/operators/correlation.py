@@ -36,7 +36,8 @@ def correlated_links(
     def link(tile: pa.Table) -> pa.Table:
         names = tile["name"].to_pylist()
         members = [(t.values.to_numpy(), v.values.to_numpy()) for t, v in zip(tile["ticks"], tile["values"])]
-        links = [{"one": names[i], "other": names[j]} for i, j in _spanning_forest(members, min_correlation, min_shared)]
+        forest = _spanning_forest(members, min_correlation, min_shared)
+        links = [{"one": names[i], "other": names[j]} for i, j in forest]
         return pa.Table.from_pylist(links, pa.schema({"one": pa.string(), "other": pa.string()}))
 
     return _tiles(series, scope, max_block_series).groupBy(scope, "tile").applyInArrow(link, "one STRING, other STRING")

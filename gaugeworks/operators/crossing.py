@@ -45,7 +45,8 @@ def with_first_at_or_below(probes: DataFrame, points: DataFrame, keys: Sequence[
         return asked.select(columns).append_column("found_at", times)
 
     # Probes and points usually come from one table, and a cogroup needs distinct columns on its two sides.
-    sliced = cuts.count_passed(points, "_slice").selectExpr(*(f"{key} AS {key}" for key in keys), "_slice", "at", "value")
+    own_keys = (f"{key} AS {key}" for key in keys)
+    sliced = cuts.count_passed(points, "_slice").selectExpr(*own_keys, "_slice", "at", "value")
     schema = with_columns(probes, found_at="0L").schema.simpleString()
     searched = visits.groupBy(*keys, "_slice").cogroup(sliced.groupBy(*keys, "_slice")).applyInArrow(search, schema)
     return searched.groupBy(columns).agg(*exprs("min(found_at) AS found_at"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from gaugeworks.functions import with_columns
-from gaugeworks.session import shuffle_partitions
+from gaugeworks.session import parallelism
 
 
 def salted_join(
@@ -16,7 +16,7 @@ def salted_join(
     `spread_by` is a column that varies within a key. A lookup row is copied only to the salts that
     its key really uses, so rare keys cost nothing extra.
     """
-    salts = shuffle_partitions(rows.sparkSession)
+    salts = parallelism(rows.sparkSession)
     salted = with_columns(rows, _salt=f"pmod(xxhash64({spread_by}), {salts})")
     copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -89,6 +89,8 @@ def with_running(
         cuts.count_passed(rows, "_slice").repartitionById(cuts.count + 1, "_slice"),
         **{name: f"{each.over_window.format(value=each.value)} OVER ({window})" for name, each in aggregates.items()},
     )
+    if not cuts.count:
+        return within_slice.drop("_slice")
     # Only one key can continue across a cut, so at most MAX_SLICES rows are carried.
     carried = _carried_into_slices(rows, keys, cuts, aggregates)
     same_stretch = " AND ".join(f"{column} <=> _carried_{column}" for column in (*keys, "_slice"))

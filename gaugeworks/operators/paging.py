@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions import exprs, with_columns
 from gaugeworks.operators.ordered import Running, with_running
-from gaugeworks.session import shuffle_partitions
+from gaugeworks.session import parallelism
 from gaugeworks.workspace import materialize
 
 
@@ -22,7 +22,7 @@ def with_page_slots(rows: DataFrame, page_size: int, copies_per_task: int = 100_
     placed = with_columns(placed, _first="coalesce(_before, 0)", _last="coalesce(_before, 0) + _copies - 1")
     portions = with_columns(placed, _from=f"explode(sequence(_first, _last, {copies_per_task}))")
     numbered = with_columns(
-        portions.repartition(shuffle_partitions(rows.sparkSession), "_from"),
+        portions.repartition(parallelism(rows.sparkSession), "_from"),
         _index=f"explode(sequence(_from, least(_from + {copies_per_task - 1}, _last)))",
     )
     return numbered.selectExpr(

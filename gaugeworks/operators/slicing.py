@@ -13,9 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.session import shuffle_partitions
+from gaugeworks.session import parallelism
 
-MIN_SLICE_ROWS = 256
+MIN_SLICE_ROWS = 8
 MAX_SLICE_ROWS = 4_000_000
 MAX_SLICES = 20_000
 SAMPLED_ROWS_PER_SLICE = 100
@@ -40,7 +40,7 @@ class Cuts:
         """
         place = "struct(" + ", ".join(f"{part} AS part_{i}" for i, part in enumerate(order)) + ")"
         total = rows.count()
-        wanted = max(shuffle_partitions(rows.sparkSession), math.ceil(total / MAX_SLICE_ROWS))
+        wanted = max(parallelism(rows.sparkSession), math.ceil(total / MAX_SLICE_ROWS))
         slices = max(1, min(wanted, MAX_SLICES, total // MIN_SLICE_ROWS))
         sample_size = min(slices * SAMPLED_ROWS_PER_SLICE, MAX_SAMPLED_ROWS, total)
 

@@ -24,6 +24,7 @@ CELLS_PER_FILE = 5_000_000
 
 _COMMENT_LINES = r"\A\x{FEFF}?+(?:\s*+#[^\n]*+)*+\s*+"
 _CONTROL_CHARACTER = r"[\x00-\x08\x0E-\x1F]"
+_NOT_ALPHANUMERIC = r"[^\p{L}\p{N}]+"
 # Leading zeros mark a code such as a postcode, and more than 18 digits an id; both stay text.
 _INTEGER = r"-?(?:0|[1-9][0-9]{0,17})"
 _NUMBER = rf"(?:{_INTEGER}(?:\.[0-9]+)?|-?\.[0-9]+)(?:[eE][-+]?[0-9]{{1,2}})?"
@@ -109,8 +110,8 @@ def layouts(tables: DataFrame) -> DataFrame:
 
 def _by_column(files: DataFrame) -> DataFrame:
     """Replace `header` by distinct, plain column `names` and `body` by `cells`, one trimmed array per column."""
-    plain = quoted(r"[^\p{L}\p{N}]+")
-    files = with_columns(files, names=f"transform(header, name -> btrim(regexp_replace(lower(name), {plain}, '_'), '_'))")
+    plain = f"btrim(regexp_replace(lower(name), {quoted(_NOT_ALPHANUMERIC)}, '_'), '_')"
+    files = with_columns(files, names=f"transform(header, name -> {plain})")
     taken = "name IN ('', 'download_id', 'record_no') OR array_position(names, name) <= i"
     return with_columns(
         files,

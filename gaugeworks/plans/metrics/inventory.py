@@ -103,7 +103,7 @@ def cardinalities(samples: DataFrame, precision_bits: int = 14) -> DataFrame:
     # The hash passes over nulls, so it is told which labels are null.
     series = "xxhash64(container_name IS NULL, container_name, host, cgroup, cpu IS NULL, cpu)"
     hours = (
-        samples.selectExpr("metric", "container_name", f"{series} AS series", f"{period_start('ts', HOUR)} AS hour_start")
+        samples.selectExpr("*", f"{series} AS series", f"{period_start('ts', HOUR)} AS hour_start")
         .groupBy("metric", "hour_start")
         .agg(
             *exprs(

@@ -2,7 +2,8 @@ WITH checked AS (
     SELECT *,
            try_cast(regexp_extract(step_text, '^(\d+)[smh]?$', 1) AS DOUBLE)
                * CASE right(step_text, 1) WHEN 'h' THEN 3600 WHEN 'm' THEN 60 ELSE 1 END AS step,
-           (usage_kind IN ('cpu', 'memory') AND (is_instant OR range_start <= range_end AND step > 0)) IS TRUE AS is_valid
+           (usage_kind IN ('cpu', 'memory') AND (is_instant OR range_start <= range_end AND step > 0))
+               IS TRUE AS is_valid
     FROM metric_requests
 ),
 asked AS (

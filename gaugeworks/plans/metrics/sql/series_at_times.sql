@@ -1,6 +1,7 @@
 -- The latest sample and the counter rate of every series at each eval_ts of the enclosing `times`.
 WITH seen AS (
-    SELECT *, lag(sample_value) OVER (PARTITION BY container_name, metric, host, cgroup, cpu, eval_ts ORDER BY ts) AS previous
+    SELECT *, lag(sample_value)
+        OVER (PARTITION BY container_name, metric, host, cgroup, cpu, eval_ts ORDER BY ts) AS previous
     FROM {{finite_samples}} JOIN times ON ts > eval_ts - INTERVAL 300 SECOND AND ts <= eval_ts
 ),
 summed AS (
@@ -11,7 +12,8 @@ summed AS (
     GROUP BY ALL
 ),
 measured AS (
-    SELECT *, latest - earliest + lost AS increase, nullif(epoch(sample_ts - first_ts), 0) AS span, span / (n - 1) AS gap,
+    SELECT *, latest - earliest + lost AS increase, nullif(epoch(sample_ts - first_ts), 0) AS span,
+           span / (n - 1) AS gap,
            epoch(first_ts - (eval_ts - INTERVAL 300 SECOND)) AS before_first, epoch(eval_ts - sample_ts) AS after_last,
            if(before_first >= 1.1 * gap, gap / 2, before_first) AS head,
            if(after_last >= 1.1 * gap, gap / 2, after_last) AS tail,

@@ -5,7 +5,8 @@ WITH periods AS (
     GROUP BY ALL
 )
 SELECT period_start,
-       (row_number() OVER (PARTITION BY period_start ORDER BY round(cpu_seconds, 6) DESC, container_name))::INT AS cpu_rank,
+       (row_number() OVER (PARTITION BY period_start ORDER BY round(cpu_seconds, 6) DESC, container_name))::INT
+           AS cpu_rank,
        container_name, cpu_seconds
 FROM periods
 QUALIFY cpu_rank <= 5

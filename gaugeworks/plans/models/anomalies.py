@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks.functions import exprs, with_columns
+from gaugeworks.functions.numbers import clamped
 from gaugeworks.functions.times import MINUTE, from_micros
 from gaugeworks.operators.joins import salted_join
 from gaugeworks.plans.metrics.cpu import cpu_minutes
@@ -60,7 +61,7 @@ def _with_scores(minutes: DataFrame, learned_from: DataFrame) -> DataFrame:
         salted_join(minutes, norms, ["container_name"], "minute", "left"),
         c="(cpu - cpu_mean) / cpu_spread",
         m="(memory - memory_mean) / memory_spread",
-        r="greatest(least(nvl(covariance / cpu_spread / memory_spread, 0), 0.99D), -0.99D)",
+        r=clamped("nvl(covariance / cpu_spread / memory_spread, 0)", -0.99, 0.99),
     )
     joint = "sqrt((c * c - 2 * r * c * m + m * m) / (1 - r * r))"
     return standardised.selectExpr(*minutes.columns, f"coalesce({joint}, abs(c), abs(m), 0) AS anomaly_score")

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks.functions import with_columns
-from gaugeworks.functions.numbers import finite
+from gaugeworks.functions.numbers import clamped, finite
 from gaugeworks.functions.times import time_literal
 from gaugeworks.plans.models.regression import TRAINING_END, LinearFit, fit_linear
 from gaugeworks.plans.sensors.readings import hourly_means, hours_earlier, plausible, read_readings
@@ -20,7 +20,9 @@ log = logging.getLogger(__name__)
 HABIT_DAYS = 14
 
 _HABITS = ("trust * usual_change", "trust * usual_distance")
-_TIME_OF_DAY = tuple(f"{wave}(radians({15 * cycles} * pmod(hour_no, 24)))" for cycles in (1, 2) for wave in ("sin", "cos"))
+_TIME_OF_DAY = tuple(
+    f"{wave}(radians({15 * cycles} * pmod(hour_no, 24)))" for cycles in (1, 2) for wave in ("sin", "cos")
+)
 _NO_CHANGE = LinearFit("0D", 0.0)
 
 
@@ -90,7 +92,9 @@ def air_risks(readings: DataFrame, limit: float = 1000, training_end: datetime =
     hourly = hourly_means(readings, {"current_air": finite("air_chambre")})
     pairs = with_columns(hourly, next_air=hours_earlier("current_air", -1)).dropna()
     # Sensor spikes would otherwise pass for habits.
-    tamed = with_columns(pairs, **{f"tame_{air}": f"greatest(least({air}_air, {2 * limit}), 0)" for air in ("current", "next")})
+    tamed = with_columns(
+        pairs, tame_current=clamped("current_air", 0, 2 * limit), tame_next=clamped("next_air", 0, 2 * limit)
+    )
     hours = materialize(_with_habits(tamed, "tame_current", "tame_next").where(f"current_air <= {limit}"))
 
     in_training = f"hour_start <= {time_literal(training_end - timedelta(hours=2))}"

@@ -8,6 +8,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
+from gaugeworks.functions import with_columns
+
 # Models learn from readings before this time and are judged on the rest.
 TRAINING_END = datetime(2025, 3, 26)
 
@@ -24,8 +26,8 @@ def fit_linear(training: DataFrame, features: Sequence[str], label: str, ridge:
     """Ridge regression of one SQL expression on others, by the normal equations. None without training rows."""
     if training.isEmpty():
         return None
-    named = {f"feature_{i}": feature for i, feature in enumerate(features)}
-    rows = training.selectExpr(f"double({label}) AS label", *(f"double({sql}) AS {name}" for name, sql in named.items()))
+    named = {f"feature_{i}": f"double({feature})" for i, feature in enumerate(features)}
+    rows = with_columns(training, label=f"double({label})", **named)
     vectors = VectorAssembler(inputCols=list(named), outputCol="features").transform(rows)
     model = LinearRegression(solver="normal", regParam=ridge, standardization=False).fit(vectors)
     terms = (f"{float(weight)}D * ({feature})" for weight, feature in zip(model.coefficients, features))

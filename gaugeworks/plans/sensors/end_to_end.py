@@ -16,7 +16,7 @@ from gaugeworks.plans.sensors.temperature import daily_means
 from gaugeworks.registry import job
 from gaugeworks.schemas import HUMIDITIES, ROOMS, SENSOR_TOPIC
 from gaugeworks.sources.inputs import read_table
-from gaugeworks.sources.topics import FolderTopic, Topic
+from gaugeworks.sources.topics import Topic, open_topic
 from gaugeworks.sources.versioned import store_table
 from gaugeworks.workspace import Workspace, materialize
 
@@ -59,7 +59,7 @@ def run_sensor_job(intake_folder: str, workspace: Workspace, topic: Topic | None
     The reports cover all that the topic has ever received, so a folder that is published twice
     counts twice. After a failure past the first step, call `report_on_topic` to carry on.
     """
-    topic = topic or FolderTopic(workspace.spark, SENSOR_TOPIC, workspace.path("log", SENSOR_TOPIC))
+    topic = topic or open_topic(workspace, SENSOR_TOPIC)
     with _step("publish"):
         sent = publish_intake(workspace.spark, intake_folder, topic, workspace.path("rejected_files"))
         log.info("Published %d messages", sent)
@@ -84,12 +84,15 @@ def report_on_topic(topic: Topic, workspace: Workspace) -> SensorReports:
 
 
 @job
-def sensor_csv_to_reports(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+def sensor_csv_to_reports(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, kafka_servers: str | None = None
+) -> DataFrame:
     """Take the sensor CSV files through topic and table to the three reports, summed up per home and day."""
     workspace = workspace or Workspace.scratch(spark)
     with _step("receive"):
         write_intake(read_table(spark, data_dir, "sensor_files"), workspace.path("intake"))
-    return run_sensor_job(workspace.path("intake"), workspace).by_day()
+    topic = open_topic(workspace, SENSOR_TOPIC, kafka_servers)
+    return run_sensor_job(workspace.path("intake"), workspace, topic).by_day()
 
 
 @contextmanager

@@ -12,7 +12,7 @@ from gaugeworks.registry import job
 from gaugeworks.schemas import MEASURES, SENSOR_FIELDS, SENSOR_TOPIC
 from gaugeworks.sources.files import list_files, read_files, subfolder, write_files
 from gaugeworks.sources.inputs import read_table
-from gaugeworks.sources.topics import FolderTopic, Topic, first_deliveries
+from gaugeworks.sources.topics import Topic, first_deliveries, open_topic
 from gaugeworks.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -100,10 +100,12 @@ def publish_intake(spark: SparkSession, folder: str, topic: Topic, rejects_folde
 
 
 @job
-def sensor_csv_publish(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+def sensor_csv_publish(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, kafka_servers: str | None = None
+) -> DataFrame:
     """Publish the records of the sensor CSV files as JSON messages and show what the topic then holds."""
     workspace = workspace or Workspace.scratch(spark)
-    topic = FolderTopic(spark, SENSOR_TOPIC, workspace.path("log", SENSOR_TOPIC))
+    topic = open_topic(workspace, SENSOR_TOPIC, kafka_servers)
     write_intake(read_table(spark, data_dir, "sensor_files"), workspace.path("intake"))
     publish_intake(spark, workspace.path("intake"), topic, workspace.path("rejected_files"))
 

@@ -30,7 +30,7 @@ def land_sensor_messages(stream: DataFrame, workspace: Workspace) -> None:
         "msg_offset", "home_id", "msg_value", "partition_id AS partition"
     )
     writer = lines.writeStream.format("json").partitionBy("partition").option("path", landing_folder(workspace))
-    catch_up(workspace.spark, {workspace.path("progress", "sensor_landing"): writer})
+    catch_up(workspace, {"sensor_landing": writer})
 
 
 def register_sensor_table(workspace: Workspace) -> str:

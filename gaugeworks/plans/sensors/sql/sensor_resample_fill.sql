@@ -23,6 +23,8 @@ filled AS (
 )
 SELECT * FROM filled
 PIVOT (first(value) FOR measure_name IN (
-    'temperature_salon', 'humidity_salon', 'air_salon', 'temperature_chambre', 'humidity_chambre', 'air_chambre',
-    'temperature_bureau', 'humidity_bureau', 'air_bureau', 'temperature_exterieur', 'humidity_exterieur', 'air_exterieur'
+    'temperature_salon', 'humidity_salon', 'air_salon',
+    'temperature_chambre', 'humidity_chambre', 'air_chambre',
+    'temperature_bureau', 'humidity_bureau', 'air_bureau',
+    'temperature_exterieur', 'humidity_exterieur', 'air_exterieur'
 ))

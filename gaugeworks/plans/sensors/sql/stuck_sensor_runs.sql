@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, (value = lag(value) OVER (PARTITION BY home_id, measure_name ORDER BY ts, reading_id)) IS NOT TRUE AS opens
+    SELECT *, (value = lag(value) OVER (PARTITION BY home_id, measure_name ORDER BY ts, reading_id))
+        IS NOT TRUE AS opens
     FROM {{readings_by_measure}}
     WHERE ts IS NOT NULL
 ),

@@ -1,6 +1,7 @@
 -- Each message of the sensor topic with its typed fields.
 WITH fields AS (
-    SELECT *, json_type = 'number' OR json_type = 'string' AND regexp_full_match(field_text, '-?\d+(\.\d+)?') AS is_number,
+    SELECT *, json_type = 'number' OR json_type = 'string' AND regexp_full_match(field_text, '-?\d+(\.\d+)?')
+               AS is_number,
            if(is_number, try_cast(field_text AS FLOAT), NULL) AS number
     FROM {{message_fields}}
     WHERE regexp_full_match(field_name, 'timestamp|(temperature|humidity|air)_(salon|chambre|bureau|exterieur)')

@@ -24,10 +24,10 @@ def land_topics(stream: DataFrame, topics: Sequence[str], workspace: Workspace)
     """
     for start in range(0, len(topics), TOPICS_AT_ONCE):
         writers = {
-            workspace.path("progress", "topics", _folder_name(topic)): _line_writer(stream, topic, workspace)
+            f"topics/{_folder_name(topic)}": _line_writer(stream, topic, workspace)
             for topic in topics[start : start + TOPICS_AT_ONCE]
         }
-        catch_up(workspace.spark, writers)
+        catch_up(workspace, writers)
 
 
 def _line_writer(stream: DataFrame, topic: str, workspace: Workspace) -> DataStreamWriter:
@@ -68,10 +68,11 @@ def topic_land_files(spark: SparkSession, data_dir: str, workspace: Workspace |
 
 def compacted(messages: DataFrame) -> DataFrame:
     """The newest message of each key in each partition and its number of `versions`. A null value deletes the key."""
+    newest = ("max(msg_offset) AS msg_offset", "max_by(msg_value, msg_offset) AS msg_value")
     return (
         first_deliveries(messages.where("msg_key IS NOT NULL"))
         .groupBy("topic", "partition_id", "msg_key")
-        .agg(*exprs("max(msg_offset) AS msg_offset", "max_by(msg_value, msg_offset) AS msg_value", "count(*) AS versions"))
+        .agg(*exprs(*newest, "count(*) AS versions"))
         .where("msg_value IS NOT NULL")
     )
 

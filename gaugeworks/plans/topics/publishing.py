@@ -9,7 +9,7 @@ from gaugeworks.functions.text import json_object
 from gaugeworks.registry import job
 from gaugeworks.schemas import KEYED_TOPIC
 from gaugeworks.sources.inputs import read_table
-from gaugeworks.sources.topics import FolderTopic
+from gaugeworks.sources.topics import open_topic
 from gaugeworks.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -37,10 +37,12 @@ def greetings(users: DataFrame) -> DataFrame:
 
 
 @job
-def topic_publish_keyed(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+def topic_publish_keyed(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, kafka_servers: str | None = None
+) -> DataFrame:
     """Publish one keyed JSON message per user row, and show the topic's messages with the number sent."""
     workspace = workspace or Workspace.scratch(spark)
-    topic = FolderTopic(spark, KEYED_TOPIC, workspace.path("log", KEYED_TOPIC))
+    topic = open_topic(workspace, KEYED_TOPIC, kafka_servers)
     sent = topic.publish(greetings(read_table(spark, data_dir, "shop_users")))
     log.info("Sent %d messages to %s", sent, KEYED_TOPIC)
     text = "from_json(msg_value, 'mensaje STRING').mensaje AS mensaje"

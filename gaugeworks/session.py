@@ -18,9 +18,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks to spread work over: the shuffle partitions, but on one machine only a few per core."""
+    partitions, context = int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext
+    return min(partitions, 2 * context.defaultParallelism) if is_local(spark) else partitions
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager

@@ -15,7 +15,7 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeworks.session import shuffle_partitions
+from gaugeworks.session import parallelism
 from gaugeworks.sources.folders import Folder
 
 # A task hands its files back to Spark whenever it holds this many bytes.
@@ -67,7 +67,7 @@ def read_files(manifest: DataFrame, root: str) -> DataFrame:
 
     schema = manifest.selectExpr("*", "binary(NULL) AS content").schema
     # A manifest is tiny next to the files it names, so Spark would give it too few tasks.
-    return manifest.repartition(shuffle_partitions(spark)).mapInArrow(read, schema)
+    return manifest.repartition(parallelism(spark)).mapInArrow(read, schema)
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
@@ -91,7 +91,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
         return expand
 
     start = spark.sql("SELECT '' AS path, true AS is_folder")
-    top_level = start.mapInArrow(listing(recursive=False), start.schema).repartition(shuffle_partitions(spark), "path")
+    top_level = start.mapInArrow(listing(recursive=False), start.schema).repartition(parallelism(spark), "path")
     return top_level.mapInArrow(listing(recursive=True), start.schema).where("NOT is_folder").select("path")
 
 

@@ -4,9 +4,12 @@ Messages are published as rows of `home_id` (a header), `msg_key` and `msg_value
 the layout of the `topic_messages` table.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Protocol
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from gaugeworks.functions.times import from_micros
 from gaugeworks.schemas import TABLES
 from gaugeworks.sources.folders import Folder
 from gaugeworks.sources.inputs import MICRO_BATCH_BYTES
+from gaugeworks.workspace import Workspace
 
 MESSAGE_ID = ("topic", "partition_id", "msg_offset")
 
@@ -34,9 +38,28 @@ class Topic(Protocol):
 
 def first_deliveries(messages: DataFrame) -> DataFrame:
     """Each message once, however often and however late it is delivered again. Works on streams too."""
+    if messages.isStreaming:
+        messages = messages.mapInArrow(_drop_nearby_copies, messages.schema)
     return messages.dropDuplicates(list(MESSAGE_ID))
 
 
+def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thin out copies before the shuffle, which Spark does by itself for tables but not for streams.
+
+    Otherwise a message that is redelivered in a loop would bury the one task that holds its state.
+    """
+    for batch in batches:
+        ids = pa.table(batch.select(MESSAGE_ID)).append_column("row", [np.arange(batch.num_rows)])
+        yield batch.take(ids.group_by(MESSAGE_ID).aggregate([("row", "min")])["row_min"].combine_chunks())
+
+
+def open_topic(workspace: Workspace, name: str, kafka_servers: str | None = None) -> Topic:
+    """The topic on the given Kafka cluster, or without one in the workspace under `log/`."""
+    if kafka_servers:
+        return KafkaTopic(workspace.spark, name, kafka_servers)
+    return FolderTopic(workspace.spark, name, workspace.path("log", name))
+
+
 @dataclass(frozen=True)
 class FolderTopic:
     """A topic kept as Parquet files, for sites without a broker and for one publisher at a time.

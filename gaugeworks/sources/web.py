@@ -12,7 +12,7 @@ from urllib.parse import urlsplit
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gaugeworks.session import shuffle_partitions
+from gaugeworks.session import parallelism
 
 Answer = tuple[int | None, bytes | None]
 
@@ -62,7 +62,7 @@ class HttpService:
                         yield answered.append_column("content", pa.array(contents, pa.binary()))
 
         schema = calls.selectExpr("*", "int(NULL) AS http_status", "binary(NULL) AS content").schema
-        return calls.repartition(shuffle_partitions(calls.sparkSession)).mapInArrow(call, schema)
+        return calls.repartition(parallelism(calls.sparkSession)).mapInArrow(call, schema)
 
 
 @dataclass(frozen=True)

@@ -50,7 +50,7 @@ def track_sessions(samples: DataFrame, workspace: Workspace, max_silence: int =
         )
         seen.append(new, batch_id)
 
-    catch_up_in_batches(named(samples).select(*CONTAINER, "ts"), workspace.path("progress", "container_sessions"), track)
+    catch_up_in_batches(named(samples).select(*CONTAINER, "ts"), workspace, "container_sessions", track)
     return sessions.read()
 
 
@@ -80,7 +80,7 @@ def track_cpu_usage(samples: DataFrame, workspace: Workspace) -> DataFrame:
         in_sight = history.read_partitions_of(touched.selectExpr(ends))
         usage.upsert(cpu_usage(in_sight, Timetable(touched)), ["container_name", "eval_ts"], batch_id)
 
-    catch_up_in_batches(usage_samples(samples, CPU_METRIC), workspace.path("progress", "live_cpu_usage"), revise)
+    catch_up_in_batches(usage_samples(samples, CPU_METRIC), workspace, "live_cpu_usage", revise)
     return usage.read()
 
 
@@ -116,7 +116,7 @@ def join_cpu_and_memory(cpu: DataFrame, memory: DataFrame, workspace: Workspace)
         scrapes = minutes.selectExpr(*CONTAINER, "minute", "inline(points)").groupBy(*CONTAINER, "minute", "at")
         joined.replace_partitions(with_columns(scrapes.agg(*exprs(*sides)), ts=from_micros("at")), batch_id)
 
-    catch_up_in_batches(cpu.unionByName(memory), workspace.path("progress", "container_scrape_usage"), rejoin)
+    catch_up_in_batches(cpu.unionByName(memory), workspace, "container_scrape_usage", rejoin)
     return joined.read()
 
 

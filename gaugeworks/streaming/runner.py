@@ -2,10 +2,10 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from gaugeworks.session import default_settings
+from gaugeworks.session import default_settings, parallelism
 from gaugeworks.sources.versioned import VersionedTable
 from gaugeworks.workspace import Workspace, materialize
 
@@ -19,12 +19,14 @@ _STATE_ON_DISK = {
 }
 
 
-def catch_up(spark: SparkSession, writers: Mapping[str, DataStreamWriter]) -> None:
-    """Run streams side by side over everything new, each keeping its progress in the folder it is listed under."""
+def catch_up(workspace: Workspace, writers: Mapping[str, DataStreamWriter]) -> None:
+    """Run streams side by side over everything new, each keeping its progress under `progress/<name>`."""
     running = []
+    defaults = _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(parallelism(workspace.spark))}
     try:
-        with default_settings(spark, _STATE_ON_DISK):
-            for progress, writer in writers.items():
+        with default_settings(workspace.spark, defaults):
+            for name, writer in writers.items():
+                progress = workspace.path("progress", name)
                 running.append(writer.option("checkpointLocation", progress).trigger(availableNow=True).start())
             for query in running:
                 query.awaitTermination()
@@ -34,10 +36,14 @@ def catch_up(spark: SparkSession, writers: Mapping[str, DataStreamWriter]) -> No
 
 
 def catch_up_in_batches(
-    stream: DataFrame, progress: str, apply: Callable[[DataFrame, int], None], output_mode: str = "append"
+    stream: DataFrame,
+    workspace: Workspace,
+    name: str,
+    apply: Callable[[DataFrame, int], None],
+    output_mode: str = "append",
 ) -> None:
     """Call `apply(rows, batch_id)` for each new micro-batch. After a stop the last one may come again."""
-    catch_up(stream.sparkSession, {progress: stream.writeStream.outputMode(output_mode).foreachBatch(apply)})
+    catch_up(workspace, {name: stream.writeStream.outputMode(output_mode).foreachBatch(apply)})
 
 
 def keep_current(
@@ -51,5 +57,5 @@ def keep_current(
         # replay. The merge runs in the workspace's session, since the stream's own cannot adapt plans.
         table.upsert(materialize(changed, workspace.spark), keys, batch_id)
 
-    catch_up_in_batches(aggregate, workspace.path("progress", name), store, "update")
+    catch_up_in_batches(aggregate, workspace, name, store, "update")
     return table.read()

@@ -31,7 +31,7 @@ def admit_new_files(files: DataFrame, workspace: Workspace) -> DataFrame:
         write_intake(batch.join(entries.where("is_new"), "file_id", "left_semi"), workspace.path("intake"))
         ledger.append(entries, batch_id)
 
-    catch_up_in_batches(files, workspace.path("progress", "file_ledger"), admit)
+    catch_up_in_batches(files, workspace, "file_ledger", admit)
     return ledger.read().drop("digest")
 
 

@@ -37,7 +37,7 @@ def keep_first_readings(readings: DataFrame, workspace: Workspace) -> DataFrame:
         firsts = batch.groupBy("home_id", "ts").agg(*exprs(earliest)).select("home_id", "ts", "earliest.*")
         kept.append(firsts.join(kept.read_partitions_of(batch), ["home_id", "ts"], "left_anti"), batch_id)
 
-    catch_up_in_batches(timed(readings, MEASURES, ["landed_at"]), workspace.path("progress", "distinct_readings"), keep)
+    catch_up_in_batches(timed(readings, MEASURES, ["landed_at"]), workspace, "distinct_readings", keep)
     return kept.read()
 
 
@@ -74,7 +74,7 @@ def raise_humidity_alerts(readings: DataFrame, workspace: Workspace) -> DataFram
         alerts.append(humidity_jumps(fresh), batch_id)
         recent.replace_partitions(top_per_key(fresh, ["home_id"], ["ts DESC"], READINGS_BACK, "age"), batch_id)
 
-    catch_up_in_batches(timed(readings, HUMIDITIES, ["landed_at"]), workspace.path("progress", "humidity_alerts"), check)
+    catch_up_in_batches(timed(readings, HUMIDITIES, ["landed_at"]), workspace, "humidity_alerts", check)
     return alerts.read()
 
 
@@ -99,7 +99,7 @@ def flag_late_readings(readings: DataFrame, workspace: Workspace, allowed_second
         advances = judged.where(_IS_FRESH).groupBy("home_id", "landed_at").agg(*exprs("max(ts) AS ts"))
         newest.replace_partitions(top_per_key(advances, ["home_id"], ["landed_at DESC"], 2, "age"), batch_id)
 
-    catch_up_in_batches(timed(readings, [], ["landed_at"]), workspace.path("progress", "late_readings"), check)
+    catch_up_in_batches(timed(readings, [], ["landed_at"]), workspace, "late_readings", check)
     return late.read()
 
 

@@ -39,7 +39,7 @@ def sort_messages(messages: DataFrame, workspace: Workspace) -> tuple[DataFrame,
     ).drop("topic", "msg_key")
     folder = workspace.path("checked_messages")
     writer = routed.writeStream.format("parquet").partitionBy("route").option("path", folder)
-    catch_up(workspace.spark, {workspace.path("progress", "checked_messages"): writer})
+    catch_up(workspace, {"checked_messages": writer})
 
     stored = workspace.spark.read.schema(routed.schema).parquet(folder)
     accepted = stored.where("route = 'accepted'").drop("route", "msg_value")

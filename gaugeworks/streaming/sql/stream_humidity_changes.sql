@@ -8,7 +8,8 @@ WITH fresh AS (
 moves AS (
     SELECT reading_id, home_id, ts,
            1 - COLUMNS('humidity_(.*)')::DOUBLE
-               / nullif(lag(COLUMNS('humidity_(.*)'), 4) OVER (PARTITION BY home_id ORDER BY ts), 0)::DOUBLE AS "change_\1"
+               / nullif(lag(COLUMNS('humidity_(.*)'), 4) OVER (PARTITION BY home_id ORDER BY ts), 0)::DOUBLE
+               AS "change_\1"
     FROM fresh
 )
 SELECT * FROM moves

@@ -13,7 +13,8 @@ from tests.support import INF, NAN, DataFolder, at
 
 TEXTS = [
     *(None, "", " ", " padded ", "\\N", "\\", "\\\\n", "%0A", "%25", '"', '""', '"quoted", twice', "a,b", "#note"),
-    *("two\nlines", "cr\ronly", "crlf\r\n", "\ttab", "nul\0byte", "\ufeffmark", "NULL", "Ñandú", "ñandú", "😀", "\uffee"),
+    *("two\nlines", "cr\ronly", "crlf\r\n", "\ttab", "nul\0byte", "\ufeffmark", "NULL"),
+    *("Ñandú", "ñandú", "😀", "\uffee"),
 ]
 TIMES = ["2025-03-09 02:30:00", "2025-03-09 02:30:00.5", "2025-03-09 23:59:59.999999", "2025-03-10 00:00:00"]
 BAD_TIMES = [
@@ -92,7 +93,8 @@ def _files(rng):
 
     header = ",".join(SENSOR_FIELDS)
     texts = [None, "", "\n", "\n" + header, header, header + ",", header.upper(), " " + header, header + ",air_salon"]
-    oddities = ['""', ",", " ", 'a"b,c', '"a""b",c', '"a"b"c,d', '"never closed,\r\n1,2', "lone\rreturn", "," * 13, "a,"]
+    oddities = ['""', ",", " ", 'a"b,c', '"a""b",c', '"a"b"c,d', '"never closed,\r\n1,2', "lone\rreturn"]
+    oddities += ["," * 13, "a,"]
     texts += [f"{header}\r\n{oddity}{ending}" for oddity in oddities for ending in ("", "\n", "\r\n\r\n")]
     for _ in range(40):
         names = rng.sample(SENSOR_FIELDS, rng.choice([13] * 9 + [12]))
@@ -145,7 +147,8 @@ def _samples(rng):
             counter = rng.choice([counter + scrape // 12 % 5] * 50 + [0, 0.25])
             memory = 2**30 + rng.choice([0] + [4096 * scrape] * 30) * (number % 3)
             values = [(CPU_METRIC, None, counter), (CPU_METRIC, "", counter / 2), ("other_total", "total", 3)]
-            for metric, cpu, value in [*values, (MEMORY_METRIC, None, memory), (MEMORY_METRIC, "0", 0)][: 5 - number % 2]:
+            values += [(MEMORY_METRIC, None, memory), (MEMORY_METRIC, "0", 0)]
+            for metric, cpu, value in values[: 5 - number % 2]:
                 value = rng.choice([value] * 60 + [NAN, INF])
                 sample = container | {"metric": metric, "cpu": cpu, "ts": at(seconds), "sample_value": value}
                 yield from [sample] * rng.choice([1] * 9 + [2])
@@ -187,7 +190,8 @@ def _api_responses(rng):
 
 
 def _downloads(rng):
-    payloads = [None, b"", b" \t\r\n\v\f", b"a,b\n1,2\n", b"a,b\n1,2\n3,4\n", b"\na\n\nb\r\n", b"\xa0\n\x85", b"\0\xff\n\0"]
+    payloads = [None, b"", b" \t\r\n\v\f", b"a,b\n1,2\n", b"a,b\n1,2\n3,4\n", b"\na\n\nb\r\n"]
+    payloads += [b"\xa0\n\x85", b"\0\xff\n\0"]
     for download_id in range(-5, 600):
         yield {
             "download_id": download_id,
@@ -200,7 +204,8 @@ def _downloads(rng):
 
 def _text_writes(rng):
     paths = ["/a/b.txt", "/a/B.txt", "a/b.txt", "/a//b.txt", "/a/b.txt/c.txt", "/a", "/a/", "/../up.txt", "", "/", "."]
-    paths += ["/a/_hidden.txt", "/a/.dot", "/año [1]/{x}*?.gz", "/a/100%20:.txt", "/" + "long" * 100 + ".txt", "/\0.txt"]
+    paths += ["/a/_hidden.txt", "/a/.dot", "/año [1]/{x}*?.gz", "/a/100%20:.txt"]
+    paths += ["/" + "long" * 100 + ".txt", "/\0.txt"]
     for write_id in range(60):
         path, written_at = rng.choice(paths), at(rng.randrange(3))
         yield {"write_id": write_id, "file_path": path, "written_at": written_at, "file_text": rng.choice(TEXTS)}

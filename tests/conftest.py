@@ -21,7 +21,7 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.log.level": "ERROR",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[8]", settings)
     yield session
     session.stop()
 

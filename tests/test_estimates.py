@@ -18,10 +18,12 @@ def folder(request, sample_data, awkward):
 
 def test_air_percentiles_are_within_half_a_percent_of_rank(spark, folder):
     exact = duck(folder).sql(
-        """SELECT ts::DATE, name[5:], list(air) FROM (UNPIVOT sensor_readings ON COLUMNS('air_.*') INTO NAME name VALUE air)
+        """SELECT ts::DATE, name[5:], list(air)
+        FROM (UNPIVOT sensor_readings ON COLUMNS('air_.*') INTO NAME name VALUE air)
         WHERE isfinite(air) AND ts IS NOT NULL GROUP BY ALL ORDER BY ALL"""
     )
-    for estimate, (day, room, values) in zip(tuples(approx_air_percentiles(spark, folder)), exact.fetchall(), strict=True):
+    estimates = tuples(approx_air_percentiles(spark, folder))
+    for estimate, (day, room, values) in zip(estimates, exact.fetchall(), strict=True):
         assert estimate[:3] == (day, room, len(values))
         for share, found in zip((0.5, 0.95, 0.99), estimate[3:]):
             assert sum(value <= found for value in values) >= (share - 0.005) * len(values)
@@ -34,7 +36,8 @@ def test_memory_percentiles_are_within_one_percent(spark, folder):
         WHERE metric = 'container_memory_rss' AND container_name != '' AND isfinite(sample_value) AND sample_value >= 0
         GROUP BY ALL ORDER BY ALL"""
     )
-    for estimate, (name, values) in zip(tuples(approx_memory_percentiles(spark, folder)), exact.fetchall(), strict=True):
+    estimates = tuples(approx_memory_percentiles(spark, folder))
+    for estimate, (name, values) in zip(estimates, exact.fetchall(), strict=True):
         assert estimate[:2] == (name, len(values))
         assert estimate[2:] == pytest.approx([values[(p * len(values) - 1) // 100] for p in (50, 95, 99)], rel=0.01)
 

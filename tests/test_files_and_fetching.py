@@ -99,7 +99,8 @@ def test_texts_are_plain_files_that_later_runs_replace(spark, data, tmp_path, ca
     workspace = Workspace.at(spark, str(tmp_path / "año 100%"))
     data.add("text_writes", [{"write_id": 0, "file_path": "/absent.txt", "written_at": at(0)}])
     for write_id, text in enumerate(["a longer first text", "é\r\n"], start=1):
-        data.add("text_writes", [{"write_id": write_id, "file_path": "/a/_b.txt", "written_at": at(0), "file_text": text}])
+        write = {"write_id": write_id, "file_path": "/a/_b.txt", "written_at": at(0), "file_text": text}
+        data.add("text_writes", [write])
         text_write_read(spark, data.path, workspace)
         assert (tmp_path / "año 100%/texts/a/_b.txt").read_bytes() == text.encode()
     assert "1 files do not exist" in caplog.text

@@ -18,7 +18,7 @@ from gaugeworks.plans.sensors.readings import read_readings
 from gaugeworks.plans.tables.customers import customer_table_paged
 from gaugeworks.plans.tables.users import user_table_load, user_table_upsert
 from gaugeworks.schemas import SENSOR_FIELDS
-from gaugeworks.sources.topics import FolderTopic, from_kafka_records, to_kafka_records
+from gaugeworks.sources.topics import from_kafka_records, open_topic, to_kafka_records
 from gaugeworks.sources.versioned import stored_table
 from gaugeworks.workspace import Workspace
 from tests.support import at, tuples
@@ -45,8 +45,8 @@ def intake(tmp_path):
 
 
 @pytest.fixture
-def topic(spark, workspace):
-    return FolderTopic(spark, "sensores", workspace.path("log"))
+def topic(workspace):
+    return open_topic(workspace, "sensores")
 
 
 def test_csv_rows_agree_with_the_standard_library(spark):
@@ -71,7 +71,8 @@ def test_json_validity_agrees_with_the_standard_library(spark):
         texts.append(whole[:cut] + rng.choice(["", *"{}[],:'\"\\ \n0."]) + whole[cut + rng.randrange(3) :])
     checks = ("text", is_valid_json("text"), f"{fields_as_text('text', ['a'])} IS NOT NULL")
     for text, is_valid, is_object in spark.createDataFrame(zip(texts), ["text"]).selectExpr(*checks).collect():
-        assert (is_valid, is_object) == (bool(parsed(text)), any(isinstance(value, dict) for value in parsed(text))), text
+        assert is_valid == bool(parsed(text)), text
+        assert is_object == any(isinstance(value, dict) for value in parsed(text)), text
 
 
 def test_main_job_binds_by_header_reports_rejects_and_stores_reports(spark, intake, workspace, topic):
@@ -140,7 +141,8 @@ def test_a_refresh_rewrites_only_touched_dates_and_counts_nothing_twice(spark, d
     files_before = set(report.read().inputFiles())
     for _ in range(2):
         report.refresh(readings, at(11))
-    assert tuples(report.read(), "readings", "avg_temp_salon", "refresh_action") == [(1, 30, "kept"), (2, 15, "revised")]
+    days = tuples(report.read(), "readings", "avg_temp_salon", "refresh_action")
+    assert days == [(1, 30, "kept"), (2, 15, "revised")]
     (untouched,) = files_before & set(report.read().inputFiles())
     assert "2025-03-10" in untouched
 

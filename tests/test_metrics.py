@@ -16,7 +16,8 @@ from tests.support import DataFolder, assert_same_rows, at, tuples
 
 def samples(name, cgroup, values, metrics=(CPU_METRIC, MEMORY_METRIC)):
     labels = {"container_name": name, "host": "a", "cgroup": cgroup}
-    return [labels | {"metric": m, "ts": at(second), "sample_value": v} for m in metrics for second, v in values.items()]
+    points = [{"ts": at(second), "sample_value": value} for second, value in values.items()]
+    return [labels | point | {"metric": metric} for metric in metrics for point in points]
 
 
 def range_request(kind, start, end, step_text):

@@ -66,13 +66,15 @@ def test_air_warning_ranks_better_than_the_current_air(spark, large):
     expected = duck(large).sql(
         """WITH hours AS (SELECT home_id, date_trunc('hour', ts) AS hour, avg(air_chambre) AS air
                           FROM sensor_readings WHERE isfinite(air_chambre) GROUP BY ALL)
-        SELECT a.*, b.air > 1000 FROM hours a JOIN hours b ON a.home_id = b.home_id AND b.hour = a.hour + INTERVAL 1 HOUR
+        SELECT a.*, b.air > 1000
+        FROM hours a JOIN hours b ON a.home_id = b.home_id AND b.hour = a.hour + INTERVAL 1 HOUR
         WHERE a.hour >= '2025-03-26' AND a.air <= 1000"""
     )
     assert_same_rows(tuples(warnings.drop("risk")), expected.fetchall())
     rows = warnings.toPandas()
     assert rows.risk.between(0, 1).all()
-    assert area_under_curve(rows.turned_poor, rows.risk) > max(0.9, area_under_curve(rows.turned_poor, rows.current_air))
+    baseline = area_under_curve(rows.turned_poor, rows.current_air)
+    assert area_under_curve(rows.turned_poor, rows.risk) > max(0.9, baseline)
 
 
 def test_office_estimate_beats_the_homes_mean(spark, large):
@@ -93,7 +95,13 @@ def test_office_estimate_beats_the_homes_mean(spark, large):
 @pytest.mark.parametrize(
     ("model", "measure", "changed_from", "unaffected", "columns"),
     [
-        (forecast_temperature, "temperature_salon", "03-29", "hour_start < '2025-03-29 03:00'", "hour_start predicted_temp"),
+        (
+            forecast_temperature,
+            "temperature_salon",
+            "03-29",
+            "hour_start < '2025-03-29 03:00'",
+            "hour_start predicted_temp",
+        ),
         (air_risks, "air_chambre", "03-29", "hour_start < '2025-03-29'", "hour_start risk"),
         (estimate_office, "temperature_bureau", "03-26", "true", "reading_id estimated_temp"),
     ],
@@ -143,9 +151,11 @@ def test_principal_components_are_eigenvectors_of_the_correlations(spark, small)
     correlations = np.corrcoef(values.T)
     rows = sensor_principal_components(spark, small).toPandas()
     assert set(rows.readings) == {len(values)}
-    for variance, (_, component) in zip(np.linalg.eigvalsh(correlations)[:-4:-1], rows.groupby("component_no"), strict=True):
+    greatest_three = np.linalg.eigvalsh(correlations)[:-4:-1]
+    for variance, (_, component) in zip(greatest_three, rows.groupby("component_no"), strict=True):
         vector = component.set_index("measure_name").loading[list(MEASURES)].to_numpy()
-        assert np.allclose(correlations @ vector, variance * vector) and np.allclose(component.variance_share, variance / 12)
+        assert np.allclose(correlations @ vector, variance * vector)
+        assert np.allclose(component.variance_share, variance / 12)
         assert np.linalg.norm(vector) == pytest.approx(1) and vector.max() == np.abs(vector).max()
 
 
@@ -172,8 +182,8 @@ def test_no_nearby_line_has_less_loss(spark, either):
         """SELECT home_id, temperature_exterieur::DOUBLE AS x, temperature_salon::DOUBLE AS y FROM sensor_readings
         WHERE x BETWEEN -30 AND 60 AND isfinite(y) QUALIFY count(*) OVER (PARTITION BY home_id) >= 30"""
     ).df()
-    fits = tuples(robust_thermal_fit(spark, either))
-    for (home_id, count, intercept, slope, loss), (expected_id, home) in zip(fits, pairs.groupby("home_id"), strict=True):
+    fits, homes = tuples(robust_thermal_fit(spark, either)), pairs.groupby("home_id")
+    for (home_id, count, intercept, slope, loss), (expected_id, home) in zip(fits, homes, strict=True):
         assert (home_id, count) == (expected_id, len(home))
         assert loss == pytest.approx(huber_loss(home.x, home.y, intercept, slope))
         for nudge in np.random.default_rng(0).normal(size=(30, 2)) * np.logspace(-6, 0, 30)[:, None]:
@@ -186,10 +196,10 @@ def test_no_nearby_line_has_less_loss(spark, either):
 )
 def test_a_group_in_shards_gets_the_same_fit(spark, fit, inputs, results):
     rng = np.random.default_rng(4)
-    rows = [(min(i % 20, 2), float(x), float(0.2 * x + rng.standard_cauchy())) for i, x in enumerate(rng.normal(size=600))]
+    rows = [(min(i % 20, 2), x, 0.2 * x + rng.standard_cauchy()) for i, x in enumerate(rng.normal(size=600).tolist())]
     frame = spark.createDataFrame(rows, ["key", "x", "y"])
-    whole, sharded = (tuples(fit_per_group(frame, ["key"], inputs, fit, limit), "key", *results) for limit in (600, 100))
-    assert_same_rows(sharded, whole)
+    whole, sharded = (fit_per_group(frame, ["key"], inputs, fit, max_task_rows) for max_task_rows in (600, 100))
+    assert_same_rows(tuples(sharded, "key", *results), tuples(whole, "key", *results))
 
 
 def test_an_unusual_combination_scores_highest(spark, data):

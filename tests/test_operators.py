@@ -38,7 +38,6 @@ def events(spark):
 
 @pytest.fixture(params=[4_000_000, 100], ids=["few slices", "many slices"])
 def slice_rows(request, monkeypatch):
-    monkeypatch.setattr(slicing, "MIN_SLICE_ROWS", 1)
     monkeypatch.setattr(slicing, "MAX_SLICE_ROWS", request.param)
 
 
@@ -161,7 +160,8 @@ def test_links_connect_what_all_correlated_pairs_connect(spark, max_block_series
         x, y = ([side[tick] for tick in one.keys() & other.keys()] for side in (one, other))
         return len(x) >= 6 and len(set(x)) > 1 and len(set(y)) > 1 and np.corrcoef(x, y)[0, 1] >= 0.9
 
-    pairs = [(a[1], b[1]) for a, b in itertools.combinations(series, 2) if a[0] == b[0] and correlated(series[a], series[b])]
+    on_one_host = [(a, b) for a, b in itertools.combinations(series, 2) if a[0] == b[0]]
+    pairs = [(a[1], b[1]) for a, b in on_one_host if correlated(series[a], series[b])]
     points = [(*owner, tick, value) for owner, values in series.items() for tick, value in values.items()]
     frame = spark.createDataFrame(points, ["host", "name", "tick", "value"])
     assert pairs

@@ -75,7 +75,8 @@ def test_a_stop_after_any_stored_change_loses_and_repeats_nothing(spark, data, w
 
 def test_readings_that_land_together_never_judge_each_other(spark, data, workspace):
     for reading_id, (ts, landed_at) in enumerate([(10_000, 0), (90_000, 60), (20_000, 60), (0, 60)]):
-        data.add("sensor_readings", [{"reading_id": reading_id, "home_id": 1, "ts": at(ts), "landed_at": at(landed_at)}])
+        reading = {"reading_id": reading_id, "home_id": 1, "ts": at(ts), "landed_at": at(landed_at)}
+        data.add("sensor_readings", [reading])
         late = JOBS["stream_late_readings"](spark, data.path, workspace)
     assert tuples(late) == [(3, 1, at(0), at(10_000), 10_000)]
 

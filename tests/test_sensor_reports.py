@@ -54,7 +54,8 @@ def test_greatest_with_and_without_nulls(run):
 
 def test_episodes_end_at_good_air_or_after_an_hour_of_silence(run):
     episodes = run(air.poor_air_episodes, [0, 0, 3600, 7201, 7202, 7203], air_salon=[900, 1100, 1300, 1200, 1000, 1001])
-    assert tuples(episodes, "start_ts", "points", "mean_air") == [(at(0), 2, 1200), (at(7201), 1, 1200), (at(7203), 1, 1001)]
+    expected = [(at(0), 2, 1200), (at(7201), 1, 1200), (at(7203), 1, 1001)]
+    assert tuples(episodes, "start_ts", "points", "mean_air") == expected
 
 
 def test_resampling_interpolates_short_gaps_only(run):
@@ -64,7 +65,8 @@ def test_resampling_interpolates_short_gaps_only(run):
 
 def test_time_held_past_midnight_belongs_to_the_next_day(run):
     midnight = 22 * 3600
-    days = run(temperature.time_weighted_temperature, [midnight - 1200] * 2 + [midnight - 300], temperature_salon=[99, 10, 30])
+    seconds = [midnight - 1200, midnight - 1200, midnight - 300]
+    days = run(temperature.time_weighted_temperature, seconds, temperature_salon=[99, 10, 30])
     assert tuples(days, "covered_seconds", "avg_temp") == [(1200, 15), (3300, 30)]
 
 

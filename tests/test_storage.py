@@ -35,8 +35,9 @@ def test_a_step_is_applied_once(table):
 
 def test_a_change_that_fails_midway_leaves_the_table_as_it_was(table):
     before = tuples(table.read())
+    failing = table.read().selectExpr("key", "day", "string(raise_error('stopped for the test')) AS value")
     with pytest.raises(PySparkException, match="stopped for the test"):
-        table.replace_partitions(table.read().selectExpr("key", "day", "string(raise_error('stopped for the test')) AS value"))
+        table.replace_partitions(failing)
     assert tuples(table.read()) == before
 
 

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -47,3 +48,28 @@ def data(tmp_path):
 def awkward(tmp_path_factory):
     """The path of a data folder full of odd rows."""
     return awkward_folder(tmp_path_factory.mktemp("awkward")).path
+
+
+@pytest.fixture(scope="session")
+def started_checks(spark):
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def side_by_side(request, spark, started_checks):
+    """For a test with the parameter `name`: a decorator that runs `check(spark, name)` and raises what it raised.
+
+    A job on a few rows mostly waits for Spark's scheduler, so the first case starts the checks of all
+    the test's cases, each in a session of its own.
+    """
+    pool, futures = started_checks
+
+    def run(check):
+        for item in request.session.items:
+            if item.function is request.function and item not in futures:
+                futures[item] = pool.submit(check, spark.newSession(), item.callspec.params["name"])
+        futures[request.node].result()
+
+    return run

@@ -12,7 +12,7 @@ from gaugeworks.sources.inputs import stream_table
 from gaugeworks.streaming.sensor_topic import sort_messages
 from gaugeworks.workspace import Workspace
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, at, tuples
+from tests.support import DataFolder, assert_matches_sql, at, tuples
 
 JOBS = all_jobs()
 
@@ -41,36 +41,51 @@ def deliveries(name, cuts):
     return [(table, rows[start:end]) for start, end in zip([0, *ends], [*ends, None])]
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_result_does_not_depend_on_the_batches(spark, data, workspace, name):
-    JOBS[name](spark, data.path, workspace)
-    for delivery in deliveries(name, [0.02, 0.6, 0.995]):
-        data.add(*delivery)
-        JOBS[name](spark, data.path, workspace)
-    assert_matches_sql(JOBS[name], JOBS[name](spark, data.path, workspace), data.path)
+@pytest.fixture(scope="module")
+def unlucky_workspaces():
+    """A list of workspace roots. A job in one of them is stopped right after each change that it stores."""
+    roots, add_text = [], Folder.add_text
 
+    def store_then_stop(folder, name, text):
+        add_text(folder, name, text)
+        if folder.uri.startswith(tuple(roots)):
+            raise RuntimeError("stopped for the test")
 
-@pytest.mark.parametrize("name", [name for name in STREAMS if name.startswith("stream") and "quarantine" not in name])
-def test_a_stop_after_any_stored_change_loses_and_repeats_nothing(spark, data, workspace, monkeypatch, name):
-    first, second = deliveries(name, [0.5])
-    data.add(*first)
-    JOBS[name](spark, data.path, workspace)
-    data.add(*second)
-
-    add_text = Folder.add_text
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(Folder, "add_text", store_then_stop)
+        yield roots
 
-    def store_then_stop(*arguments):
-        add_text(*arguments)
-        raise RuntimeError("stopped for the test")
 
-    monkeypatch.setattr(Folder, "add_text", store_then_stop)
-    with pytest.raises(StreamingQueryException, match="stopped for the test"):
+@pytest.mark.parametrize("name", STREAMS)
+def test_result_does_not_depend_on_the_batches(side_by_side, tmp_path, name):
+    @side_by_side
+    def check(spark, name):
+        data, workspace = DataFolder(tmp_path / name), Workspace.scratch(spark)
         JOBS[name](spark, data.path, workspace)
-    try:
+        for delivery in deliveries(name, [0.02, 0.6, 0.995]):
+            data.add(*delivery)
+            JOBS[name](spark, data.path, workspace)
+        assert_matches_sql(JOBS[name], JOBS[name](spark, data.path, workspace), data.path)
+
+
+@pytest.mark.parametrize("name", [name for name in STREAMS if name.startswith("stream") and "quarantine" not in name])
+def test_a_stop_after_any_stored_change_loses_and_repeats_nothing(side_by_side, tmp_path, unlucky_workspaces, name):
+    @side_by_side
+    def check(spark, name):
+        data, workspace = DataFolder(tmp_path / name), Workspace.scratch(spark)
+        first, second = deliveries(name, [0.5])
+        data.add(*first)
         JOBS[name](spark, data.path, workspace)
-    except StreamingQueryException as second_table:
-        assert "stopped for the test" in str(second_table)
-    assert_matches_sql(JOBS[name], JOBS[name](spark, data.path, workspace), data.path)
+        data.add(*second)
+
+        unlucky_workspaces.append(workspace.root)
+        with pytest.raises(StreamingQueryException, match="stopped for the test"):
+            JOBS[name](spark, data.path, workspace)
+        try:
+            JOBS[name](spark, data.path, workspace)
+        except StreamingQueryException as after_second_table:
+            assert "stopped for the test" in str(after_second_table)
+        assert_matches_sql(JOBS[name], JOBS[name](spark, data.path, workspace), data.path)
 
 
 def test_readings_that_land_together_never_judge_each_other(spark, data, workspace):

@@ -64,7 +64,8 @@ def _run(args: argparse.Namespace) -> None:
 
 
 def _show(args: argparse.Namespace) -> None:
-    _deliver(_table(args).read(), args.output)
+    rows = _table(args).read()
+    _deliver(rows.orderBy(args.order_by) if args.order_by else rows, args.output)
 
 
 def _compact(args: argparse.Namespace) -> None:
@@ -104,6 +105,7 @@ def _parser() -> argparse.ArgumentParser:
 
     show = commands.add_parser("show", help="read a stored table")
     show.set_defaults(command=_show)
+    show.add_argument("--order-by", nargs="+", metavar="COLUMN", help="sort the rows by these columns")
     compact = commands.add_parser("compact", help="rewrite a stored table and print the folders it no longer needs")
     compact.set_defaults(command=_compact)
     for command in (show, compact):

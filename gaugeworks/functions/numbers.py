@@ -56,6 +56,8 @@ def ceil_div(value: str, divisor: int | str) -> str:
 
 
 def plain_decimal(value: str) -> str:
-    """A double as text with all its digits and no exponent."""
+    """A finite float or double as its shortest text that has no exponent."""
     longest_fraction = 340
-    return f"format_number({value}, '0.{'#' * longest_fraction}')"
+    spelled_out = f"format_number(double(string({value})), '0.{'#' * longest_fraction}')"
+    trimmed = f"trim(TRAILING '.' FROM trim(TRAILING '0' FROM string({value})))"
+    return f"if(contains(string({value}), 'E'), {spelled_out}, {trimmed})"

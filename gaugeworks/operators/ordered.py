@@ -21,7 +21,11 @@ from gaugeworks.operators.slicing import MAX_SLICES, Cuts
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate that can be taken slice by slice. Nulls are skipped; over no values it is null."""
+    """An aggregate of `value` that can be taken slice by slice. Nulls are skipped; over no values it is null.
+
+    The templates say how to take it over ordered rows, over a whole slice in any order, and how to
+    combine its result within a slice (`near`) with that of the slices before (`far`).
+    """
 
     value: str
     over_window: str
@@ -119,6 +123,8 @@ def _carried_into_slices(
         f"{each.over_slice.format(value=each.value, place=cuts.place)} AS {name}" for name, each in aggregates.items()
     ]
     per_slice = cuts.count_passed(rows, "_slice").groupBy(*keys, "_slice").agg(*exprs(*totals))
+    # This window walks one row per slice. Without keys they all share a partition, which is spelled out
+    # because Spark warns about any window that has none.
     partition = f"PARTITION BY {', '.join(keys)}" if keys else f"PARTITION BY _slice div {MAX_SLICES}"
     earlier = f"OVER ({partition} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return per_slice.selectExpr(

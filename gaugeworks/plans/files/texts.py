@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks.functions import exprs, quoted
+from gaugeworks.functions.text import line_count
 from gaugeworks.registry import job
 from gaugeworks.sources.files import read_files, write_files
 from gaugeworks.sources.inputs import read_table
@@ -55,3 +56,10 @@ def text_write_read(spark: SparkSession, data_dir: str, workspace: Workspace | N
     writes = read_table(spark, data_dir, "text_writes")
     write_texts(writes, folder)
     return read_texts(writes, folder)
+
+
+@job
+def file_line_count(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+    """Store the texts and count the lines of each stored file, not counting blank ones at either end."""
+    found = text_write_read(spark, data_dir, workspace).where("was_found")
+    return found.selectExpr("file_path", f"{line_count('binary(file_text)')} AS line_count")

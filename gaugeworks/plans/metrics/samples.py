@@ -14,6 +14,7 @@ from gaugeworks.functions.numbers import ceil_div, floor_div, is_finite
 from gaugeworks.functions.times import EPOCH, MINUTE, to_micros
 from gaugeworks.sources.inputs import read_table
 
+# The metric names of the CPU counter, in seconds, and of the resident memory gauge, in bytes.
 CPU_METRIC = "container_cpu_usage_seconds_total"
 MEMORY_METRIC = "container_memory_rss"
 

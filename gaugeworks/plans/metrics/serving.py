@@ -9,7 +9,7 @@ from gaugeworks.functions.numbers import ceil_div, plain_decimal
 from gaugeworks.functions.times import EPOCH, SECOND, from_micros, in_micros, period_number, to_micros
 from gaugeworks.plans.metrics.lookback import EVAL_TS, LOOKBACK, Grid, Timetable, lookback_summaries
 from gaugeworks.plans.metrics.samples import CPU_METRIC, MEMORY_METRIC, read_samples, time_span, usage_samples
-from gaugeworks.plans.metrics.usage import memory_usage
+from gaugeworks.plans.metrics.usage import cpu_usage_range, memory_usage_range
 from gaugeworks.registry import job
 from gaugeworks.sources.inputs import read_table
 from gaugeworks.workspace import Workspace, materialize
@@ -94,24 +94,32 @@ def range_documents(usage: DataFrame, value: str) -> DataFrame:
     )
 
 
-@job
-def metric_range_export(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, grid: Grid | None = None
-) -> DataFrame:
-    """Export memory usage as JSON lines, one document per container name, and list what was written.
-
-    Each run writes to a new folder under `exports/`.
-    """
-    workspace = workspace or Workspace.scratch(spark)
-    samples = read_samples(spark, data_dir)
-    folder = workspace.path("exports", f"memory_{datetime.now():%Y%m%d_%H%M%S_%f}")
-    range_documents(memory_usage(samples, grid or Grid.whole_minutes(samples)), "rss_bytes").write.text(folder)
+def export_range(usage: DataFrame, value: str, workspace: Workspace) -> DataFrame:
+    """Write the `range_documents` as JSON lines to a new folder under `exports/` and list what was written."""
+    folder = workspace.path("exports", f"{value}_{datetime.now():%Y%m%d_%H%M%S_%f}")
+    range_documents(usage, value).write.text(folder)
 
     shape = "metric STRUCT<name: STRING>, `values` ARRAY<ARRAY<STRING>>"
-    return with_costly_column(spark.read.text(folder), "document", f"from_json(value, '{shape}')").selectExpr(
+    return with_costly_column(workspace.spark.read.text(folder), "document", f"from_json(value, '{shape}')").selectExpr(
         "document.metric.name AS container_name",
         "bigint(size(document.values)) AS points",
         f"{from_micros(f'bigint(document.values[0][0]) * {SECOND}')} AS first_ts",
         f"{from_micros(f'bigint(element_at(document.values, -1)[0]) * {SECOND}')} AS last_ts",
         "value AS json_text",
     )
+
+
+@job
+def metric_range_export(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, grid: Grid | None = None
+) -> DataFrame:
+    """Export memory usage over a range as JSON lines, one document per container name."""
+    return export_range(memory_usage_range(spark, data_dir, grid), "rss_bytes", workspace or Workspace.scratch(spark))
+
+
+@job
+def cpu_range_export(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, grid: Grid | None = None
+) -> DataFrame:
+    """Export CPU percent over a range as JSON lines, one document per container name."""
+    return export_range(cpu_usage_range(spark, data_dir, grid), "cpu_percent", workspace or Workspace.scratch(spark))

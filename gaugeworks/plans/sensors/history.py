@@ -1,16 +1,18 @@
-"""Keeping stored sensor tables current without rebuilding them."""
+"""The sensor history: keeping stored tables current without rebuilding them, and replaying it."""
 
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks.functions import exprs, with_columns
+from gaugeworks.functions.numbers import plain_decimal
 from gaugeworks.functions.times import EPOCH, from_micros, in_micros, time_literal
-from gaugeworks.plans.sensors.messages import placed_readings, sensor_messages
-from gaugeworks.plans.sensors.readings import read_readings, timed
+from gaugeworks.plans.sensors.messages import as_messages, placed_readings, sensor_messages
+from gaugeworks.plans.sensors.readings import cleaned, read_readings, timed
 from gaugeworks.registry import job
-from gaugeworks.schemas import MEASURE_COLUMNS, MEASURES, ROOMS, TEMPERATURES
+from gaugeworks.schemas import MEASURE_COLUMNS, MEASURES, ROOMS, SENSOR_TOPIC, TEMPERATURES
 from gaugeworks.sources.inputs import read_table
+from gaugeworks.sources.topics import open_topic
 from gaugeworks.sources.versioned import VersionedTable
 from gaugeworks.workspace import Workspace, materialize
 
@@ -114,3 +116,19 @@ def daily_temperature_refresh(
     newest = readings.selectExpr(f"greatest(max(landed_at), {time_literal(first_built)})").first()[0]
     report.refresh(readings, newest + timedelta(microseconds=1))
     return report.read()
+
+
+def replayed(readings: DataFrame) -> DataFrame:
+    """Typed readings as the messages that their homes would have sent. Broken values are sent as null."""
+    texts = (f"{plain_decimal(measure)} AS {measure}" for measure in MEASURES)
+    return as_messages(cleaned(readings, MEASURES).selectExpr("home_id", "ts AS timestamp", *texts))
+
+
+@job
+def topic_publish_rows(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, kafka_servers: str | None = None
+) -> DataFrame:
+    """Publish the whole history to the sensor topic, to backfill a new consumer, and count its messages per home."""
+    topic = open_topic(workspace or Workspace.scratch(spark), SENSOR_TOPIC, kafka_servers)
+    topic.publish(replayed(read_readings(spark, data_dir)))
+    return topic.read().groupBy("home_id").agg(*exprs("count(*) AS messages"))

@@ -1,5 +1,6 @@
 """The names and types of the input tables."""
 
+# The rooms of a home (living room, bedroom, office, outdoors) and what is measured in each.
 INDOOR_ROOMS = ("salon", "chambre", "bureau")
 ROOMS = (*INDOOR_ROOMS, "exterieur")
 QUANTITIES = ("temperature", "humidity", "air")
@@ -13,9 +14,11 @@ AIR_VALUES = tuple(f"air_{room}" for room in ROOMS)
 SENSOR_FIELDS = ("timestamp", *MEASURES)
 MEASURE_COLUMNS = ", ".join(f"{measure} FLOAT" for measure in MEASURES)
 
+# The topics for sensor readings and for keyed messages.
 SENSOR_TOPIC = "sensores"
 KEYED_TOPIC = "test_topic"
 
+# The columns of each input table.
 TABLES = {
     "sensor_files": "file_id BIGINT, home_id BIGINT, file_path STRING, received_at TIMESTAMP_NTZ, csv_text STRING",
     "topic_messages": (

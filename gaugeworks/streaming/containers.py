@@ -35,7 +35,7 @@ def track_sessions(samples: DataFrame, workspace: Workspace, max_silence: int =
         workspace,
         "container_sessions",
         f"{_CONTAINER_COLUMNS}, first_ts TIMESTAMP_NTZ, last_ts TIMESTAMP_NTZ, scrapes BIGINT",
-        partition_by=f"pmod(xxhash64(cgroup), {_SESSION_BUCKETS})",
+        partition_by=f"pmod(xxhash64(host, cgroup), {_SESSION_BUCKETS})",
     )
 
     def track(batch: DataFrame, batch_id: int) -> None:

@@ -12,12 +12,13 @@ from gaugeworks.functions.csv_text import csv_rows
 from gaugeworks.functions.json_values import fields_as_text, is_valid_json
 from gaugeworks.plans.sensors import end_to_end
 from gaugeworks.plans.sensors.end_to_end import StepFailed, report_on_topic, run_sensor_job
-from gaugeworks.plans.sensors.history import DailyTemperatureReport, sensor_readings_upsert
+from gaugeworks.plans.sensors.history import DailyTemperatureReport, replayed, sensor_readings_upsert
 from gaugeworks.plans.sensors.landing import json_external_table, landed_json_compaction, register_sensor_table
-from gaugeworks.plans.sensors.readings import read_readings
+from gaugeworks.plans.sensors.messages import with_typed_fields
+from gaugeworks.plans.sensors.readings import cleaned, read_readings
 from gaugeworks.plans.tables.customers import customer_table_paged
 from gaugeworks.plans.tables.users import user_table_load, user_table_upsert
-from gaugeworks.schemas import SENSOR_FIELDS
+from gaugeworks.schemas import MEASURES, SENSOR_FIELDS
 from gaugeworks.sources.topics import from_kafka_records, open_topic, to_kafka_records
 from gaugeworks.sources.versioned import stored_table
 from gaugeworks.workspace import Workspace
@@ -100,6 +101,11 @@ def test_offsets_grow_across_publications_and_keys_keep_their_partition(spark, t
     assert topic.read().select("msg_key", "partition_id").distinct().count() == 5
 
 
+def test_replayed_readings_parse_back_to_the_same_values(spark, awkward):
+    readings, columns = read_readings(spark, awkward), ["home_id", "ts", *MEASURES]
+    assert tuples(with_typed_fields(replayed(readings)), *columns) == tuples(cleaned(readings, MEASURES), *columns)
+
+
 def test_messages_survive_the_kafka_record_layout(spark):
     messages = spark.createDataFrame([(7, "é", "¡hola!"), (None, None, None)], ["home_id", "msg_key", "msg_value"])
     from_broker = ("'t' AS topic", "0 AS partition", "5L AS offset", "timestamp_seconds(1741485600) AS timestamp")

@@ -8,7 +8,7 @@ import pytest
 from gaugeworks.plans.metrics.downsampling import metric_downsample
 from gaugeworks.plans.metrics.lookback import Grid
 from gaugeworks.plans.metrics.samples import CPU_METRIC, MEMORY_METRIC
-from gaugeworks.plans.metrics.serving import metric_range_export, metric_requests_serve
+from gaugeworks.plans.metrics.serving import cpu_range_export, metric_range_export, metric_requests_serve
 from gaugeworks.plans.metrics.usage import cpu_usage_instant, cpu_usage_range, memory_usage_instant, memory_usage_range
 from tests.awkward import awkward_tables
 from tests.support import DataFolder, assert_same_rows, at, tuples
@@ -73,6 +73,16 @@ def test_exported_values_are_plain_decimals(spark, data):
     assert document == {"metric": {"name": 'a "b"'}, "values": values}
 
 
+def test_exported_cpu_documents_parse_back_to_the_range(spark, awkward):
+    documents = [json.loads(text) for (text,) in tuples(cpu_range_export(spark, awkward), "json_text")]
+    points = [
+        (document["metric"]["name"], datetime(1970, 1, 1) + timedelta(seconds=time), float(value))
+        for document in documents
+        for time, value in document["values"]
+    ]
+    assert_same_rows(points, tuples(cpu_usage_range(spark, awkward)))
+
+
 def test_downsampling_again_replaces_periods_and_keeps_expired_ones(spark, data, workspace, tmp_path):
     data.add("metric_samples", samples("web", "a", {0: 1, 300: 2}, [MEMORY_METRIC]))
     metric_downsample(spark, data.path, workspace)

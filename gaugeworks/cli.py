@@ -97,7 +97,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="the folder that holds the input tables")
     run.add_argument("--workspace", help="a lasting folder for stored tables and stream progress")
     run.add_argument("--database-suffix", default="", help="added to the names of the workspace's databases")
-    run.add_argument("--at", type=datetime.fromisoformat, help="the time of an instant metric query")
+    run.add_argument("--at", type=datetime.fromisoformat, help="the time of an instant query or of a refresh")
     run.add_argument("--range", type=datetime.fromisoformat, nargs=2, metavar=("START", "END"), help="a time range")
     run.add_argument("--step", type=float, default=60, help="the seconds between the times of --range")
     run.add_argument("--kafka", metavar="SERVERS", help="publish to this Kafka cluster and not to the workspace")

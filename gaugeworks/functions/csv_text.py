@@ -1,7 +1,7 @@
 """Splitting the text of a whole CSV file into rows of fields.
 
 Spark's CSV source applies one header to every file and cannot tell an empty field from a missing
-one, so it can neither bind each file by its own header nor judge the length of a record.
+one, so it can neither bind each file by its own header nor check the length of a record.
 """
 
 from gaugeworks.functions import quoted

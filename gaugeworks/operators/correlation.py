@@ -16,7 +16,7 @@ Series = tuple[np.ndarray, np.ndarray]
 
 
 def correlated_links(
-    points: DataFrame, scope: str, min_correlation: float, min_shared: int, max_block_series: int = 256
+    points: DataFrame, scope: str, min_correlation: float, min_shared: int, max_block_series: int = 512
 ) -> DataFrame:
     """Links (`one`, `other`) that connect exactly the names that chains of correlated pairs connect.
 

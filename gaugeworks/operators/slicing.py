@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from gaugeworks.session import parallelism
 
@@ -26,11 +27,11 @@ _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 @dataclass(frozen=True)
 class Cuts:
-    """A sorted array of `count` places in an order. `place` is the expression that gives a row's own."""
+    """Sorted `places` in an order, as JSON values of `array_type`. `place` is the expression for a row's own."""
 
     place: str
-    places: Column
-    count: int
+    places: list[dict]
+    array_type: DataType
 
     @classmethod
     def sample(cls, rows: DataFrame, order: Sequence[str], overlap: int = 0) -> "Cuts":
@@ -52,22 +53,29 @@ class Cuts:
             .selectExpr(f"filter(sampled, (place, i) -> i > 0 AND ({is_cut})) AS places")
         )
         ((as_json,),) = chosen.select(F.to_json("places", _JSON_OPTIONS)).collect()
-        places = F.from_json(F.lit(as_json), chosen.schema["places"].dataType, _JSON_OPTIONS)
-        return cls(place, places, len(json.loads(as_json)))
+        return cls(place, json.loads(as_json), chosen.schema["places"].dataType)
+
+    @property
+    def count(self) -> int:
+        """The number of cuts."""
+        return len(self.places)
 
     def count_passed(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the number of cuts at or before each row, by a binary search of one projection per step."""
+        """Add the number of cuts at or before each row, by a binary search that finds one bit per projection."""
         place, passed = F.expr(self.place), F.col(name)
         rows = rows.withColumn(name, F.lit(0))
         for step in (1 << bit for bit in reversed(range(self.count.bit_length()))):
-            reached = place >= F.get(self.places, passed + (step - 1))
-            rows = rows.withColumn(name, passed + F.when(reached, step).otherwise(0))
+            midpoints = self._literal(self.places[step - 1 :: 2 * step])
+            rows = rows.withColumn(name, passed * 2 + F.when(place >= F.get(midpoints, passed), 1).otherwise(0))
         return rows
 
     def rows_of_cut_keys(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows of the keys that a cut falls into. `keys` are the leading parts of the order."""
         if not keys:
             return rows
-        cuts = rows.sparkSession.range(1, numPartitions=1).select(F.explode(self.places).alias("_cut"))
+        cuts = rows.sparkSession.range(1, numPartitions=1).select(F.explode(self._literal(self.places)).alias("_cut"))
         is_cut = " AND ".join(f"{key} <=> _cut.part_{i}" for i, key in enumerate(keys))
         return rows.join(F.broadcast(cuts), F.expr(is_cut), "left_semi")
+
+    def _literal(self, places: list[dict]) -> Column:
+        return F.from_json(F.lit(json.dumps(places)), self.array_type, _JSON_OPTIONS)

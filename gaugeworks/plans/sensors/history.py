@@ -107,14 +107,20 @@ class DailyTemperatureReport:
 
 @job
 def daily_temperature_refresh(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, first_built: datetime = FIRST_REPORT_TIME
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, at: datetime | None = None
 ) -> DataFrame:
-    """Keep the stored daily temperature report current, revising only the days that new readings touch."""
+    """Keep the stored daily temperature report current, revising only the days that new readings touch.
+
+    A new report is first built as of `FIRST_REPORT_TIME`. It is then refreshed with all that landed
+    before `at`, by default everything. While readings are still landing, pass a time safely behind them.
+    """
     readings = read_readings(spark, data_dir)
+    if at is None:
+        newest = readings.selectExpr(f"greatest(max(landed_at), {time_literal(FIRST_REPORT_TIME)})").first()[0]
+        at = newest + timedelta(microseconds=1)
     report = DailyTemperatureReport(workspace or Workspace.scratch(spark))
-    report.refresh(readings, first_built)
-    newest = readings.selectExpr(f"greatest(max(landed_at), {time_literal(first_built)})").first()[0]
-    report.refresh(readings, newest + timedelta(microseconds=1))
+    report.refresh(readings, min(FIRST_REPORT_TIME, at))
+    report.refresh(readings, at)
     return report.read()
 
 

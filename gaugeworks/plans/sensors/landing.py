@@ -11,7 +11,7 @@ from gaugeworks.plans.sensors.messages import sensor_messages, typed_readings_sq
 from gaugeworks.registry import job
 from gaugeworks.schemas import MEASURE_COLUMNS, MEASURES, SENSOR_TOPIC
 from gaugeworks.sources.inputs import stream_table
-from gaugeworks.sources.topics import first_deliveries
+from gaugeworks.sources.topics import by_offset_range, first_deliveries
 from gaugeworks.sources.versioned import VersionedTable, store_table
 from gaugeworks.streaming.runner import catch_up
 from gaugeworks.workspace import Workspace, materialize
@@ -26,7 +26,7 @@ def landing_folder(workspace: Workspace) -> str:
 
 def land_sensor_messages(stream: DataFrame, workspace: Workspace) -> None:
     """Land every sensor message that has not landed yet, and return when all have."""
-    lines = first_deliveries(sensor_messages(stream)).selectExpr(
+    lines = by_offset_range(first_deliveries(sensor_messages(stream))).selectExpr(
         "msg_offset", "home_id", "msg_value", "partition_id AS partition"
     )
     writer = lines.writeStream.format("json").partitionBy("partition").option("path", landing_folder(workspace))

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from gaugeworks.functions import exprs, quoted
 from gaugeworks.registry import job
 from gaugeworks.sources.inputs import read_table, stream_table
-from gaugeworks.sources.topics import first_deliveries
+from gaugeworks.sources.topics import by_offset_range, first_deliveries
 from gaugeworks.sources.versioned import store_table
 from gaugeworks.streaming.runner import catch_up
 from gaugeworks.workspace import Workspace
@@ -31,7 +31,8 @@ def land_topics(stream: DataFrame, topics: Sequence[str], workspace: Workspace)
 
 
 def _line_writer(stream: DataFrame, topic: str, workspace: Workspace) -> DataStreamWriter:
-    lines = first_deliveries(stream.where(f"topic = {quoted(topic)} AND msg_value != ''")).selectExpr(
+    messages = first_deliveries(stream.where(f"topic = {quoted(topic)} AND msg_value != ''"))
+    lines = by_offset_range(messages).selectExpr(
         "partition_id AS partition", r"replace(replace(msg_value, '\r', ' '), '\n', ' ') AS value"
     )
     return lines.writeStream.format("text").partitionBy("partition").option("path", _topic_folder(workspace, topic))

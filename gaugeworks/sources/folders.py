@@ -23,6 +23,10 @@ class Folder:
         """Whether the folder is there."""
         return self._fs.exists(self._path)
 
+    def has(self, name: str) -> bool:
+        """Whether the folder has an entry of this name."""
+        return self._fs.exists(self._new_path(self._path, name))
+
     def create(self) -> None:
         """Create the folder if it is absent."""
         self._fs.mkdirs(self._path)
@@ -58,5 +62,5 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
+        if self.has(name) or not self._fs.rename(draft, target):
             raise FileExistsError(target.toString())

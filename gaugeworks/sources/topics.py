@@ -21,6 +21,7 @@ from gaugeworks.sources.inputs import MICRO_BATCH_BYTES
 from gaugeworks.workspace import Workspace
 
 MESSAGE_ID = ("topic", "partition_id", "msg_offset")
+MESSAGES_PER_FILE = 100_000
 
 
 class Topic(Protocol):
@@ -53,6 +54,11 @@ def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         yield batch.take(ids.group_by(MESSAGE_ID).aggregate([("row", "min")])["row_min"].combine_chunks())
 
 
+def by_offset_range(messages: DataFrame) -> DataFrame:
+    """Regroup messages for a sink with a folder per partition, or else every task would leave a file in each."""
+    return messages.repartition("partition_id", F.expr(f"msg_offset div {MESSAGES_PER_FILE}"))
+
+
 def open_topic(workspace: Workspace, name: str, kafka_servers: str | None = None) -> Topic:
     """The topic on the given Kafka cluster, or without one in the workspace under `log/`."""
     if kafka_servers:

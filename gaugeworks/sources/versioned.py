@@ -7,10 +7,12 @@ deleted, and partitions that a change does not touch are not rewritten.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugeworks.sources.folders import Folder
@@ -32,14 +34,15 @@ class VersionedTable:
     """A Parquet table in a workspace with all-or-nothing changes, for one writer at a time.
 
     `partition_by` is a SQL expression of few distinct values, a date or a small integer. Rows are
-    regrouped by it into few files of even size; turn `regroup` off if a change spans few partitions anyway.
+    regrouped so that `writers` tasks write each partition, and more if it is large. With `writers=0`
+    they are written as they come, which suits rows that arrive in order of their partitions.
 
     A change may carry a `step`, such as a micro-batch id, that grows from one change to the next. A
     change whose step the table has already reached is skipped, which makes replays harmless.
     """
 
     def __init__(
-        self, workspace: Workspace, name: str, columns: str, partition_by: str | None = None, regroup: bool = True
+        self, workspace: Workspace, name: str, columns: str, partition_by: str | None = None, writers: int = 1
     ):
         self._spark = workspace.spark
         self._folder = workspace.path(name)
@@ -47,7 +50,7 @@ class VersionedTable:
         self._empty = _Version(columns, partition_by)
         self._schema = StructType.fromDDL(columns).toNullable()
         self._partition = partition_by and f"nvl(string({partition_by}), 'null') AS part"
-        self._regroup = regroup
+        self._writers = writers
 
     @classmethod
     def open(cls, workspace: Workspace, name: str) -> "VersionedTable":
@@ -128,7 +131,7 @@ class VersionedTable:
             folders[partition] = [*folders.get(partition, []), folder] if keep_stored else [folder]
         step = current.step if step is None else step
         changed = replace(current, number=current.number + 1, step=step, folders=folders)
-        self._notes.add_text(f"{changed.number:012d}.json", json.dumps(asdict(changed)))
+        self._notes.add_text(_note_name(changed.number), json.dumps(asdict(changed)))
         return list(written.values())
 
     def _read(self, folders: list[str]) -> DataFrame:
@@ -145,8 +148,9 @@ class VersionedTable:
             rows.write.parquet(path, compression="snappy")
             return {"all": folder}
         rows = rows.selectExpr("*", self._partition)
-        if self._regroup:
-            rows = rows.hint("rebalance", "part")
+        if self._writers:
+            shared_out = rows.withColumn("_writer", F.pmod(F.xxhash64(rows.columns[0]), self._writers))
+            rows = shared_out.hint("rebalance", "part", "_writer").drop("_writer")
         rows.write.parquet(path, partitionBy="part", compression="snappy")
         return {name.removeprefix("part="): f"{folder}/{name}" for name in Folder(self._spark, path).names()}
 
@@ -167,6 +171,14 @@ def _notes_folder(workspace: Workspace, name: str) -> Folder:
     return Folder(workspace.spark, workspace.path(name, "versions"))
 
 
+def _note_name(number: int) -> str:
+    return f"{number:012d}.json"
+
+
 def _latest_version(notes: Folder) -> _Version | None:
-    names = notes.names()
-    return _Version(**json.loads(notes.read_text(names[-1]))) if names else None
+    """Notes are numbered from 1 without gaps, so the last is found without listing them all."""
+    beyond = 1
+    while notes.has(_note_name(beyond)):
+        beyond *= 2
+    latest = bisect_left(range(1, beyond), True, key=lambda number: not notes.has(_note_name(number)))
+    return _Version(**json.loads(notes.read_text(_note_name(latest)))) if latest else None

@@ -24,8 +24,8 @@ _CONTAINER_COLUMNS = ", ".join(f"{label} STRING" for label in CONTAINER)
 _SESSION_BUCKETS = 8
 
 
-def _hourly_table(workspace: Workspace, name: str, columns: str, time: str = "ts") -> VersionedTable:
-    return VersionedTable(workspace, name, columns, partition_by=period_number(time, HOUR), regroup=False)
+def _hourly_table(workspace: Workspace, name: str, columns: str, time: str = "ts", writers: int = 8) -> VersionedTable:
+    return VersionedTable(workspace, name, columns, partition_by=period_number(time, HOUR), writers=writers)
 
 
 def track_sessions(samples: DataFrame, workspace: Workspace, max_silence: int = 5 * MINUTE) -> DataFrame:
@@ -69,7 +69,7 @@ def stream_container_sessions(spark: SparkSession, data_dir: str, workspace: Wor
 
 def track_cpu_usage(samples: DataFrame, workspace: Workspace) -> DataFrame:
     """Keep `live_cpu_usage` current and return it. Only the names and minutes that see a new sample are revised."""
-    history = _hourly_table(workspace, "cpu_samples", TABLES["metric_samples"])
+    history = _hourly_table(workspace, "cpu_samples", TABLES["metric_samples"], writers=0)
     columns = "container_name STRING, eval_ts TIMESTAMP_NTZ, cpu_percent DOUBLE"
     usage = _hourly_table(workspace, "live_cpu_usage", columns, time="eval_ts")
 
@@ -102,7 +102,7 @@ def join_cpu_and_memory(cpu: DataFrame, memory: DataFrame, workspace: Workspace)
     Spark's own outer join of streams holds a lone row back until a watermark passes and then drops its
     late partner. Here a record is stored at once and completed whenever the other side arrives.
     """
-    seen = _hourly_table(workspace, "joined_samples", TABLES["metric_samples"])
+    seen = _hourly_table(workspace, "joined_samples", TABLES["metric_samples"], writers=0)
     columns = f"{_CONTAINER_COLUMNS}, ts TIMESTAMP_NTZ, cpu_seconds_total DOUBLE, rss_bytes DOUBLE"
     joined = _hourly_table(workspace, "container_scrape_usage", columns)
     sides = (

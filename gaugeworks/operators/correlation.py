@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gaugeworks.functions import exprs, with_columns
+from gaugeworks.operators.joins import lookup_join
 from gaugeworks.operators.ordered import Running, with_running
 from gaugeworks.workspace import materialize
 
@@ -62,7 +63,7 @@ def _tiles(series: DataFrame, scope: str, max_block_series: int) -> DataFrame:
         .selectExpr(scope, "array(early.block, late.block) AS tile")
         .selectExpr("*", "explode(array_distinct(tile)) AS block")
     )
-    return blocked.join(seats, [scope, "block"])
+    return lookup_join(blocked, materialize(seats), [scope, "block"], "name")
 
 
 def _spanning_forest(members: list[Series], min_correlation: float, min_shared: int) -> list[tuple[int, int]]:

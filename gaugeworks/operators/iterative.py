@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gaugeworks.functions import exprs, with_columns
+from gaugeworks.operators.joins import lookup_join
 from gaugeworks.workspace import materialize
 
 State = dict[str, float]
@@ -51,12 +52,16 @@ def fit_per_group(
             state, done = fit.advance(state, np.array([fit.summarise(state, matrix)]))
         return _state_row(group.select(keys), fit, state, done)
 
-    fitted = vectors.join(large, keys, "left_anti").groupBy(keys).applyInArrow(fit_whole, states.schema.simpleString())
-    if not large.isEmpty():
-        shard = f"pmod(xxhash64(row), ceil(_size * {_SHARDS_PER_TASK} / {max_task_rows})) AS shard"
-        shards = vectors.join(large, keys).groupBy(*keys, *exprs(shard)).agg(*exprs("collect_list(row) AS rows"))
-        fitted = fitted.union(_fit_shards(materialize(shards), states, keys, fit))
-    return fitted.select(*keys, "state.*")
+    def fit_small(small: DataFrame) -> DataFrame:
+        return small.groupBy(keys).applyInArrow(fit_whole, states.schema.simpleString())
+
+    if large.isEmpty():
+        return fit_small(vectors).select(*keys, "state.*")
+    sized = lookup_join(vectors, large, keys, "row", "left")
+    shard = f"pmod(xxhash64(row), ceil(_size * {_SHARDS_PER_TASK} / {max_task_rows})) AS shard"
+    shards = sized.where("_size > 0").groupBy(*keys, *exprs(shard)).agg(*exprs("collect_list(row) AS rows"))
+    in_shards = _fit_shards(materialize(shards), states, keys, fit)
+    return fit_small(sized.where("_size IS NULL")).union(in_shards).select(*keys, "state.*")
 
 
 def _fit_shards(shards: DataFrame, states: DataFrame, keys: list[str], fit: GroupFit) -> DataFrame:
@@ -73,7 +78,8 @@ def _fit_shards(shards: DataFrame, states: DataFrame, keys: list[str], fit: Grou
     state_schema = states.schema.simpleString()
     summary_schema = with_columns(states, summary="array(0D)").schema.simpleString()
     while not states.where("NOT done").isEmpty():
-        summaries = shards.join(states.where("NOT done"), keys).mapInArrow(summarise, summary_schema)
+        unfinished = lookup_join(shards, states.where("NOT done"), keys, "shard")
+        summaries = unfinished.mapInArrow(summarise, summary_schema)
         states = materialize(summaries.groupBy(keys).applyInArrow(advance, state_schema).union(states.where("done")))
     return states
 

@@ -3,17 +3,33 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gaugeworks.functions import with_columns
 from gaugeworks.session import parallelism
 
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Broadcast a lookup table if it is measured to be small, and otherwise use `salted_join`.
+
+    Measuring reads the table once more, so it should be a stored one.
+    """
+    size = lookup.selectExpr("nvl(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    if size <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, spread_by, how)
+
 
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
     """Join (`inner` or `left`) a lookup table of any size, spreading the rows of each key over many tasks.
 
-    `spread_by` is a column that varies within a key. A lookup row is copied only to the salts that
+    `spread_by` is an expression that varies within a key. A lookup row is copied only to the salts that
     its key really uses, so rare keys cost nothing extra.
     """
     salts = parallelism(rows.sparkSession)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from gaugeworks.functions import exprs, with_columns
 from gaugeworks.functions.numbers import floor_div
 from gaugeworks.functions.times import to_micros
+from gaugeworks.operators.joins import lookup_join
 from gaugeworks.operators.ordered import Running, with_running
 from gaugeworks.workspace import materialize
 
@@ -28,8 +29,9 @@ def centred_means(
     result = [row_id, key, time, *columns]
     if dense_keys.isEmpty():
         return _by_sliding_frame(timed, key, columns, radius).select(result)
-    sparse = _by_sliding_frame(timed.join(dense_keys, key, "left_anti"), key, columns, radius)
-    dense = _by_running_sums(timed.join(dense_keys, key, "left_semi"), key, time, row_id, columns, radius)
+    marked = lookup_join(timed, with_columns(dense_keys, _dense="true"), [key], row_id, "left")
+    sparse = _by_sliding_frame(marked.where("_dense IS NULL"), key, columns, radius)
+    dense = _by_running_sums(marked.where("_dense"), key, time, row_id, columns, radius)
     return sparse.select(result).union(dense.select(result))
 
 

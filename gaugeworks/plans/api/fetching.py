@@ -18,11 +18,14 @@ log = logging.getLogger(__name__)
 _RESULT_COLUMNS = "url STRING, attempts INT, outcome STRING, body_text STRING"
 
 
-def fetch_json(requests: DataFrame, service: Service, workspace: Workspace, retries: int = 3) -> DataFrame:
+def fetch_json(
+    requests: DataFrame, service: Service, workspace: Workspace, retries: int = 3, strict: bool = False
+) -> DataFrame:
     """Each request with the `attempts`, last `outcome` and, if 'ok', the `body_text` of its `url`.
 
     An address is called once for all its requests, until it succeeds or runs out of retries. Successes
     are stored after every attempt and never called again; failures get a fresh start in the next run.
+    With `strict`, any failure is an error once all addresses have had their turns.
     """
     results = VersionedTable(workspace, "fetch_results", _RESULT_COLUMNS)
     urls = requests.select("url").dropna().distinct()
@@ -35,6 +38,8 @@ def fetch_json(requests: DataFrame, service: Service, workspace: Workspace, retr
         pending = results.append(calls).where("outcome != 'ok'")
 
     if failed := pending.count():
+        if strict:
+            raise ConnectionError(f"{failed} addresses still fail after {retries + 1} attempts")
         log.warning("%d addresses still fail after %d attempts", failed, retries + 1)
     final = results.read().where("outcome = 'ok'").union(pending)
     return salted_join(requests, final, ["url"], "request_id", "left").selectExpr(

@@ -33,8 +33,8 @@ def write_texts(writes: DataFrame, folder: str) -> int:
     return write_files(last.selectExpr(_STORED_PATH, "binary(file_text) AS content"), folder)
 
 
-def read_texts(paths: DataFrame, folder: str) -> DataFrame:
-    """The content and size of each distinct `file_path`. A missing file gives nulls and a warning."""
+def read_texts(paths: DataFrame, folder: str, missing_ok: bool = True) -> DataFrame:
+    """The content and size of each distinct `file_path`. A missing file gives nulls and a warning, or an error."""
     files = read_files(paths.select("file_path").distinct().selectExpr("file_path", _STORED_PATH), folder)
     texts = materialize(
         files.selectExpr(
@@ -45,6 +45,8 @@ def read_texts(paths: DataFrame, folder: str) -> DataFrame:
         )
     )
     if missing := texts.where("NOT was_found").count():
+        if not missing_ok:
+            raise FileNotFoundError(f"{missing} files do not exist in {folder}")
         log.warning("%d files do not exist in %s", missing, folder)
     return texts
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugeworks.functions import exprs
 from gaugeworks.functions.numbers import floor_div
 from gaugeworks.functions.times import MINUTE, from_micros
+from gaugeworks.operators.joins import lookup_join
 from gaugeworks.plans.metrics.samples import SERIES, distinct_points, finite_samples, read_samples
 from gaugeworks.registry import job
 from gaugeworks.sources.versioned import VersionedTable
@@ -29,7 +30,9 @@ def downsampled(samples: DataFrame, period_minutes: int = 5) -> DataFrame:
 
 
 def _replace_periods(stored: DataFrame, new: DataFrame) -> DataFrame:
-    return new.unionByName(stored.join(new.select("period_start").distinct(), "period_start", "left_anti"))
+    periods = new.selectExpr("period_start", "true AS replaced").distinct()
+    marked = lookup_join(stored, periods, ["period_start"], f"struct({', '.join(SERIES)})", "left")
+    return new.unionByName(marked.where("replaced IS NULL").drop("replaced"))
 
 
 @job

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from gaugeworks.functions import exprs, with_columns
 from gaugeworks.functions.numbers import ceil_div, floor_div
 from gaugeworks.functions.times import EPOCH, HOUR, MINUTE, SECOND, from_micros, in_micros, time_literal, to_micros
+from gaugeworks.operators.joins import lookup_join
 from gaugeworks.plans.metrics.samples import SERIES, by_minute, counter_minutes, link_minutes, time_span
 
 LOOKBACK = 5 * MINUTE
@@ -77,7 +78,8 @@ class Timetable:
     def attach(self, rows: DataFrame) -> DataFrame:
         seen = f"sequence({floor_div(f'eval_at - {LOOKBACK}', MINUTE)}, {ceil_div('eval_at', MINUTE)} - 1)"
         labels = [column for column in self.times.columns if column != "eval_at"]
-        joined = rows.join(with_columns(self.times, minute=f"explode({seen})"), [*labels, "minute"])
+        by_seen_minute = with_columns(self.times, minute=f"explode({seen})")
+        joined = lookup_join(rows, by_seen_minute, [*labels, "minute"], f"struct({', '.join(SERIES)})")
         return joined.where(f"first_at <= eval_at AND last_at > eval_at - {LOOKBACK}")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugeworks.functions import exprs, quoted, with_columns, with_costly_column
 from gaugeworks.functions.numbers import ceil_div, plain_decimal
 from gaugeworks.functions.times import EPOCH, SECOND, from_micros, in_micros, period_number, to_micros
+from gaugeworks.operators.joins import lookup_join
 from gaugeworks.plans.metrics.lookback import EVAL_TS, LOOKBACK, Grid, Timetable, lookback_summaries
 from gaugeworks.plans.metrics.samples import CPU_METRIC, MEMORY_METRIC, read_samples, time_span, usage_samples
 from gaugeworks.plans.metrics.usage import cpu_usage_range, memory_usage_range
@@ -52,7 +53,7 @@ def answered(requests: DataFrame, samples: DataFrame) -> DataFrame:
         .agg(*exprs(usage))
         .where("usage_value IS NOT NULL")
     )
-    answers = asked.join(values, ["metric", "eval_at"])
+    answers = lookup_join(values, asked, ["metric", "eval_at"], "container_name")
     served = asked.join(values.select("metric", "eval_at").distinct(), ["metric", "eval_at"])
     unanswered = checked.join(served.select("request_id").distinct(), "request_id", "left_anti")
     return answers.selectExpr("request_id", "'ok' AS outcome", EVAL_TS, "container_name", "usage_value").unionByName(

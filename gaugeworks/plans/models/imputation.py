@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks.functions import exprs, with_columns
 from gaugeworks.functions.times import time_literal
-from gaugeworks.operators.joins import salted_join
+from gaugeworks.operators.joins import lookup_join
 from gaugeworks.plans.models.regression import TRAINING_END, fit_linear
 from gaugeworks.plans.sensors.readings import plausible, read_readings
 from gaugeworks.registry import job
+from gaugeworks.workspace import materialize
 
 # A home's own correction counts half once it has this many training readings.
 _PRIOR_READINGS = 20
@@ -35,10 +36,10 @@ def estimate_office(readings: DataFrame, training_end: datetime = TRAINING_END)
     fit = fit_linear(training, ["salon", "chambre"], "actual_temp")
     shared = fit.prediction if fit else "(salon + chambre) / 2"
 
-    corrections = _corrections(with_columns(training, miss=f"actual_temp - {shared}"))
+    corrections = materialize(_corrections(with_columns(training, miss=f"actual_temp - {shared}")))
     own = "trust * (mean_miss + salon_slope * (salon - mean_salon) + chambre_slope * (chambre - mean_chambre))"
     later = usable.where(f"ts >= {time_literal(training_end)}")
-    return salted_join(later, corrections, ["home_id"], "reading_id", "left").selectExpr(
+    return lookup_join(later, corrections, ["home_id"], "reading_id", "left").selectExpr(
         "reading_id", "home_id", "actual_temp", f"{shared} + nvl({own}, 0) AS estimated_temp"
     )
 

@@ -12,7 +12,6 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugeworks.sources.folders import Folder
@@ -148,8 +147,10 @@ class VersionedTable:
             rows.write.parquet(path, compression="snappy")
             return {"all": folder}
         rows = rows.selectExpr("*", self._partition)
-        if self._writers:
-            shared_out = rows.withColumn("_writer", F.pmod(F.xxhash64(rows.columns[0]), self._writers))
+        if self._writers == 1:
+            rows = rows.hint("rebalance", "part")
+        elif self._writers:
+            shared_out = rows.selectExpr("*", f"pmod(xxhash64(*), {self._writers}) AS _writer")
             rows = shared_out.hint("rebalance", "part", "_writer").drop("_writer")
         rows.write.parquet(path, partitionBy="part", compression="snappy")
         return {name.removeprefix("part="): f"{folder}/{name}" for name in Folder(self._spark, path).names()}

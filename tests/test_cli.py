@@ -1,5 +1,8 @@
 """The command line."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from gaugeworks.cli import main
@@ -14,6 +17,11 @@ def test_list_describes_every_job(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_the_documentation_lists_every_job():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"\[`(\w+)`\]", catalogue)) == list(all_jobs())
+
+
 def test_run_passes_a_range_and_writes_the_result(spark, awkward, tmp_path):
     output = str(tmp_path / "result")
     times = ["--range", at(3100).isoformat(), at(3130).isoformat(), "--step", "15"]

@@ -11,11 +11,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PythonException
 
-from gaugeworks.plans.api.fetching import api_fetch_retry
+from gaugeworks.plans.api.fetching import api_fetch_retry, fetch_json
 from gaugeworks.plans.api.responses import api_status_filter
 from gaugeworks.plans.files.csv_tables import downloaded_csv_to_tables
 from gaugeworks.plans.files.downloads import download_store_count
-from gaugeworks.plans.files.texts import text_write_read
+from gaugeworks.plans.files.texts import read_texts, text_write_read
 from gaugeworks.sources.files import write_files
 from gaugeworks.sources.versioned import stored_table
 from gaugeworks.sources.web import HttpService, http_get
@@ -59,6 +59,19 @@ def test_addresses_are_retried_and_successes_never_called_again(spark, data, wor
     assert network.calls() == {"flaky": 3, "down": 5}
 
 
+def test_a_strict_fetch_fails_but_keeps_its_successes(spark, workspace, tmp_path):
+    network = ScriptedNetwork(tmp_path, {"up": [(200, b"{}")], "down": [(None, None)]})
+    requests = spark.createDataFrame([(1, "up"), (2, "down")], ["request_id", "url"])
+    with pytest.raises(ConnectionError, match="1 addresses"):
+        fetch_json(requests, network.service, workspace, retries=0, strict=True)
+    assert ("up", "ok") in tuples(stored_table(workspace, "fetch_results"), "url", "outcome")
+
+
+def test_a_missing_text_can_be_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_texts(spark.sql("SELECT '/absent.txt' AS file_path"), str(tmp_path), missing_ok=False)
+
+
 def test_accepted_and_rejected_bodies_are_stored_apart(spark, data, workspace):
     bodies = [f'{{"status_code": {status}}}' for status in (400, 401)]
     data.add("api_responses", [{"url": "a", "call_no": i, "body_text": body} for i, body in enumerate(bodies)])

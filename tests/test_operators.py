@@ -7,11 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeworks.operators import slicing
+from gaugeworks.operators import joins, slicing
 from gaugeworks.operators.components import connected_components
 from gaugeworks.operators.correlation import correlated_links
 from gaugeworks.operators.crossing import with_first_at_or_below
-from gaugeworks.operators.joins import salted_join
+from gaugeworks.operators.joins import lookup_join
 from gaugeworks.operators.moving import centred_means
 from gaugeworks.operators.ordered import Running, with_previous, with_row_number, with_running
 from gaugeworks.operators.paging import pages, with_page_slots
@@ -122,9 +122,11 @@ def test_a_long_span_bridges_those_inside_it(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_salted_join_equals_a_plain_join(spark, events, how):
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 1000], ids=["salted", "broadcast"])
+def test_lookup_join_equals_a_plain_join(spark, events, monkeypatch, how, max_broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
     lookup = spark.createDataFrame([("hot", 1), ("hot", 2), ("", 3), (None, 4), ("absent", 5)], ["key", "found"])
-    assert tuples(salted_join(events, lookup, ["key"], "id", how)) == tuples(events.join(lookup, "key", how))
+    assert tuples(lookup_join(events, lookup, ["key"], "id", how)) == tuples(events.join(lookup, "key", how))
 
 
 def test_pages_hold_every_copy_of_a_row(spark):

@@ -38,6 +38,7 @@ def resampled(readings: DataFrame, step: int = 15 * MINUTE, max_gap: int = 6 * H
         .groupBy("home_id", "step_no")
         .agg(*exprs(*(f"max({_interpolated(measure)}) AS {measure}" for measure in MEASURES)))
         .selectExpr("home_id", f"{from_micros(f'step_no * {step}')} AS grid_ts", *MEASURES)
+        .dropna("all", subset=MEASURES)
     )
 
 

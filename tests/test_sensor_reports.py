@@ -63,6 +63,10 @@ def test_resampling_interpolates_short_gaps_only(run):
     assert tuples(grid, "grid_ts", "temperature_salon") == [(at(900), 11), (at(1800), 13), (at(27_000), 30)]
 
 
+def test_a_reading_without_values_puts_nothing_on_the_grid(run):
+    assert run(series.sensor_resample_fill, [0, 900], temperature_salon=[None, NAN]).isEmpty()
+
+
 def test_time_held_past_midnight_belongs_to_the_next_day(run):
     midnight = 22 * 3600
     seconds = [midnight - 1200, midnight - 1200, midnight - 300]

@@ -15,7 +15,7 @@ from gaugeworks.operators.joins import salted_join
 from gaugeworks.plans.files.downloads import SUCCEEDED
 from gaugeworks.registry import job
 from gaugeworks.sources.files import open_root, put_file
-from gaugeworks.sources.inputs import read_table
+from gaugeworks.sources.inputs import read_for_parsing
 from gaugeworks.sources.versioned import store_table
 from gaugeworks.workspace import Workspace, materialize
 
@@ -182,4 +182,4 @@ def build_tables(downloads: DataFrame, workspace: Workspace) -> DataFrame:
 @job
 def downloaded_csv_to_tables(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Turn downloaded CSV files of unknown layout into typed tables, setting aside those that are not tabular."""
-    return build_tables(read_table(spark, data_dir, "downloads"), workspace or Workspace.scratch(spark))
+    return build_tables(read_for_parsing(spark, data_dir, "downloads"), workspace or Workspace.scratch(spark))

@@ -11,7 +11,7 @@ from gaugeworks.plans.sensors.messages import as_messages, placed_readings, sens
 from gaugeworks.registry import job
 from gaugeworks.schemas import MEASURES, SENSOR_FIELDS, SENSOR_TOPIC
 from gaugeworks.sources.files import list_files, read_files, subfolder, write_files
-from gaugeworks.sources.inputs import read_table
+from gaugeworks.sources.inputs import read_for_parsing, read_table
 from gaugeworks.sources.topics import Topic, first_deliveries, open_topic
 from gaugeworks.workspace import Workspace
 
@@ -47,7 +47,7 @@ def checked(files: DataFrame) -> DataFrame:
 @job
 def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each sensor CSV file against the declared fields and say why it would be refused."""
-    return checked(read_table(spark, data_dir, "sensor_files")).select("file_id", *FINDINGS)
+    return checked(read_for_parsing(spark, data_dir, "sensor_files")).select("file_id", *FINDINGS)
 
 
 def accepted_records(checked_files: DataFrame, *carried: str) -> DataFrame:
@@ -64,7 +64,7 @@ def accepted_records(checked_files: DataFrame, *carried: str) -> DataFrame:
 @job
 def csv_scan_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the records of the acceptable sensor CSV files as text, each beside the file it came from."""
-    return accepted_records(checked(read_table(spark, data_dir, "sensor_files")), "file_id", "home_id")
+    return accepted_records(checked(read_for_parsing(spark, data_dir, "sensor_files")), "file_id", "home_id")
 
 
 def write_intake(files: DataFrame, folder: str) -> int:
@@ -139,4 +139,5 @@ def reconciled(files: DataFrame, messages: DataFrame) -> DataFrame:
 @job
 def csv_topic_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit delivery by comparing the readings in the CSV files with those that reached the topic."""
-    return reconciled(read_table(spark, data_dir, "sensor_files"), read_table(spark, data_dir, "topic_messages"))
+    files = read_for_parsing(spark, data_dir, "sensor_files")
+    return reconciled(files, read_table(spark, data_dir, "topic_messages"))

@@ -11,7 +11,7 @@ from gaugeworks.plans.sensors.messages import as_messages, placed_readings, sens
 from gaugeworks.plans.sensors.readings import cleaned, read_readings, timed
 from gaugeworks.registry import job
 from gaugeworks.schemas import MEASURE_COLUMNS, MEASURES, ROOMS, SENSOR_TOPIC, TEMPERATURES
-from gaugeworks.sources.inputs import read_table
+from gaugeworks.sources.inputs import read_for_parsing
 from gaugeworks.sources.topics import open_topic
 from gaugeworks.sources.versioned import VersionedTable
 from gaugeworks.workspace import Workspace, materialize
@@ -56,7 +56,7 @@ def sensor_readings_upsert(spark: SparkSession, data_dir: str, workspace: Worksp
     """Merge the sensor topic into the history so that each home and time has one current row."""
     current = CurrentReadings(workspace or Workspace.scratch(spark))
     current.start_from(read_readings(spark, data_dir))
-    current.merge(read_table(spark, data_dir, "topic_messages"))
+    current.merge(read_for_parsing(spark, data_dir, "topic_messages"))
     return current.table.read()
 
 

@@ -15,6 +15,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{_literally(data_dir)}/{name}.parquet")
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """As `read_table`, for texts that take far longer to parse than their compressed size suggests.
+
+    A table too small to give every core a task is dealt out again; a large one is not shuffled.
+    """
+    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return table.repartition(cores) if table.rdd.getNumPartitions() <= cores // 2 else table
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, in_order: bool = False) -> DataFrame:
     """An input table as a stream that picks up every file added to it.
 

@@ -5,15 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugeworks.functions import exprs, with_columns
 from gaugeworks.functions.numbers import clamped
 from gaugeworks.functions.times import MINUTE, from_micros
-from gaugeworks.operators.joins import salted_join
+from gaugeworks.operators.joins import lookup_join
 from gaugeworks.plans.metrics.cpu import cpu_minutes
 from gaugeworks.plans.metrics.samples import CONTAINER, MEMORY_METRIC, by_minute, read_samples, usage_samples
 from gaugeworks.registry import job
-from gaugeworks.workspace import materialize
+from gaugeworks.sources.versioned import store_table
+from gaugeworks.workspace import Workspace, materialize
 
 # Two normally distributed measures lie further out than this once in a thousand minutes.
 UNUSUAL_SCORE = 3.72
-# Measures are compared as logarithms. This least deviation keeps a steady service from alarming at a 1 percent move.
+# Measures are compared as logarithms, and a least deviation keeps a steady service from alarming at a tiny move.
+_LOGARITHMS = {"cpu": "log1p(abs(cpu_percent))", "memory": "log1p(abs(rss_bytes))"}
 _MIN_DEVIATION = 0.02
 
 
@@ -25,49 +27,58 @@ def container_minutes(samples: DataFrame) -> DataFrame:
     )
     return (
         cpu.unionByName(memory, allowMissingColumns=True)
-        .groupBy(*CONTAINER, "minute")
+        .groupBy(*CONTAINER, *exprs(f"{from_micros(f'minute * {MINUTE}')} AS minute_start"))
         .agg(*exprs("sum(cpu) AS cpu_percent", "sum(rss) AS rss_bytes"))
         .dropna("all", subset=["cpu_percent", "rss_bytes"])
     )
 
 
-def scored(minutes: DataFrame) -> DataFrame:
-    """Each container minute with `anomaly_score`, its Mahalanobis distance from its service's usual behaviour.
+def service_norms(minutes: DataFrame) -> DataFrame:
+    """Per service, that is per container name: the mean, spread and correlation of its CPU and memory.
 
-    A service is a container name. Its mean and covariance are learned twice, the second time without
-    the minutes that looked unusual, so that an incident does not hide itself by widening the norm.
+    They are learned twice, the second time without the minutes that looked unusual, so that an
+    incident does not hide itself by widening the norm.
     """
-    minutes = materialize(with_columns(minutes, cpu="log1p(abs(cpu_percent))", memory="log1p(abs(rss_bytes))"))
-    usual = _with_scores(minutes, minutes).where(f"anomaly_score <= {UNUSUAL_SCORE}")
-    return _with_scores(minutes, usual).selectExpr(
-        *CONTAINER,
-        f"{from_micros(f'minute * {MINUTE}')} AS minute_start",
-        "cpu_percent",
-        "rss_bytes",
-        "anomaly_score",
-        f"anomaly_score > {UNUSUAL_SCORE} AS is_unusual",
-    )
+    first_scores = scored(minutes, materialize(_norms(minutes)))
+    return _norms(first_scores.where("NOT is_unusual"))
 
 
-def _with_scores(minutes: DataFrame, learned_from: DataFrame) -> DataFrame:
-    norms = learned_from.groupBy("container_name").agg(
+def _norms(minutes: DataFrame) -> DataFrame:
+    spreads = {measure: f"hypot(stddev_pop({value}), {_MIN_DEVIATION}D)" for measure, value in _LOGARITHMS.items()}
+    correlation = f"nvl(covar_pop({', '.join(_LOGARITHMS.values())}) / {' / '.join(spreads.values())}, 0)"
+    return minutes.groupBy("container_name").agg(
         *exprs(
-            *(f"avg({measure}) AS {measure}_mean" for measure in ("cpu", "memory")),
-            *(f"hypot(stddev_pop({measure}), {_MIN_DEVIATION}D) AS {measure}_spread" for measure in ("cpu", "memory")),
-            "covar_pop(cpu, memory) AS covariance",
+            *(f"avg({value}) AS {measure}_mean" for measure, value in _LOGARITHMS.items()),
+            *(f"{spread} AS {measure}_spread" for measure, spread in spreads.items()),
+            f"{clamped(correlation, -0.99, 0.99)} AS correlation",
         )
     )
-    standardised = with_columns(
-        salted_join(minutes, norms, ["container_name"], "minute", "left"),
-        c="(cpu - cpu_mean) / cpu_spread",
-        m="(memory - memory_mean) / memory_spread",
-        r=clamped("nvl(covariance / cpu_spread / memory_spread, 0)", -0.99, 0.99),
+
+
+def scored(minutes: DataFrame, norms: DataFrame) -> DataFrame:
+    """Add `anomaly_score`, a minute's Mahalanobis distance from its service's stored norm, and `is_unusual`.
+
+    `cpu_deviations` and `memory_deviations` tell which way each measure was off. A minute with only
+    one of them is scored by that one.
+    """
+    deviations = {
+        f"{measure}_deviations": f"({value} - {measure}_mean) / {measure}_spread"
+        for measure, value in _LOGARITHMS.items()
+    }
+    unexplained = "(memory_deviations - correlation * cpu_deviations) / sqrt(1 - correlation * correlation)"
+    score = f"coalesce(hypot(cpu_deviations, {unexplained}), abs(cpu_deviations), abs(memory_deviations), 0)"
+    return (
+        with_columns(lookup_join(minutes, norms, ["container_name"], "minute_start", "left"), **deviations)
+        .selectExpr(*minutes.columns, *deviations, f"{score} AS anomaly_score")
+        .selectExpr("*", f"anomaly_score > {UNUSUAL_SCORE} AS is_unusual")
     )
-    joint = "sqrt((c * c - 2 * r * c * m + m * m) / (1 - r * r))"
-    return standardised.selectExpr(*minutes.columns, f"coalesce({joint}, abs(c), abs(m), 0) AS anomaly_score")
 
 
 @job
-def container_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each service's usual joint CPU and memory behaviour and score how unusual every container minute is."""
-    return scored(container_minutes(read_samples(spark, data_dir)))
+def container_anomaly_scores(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+    """Learn each service's usual joint CPU and memory behaviour and score how unusual every container minute is.
+
+    What was learned is stored as `service_norms`, with which `scored` can rate later minutes.
+    """
+    minutes = materialize(container_minutes(read_samples(spark, data_dir)))
+    return scored(minutes, store_table(service_norms(minutes), workspace or Workspace.scratch(spark), "service_norms"))

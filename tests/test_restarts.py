@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from gaugeworks.plans.sensors.exports import read_intake
 from gaugeworks.registry import all_jobs
+from gaugeworks.sources import inputs
 from gaugeworks.sources.folders import Folder
 from gaugeworks.sources.inputs import stream_table
 from gaugeworks.streaming.sensor_topic import sort_messages
@@ -88,6 +89,20 @@ def test_a_stop_after_any_stored_change_loses_and_repeats_nothing(side_by_side,
         assert_matches_sql(JOBS[name], JOBS[name](spark, data.path, workspace), data.path)
 
 
+@pytest.mark.parametrize("name", ["stream_daily_temperature", "stream_cpu_memory_join"])
+def test_a_large_backlog_is_taken_in_several_micro_batches(spark, awkward, workspace, monkeypatch, name):
+    monkeypatch.setattr(inputs, "MICRO_BATCH_BYTES", 1)
+    assert_matches_sql(JOBS[name], JOBS[name](spark, awkward, workspace), awkward)
+    (stream,) = Folder(spark, workspace.path("progress")).names()
+    assert len(Folder(spark, workspace.path("progress", stream, "commits")).names()) >= 3
+
+
+def test_a_message_redelivered_in_a_loop_lands_once(spark, data):
+    message = {"topic": "sensores", "partition_id": 0, "appended_at": at(0), "msg_value": "{}"}
+    data.add("topic_messages", [message | {"msg_offset": offset} for offset in [0] * 25_000 + [1, 0]])
+    assert JOBS["topic_land_files"](spark, data.path).count() == 2
+
+
 def test_readings_that_land_together_never_judge_each_other(spark, data, workspace):
     for reading_id, (ts, landed_at) in enumerate([(10_000, 0), (90_000, 60), (20_000, 60), (0, 60)]):
         reading = {"reading_id": reading_id, "home_id": 1, "ts": at(ts), "landed_at": at(landed_at)}

@@ -11,15 +11,16 @@ from gaugeworks.session import parallelism
 MAX_BROADCAST_BYTES = 64 * 2**20
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """A stored table, marked for broadcast if it is measured to be small. For joins on keys that are never hot."""
+    return F.broadcast(lookup) if _is_small(lookup) else lookup
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Broadcast a lookup table if it is measured to be small, and otherwise use `salted_join`.
-
-    Measuring reads the table once more, so it should be a stored one.
-    """
-    size = lookup.selectExpr("nvl(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    if size <= MAX_BROADCAST_BYTES:
+    """Broadcast a stored lookup table if it is measured to be small, and otherwise use `salted_join`."""
+    if _is_small(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, spread_by, how)
 
@@ -36,3 +37,7 @@ def salted_join(
     salted = with_columns(rows, _salt=f"pmod(xxhash64({spread_by}), {salts})")
     copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _is_small(table: DataFrame) -> bool:
+    return table.selectExpr("nvl(sum(octet_length(to_json(struct(*)))), 0)").first()[0] <= MAX_BROADCAST_BYTES

@@ -26,9 +26,10 @@ def job(function: Job) -> Job:
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job of the package, by name."""
-    for module in pkgutil.walk_packages([str(_PACKAGE_FOLDER)], f"{__package__}."):
-        importlib.import_module(module.name)
+    """Every batch and streaming job, by name."""
+    for folder in ("plans", "streaming"):
+        for module in pkgutil.walk_packages([str(_PACKAGE_FOLDER / folder)], f"{__package__}.{folder}."):
+            importlib.import_module(module.name)
     return dict(sorted(_JOBS.items()))
 
 

@@ -10,17 +10,17 @@ from gaugeworks.schemas import TABLES
 MICRO_BATCH_BYTES = 256 * 2**30
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{_literally(data_dir)}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
+    """An input table with `schema`, by default its declared one."""
+    return spark.read.schema(schema or TABLES[name]).parquet(f"{_literally(data_dir)}/{name}.parquet")
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
     """As `read_table`, for texts that take far longer to parse than their compressed size suggests.
 
     A table too small to give every core a task is dealt out again; a large one is not shuffled.
     """
-    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    table, cores = read_table(spark, data_dir, name, schema), spark.sparkContext.defaultParallelism
     return table.repartition(cores) if table.rdd.getNumPartitions() <= cores // 2 else table
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from gaugeworks.functions import exprs
 from gaugeworks.operators.joins import salted_join
-from gaugeworks.workspace import materialize
+from gaugeworks.workspace import drop_results, materialize, short_lived_results
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,9 +18,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     passes even for long chains, and a hub's links are never gathered in one task.
     """
     edges = links.where("one != other").selectExpr("greatest(one, other) AS high", "least(one, other) AS low")
-    edges = materialize(edges.distinct().mapInArrow(_local_stars, edges.schema))
-    while not _is_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+    with short_lived_results(keep_last=True) as results:
+        edges = materialize(edges.distinct().mapInArrow(_local_stars, edges.schema))
+        while not _is_stars(edges):
+            edges = materialize(_small_star(materialize(_large_star(edges))))
+            drop_results(results, keep=1)
     return edges.selectExpr("high AS node", "low AS root")
 
 

@@ -6,14 +6,16 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gaugeworks.functions import exprs, with_columns
 from gaugeworks.operators.joins import lookup_join
-from gaugeworks.workspace import materialize
+from gaugeworks.workspace import drop_results, materialize, short_lived_results
 
 State = dict[str, float]
 
 _SHARDS_PER_TASK = 8
+_MAX_BROADCAST_STATES = 100_000
 
 
 class GroupFit(Protocol):
@@ -77,10 +79,13 @@ def _fit_shards(shards: DataFrame, states: DataFrame, keys: list[str], fit: Grou
 
     state_schema = states.schema.simpleString()
     summary_schema = with_columns(states, summary="array(0D)").schema.simpleString()
-    while not states.where("NOT done").isEmpty():
-        unfinished = lookup_join(shards, states.where("NOT done"), keys, "shard")
-        summaries = unfinished.mapInArrow(summarise, summary_schema)
-        states = materialize(summaries.groupBy(keys).applyInArrow(advance, state_schema).union(states.where("done")))
+    with short_lived_results(keep_last=True) as results:
+        # Only groups that are too large for one task have a state here, a few hundred bytes each.
+        while count := (open_states := states.where("NOT done")).count():
+            unfinished = shards.join(F.broadcast(open_states) if count <= _MAX_BROADCAST_STATES else open_states, keys)
+            advanced = unfinished.mapInArrow(summarise, summary_schema).groupBy(keys).applyInArrow(advance, state_schema)
+            states = materialize(advanced.union(states.where("done")))
+            drop_results(results, keep=1)
     return states
 
 

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeworks.functions import exprs
+from gaugeworks.functions import exprs, with_columns
 from gaugeworks.operators.paging import preview
 from gaugeworks.registry import job
 from gaugeworks.sources.catalog import DelimitedTable
 from gaugeworks.sources.inputs import read_table
 from gaugeworks.sources.versioned import VersionedTable
-from gaugeworks.workspace import Workspace
+from gaugeworks.workspace import Workspace, materialize
 
 USER_COLUMNS = "user_id BIGINT, nombre STRING, email STRING"
 
@@ -39,39 +39,28 @@ def table_append(spark: SparkSession, data_dir: str, workspace: Workspace | None
     return stored.groupBy(stored.columns).agg(*exprs("count(*) AS copies"))
 
 
-class CurrentUsers:
-    """A stored table with one row per user, and the first and last load that held the user."""
+def merge_new_loads(users: DataFrame, workspace: Workspace) -> DataFrame:
+    """Merge the loads that the stored table `current_users` has not had yet, and return it.
 
-    def __init__(self, workspace: Workspace):
-        self.table = VersionedTable(workspace, "current_users", f"{USER_COLUMNS}, first_batch INT, last_batch INT")
-
-    def apply_new_loads(self, users: DataFrame) -> None:
-        """Merge, in order, the loads that the table has not had yet."""
-        done = self.table.step
-        pending = users if done is None else users.where(f"batch_no > {done}")
-        for (batch_no,) in pending.select("batch_no").distinct().orderBy("batch_no").toLocalIterator():
-            self.apply_load(users.where(f"batch_no = {batch_no}"), batch_no)
-
-    def apply_load(self, load: DataFrame, batch_no: int) -> None:
-        """Merge one load. Among a user's rows in it the greatest email wins, then the greatest name."""
-        winners = (
-            load.where("user_id IS NOT NULL")
-            .groupBy("user_id")
-            .agg(*exprs("max(struct(email, nombre)) AS winner"))
-            .selectExpr("user_id", "winner.*", f"{batch_no} AS first_batch", f"{batch_no} AS last_batch")
-        )
-        self.table.merge(winners, _overlaid, step=batch_no)
-
-
-def _overlaid(stored: DataFrame, loaded: DataFrame) -> DataFrame:
-    matched = stored.alias("old").join(loaded.alias("new"), "user_id", "full")
-    replaced = (f"nvl2(new.last_batch, new.{name}, old.{name}) AS {name}" for name in ("nombre", "email", "last_batch"))
-    return matched.selectExpr("user_id", *replaced, "nvl(old.first_batch, new.first_batch) AS first_batch")
+    A later load replaces an earlier one's row; within a load the greatest email wins, then the greatest name. So all
+    waiting loads are played out in one aggregation, and only the users that they hold are written.
+    """
+    table = VersionedTable(workspace, "current_users", f"{USER_COLUMNS}, first_batch INT, last_batch INT")
+    pending = users if table.step is None else users.where(f"batch_no > {table.step}")
+    loaded = materialize(
+        pending.where("user_id IS NOT NULL")
+        .groupBy("user_id")
+        .agg(*exprs("max(struct(batch_no AS last_batch, email, nombre)) AS winner", "min(batch_no) AS first_new_batch"))
+        .select("user_id", "winner.*", "first_new_batch")
+    )
+    if (last_batch := loaded.agg(F.max("last_batch")).first()[0]) is not None:
+        known = table.read_partitions_of(loaded, ["user_id"]).select("user_id", "first_batch")
+        merged = with_columns(loaded.join(known, "user_id", "left"), first_batch="nvl(first_batch, first_new_batch)")
+        table.upsert(merged, ["user_id"], step=last_batch)
+    return table.read()
 
 
 @job
 def user_table_upsert(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Apply the user loads in order as upserts, so that reruns and changes leave one current row per user."""
-    current = CurrentUsers(workspace or Workspace.scratch(spark))
-    current.apply_new_loads(read_table(spark, data_dir, "shop_users"))
-    return current.table.read()
+    return merge_new_loads(read_table(spark, data_dir, "shop_users"), workspace or Workspace.scratch(spark))

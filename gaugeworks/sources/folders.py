@@ -1,6 +1,7 @@
 """Small bookkeeping operations on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +14,7 @@ class Folder:
         given = self._new_path(path)
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
+        self._is_temporary = False
 
     @property
     def uri(self) -> str:
@@ -37,6 +39,14 @@ class Folder:
             raise FileExistsError(self.uri)
         self.create()
         self._fs.deleteOnExit(self._path)
+        self._is_temporary = True
+
+    def remove_temporary(self) -> None:
+        """Remove, ahead of time, the folder that this object made with `create_temporary`."""
+        if not self._is_temporary:
+            raise PermissionError(f"{self.uri} is not a temporary folder of this run.")
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
 
     def names(self) -> list[str]:
         """The sorted names of the entries that are not hidden; none if the folder is absent."""
@@ -64,3 +74,34 @@ class Folder:
             stream.close()
         if self.has(name) or not self._fs.rename(draft, target):
             raise FileExistsError(target.toString())
+
+    def add_files_once(self, key: str, write: Callable[[str], None], rename: Callable[[str], str] = str) -> bool:
+        """Add the files that `write` puts into the new folder it is given, unless that was done under `key` before.
+
+        A finished draft is noted before its files move into place, each under `rename` of its relative path. So readers
+        see only whole files, and a call that is repeated after a stop at any point neither loses nor repeats one.
+        Returns whether `write` was called.
+        """
+        note, own_draft = f"_added/{key}", None
+        if not self.has(note):
+            own_draft = f"_drafts/{uuid.uuid4().hex}"
+            write(f"{self.uri}/{own_draft}")
+            self.add_text(note, own_draft)
+        draft = self._new_path(self._path, own_draft or self.read_text(note))
+        if self._fs.exists(draft):
+            self._move_in(draft, "", rename)
+        if own_draft:
+            self._fs.delete(draft, True)
+        return own_draft is not None
+
+    def _move_in(self, folder, prefix: str, rename: Callable[[str], str]) -> None:
+        for entry in self._fs.listStatus(folder):
+            source = entry.getPath()
+            if (name := source.getName()).startswith((".", "_")):
+                continue
+            if entry.isDirectory():
+                self._move_in(source, f"{prefix}{name}/", rename)
+                continue
+            target = self._new_path(self._path, rename(prefix + name))
+            if not (self._fs.mkdirs(target.getParent()) and self._fs.rename(source, target)):
+                raise OSError(f"Could not move {source.toString()} to {target.toString()}.")

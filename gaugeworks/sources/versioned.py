@@ -2,7 +2,7 @@
 
 Overwriting a Parquet folder that is also being read loses data if the job stops midway. So each change
 is written to a new folder and counts only once a small note lists it. Nothing is overwritten or
-deleted, and partitions that a change does not touch are not rewritten.
+deleted, and an upsert writes only its own rows.
 """
 
 import json
@@ -14,19 +14,24 @@ from dataclasses import asdict, dataclass, field, replace
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from gaugeworks.functions import with_columns
 from gaugeworks.sources.folders import Folder
 from gaugeworks.workspace import Workspace, materialize
 
+# This many folders of a partition are merged into one of the next tier, so their number grows only logarithmically.
+FOLDERS_PER_TIER = 8
+
 
 @dataclass(frozen=True)
 class _Version:
-    """What a note says. `folders` lists the data folders of each partition."""
+    """What a note says. `folders` lists the data folders of each partition, and `keys` are those of its upserts."""
 
     columns: str
     partition_by: str | None
     number: int = 0
     step: int | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
+    keys: Sequence[str] = ()
 
 
 class VersionedTable:
@@ -70,23 +75,26 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The current rows. Later changes do not show in the result."""
-        return self._read([folder for folders in self._current().folders.values() for folder in folders])
+        current = self._current()
+        return self._rows(current, list(current.folders))
 
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The current rows of just the partitions that `rows` belong in."""
-        folders = self._current().folders
-        if self._partition is None or not folders:
-            return self.read()
-        names = rows.selectExpr(self._partition).distinct().collect()
-        return self._read([folder for (name,) in names for folder in folders.get(name, [])])
+    def read_partitions_of(self, rows: DataFrame, matching: Sequence[str] = ()) -> DataFrame:
+        """The current rows of just the partitions that `rows` belong in, and with their values in the `matching` keys."""
+        current = self._current()
+        names = list(current.folders)
+        if self._partition and names:
+            names = [name for (name,) in rows.selectExpr(self._partition).distinct().collect() if name in current.folders]
+        wanted = materialize(rows.select(*matching).distinct()) if matching and names else None
+        return self._rows(current, names, wanted)
 
     def append(self, rows: DataFrame, step: int | None = None) -> DataFrame:
         """Add `rows` to the table and return what was added, read from storage."""
-        return self._read(self._change(rows, step, keep_stored=True))
+        return self._files(self._add(self._own(rows), step)).select(self._schema.names)
 
     def replace_partitions(self, rows: DataFrame, step: int | None = None) -> None:
         """Make `rows` the whole content of the partitions that they belong in."""
-        self._change(rows, step, keep_stored=False)
+        if not self.has_reached(step):
+            self._change(self._own(rows), step, replaces="data/")
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], step: int | None = None
@@ -104,13 +112,25 @@ class VersionedTable:
             rows = combine(self.read_partitions_of(rows), rows)
         self.replace_partitions(rows, step)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], step: int | None = None) -> None:
-        """Add `rows` in place of the stored rows with the same non-null `keys`."""
-        self.merge(rows, lambda stored, new: new.unionByName(stored.join(new, list(keys), "left_anti")), step)
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], step: int | None = None, replacing: DataFrame | None = None
+    ) -> None:
+        """Add `rows`, which from now on hide the stored rows with the same non-null `keys`.
+
+        Given the stored rows that they are `replacing`, only the differences are written, and those left over go.
+        """
+        current, rows = self._current(), self._own(rows)
+        if replacing is not None and current.folders:
+            rows = materialize(rows)
+            gone = with_columns(self._own(replacing).join(rows, list(keys), "left_anti"), _withdrawn="true")
+            rows = rows.subtract(self._own(replacing)).unionByName(gone, allowMissingColumns=True)
+        self._add(with_columns(rows, _revision=f"{current.number}L"), step, keys)
 
     def compact(self) -> None:
-        """Rewrite the same rows into few files, after many small appends."""
-        self.replace_partitions(self.read())
+        """Rewrite the same rows into few files, after many small changes."""
+        current = self._current()
+        stored = self._files([folder for folders in current.folders.values() for folder in folders])
+        self._change(_newest(stored, current.keys), replaces="data/")
 
     def unused_folders(self) -> list[str]:
         """Folders that the current version does not read, for a retention job to remove between runs."""
@@ -121,28 +141,48 @@ class VersionedTable:
     def _current(self) -> _Version:
         return _latest_version(self._notes) or self._empty
 
-    def _change(self, rows: DataFrame, step: int | None, keep_stored: bool) -> list[str]:
+    def _own(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self._schema.names).to(self._schema)
+
+    def _add(self, rows: DataFrame, step: int | None, keys: Sequence[str] = ()) -> list[str]:
         if self.has_reached(step):
             return []
+        added, tier = self._change(rows, step, keys=keys), 0
+        while crowded := _full_tiers(current := self._current(), f"data/{tier}-"):
+            self._change(_newest(self._files(crowded), current.keys), replaces=f"data/{tier}-", tier=tier + 1)
+            tier += 1
+        return added
+
+    def _change(
+        self, rows: DataFrame, step: int | None = None, replaces: str = "", tier: int = 0, keys: Sequence[str] = ()
+    ) -> list[str]:
+        """Write `rows`. In their partitions they take the place of the folders whose names start with `replaces`."""
         current = self._current()
-        folders, written = dict(current.folders), self._write(rows)
+        folders, written = dict(current.folders), self._write(rows, f"data/{tier}-{uuid.uuid4().hex}")
         for partition, folder in written.items():
-            folders[partition] = [*folders.get(partition, []), folder] if keep_stored else [folder]
+            kept = [old for old in folders.get(partition, []) if not (replaces and old.startswith(replaces))]
+            folders[partition] = [*kept, folder]
         step = current.step if step is None else step
-        changed = replace(current, number=current.number + 1, step=step, folders=folders)
+        changed = replace(current, number=current.number + 1, step=step, folders=folders, keys=keys or current.keys)
         self._notes.add_text(_note_name(changed.number), json.dumps(asdict(changed)))
         return list(written.values())
 
-    def _read(self, folders: list[str]) -> DataFrame:
+    def _rows(self, version: _Version, partitions: list[str], wanted: DataFrame | None = None) -> DataFrame:
+        folders = [folder for partition in partitions for folder in version.folders[partition]]
+        rows = self._files(folders) if wanted is None else self._files(folders).join(wanted, wanted.columns, "left_semi")
+        if version.keys:
+            rows = (_newest(rows, version.keys) if len(folders) > len(partitions) else rows).where("_withdrawn IS NULL")
+        return rows.select(self._schema.names)
+
+    def _files(self, folders: list[str]) -> DataFrame:
+        schema = StructType(list(self._schema)).add("_revision", "long").add("_withdrawn", "boolean")
         if not folders:
-            return self._spark.createDataFrame([], self._schema).limit(0)
-        return self._spark.read.schema(self._schema).parquet(*(f"{self._folder}/{folder}" for folder in folders))
+            return self._spark.createDataFrame([], schema).limit(0)
+        return self._spark.read.schema(schema).parquet(*(f"{self._folder}/{folder}" for folder in folders))
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        """Write to a new folder and return the subfolder of each partition."""
-        folder = f"data/{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
+        """Write to the new folder and return the subfolder of each partition."""
         path = f"{self._folder}/{folder}"
-        rows = rows.select(*self._schema.names).to(self._schema)
         if self._partition is None:
             rows.write.parquet(path, compression="snappy")
             return {"all": folder}
@@ -168,6 +208,18 @@ def stored_table(workspace: Workspace, name: str) -> DataFrame:
     return VersionedTable.open(workspace, name).read()
 
 
+def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    if not keys:
+        return rows
+    ranked = with_columns(rows, _age=f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY _revision DESC)")
+    return ranked.where("_age = 1").drop("_age")
+
+
+def _full_tiers(version: _Version, prefix: str) -> list[str]:
+    tiers = ([folder for folder in folders if folder.startswith(prefix)] for folders in version.folders.values())
+    return [folder for tier in tiers if len(tier) >= FOLDERS_PER_TIER for folder in tier]
+
+
 def _notes_folder(workspace: Workspace, name: str) -> Folder:
     return Folder(workspace.spark, workspace.path(name, "versions"))
 

@@ -1,7 +1,8 @@
 """Streams over the container metrics.
 
 A late sample can change results of any age, so the samples are kept in Parquet tables split by hour
-and not in operator state. A micro-batch reads back only the hours that it touches.
+and not in operator state. A micro-batch reads back only the hours that it touches, keeps only
+its own containers from those, and writes only the rows that change.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,6 @@ from gaugeworks.streaming.runner import catch_up_in_batches
 from gaugeworks.workspace import Workspace, materialize
 
 _CONTAINER_COLUMNS = ", ".join(f"{label} STRING" for label in CONTAINER)
-_SESSION_BUCKETS = 8
 
 
 def _hourly_table(workspace: Workspace, name: str, columns: str, time: str = "ts", writers: int = 8) -> VersionedTable:
@@ -31,23 +31,19 @@ def _hourly_table(workspace: Workspace, name: str, columns: str, time: str = "ts
 def track_sessions(samples: DataFrame, workspace: Workspace, max_silence: int = 5 * MINUTE) -> DataFrame:
     """Keep `container_sessions` current and return it. A late sample may extend a session or join two."""
     seen = _hourly_table(workspace, "container_scrapes", f"{_CONTAINER_COLUMNS}, ts TIMESTAMP_NTZ")
-    sessions = VersionedTable(
-        workspace,
-        "container_sessions",
-        f"{_CONTAINER_COLUMNS}, first_ts TIMESTAMP_NTZ, last_ts TIMESTAMP_NTZ, scrapes BIGINT",
-        partition_by=f"pmod(xxhash64(host, cgroup), {_SESSION_BUCKETS})",
-    )
+    columns = f"{_CONTAINER_COLUMNS}, first_ts TIMESTAMP_NTZ, last_ts TIMESTAMP_NTZ, scrapes BIGINT"
+    sessions = VersionedTable(workspace, "container_sessions", columns)
 
     def track(batch: DataFrame, batch_id: int) -> None:
-        new = materialize(batch.distinct().join(seen.read_partitions_of(batch), batch.columns, "left_anti"))
+        new = materialize(batch.distinct().join(seen.read_partitions_of(batch, batch.columns), batch.columns, "anti"))
         pieces = (
             new.selectExpr("*", f"{period_start('ts', max_silence)} AS period")
             .groupBy(*CONTAINER, "period")
             .agg(*exprs("min(ts) AS first_ts", "max(ts) AS last_ts", "count(*) AS scrapes"))
         )
-        sessions.merge(
-            _joined(pieces, max_silence), lambda stored, added: _joined(stored.union(added), max_silence), batch_id
-        )
+        stored = sessions.read_partitions_of(new, CONTAINER)
+        revised = _joined(stored.unionByName(pieces.drop("period")), max_silence)
+        sessions.upsert(revised, [*CONTAINER, "first_ts"], batch_id, replacing=stored)
         seen.append(new, batch_id)
 
     catch_up_in_batches(named(samples).select(*CONTAINER, "ts"), workspace, "container_sessions", track)
@@ -111,10 +107,11 @@ def join_cpu_and_memory(cpu: DataFrame, memory: DataFrame, workspace: Workspace)
     )
 
     def rejoin(batch: DataFrame, batch_id: int) -> None:
-        seen.append(batch, batch_id)
-        minutes = by_minute(seen.read_partitions_of(batch), labels=CONTAINER)
+        scrape = [*CONTAINER, "ts"]
+        minutes = by_minute(batch.unionByName(seen.read_partitions_of(batch, scrape)), labels=CONTAINER)
         scrapes = minutes.selectExpr(*CONTAINER, "minute", "inline(points)").groupBy(*CONTAINER, "minute", "at")
-        joined.replace_partitions(with_columns(scrapes.agg(*exprs(*sides)), ts=from_micros("at")), batch_id)
+        joined.upsert(with_columns(scrapes.agg(*exprs(*sides)), ts=from_micros("at")), scrape, batch_id)
+        seen.append(batch, batch_id)
 
     catch_up_in_batches(cpu.unionByName(memory), workspace, "container_scrape_usage", rejoin)
     return joined.read()

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +13,9 @@ from gaugeworks.functions import quoted
 from gaugeworks.session import is_local
 from gaugeworks.sources.folders import Folder
 
+# The folders that `materialize` has made inside the innermost `short_lived_results` block.
+_SHORT_LIVED: ContextVar[list[Folder]] = ContextVar("short_lived")
+
 
 @dataclass(frozen=True)
 class Workspace:
@@ -30,10 +36,8 @@ class Workspace:
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Workspace":
         """A new, empty workspace with database names of its own. It goes when the application ends."""
-        run = uuid.uuid4().hex[:16]
-        folder = Folder(spark, f"{_shared_folder(spark)}/gaugeworks-{run}")
-        folder.create_temporary()
-        return cls(spark, folder.uri, f"_{run}")
+        uri = _scratch_folder(spark).uri
+        return cls(spark, uri, "_" + uri.rpartition("-")[2])
 
     def path(self, *names: str) -> str:
         """The location of a file or folder inside the workspace."""
@@ -56,9 +60,34 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     They are read back in `spark`, by default their own session.
     """
     spark = spark or rows.sparkSession
-    path = Workspace.scratch(spark).path("rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _scratch_folder(spark)
+    _SHORT_LIVED.get([]).append(folder)
+    rows.write.parquet(f"{folder.uri}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder.uri}/rows")
+
+
+@contextmanager
+def short_lived_results(keep_last: bool = False) -> Iterator[list[Folder]]:
+    """Remove, when the block ends, what `materialize` wrote inside it; with `keep_last`, all but the last result."""
+    token = _SHORT_LIVED.set(folders := [])
+    try:
+        yield folders
+    finally:
+        _SHORT_LIVED.reset(token)
+        drop_results(folders, keep=int(keep_last))
+        _SHORT_LIVED.get([]).extend(folders)
+
+
+def drop_results(folders: list[Folder], keep: int) -> None:
+    """Inside a `short_lived_results` block, such as after a pass of a loop: remove all but its newest results."""
+    while len(folders) > keep:
+        folders.pop(0).remove_temporary()
+
+
+def _scratch_folder(spark: SparkSession) -> Folder:
+    folder = Folder(spark, f"{_shared_folder(spark)}/gaugeworks-{uuid.uuid4().hex[:16]}")
+    folder.create_temporary()
+    return folder
 
 
 def _shared_folder(spark: SparkSession) -> str:

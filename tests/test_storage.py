@@ -2,12 +2,15 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import PySparkException
 
+from gaugeworks.sources import versioned
+from gaugeworks.sources.folders import Folder
 from gaugeworks.sources.versioned import VersionedTable, stored_table
-from gaugeworks.workspace import Workspace
+from gaugeworks.workspace import Workspace, materialize, short_lived_results
 from tests.support import tuples
 
 COLUMNS = "key INT, day INT, value STRING"
@@ -64,3 +67,27 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         Workspace.scratch(cluster)
+
+
+def test_many_small_changes_keep_the_note_short(spark, workspace, monkeypatch):
+    monkeypatch.setattr(versioned, "FOLDERS_PER_TIER", 3)
+    table = VersionedTable(workspace, "things", COLUMNS)
+    table.upsert(spark.createDataFrame([(8, 1, "stays"), (9, 1, "goes")], COLUMNS), ["key"])
+    table.upsert(table.read().where("key = 8"), ["key"], replacing=table.read())
+    for turn in range(8):
+        table.upsert(spark.sql(f"SELECT {turn % 2} AS key, 1 AS day, '{turn}' AS value"), ["key"])
+    assert tuples(table.read(), "key", "value") == [(0, "6"), (1, "7"), (8, "stays")]
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+
+
+def test_short_lived_results_go_when_their_block_ends(spark):
+    lasting = materialize(spark.range(1))
+    with short_lived_results(keep_last=True):
+        results = [lasting, materialize(spark.range(2)), materialize(spark.range(3))]
+        files = [Path(urlsplit(result.inputFiles()[0]).path) for result in results]
+    assert [file.exists() for file in files] == [True, False, True]
+
+
+def test_only_a_folder_made_as_temporary_can_be_removed(spark, tmp_path):
+    with pytest.raises(PermissionError):
+        Folder(spark, str(tmp_path)).remove_temporary()

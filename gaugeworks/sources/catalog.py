@@ -1,18 +1,17 @@
 """Managed tables in the Spark catalog."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType
+from pyspark.sql import functions as F
 
 from gaugeworks.functions import quoted
 from gaugeworks.sources.folders import Folder
 
-# What a delimited table stores in place of the characters that would break a row over two lines or
-# pass for the null marker. The percent sign comes first, since the others introduce it.
-_ESCAPES = {"%": "%25", "\\": "%5C", "\n": "%0A", "\r": "%0D", "\0": "%00", "\N{BYTE ORDER MARK}": "%EF%BB%BF"}
+# How a delimited table spells null. Spark reads its null marker as null even in quotes, so the usual `\N` is
+# followed by a Unicode noncharacter, which is reserved for such use.
+_NULL_MARKER = "\\N\uffff"
 
 
 @dataclass(frozen=True)
@@ -49,35 +48,18 @@ class ParquetTable(ManagedTable):
 
 
 class DelimitedTable(ManagedTable):
-    """A managed table of comma-delimited text in which every string survives unchanged.
+    """A managed table of comma-delimited text that plain SQL reads and writes with every string unchanged.
 
-    Commas and quotes are protected by CSV quoting and null is written as `\\N`. Line breaks and
-    backslashes are percent-encoded, so a row is always one line and large files can be split.
+    CSV quoting protects commas, quotes and line breaks. Files with quoted line breaks cannot be split, so they are
+    kept short. A text that is exactly the null marker is refused.
     """
 
-    storage = r"""USING csv OPTIONS (
-        sep ',', escape '"', nullValue '\\N',
-        ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false')"""
+    storage = rf"""USING csv OPTIONS (
+        sep ',', escape '"', quoteAll 'true', multiLine 'true', lineSep '\n', nullValue {quoted(_NULL_MARKER)},
+        ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false', maxRecordsPerFile '1000000')"""
 
     def append(self, rows: DataFrame) -> None:
-        super().append(_map_strings(rows, _encoded))
-
-    def read(self) -> DataFrame:
-        return _map_strings(super().read(), _decoded)
-
-
-def _map_strings(rows: DataFrame, convert: Callable[[str], str]) -> DataFrame:
-    names = {f"`{column.name}`": isinstance(column.dataType, StringType) for column in rows.schema}
-    return rows.selectExpr(*(f"{convert(name)} AS {name}" if is_text else name for name, is_text in names.items()))
-
-
-def _encoded(text: str) -> str:
-    for character, escape in _ESCAPES.items():
-        text = f"replace({text}, {quoted(character)}, '{escape}')"
-    return text
-
-
-def _decoded(text: str) -> str:
-    for character, escape in reversed(_ESCAPES.items()):
-        text = f"replace({text}, '{escape}', {quoted(character)})"
-    return text
+        refusal = F.raise_error(F.lit(f"{self.name} cannot tell its null marker from null."))
+        texts = [name for name, data_type in rows.dtypes if data_type == "string"]
+        checked = {name: F.when(rows[name] == _NULL_MARKER, refusal).otherwise(rows[name]) for name in texts}
+        super().append(rows.withColumns(checked))

@@ -24,8 +24,8 @@ def correlated_links(
     `points` has one `value` per scope, `name` and integer `tick`. Two series of a scope are correlated
     if they share `min_shared` ticks over which neither is constant and Pearson's coefficient reaches
     `min_correlation`. Since every pair has its own shared ticks, only time can rule pairs out exactly.
-    A task compares the series of one tile of bounded size by matrix products and returns just a
-    spanning forest, fewer links than it has series.
+    A task compares one block of series with another by matrix products, so no pair is compared in two
+    tasks, and returns just a spanning forest: fewer links than it has series.
     """
     series = materialize(
         points.groupBy(scope, "name")
@@ -37,7 +37,9 @@ def correlated_links(
     def link(tile: pa.Table) -> pa.Table:
         names = tile["name"].to_pylist()
         members = [(t.values.to_numpy(), v.values.to_numpy()) for t, v in zip(tile["ticks"], tile["values"])]
-        forest = _spanning_forest(members, min_correlation, min_shared)
+        blocks = tile["block"].to_numpy()
+        ones, others = np.flatnonzero(blocks == blocks.min()), np.flatnonzero(blocks == blocks.max())
+        forest = _spanning_forest(members, ones, others, min_correlation, min_shared)
         links = [{"one": names[i], "other": names[j]} for i, j in forest]
         return pa.Table.from_pylist(links, pa.schema({"one": pa.string(), "other": pa.string()}))
 
@@ -52,7 +54,7 @@ def _tiles(series: DataFrame, scope: str, max_block_series: int) -> DataFrame:
     """
     share = f"greatest(1D / {max_block_series}, size(ticks) / {MAX_BLOCK_POINTS})"
     if series.groupBy(scope).agg(*exprs(f"sum({share}) AS blocks")).where("blocks > 1").isEmpty():
-        return with_columns(series, tile="0")
+        return with_columns(series, tile="0", block="0")
     ranked = with_running(series, [scope], ["ticks[0]", "name"], {"filled": Running.total(share)})
     blocked = materialize(with_columns(ranked, block="floor(nvl(filled, 0))"))
     spans = blocked.groupBy(scope, "block").agg(*exprs("min(ticks[0]) AS opens", "max(array_max(ticks)) AS closes"))
@@ -66,41 +68,66 @@ def _tiles(series: DataFrame, scope: str, max_block_series: int) -> DataFrame:
     return lookup_join(blocked, materialize(seats), [scope, "block"], "name")
 
 
-def _spanning_forest(members: list[Series], min_correlation: float, min_shared: int) -> list[tuple[int, int]]:
+def _spanning_forest(
+    members: list[Series], ones: np.ndarray, others: np.ndarray, min_correlation: float, min_shared: int
+) -> list[tuple[int, int]]:
+    """Each of `ones` is checked at once against all its likely partners that it is not yet connected to."""
+    likely = _likely_pairs([members[i] for i in ones], [members[j] for j in others], min_correlation, min_shared)
     labels = np.arange(len(members))
     links = []
-    for i, j in np.argwhere(np.triu(_likely_pairs(members, min_correlation, min_shared), 1)):
-        if labels[i] != labels[j] and _is_correlated(members[i], members[j], min_correlation):
-            labels[labels == labels[j]] = labels[i]
-            links.append((i, j))
+    for one, is_likely in zip(ones, np.triu(likely, 1) if ones[0] == others[0] else likely):
+        partners = others[is_likely & (labels[others] != labels[one])]
+        if len(partners):
+            partners = partners[_are_correlated(members[one], [members[j] for j in partners], min_correlation)]
+            joined, first = np.unique(labels[partners], return_index=True)
+            labels[np.isin(labels, joined)] = labels[one]
+            links += [(one, other) for other in partners[first]]
     return links
 
 
-def _likely_pairs(members: list[Series], min_correlation: float, min_shared: int) -> np.ndarray:
-    """A matrix that is true for every correlated pair, and for those that rounding leaves in doubt."""
+def _likely_pairs(ones: list[Series], others: list[Series], min_correlation: float, min_shared: int) -> np.ndarray:
+    """A matrix of `ones` by `others` that is true for every correlated pair, and for those left in doubt by rounding."""
+    sides = [_flat([(ticks, values - values.mean()) for ticks, values in side]) for side in (ones, others)]
+    common = np.intersect1d(sides[0][1], sides[1][1])
+    sums = np.zeros((6, len(ones), len(others)))
+    for start in range(0, len(common), _TICKS_PER_SLAB):
+        (has_x, x), (has_y, y) = (_dense(*side, common[start : start + _TICKS_PER_SLAB]) for side in sides)
+        sums += [has_x @ has_y.T, x @ has_y.T, has_x @ y.T, x**2 @ has_y.T, has_x @ (y**2).T, x @ y.T]
+
+    shared, sum_x, sum_y, squares_x, squares_y, products = sums
+    spread_x, spread_y = np.maximum(shared * squares_x - sum_x**2, 0), np.maximum(shared * squares_y - sum_y**2, 0)
+    near_constant = (spread_x <= _MARGIN * shared * squares_x) | (spread_y <= _MARGIN * shared * squares_y)
+    close = shared * products - sum_x * sum_y >= (min_correlation - _MARGIN) * np.sqrt(spread_x * spread_y)
+    return (shared >= min_shared) & (close | near_constant)
+
+
+def _are_correlated(one: Series, others: list[Series], min_correlation: float) -> np.ndarray:
+    """The exact test, over the ticks that each of `others` shares with `one`. Each must share some."""
+    owner, place, y = _at_ticks(*_flat(others), one[0])
+    starts, shared = np.flatnonzero(np.diff(owner, prepend=-1)), np.bincount(owner)
+    # Taking the first value off first leaves a constant series exactly zero.
+    x, y = (values - values[starts][owner] for values in (one[1][place], y))
+    x, y = (values - (np.bincount(owner, values) / shared)[owner] for values in (x, y))
+    scale = np.sqrt(np.bincount(owner, x**2)) * np.sqrt(np.bincount(owner, y**2))
+    return (scale > 0) & (np.bincount(owner, x * y) >= min_correlation * scale)
+
+
+def _flat(members: list[Series]) -> tuple[np.ndarray, ...]:
+    """The number of the series, the tick and the value of every point."""
     owner = np.repeat(np.arange(len(members)), [len(ticks) for ticks, _ in members])
-    value = np.concatenate([values - values.mean() for _, values in members])
-    ticks, column = np.unique(np.concatenate([ticks for ticks, _ in members]), return_inverse=True)
-
-    shared, total, squares, products = np.zeros((4, len(members), len(members)))
-    for start in range(0, len(ticks), _TICKS_PER_SLAB):
-        in_slab = (column >= start) & (column < start + _TICKS_PER_SLAB)
-        present, values = np.zeros((2, len(members), min(_TICKS_PER_SLAB, len(ticks) - start)))
-        present[owner[in_slab], column[in_slab] - start] = 1
-        values[owner[in_slab], column[in_slab] - start] = value[in_slab]
-        shared += present @ present.T
-        total += values @ present.T
-        squares += values**2 @ present.T
-        products += values @ values.T
-
-    variation = np.maximum(shared * squares - total**2, 0)
-    covariation = shared * products - total * total.T
-    near_constant = variation <= _MARGIN * shared * squares
-    close = covariation >= (min_correlation - _MARGIN) * np.sqrt(variation * variation.T)
-    return (shared >= min_shared) & (close | near_constant | near_constant.T)
-
-
-def _is_correlated(one: Series, other: Series, min_correlation: float) -> bool:
-    _, in_one, in_other = np.intersect1d(one[0], other[0], assume_unique=True, return_indices=True)
-    x, y = one[1][in_one], other[1][in_other]
-    return np.ptp(x) > 0 and np.ptp(y) > 0 and np.corrcoef(x, y)[0, 1] >= min_correlation
+    return owner, *map(np.concatenate, zip(*members))
+
+
+def _at_ticks(owner: np.ndarray, tick: np.ndarray, value: np.ndarray, ticks: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The points at the sorted `ticks`, each with its place among them."""
+    place = np.minimum(np.searchsorted(ticks, tick), len(ticks) - 1)
+    found = ticks[place] == tick
+    return owner[found], place[found], value[found]
+
+
+def _dense(owner: np.ndarray, tick: np.ndarray, value: np.ndarray, ticks: np.ndarray) -> np.ndarray:
+    """Two matrices of series by `ticks`: whether there is a point, and its value."""
+    rows, columns, values = _at_ticks(owner, tick, value, ticks)
+    matrices = np.zeros((2, owner[-1] + 1, len(ticks)))
+    matrices[0, rows, columns], matrices[1, rows, columns] = 1, values
+    return matrices

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,23 +20,13 @@ def with_first_at_or_below(probes: DataFrame, points: DataFrame, keys: Sequence[
 
     A range join would compare each probe with every later point, which is quadratic for a dense series.
     Here a probe visits two slices of the points at most: the one it starts in, and the first later one
-    whose minimum is low enough. Inside a slice the search takes logarithmic time.
+    whose minimum is low enough. Finding that slice, and the point inside one, takes logarithmic time.
     """
     keys, columns = list(keys), probes.columns
     cuts = Cuts.sample(points, [*keys, "at", "point_id"])
-    # A slice holds two cut keys at most, so there are no more than twice MAX_SLICES minima.
-    minima = (
-        cuts.count_passed(cuts.rows_of_cut_keys(points, keys), "_later")
-        .groupBy(*keys, "_later")
-        .agg(*exprs("min(value) AS _low"))
-    )
     started = cuts.count_passed(with_columns(probes, at="after + 1", point_id="bigint(NULL)"), "_own")
-    visits = (
-        started.join(F.broadcast(minima), keys, "left")
-        .groupBy(*columns, "_own")
-        .agg(*exprs("min(_later) FILTER (WHERE _later > _own AND _low <= level) AS _later"))
-        .selectExpr(*columns, "explode(array_compact(array(_own, _later))) AS _slice")
-    )
+    visits = _with_later_slice(started, points, keys, cuts)
+    visits = visits.selectExpr(*columns, "explode(array_compact(array(_own, _later))) AS _slice")
 
     def search(asked: pa.Table, series: pa.Table) -> pa.Table:
         series = series.sort_by("at")
@@ -52,6 +43,31 @@ def with_first_at_or_below(probes: DataFrame, points: DataFrame, keys: Sequence[
     return searched.groupBy(columns).agg(*exprs("min(found_at) AS found_at"))
 
 
+def _with_later_slice(probes: DataFrame, points: DataFrame, keys: list[str], cuts: Cuts) -> DataFrame:
+    """Add `_later`, the key's first slice after the probe's `_own` that falls to its level, or null."""
+    # A slice holds two cut keys at most, so there are no more than twice MAX_SLICES minima.
+    by_key = (
+        cuts.count_passed(cuts.rows_of_cut_keys(points, keys), "_slice")
+        .groupBy(*keys, "_slice")
+        .agg(*exprs("double(min(value)) AS low"))
+        .groupBy(keys)
+        .agg(*exprs("min(_slice) AS _first", "sort_array(collect_list(struct(_slice, low))).low AS lows"))
+        .toArrow()
+    )
+    # The slices of a key are consecutive, so each key has one stretch of a single array of minima.
+    lows = pc.list_flatten(by_key["lows"]).to_numpy()
+    sizes = pc.list_value_length(by_key["lows"]).to_numpy()
+    stretches = by_key.drop_columns("lows").append_column("_size", [sizes]).append_column("_end", [np.cumsum(sizes)])
+
+    def search(starts: pa.Array, levels: pa.Array) -> pa.Array:
+        return pa.array(_first_low_enough(lows, starts.to_numpy(), levels.to_numpy()))
+
+    placed = probes.join(F.broadcast(probes.sparkSession.createDataFrame(stretches)), keys, "left")
+    start = F.expr("nvl(least(_end - _size + greatest(_own + 1 - _first, 0), _end), 0)")
+    found = placed.withColumn("_index", F.arrow_udf(search, "BIGINT")(start, "level"))
+    return with_columns(found, _later="if(_index < _end, int(_first + _index - (_end - _size)), NULL)")
+
+
 def _first_low_enough(values: np.ndarray, starts: np.ndarray, levels: np.ndarray) -> np.ndarray:
     """For each start, the first index from there whose value is at most its level, or `len(values)`.
 

@@ -13,6 +13,9 @@ from gaugeworks.registry import job
 from gaugeworks.schemas import ROOMS
 
 _NEGLIGIBLE = 1e-13
+# From reweighted least squares (1) to all but Newton's method.
+_CAUTIONS = (1, 0.2, 0.03, 3e-3, 1e-4, 1e-9)
+_TRIED_LINES = [(f"level_{number}", f"slope_{number}") for number in range(len(_CAUTIONS))]
 
 
 @dataclass(frozen=True)
@@ -80,8 +83,9 @@ def clipped_temperature_baseline(spark: SparkSession, data_dir: str) -> DataFram
 class HuberLine:
     """The line with the least Huber loss, which is quadratic for residuals up to 1 and linear beyond.
 
-    Newton's method needs few passes but may overshoot; reweighted least squares never does but crawls.
-    `caution` blends the two, rising after a step that was no gain and falling after any other.
+    The first pass finds the least-squares line. From there Newton's method needs few passes but may
+    overshoot, and reweighted least squares never does but crawls, so every pass tries several blends of
+    the two and keeps the best. A fit that has not settled after `max_passes` is an error.
     Rows: (x, y, count). A line is its `level` at x = `centre` and its `slope`. If all x are equal
     there is no line and the loss stays infinite.
     """
@@ -89,34 +93,41 @@ class HuberLine:
     max_passes: int = 1000
 
     def start(self) -> State:
-        zeros = ("passes", "pairs", "centre", "level", "slope", "tried_level", "tried_slope")
-        return dict.fromkeys(zeros, 0) | {"mean_loss": np.inf, "caution": 1}
+        zeros = ("passes", "pairs", "centre", "level", "slope", *(name for line in _TRIED_LINES for name in line))
+        return dict.fromkeys(zeros, 0) | {"mean_loss": np.inf}
 
     def summarise(self, state: State, rows: np.ndarray) -> np.ndarray:
         x, y, counts = rows.T
         if not state["passes"]:
-            return np.array(_pooled(counts, x, 0.0))
+            count, mean, variance = _pooled(counts, x, 0.0)
+            return np.array([count, mean, variance, counts @ y, counts @ ((x - mean) * y)])
         x = x - state["centre"]
-        best, tried = (y - state[f"{line}level"] - state[f"{line}slope"] * x for line in ("", "tried_"))
-        return np.concatenate([_huber_sums(x, best, counts), _huber_sums(x, tried, counts)])
+        residuals = (y - state[level] - state[slope] * x for level, slope in _TRIED_LINES)
+        return np.concatenate([_huber_sums(x, each, counts) for each in residuals])
 
     def advance(self, state: State, summaries: np.ndarray) -> tuple[State, bool]:
         state = state | {"passes": state["passes"] + 1}
+        if state["passes"] > self.max_passes:
+            raise ArithmeticError(f"The line has not settled after {self.max_passes} passes.")
         if state["passes"] == 1:
-            pairs, centre, variance = _pooled(*summaries.T)
-            return state | {"pairs": pairs, "centre": centre}, variance == 0
-
-        best, tried = summaries.sum(axis=0).reshape(2, -1) / state["pairs"]
-        if tried[0] < best[0]:
-            best, caution = tried, max(state["caution"] / 10, 1e-9)
-            state |= {"level": state["tried_level"], "slope": state["tried_slope"]}
-        else:
-            caution = min(state["caution"] * 10, 1)
+            counts, means, variances, sums, products = summaries.T
+            pairs, centre, variance = _pooled(counts, means, variances)
+            slope = (products.sum() + (means - centre) @ sums) / (pairs * variance or np.inf)
+            # The other tries stay at the zero line, the better start when a wild value drags least squares away.
+            least_squares = dict(zip(_TRIED_LINES[-1], (sums.sum() / pairs, slope)))
+            return state | least_squares | {"pairs": pairs, "centre": centre}, variance == 0
+
+        tries = summaries.sum(axis=0).reshape(len(_TRIED_LINES), -1) / state["pairs"]
+        best = tries[choice := np.argmin(tries[:, 0])]
         loss, pull, near, far = best[0], best[1:3], best[3:7].reshape(2, 2), best[7:].reshape(2, 2)
-        step = np.linalg.lstsq(near + caution * far, pull, rcond=None)[0]
-        state |= {"tried_level": state["level"] + step[0], "tried_slope": state["slope"] + step[1]}
-        settled = pull @ step <= _NEGLIGIBLE * max(loss, _NEGLIGIBLE)
-        return state | {"mean_loss": loss, "caution": caution}, settled or state["passes"] >= self.max_passes
+        if loss >= state["mean_loss"]:
+            return state, True
+        line = np.array([state[name] for name in _TRIED_LINES[choice]])
+        steps = [np.linalg.lstsq(near + caution * far, pull, rcond=None)[0] for caution in _CAUTIONS]
+        for names, step in zip(_TRIED_LINES, steps):
+            state |= zip(names, line + step)
+        settled = max(pull @ step for step in steps) <= _NEGLIGIBLE * max(loss, _NEGLIGIBLE)
+        return state | {"level": line[0], "slope": line[1], "mean_loss": loss}, settled
 
 
 def _huber_sums(x: np.ndarray, residuals: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -1,17 +1,19 @@
 """Fetching a table of addresses with retries and a lasting cache."""
 
 import logging
+import time
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
-from gaugeworks.functions import with_columns
+from gaugeworks.functions import exprs, with_columns
 from gaugeworks.operators.joins import salted_join
 from gaugeworks.plans.api.responses import judged, logged_calls
 from gaugeworks.registry import job
 from gaugeworks.sources.inputs import read_table
 from gaugeworks.sources.versioned import VersionedTable
 from gaugeworks.sources.web import RecordedService, Service
-from gaugeworks.workspace import Workspace
+from gaugeworks.workspace import Workspace, materialize
 
 log = logging.getLogger(__name__)
 
@@ -19,25 +21,35 @@ _RESULT_COLUMNS = "url STRING, attempts INT, outcome STRING, body_text STRING"
 
 
 def fetch_json(
-    requests: DataFrame, service: Service, workspace: Workspace, retries: int = 3, strict: bool = False
+    requests: DataFrame,
+    service: Service,
+    workspace: Workspace,
+    retries: int = 3,
+    pause: timedelta = timedelta(0),
+    strict: bool = False,
 ) -> DataFrame:
     """Each request with the `attempts`, last `outcome` and, if 'ok', the `body_text` of its `url`.
 
     An address is called once for all its requests, until it succeeds or runs out of retries. Successes
     are stored after every attempt and never called again; failures get a fresh start in the next run.
-    With `strict`, any failure is an error once all addresses have had their turns.
+    Retries wait for `pause`. With `strict`, any failure is an error once all addresses have had their turns.
     """
     results = VersionedTable(workspace, "fetch_results", _RESULT_COLUMNS)
     urls = requests.select("url").dropna().distinct()
     pending = urls.join(results.read().where("outcome = 'ok'"), "url", "left_anti")
     for attempt in range(1, retries + 2):
+        if attempt > 1:
+            time.sleep(pause.total_seconds())
         answers = service.get(pending.selectExpr("url", f"{attempt} AS call_no"))
         calls = judged(with_columns(answers, body_text="string(content)")).selectExpr(
             "url", "call_no AS attempts", "verdict AS outcome", "if(verdict = 'ok', body_text, NULL) AS body_text"
         )
+        calls = calls.observe(outcomes := Observation(), *exprs("count_if(outcome != 'ok') AS failed"))
         pending = results.append(calls).where("outcome != 'ok'")
+        if not (failed := outcomes.get["failed"]):
+            break
 
-    if failed := pending.count():
+    if failed:
         if strict:
             raise ConnectionError(f"{failed} addresses still fail after {retries + 1} attempts")
         log.warning("%d addresses still fail after %d attempts", failed, retries + 1)
@@ -49,13 +61,20 @@ def fetch_json(
 
 @job
 def api_fetch_retry(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, service: Service | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    service: Service | None = None,
+    retries: int = 3,
+    pause: timedelta = timedelta(0),
 ) -> DataFrame:
     """Fetch JSON for every request with three retries, a status check on the body and one result per address.
 
     Without a `service`, the logged responses answer in place of the network.
     """
     if service is None:
-        answers = with_columns(logged_calls(spark, data_dir), content="binary(body_text)")
+        answers = logged_calls(spark, data_dir).where(f"call_no <= {retries + 1}")
+        answers = materialize(answers.selectExpr("url", "call_no", "http_status", "binary(body_text) AS content"))
         service = RecordedService(answers, ["url", "call_no"])
-    return fetch_json(read_table(spark, data_dir, "api_requests"), service, workspace or Workspace.scratch(spark))
+    requests = read_table(spark, data_dir, "api_requests")
+    return fetch_json(requests, service, workspace or Workspace.scratch(spark), retries, pause)

@@ -1,29 +1,23 @@
 """Making typed tables out of downloaded CSV files whose layout nobody declared."""
 
-import uuid
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeworks.functions import exprs, quoted, with_columns, with_costly_column
-from gaugeworks.functions.csv_text import csv_rows
+from gaugeworks.functions import exprs, quoted, with_columns
 from gaugeworks.functions.times import parsed_time
 from gaugeworks.operators.joins import salted_join
-from gaugeworks.plans.files.downloads import SUCCEEDED
+from gaugeworks.plans.files.sniffing import NULL_MARKERS, sniffed
 from gaugeworks.registry import job
 from gaugeworks.sources.files import open_root, put_file
 from gaugeworks.sources.inputs import read_for_parsing
-from gaugeworks.sources.versioned import store_table
+from gaugeworks.sources.versioned import VersionedTable, store_table
 from gaugeworks.workspace import Workspace, materialize
 
-DELIMITERS = (",", ";", "\t", "|")
 CELLS_PER_FILE = 5_000_000
 
-_COMMENT_LINES = r"\A\x{FEFF}?+(?:\s*+#[^\n]*+)*+\s*+"
-_CONTROL_CHARACTER = r"[\x00-\x08\x0E-\x1F]"
 _NOT_ALPHANUMERIC = r"[^\p{L}\p{N}]+"
 # Leading zeros mark a code such as a postcode, and more than 18 digits an id; both stay text.
 _INTEGER = r"-?(?:0|[1-9][0-9]{0,17})"
@@ -38,43 +32,6 @@ _ARROW_TYPES = {
 }
 
 
-def sniffed(downloads: DataFrame) -> DataFrame:
-    """Each download with its `encoding`, `delimiter`, `header`, `body` and `outcome`.
-
-    The outcome is 'table', or why the file is none: 'failed', 'binary', 'empty', 'markup',
-    'single_column' or 'ragged'. Files with the same header get the same `table_name`.
-    """
-    decoded = "nvl(try_validate_utf8(string(payload)), decode(payload, 'ISO-8859-1'))"
-    text = f"if({SUCCEEDED}, regexp_replace({decoded}, {quoted(_COMMENT_LINES)}, ''), NULL)"
-    bare_header = r"""regexp_replace(substring_index(text, '\n', 1), '"[^"]*"', '')"""
-    votes = (
-        f"struct(regexp_count({bare_header}, {quoted(f'[{mark}]')}) AS uses, {quoted(mark)} AS mark)"
-        for mark in DELIMITERS
-    )
-    parsers = " ".join(f"WHEN {quoted(mark)} THEN {csv_rows('text', mark, skip_spaces=True)}" for mark in DELIMITERS)
-
-    files = with_costly_column(downloads, "text", text)
-    files = with_costly_column(files, "delimiter", f"greatest({', '.join(votes)}).mark")
-    files = with_costly_column(files, "parsed", f"CASE delimiter {parsers} END")
-    files = with_columns(files, header="parsed[0]", body="slice(parsed, 2, size(parsed))")
-    outcome = f"""CASE
-        WHEN text IS NULL THEN 'failed'
-        WHEN text RLIKE {quoted(_CONTROL_CHARACTER)} THEN 'binary'
-        WHEN text = '' THEN 'empty'
-        WHEN left(text, 1) IN ('<', '{{', '[') THEN 'markup'
-        WHEN size(header) < 2 THEN 'single_column'
-        WHEN exists(body, record -> size(record) > size(header))
-            OR size(filter(body, record -> size(record) < size(header))) > size(body) / 2 THEN 'ragged'
-        ELSE 'table'
-    END"""
-    return with_columns(
-        files,
-        outcome=outcome,
-        encoding="if(is_valid_utf8(string(payload)), 'UTF-8', 'ISO-8859-1')",
-        table_name="'csv_' || left(sha2(to_json(header), 256), 24)",
-    ).drop("text", "parsed")
-
-
 def layouts(tables: DataFrame) -> DataFrame:
     """Per `table_name`, its `columns` as (place, name, type), the type being the narrowest that fits all its files."""
 
@@ -82,11 +39,11 @@ def layouts(tables: DataFrame) -> DataFrame:
         return "cell RLIKE " + quoted(rf"\A{pattern}\z")
 
     kind = f"""CASE
-        WHEN cell IS NULL THEN NULL
+        WHEN cell IS NULL OR lower(cell) IN {NULL_MARKERS} THEN NULL
         WHEN {is_all(_INTEGER)} THEN 'BIGINT'
         WHEN {is_all(_NUMBER)} THEN 'DOUBLE'
         WHEN lower(cell) IN ('true', 'false') THEN 'BOOLEAN'
-        WHEN {parsed_time("cell")} IS NOT NULL THEN 'TIMESTAMP_NTZ'
+        WHEN {parsed_time("replace(cell, 'T', ' ')")} IS NOT NULL THEN 'TIMESTAMP_NTZ'
         WHEN {parsed_time("concat(cell, ' 00:00:00')")} IS NOT NULL THEN 'DATE'
         ELSE 'STRING'
     END AS kind"""
@@ -121,7 +78,7 @@ def _by_column(files: DataFrame) -> DataFrame:
     ).drop("header", "body")
 
 
-def _write_tables(tables: DataFrame, folder: str) -> None:
+def _write_tables(tables: DataFrame, load: int) -> None:
     """Write typed Parquet from inside the tasks, since one Spark job per layout would not scale with their number."""
 
     def write(files: pa.Table) -> pa.Table:
@@ -132,11 +89,13 @@ def _write_tables(tables: DataFrame, folder: str) -> None:
         }
         for column in files["columns"][0].as_py():
             cells = pc.list_flatten(pc.list_element(files["cells"], column["place"]))
+            if column["type"] != "STRING":
+                cells = pc.if_else(pc.is_in(pc.utf8_lower(cells), pa.array(NULL_MARKERS)), None, cells)
             typed[column["name"]] = cells.cast(_ARROW_TYPES[column["type"]])
         content = pa.BufferOutputStream()
         pq.write_table(pa.table(typed), content, compression="snappy")
-        filesystem, base = open_root(folder)
-        put_file(filesystem, f"{base}/{files['table_name'][0]}/part-{files['shard'][0]}.parquet", content.getvalue())
+        filesystem, base = open_root(files["location"][0].as_py())
+        put_file(filesystem, f"{base}/part-{load}-{files['shard'][0]}.parquet", [content.getvalue()])
         return pa.table({"records": [sum(records)]})
 
     shards = with_columns(tables, shard="pmod(xxhash64(download_id), shards)").groupBy("table_name", "shard")
@@ -146,11 +105,15 @@ def _write_tables(tables: DataFrame, folder: str) -> None:
 def build_tables(downloads: DataFrame, workspace: Workspace) -> DataFrame:
     """Write one typed Parquet table per layout and return what became of each download.
 
-    The stored table `csv_catalog` gives each table's columns and `location`, and `csv_set_aside`
-    keeps the downloads that are not tabular. Every table also has `download_id` and `record_no`.
+    The stored table `csv_catalog` gives each table's columns and `location`. `csv_set_aside` keeps the
+    downloads that are not tabular, and `csv_set_aside_rows` the rows that fit no table. Every table also
+    has `download_id` and `record_no`. A later run adds only new downloads; a table is written anew, to
+    another location, only when they widen one of its types.
     """
-    folder = workspace.path("csv_tables", uuid.uuid4().hex)
-    of_tables = ("table_name", "encoding", "delimiter", "records", "names", "cells")
+    folder = workspace.path("csv_tables")
+    loaded = VersionedTable(workspace, "csv_loaded", "download_id BIGINT, location STRING")
+    load = (loaded.step or 0) + 1
+    of_tables = ("table_name", "encoding", "delimiter", "records", "names", "cells", "set_aside")
     files = materialize(
         _by_column(sniffed(downloads)).selectExpr(
             "download_id",
@@ -166,11 +129,14 @@ def build_tables(downloads: DataFrame, workspace: Workspace) -> DataFrame:
         with_columns(
             layouts(tables).join(sizes, "table_name"),
             table_columns="array_join(transform(columns, c -> concat('`', c.name, '` ', c.type)), ', ')",
-            location=f"concat({quoted(folder)}, '/', table_name)",
+            location=f"concat_ws('/', {quoted(folder)}, table_name, left(sha2(to_json(columns), 256), 12))",
         )
     )
-    instructions = found.select("table_name", "columns", "shards")
-    _write_tables(salted_join(tables, instructions, ["table_name"], "download_id"), folder)
+    placed = salted_join(tables, found, ["table_name"], "download_id")
+    new = placed.join(loaded.read(), ["download_id", "location"], "left_anti").drop("set_aside")
+    _write_tables(new, load)
+    loaded.append(new, load)
+    store_table(tables.selectExpr("download_id", "inline(set_aside)"), workspace, "csv_set_aside_rows")
     set_aside = files.where("outcome != 'table'").select("download_id", "uri", "outcome", "payload")
     store_table(set_aside, workspace, "csv_set_aside")
     store_table(found.select("table_name", "table_columns", "location"), workspace, "csv_catalog")

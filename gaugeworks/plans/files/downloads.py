@@ -12,7 +12,7 @@ from gaugeworks.sources.files import read_files, subfolder, write_files
 from gaugeworks.sources.inputs import read_table
 from gaugeworks.sources.versioned import VersionedTable
 from gaugeworks.sources.web import RecordedService, Service
-from gaugeworks.workspace import Workspace, materialize
+from gaugeworks.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
@@ -27,19 +27,12 @@ def store_downloads(manifest: DataFrame, service: Service, workspace: Workspace)
     """
     ledger = VersionedTable(workspace, "download_ledger", "download_id BIGINT, path STRING")
     pending = manifest.join(ledger.read(), "download_id", "left_anti")
-    answers = service.get(pending.withColumnRenamed("uri", "url"))
-    fetched = materialize(
-        answers.withColumnRenamed("content", "payload").selectExpr(
-            "download_id",
-            f"if({SUCCEEDED}, concat({subfolder('download_id')}, '/', download_id), NULL) AS path",
-            f"if({SUCCEEDED}, payload, NULL) AS content",
-        )
-    )
-    write_files(fetched.where("path IS NOT NULL"), workspace.path("downloads"))
-    ledger.append(fetched.where("path IS NOT NULL"))
-    if failed := fetched.where("path IS NULL").count():
+    calls = pending.selectExpr("download_id", "uri AS url", f"{subfolder('download_id')} || '/' || download_id AS path")
+    ledger.append(service.download(calls, workspace.path("downloads")))
+    stored = manifest.join(ledger.read(), "download_id", "left")
+    if failed := stored.where("path IS NULL").count():
         log.warning("%d downloads failed; nothing was stored for them", failed)
-    return manifest.join(ledger.read(), "download_id", "left")
+    return stored
 
 
 @job

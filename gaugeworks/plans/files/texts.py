@@ -1,41 +1,72 @@
-"""Storing UTF-8 texts as files and reading them back."""
+"""Storing UTF-8 texts as files and reading them back.
+
+A text lies at its own path under `texts/`. Only a path that would leave that folder, that no file can have, or that
+collides with another path's file or folder lies under its hash in `relocated_texts/`. The table `text_places` says
+which is where.
+"""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeworks.functions import exprs, quoted
+from gaugeworks.functions import exprs, quoted, with_columns
 from gaugeworks.functions.text import line_count
 from gaugeworks.registry import job
 from gaugeworks.sources.files import read_files, write_files
 from gaugeworks.sources.inputs import read_table
+from gaugeworks.sources.versioned import VersionedTable
 from gaugeworks.workspace import Workspace, materialize
 
 log = logging.getLogger(__name__)
 
-# An ordinary path is absolute, with a dot in its file name and none in its folders, and is kept as it
-# is. Any other could leave the root, or name the same file as another path or one of its folders, and
-# is kept under its hash.
-_ORDINARY = quoted(r"\A/(?:[^/.\x00]++/)*+[^/.\x00]++\.[^/\x00]*+\z")
-_STORED_PATH = f"""if(
-    file_path RLIKE {_ORDINARY} AND octet_length(file_path) <= 255,
-    substr(file_path, 2),
-    'other.paths/' || sha2(file_path, 256)) AS path"""
+# What common file systems allow for one name and, leaving room for a draft's name, for a whole path.
+_MAX_NAME_BYTES, _MAX_PATH_BYTES = 255, 4000
+_NO_FILE = quoted(r"\x00|(?:\A|/)\.\./|(?:\A|/)\.{0,2}\z")
+_FOLDERS = "explode(transform(sequence(1, size(split(path, '/')) - 1), depth -> substring_index(path, '/', depth)))"
 
 
 def write_texts(writes: DataFrame, folder: str) -> int:
     """Make the last `file_text` written to each `file_path` that file's whole content. Null texts write nothing."""
-    last = (
-        writes.where("file_text IS NOT NULL")
-        .groupBy("file_path")
-        .agg(*exprs("max_by(file_text, struct(written_at, write_id)) AS file_text"))
-    )
-    return write_files(last.selectExpr(_STORED_PATH, "binary(file_text) AS content"), folder)
+    writes, places = writes.where("file_text IS NOT NULL"), _places(writes.sparkSession, folder)
+    new = writes.select("file_path").distinct().join(places.read(), "file_path", "left_anti")
+    added = places.append(_placed(with_columns(new, path=_own_path(folder)), places.read()))
+    if relocated := added.where("path LIKE 'relocated%'").count():
+        log.warning("%d texts cannot lie at their own paths; the table text_places lists them", relocated)
+    last = writes.groupBy("file_path").agg(*exprs("max_by(binary(file_text), struct(written_at, write_id)) AS content"))
+    return write_files(last.join(places.read(), "file_path"), folder)
+
+
+def _places(spark: SparkSession, folder: str) -> VersionedTable:
+    return VersionedTable(Workspace.at(spark, folder), "text_places", "file_path STRING, path STRING")
+
+
+def _own_path(folder: str) -> str:
+    """SQL for where `file_path` leads, or null if no file can lie there."""
+    names = "filter(split(file_path, '/'), name -> name NOT IN ('', '.'))"
+    too_long = f"""exists({names}, name -> octet_length(name) > {_MAX_NAME_BYTES})
+        OR octet_length(file_path) > {_MAX_PATH_BYTES - len(folder.encode())}"""
+    return f"if(file_path RLIKE {_NO_FILE} OR {too_long}, NULL, concat_ws('/', 'texts', {names}))"
+
+
+def _placed(new: DataFrame, stored: DataFrame) -> DataFrame:
+    """Settle who gets each `path`: a stored file, else a folder, else the plainest spelling among the new files."""
+    files = with_columns(stored, is_new="false").unionByName(with_columns(new.dropna(), is_new="true"))
+    claim = "struct(is_new, file_path != substr(path, length('texts/')), file_path) AS claim"
+    claims = files.selectExpr("path", claim).unionByName(files.selectExpr(f"{_FOLDERS} AS path"), True)
+    owners = claims.groupBy("path").agg(*exprs("if(any(claim IS NULL), NULL, min(claim).file_path) AS owner"))
+    under_a_file = new.selectExpr("file_path", f"{_FOLDERS} AS path").join(stored, "path", "left_semi")
+    judged = new.join(owners, "path", "left").join(under_a_file.toDF("in_the_way", "file_path"), "file_path", "left")
+    is_free = "owner = file_path AND in_the_way IS NULL"
+    return with_columns(judged, path=f"if({is_free}, path, 'relocated_texts/' || sha2(file_path, 256))")
 
 
 def read_texts(paths: DataFrame, folder: str, missing_ok: bool = True) -> DataFrame:
     """The content and size of each distinct `file_path`. A missing file gives nulls and a warning, or an error."""
-    files = read_files(paths.select("file_path").distinct().selectExpr("file_path", _STORED_PATH), folder)
+    places = _places(paths.sparkSession, folder).read()
+    wanted = with_columns(paths.select("file_path").distinct(), own_path=_own_path(folder))
+    # A file that someone else put at a path is read too, unless it belongs to another spelling of that path.
+    found = wanted.join(places.toDF("owner", "own_path"), "own_path", "left").join(places, "file_path", "left")
+    files = read_files(found.selectExpr("file_path", "nvl(path, nvl2(owner, NULL, own_path)) AS path"), folder)
     texts = materialize(
         files.selectExpr(
             "file_path",
@@ -54,7 +85,7 @@ def read_texts(paths: DataFrame, folder: str, missing_ok: bool = True) -> DataFr
 @job
 def text_write_read(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Store texts under their paths, overwriting older content, and read each path back, tolerating missing files."""
-    folder = (workspace or Workspace.scratch(spark)).path("texts")
+    folder = (workspace or Workspace.scratch(spark)).root
     writes = read_table(spark, data_dir, "text_writes")
     write_texts(writes, folder)
     return read_texts(writes, folder)

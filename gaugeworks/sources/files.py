@@ -5,50 +5,87 @@ start with an underscore and take brackets for patterns. These functions address
 path, relative to a `root` on any shared file system that Arrow supports.
 """
 
+import os
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from itertools import batched, chain, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.session import parallelism
 from gaugeworks.sources.folders import Folder
+from gaugeworks.workspace import materialize
 
 # A task hands its files back to Spark whenever it holds this many bytes.
 BYTES_PER_BATCH = 32 * 2**20
-SUBFOLDERS = 256
+# How many storage calls a task keeps in flight.
+CALLS_AT_ONCE = 8
+
+_LEVELS_PER_PASS = 3
+_ENTRIES_PER_BATCH = 10_000
 
 
 def subfolder(file_id: str) -> str:
-    """A SQL expression that deals files out over subfolders, so that no single listing grows with one busy sender."""
-    return f"pmod(xxhash64({file_id}), {SUBFOLDERS})"
+    """A SQL expression for two levels of folders that keep listings short: a thousand files in each."""
+    return f"concat({file_id} div 1000000, '/', abs({file_id} div 1000 % 1000))"
 
 
-def write_files(files: DataFrame, root: str) -> int:
-    """Store each row's binary `content` as the file `path` and return the number of files.
+def write_files(files: DataFrame, root: str, replace: bool = True) -> int:
+    """Store each row's binary `content` as the file `path` and return the number of rows.
 
-    Missing folders are created and older content is replaced. A file appears whole or not at all, so
-    a task that is run twice does no harm. Each path may occur only once.
+    Missing folders are created, and a file that is already there is replaced or left alone. A file
+    appears whole or not at all, so a task that is run twice does no harm. Each path may occur only once.
     """
     folder = Folder(files.sparkSession, root)
+    may_skip = not replace and folder.exists()
     folder.create()
     uri = folder.uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = open_root(uri)
-        for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                put_file(filesystem, _inside(base, path), content.as_py())
-            yield pa.record_batch({"files": [batch.num_rows]})
+
+        def store(path: str, content: pa.BinaryScalar) -> None:
+            if not (may_skip and filesystem.get_file_info(path).is_file):
+                put_file(filesystem, path, [content.as_buffer()])
+
+        with ThreadPoolExecutor(CALLS_AT_ONCE) as pool:
+            for batch in batches:
+                paths = [inside(base, path) for path in batch["path"].to_pylist()]
+                yield pa.record_batch({"files": [len(list(pool.map(store, paths, batch["content"])))]})
 
     written = files.select("path", "content").mapInArrow(write, "files BIGINT")
     return written.agg(F.sum("files")).first()[0] or 0
 
 
+def write_joined(pieces: DataFrame, root: str, head: str, separator: str, tail: str) -> None:
+    """Store for each `path` its text `piece`s, in order of `place`, as one file that appears whole or not at all.
+
+    A file is streamed from Spark's sort and never held in memory. A null piece only makes sure that its file exists.
+    """
+    folder = Folder(pieces.sparkSession, root)
+    folder.create()
+    uri = folder.uri
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, base = open_root(uri)
+        rows = chain.from_iterable(zip(batch["path"].to_pylist(), batch["piece"].to_pylist()) for batch in batches)
+        for path, group in groupby(rows, itemgetter(0)):
+            texts = (piece for _, piece in group if piece is not None)
+            body = (separator * (number > 0) + piece for number, piece in enumerate(texts))
+            put_file(filesystem, inside(base, path), map(str.encode, chain([head], body, [tail])))
+        yield from ()
+
+    in_order = pieces.repartition("path").sortWithinPartitions("path", "place").select("path", "piece")
+    in_order.mapInArrow(write, "files BIGINT").collect()
+
+
 def read_files(manifest: DataFrame, root: str) -> DataFrame:
     """Add the binary `content` of the file `path` to each row; null if there is no such file."""
     spark = manifest.sparkSession
@@ -56,14 +93,21 @@ def read_files(manifest: DataFrame, root: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = open_root(uri)
-        for batch in batches:
-            contents, held = [], 0
-            for done, path in enumerate(batch["path"].to_pylist(), start=1):
-                contents.append(None if path is None else _get_file(filesystem, _inside(base, path)))
-                held += len(contents[-1] or b"")
-                if held >= BYTES_PER_BATCH or done == batch.num_rows:
-                    yield batch[done - len(contents) : done].append_column("content", pa.array(contents, pa.binary()))
-                    contents, held = [], 0
+
+        def fetch(path: str | None) -> bytes | None:
+            return None if path is None else _get_file(filesystem, inside(base, path))
+
+        with ThreadPoolExecutor(CALLS_AT_ONCE) as pool:
+            for batch in batches:
+                contents, held = [], 0
+                groups = (pool.map(fetch, paths) for paths in batched(batch["path"].to_pylist(), CALLS_AT_ONCE))
+                for done, content in enumerate(chain.from_iterable(groups), start=1):
+                    contents.append(content)
+                    held += len(content or b"")
+                    if held >= BYTES_PER_BATCH or done == batch.num_rows:
+                        rows = batch[done - len(contents) : done]
+                        yield rows.append_column("content", pa.array(contents, pa.binary()))
+                        contents, held = [], 0
 
     schema = manifest.selectExpr("*", "binary(NULL) AS content").schema
     # A manifest is tiny next to the files it names, so Spark would give it too few tasks.
@@ -71,28 +115,47 @@ def read_files(manifest: DataFrame, root: str) -> DataFrame:
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """The `path` of every file below `root`, drafts and other dot files aside. Subfolders are listed in parallel."""
-    uri = Folder(spark, root).uri
-
-    def listing(recursive: bool):
-        def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            filesystem, base = open_root(uri)
-            for batch in batches:
-                yield batch.filter([not is_folder for is_folder in batch["is_folder"].to_pylist()])
-                for folder in batch.filter(batch["is_folder"])["path"].to_pylist():
-                    selector = arrow_fs.FileSelector(_inside(base, folder), recursive=recursive)
-                    entries = [
-                        {"path": posixpath.relpath(entry.path, base), "is_folder": not entry.is_file}
-                        for entry in filesystem.get_file_info(selector)
-                        if not entry.base_name.startswith(".")
-                    ]
-                    yield pa.RecordBatch.from_pylist(entries, batch.schema)
+    """The `path`, `size` and `modified` time in nanoseconds of every file below `root`, dot files such as drafts aside.
 
-        return expand
+    The tree is listed level by level, and each level's folders are dealt out over all tasks.
+    """
+    uri = Folder(spark, root).uri
 
-    start = spark.sql("SELECT '' AS path, true AS is_folder")
-    top_level = start.mapInArrow(listing(recursive=False), start.schema).repartition(parallelism(spark), "path")
-    return top_level.mapInArrow(listing(recursive=True), start.schema).where("NOT is_folder").select("path")
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, base = open_root(uri)
+        for batch in batches:
+            yield batch.filter(batch["size"].is_valid())
+            entries = (
+                (posixpath.join(folder, name), size, modified)
+                for folder in batch.filter(batch["size"].is_null())["path"].to_pylist()
+                for name, size, modified in _entries(filesystem, inside(base, folder))
+            )
+            for group in batched(entries, _ENTRIES_PER_BATCH):
+                yield pa.record_batch(list(zip(*group)), batch.schema)
+
+    folders = spark.sql("SELECT '' AS path, bigint(NULL) AS size, bigint(NULL) AS modified")
+    files = folders.limit(0)
+    while True:
+        entries, left = folders.mapInArrow(expand, folders.schema), Observation()
+        for _ in range(_LEVELS_PER_PASS - 1):
+            entries = entries.repartition(parallelism(spark), "path").mapInArrow(expand, folders.schema)
+        entries = materialize(entries.observe(left, F.expr("count_if(size IS NULL) AS folders")))
+        files, folders = files.union(entries.where("size IS NOT NULL")), entries.where("size IS NULL")
+        if not left.get["folders"]:
+            return files
+        folders = folders.repartition(parallelism(spark), "path")
+
+
+def _entries(filesystem: arrow_fs.FileSystem, folder: str) -> Iterator[tuple[str, int | None, int | None]]:
+    """The name, size (None for a folder) and time of a folder's own entries. Arrow can only list them all at once."""
+    if isinstance(filesystem, arrow_fs.LocalFileSystem):
+        with os.scandir(folder) as entries:
+            for entry in (entry for entry in entries if not entry.name.startswith(".")):
+                yield entry.name, None if entry.is_dir() else entry.stat().st_size, entry.stat().st_mtime_ns
+    else:
+        for info in filesystem.get_file_info(arrow_fs.FileSelector(folder)):
+            if not info.base_name.startswith("."):
+                yield info.base_name, info.size if info.is_file else None, info.mtime_ns
 
 
 def open_root(uri: str) -> tuple[arrow_fs.FileSystem, str]:
@@ -102,13 +165,17 @@ def open_root(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     return filesystem, top.rstrip("/") + path
 
 
-def put_file(filesystem: arrow_fs.FileSystem, path: str, content: bytes | pa.Buffer) -> None:
+def put_file(filesystem: arrow_fs.FileSystem, path: str, chunks: Iterable[bytes | pa.Buffer]) -> None:
     """Inside a task: write a hidden draft, then move it into place."""
     folder = posixpath.dirname(path)
-    filesystem.create_dir(folder)
     draft = f"{folder}/.{uuid.uuid4().hex}"
-    with filesystem.open_output_stream(draft, compression=None) as stream:
-        stream.write(content)
+    try:
+        stream = filesystem.open_output_stream(draft, buffer_size=2**16)
+    except FileNotFoundError:
+        filesystem.create_dir(folder)
+        stream = filesystem.open_output_stream(draft, buffer_size=2**16)
+    with stream:
+        stream.writelines(chunks)
     filesystem.move(draft, path)
 
 
@@ -116,11 +183,14 @@ def _get_file(filesystem: arrow_fs.FileSystem, path: str) -> bytes | None:
     try:
         with filesystem.open_input_file(path) as stream:
             return stream.read()
-    except FileNotFoundError:
+    except OSError:
+        if filesystem.get_file_info(path).is_file:
+            raise
         return None
 
 
-def _inside(base: str, path: str) -> str:
+def inside(base: str, path: str) -> str:
+    """The path under `base`, which it may not leave."""
     if ".." in path.split("/"):
         raise ValueError(f"The path {path!r} leaves its folder.")
     return posixpath.normpath(f"{base}/{path}")

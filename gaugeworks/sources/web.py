@@ -3,8 +3,9 @@
 import http.client
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from dataclasses import dataclass
 from typing import Protocol
 from urllib.parse import urlsplit
@@ -13,8 +14,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gaugeworks.session import parallelism
+from gaugeworks.sources.files import inside, open_root, put_file, write_files
+from gaugeworks.sources.folders import Folder
+from gaugeworks.workspace import materialize
 
-Answer = tuple[int | None, bytes | None]
+# A status and a body, whole or in chunks that are still to be received; both None without an answer.
+Answer = tuple[int | None, bytes | Iterable[bytes] | None]
+
+_CHUNK_BYTES = 2**20
+_NETWORK_ERRORS = (OSError, ValueError, http.client.HTTPException)
+
+
+class BrokenAnswer(Exception):
+    """The connection failed while a body was being received."""
 
 
 class Service(Protocol):
@@ -26,43 +38,68 @@ class Service(Protocol):
         The calls are made whenever the result is computed, so store it before using it twice.
         """
 
+    def download(self, calls: DataFrame, root: str) -> DataFrame:
+        """Call each row's `url` now, store each 2xx answer as the file `path` under `root` and return those rows."""
+
+
+def http_stream(url: str, timeout_seconds: float) -> Answer:
+    """One GET request, with the body in chunks. A failure to connect or an address that is not HTTP gives no answer."""
+
+    def chunks() -> Iterator[bytes]:
+        try:
+            with response:
+                yield from iter(lambda: response.read(_CHUNK_BYTES), b"")
+                # Only a read without a size complains that the body was cut short.
+                yield response.read()
+        except _NETWORK_ERRORS as error:
+            raise BrokenAnswer(url) from error
 
-def http_get(url: str, timeout_seconds: float) -> Answer:
-    """One GET request. A timeout, a broken connection or an address that is not HTTP gives no answer."""
     try:
         if urlsplit(url).scheme not in ("http", "https"):
             return None, None
-        try:
-            response = urllib.request.urlopen(url, timeout=timeout_seconds)
-        except urllib.error.HTTPError as error_page:
-            response = error_page
-        with response:
-            return response.status, response.read()
-    except (OSError, ValueError, http.client.HTTPException):
+        response = urllib.request.urlopen(url, timeout=timeout_seconds)
+    except urllib.error.HTTPError as error_page:
+        response = error_page
+    except _NETWORK_ERRORS:
+        return None, None
+    return response.status, chunks()
+
+
+def http_get(url: str, timeout_seconds: float, transport: Callable[[str, float], Answer] = http_stream) -> Answer:
+    """One GET request with its whole body. A timeout or a broken connection gives no answer."""
+    status, body = transport(url, timeout_seconds)
+    try:
+        return status, None if body is None else b"".join(_in_chunks(body))
+    except BrokenAnswer:
         return None, None
 
 
 @dataclass(frozen=True)
 class HttpService:
-    """The network. Every task keeps up to `connections` requests in flight."""
+    """The network. Every task keeps up to `connections` requests in flight, and downloads go straight to storage."""
 
     timeout_seconds: float = 5.0
     connections: int = 16
-    transport: Callable[[str, float], Answer] = http_get
+    transport: Callable[[str, float], Answer] = http_stream
 
     def get(self, calls: DataFrame) -> DataFrame:
-        transport, timeout, connections = self.transport, self.timeout_seconds, self.connections
-
-        def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            with ThreadPoolExecutor(connections) as pool:
-                for batch in batches:
-                    for group in pa.table(batch).to_batches(max_chunksize=4 * connections):
-                        statuses, contents = zip(*pool.map(lambda url: transport(url.as_py(), timeout), group["url"]))
-                        answered = group.append_column("http_status", pa.array(statuses, pa.int32()))
-                        yield answered.append_column("content", pa.array(contents, pa.binary()))
+        transport, timeout = self.transport, self.timeout_seconds
+        return _answered(calls, lambda call: http_get(call["url"], timeout, transport), self.connections)
+
+    def download(self, calls: DataFrame, root: str) -> DataFrame:
+        transport, timeout, uri = self.transport, self.timeout_seconds, Folder(calls.sparkSession, root).uri
+
+        def store(call: dict) -> Answer:
+            status, body = transport(call["url"], timeout)
+            if body is not None and 200 <= status < 300:
+                filesystem, base = open_root(uri)
+                with suppress(BrokenAnswer):
+                    put_file(filesystem, inside(base, call["path"]), _in_chunks(body))
+                    return status, None
+            return None, None
 
-        schema = calls.selectExpr("*", "int(NULL) AS http_status", "binary(NULL) AS content").schema
-        return calls.repartition(parallelism(calls.sparkSession)).mapInArrow(call, schema)
+        answers = materialize(_answered(calls, store, self.connections))
+        return answers.where("http_status IS NOT NULL").select(calls.columns)
 
 
 @dataclass(frozen=True)
@@ -78,3 +115,25 @@ class RecordedService:
 
     def get(self, calls: DataFrame) -> DataFrame:
         return calls.join(self.answers.select(*self.call_id, "http_status", "content"), list(self.call_id), "left")
+
+    def download(self, calls: DataFrame, root: str) -> DataFrame:
+        answers = materialize(self.get(calls).where("http_status BETWEEN 200 AND 299 AND content IS NOT NULL"))
+        write_files(answers, root)
+        return answers.select(calls.columns)
+
+
+def _answered(calls: DataFrame, answer: Callable[[dict], Answer], connections: int) -> DataFrame:
+    def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with ThreadPoolExecutor(connections) as pool:
+            for batch in batches:
+                for group in pa.table(batch).to_batches(max_chunksize=4 * connections):
+                    statuses, contents = zip(*pool.map(answer, group.to_pylist()))
+                    answered = group.append_column("http_status", pa.array(statuses, pa.int32()))
+                    yield answered.append_column("content", pa.array(contents, pa.binary()))
+
+    schema = calls.selectExpr("*", "int(NULL) AS http_status", "binary(NULL) AS content").schema
+    return calls.repartition(parallelism(calls.sparkSession)).mapInArrow(call, schema)
+
+
+def _in_chunks(body: bytes | Iterable[bytes]) -> Iterable[bytes]:
+    return [body] if isinstance(body, bytes) else body

@@ -5,12 +5,14 @@ import urllib.error
 import urllib.request
 import uuid
 from collections import Counter
-from datetime import date
+from datetime import date, datetime, timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PythonException
 
+from gaugeworks.plans.api import fetching
 from gaugeworks.plans.api.fetching import api_fetch_retry, fetch_json
 from gaugeworks.plans.api.responses import api_status_filter
 from gaugeworks.plans.files.csv_tables import downloaded_csv_to_tables
@@ -159,3 +161,59 @@ def test_every_record_of_the_sample_downloads_reaches_a_table(spark, sample_data
     stored = spark.read.schema("download_id BIGINT").parquet(*locations).groupBy("download_id").count()
     assert tuples(stored) == tuples(found.where("records > 0"), "download_id", "records")
     assert stored.count() > found.count() / 2
+
+
+def test_no_csv_record_is_lost_to_an_unusual_first_line_or_a_stray_record(spark, data, workspace):
+    expected = {
+        b"#,name,score\n1,ana,5\n2,bob,6\n": [(1, "ana", 5), (2, "bob", 6)],
+        b"# by ana, bob\nx,y\n1,2\n": [(1, 2)],
+        b"#tag,use\n#a,often\n": [("#a", "often")],
+        b"1,2\n3,4\n5,6\n": [(1, 2), (3, 4), (5, 6)],
+        b"month,1958,1959\nJAN,340,360\n": [("JAN", 340, 360)],
+        b"\tv\nr\t1\n": [("r", 1)],
+        b"[id],v\n1,a\n": [(1, "a")],
+        b"weight, kg;n\n1;2\n3;4\n": [(1, 2), (3, 4)],
+        b"k,l\n" + b"1,2\n" * 3 + b"1,2,3\n": [(1, 2)] * 3,
+        b"n,t,c\n1.5,2025-03-09T02:30:00,NA\nn/a,,FR\n": [(1.5, datetime(2025, 3, 9, 2, 30), "NA"), (None, None, "FR")],
+    }
+    not_tabular = {b"Sorry, the service is down": "prose", b'{"a": 1, "b": 2}\n{"a": 3, "b": 4}': "markup"}
+    data.add("downloads", downloads(*expected, *not_tabular))
+    found = downloaded_csv_to_tables(spark, data.path, workspace).orderBy("download_id").collect()
+    assert [row.outcome for row in found] == ["table"] * len(expected) + list(not_tabular.values())
+    locations = dict(tuples(stored_table(workspace, "csv_catalog"), "table_name", "location"))
+    for row, records in zip(found, expected.values()):
+        assert [record[2:] for record in tuples(spark.read.parquet(locations[row.table_name]))] == records
+    set_aside = [(1, 1, "comment", ["# by ana", "bob"]), (8, 5, "long_record", ["1", "2", "3"])]
+    assert tuples(stored_table(workspace, "csv_set_aside_rows")) == set_aside
+
+
+def test_later_csv_files_are_added_without_copying_their_table(spark, data, workspace):
+    files = []
+    for download in downloads(b"a,b\n1,2\n", b"a,b\n3,4\n"):
+        data.add("downloads", [download])
+        downloaded_csv_to_tables(spark, data.path, workspace)
+        table = spark.read.parquet(stored_table(workspace, "csv_catalog").first().location)
+        files.append(set(table.inputFiles()))
+    assert files[0] < files[1] and tuples(table, "a") == [(1,), (3,)]
+
+
+def test_texts_lie_at_their_own_paths_unless_they_cannot(spark, data, tmp_path, caplog):
+    workspace = Workspace.at(spark, str(tmp_path / "work"))
+    ordinary = ["/a/README", "/v1.2/notes.txt", "rel/x.txt", "/a/.env", "/short" * 60]
+    impossible = ["a/README", "/a/README/under", "/v1.2", "/../out"]
+    for paths in (ordinary, impossible):
+        writes = [{"write_id": 0, "file_path": path, "written_at": at(0), "file_text": path} for path in paths]
+        data.add("text_writes", writes)
+        texts = text_write_read(spark, data.path, workspace)
+    assert tuples(texts, "file_path", "file_text") == [(path, path) for path in sorted(ordinary + impossible)]
+    assert [Path(f"{tmp_path}/work/texts/{path}").read_text() for path in ordinary] == ordinary
+    assert "4 texts cannot lie at their own paths" in caplog.text
+
+
+def test_retries_pause_and_stop_once_nothing_is_pending(spark, workspace, tmp_path, monkeypatch):
+    pauses = []
+    monkeypatch.setattr(fetching, "time", SimpleNamespace(sleep=pauses.append))
+    network = ScriptedNetwork(tmp_path, {"flaky": [(200, b'{"status_code": 1e400}'), (200, b"{}")]})
+    requests = spark.createDataFrame([(1, "flaky")], ["request_id", "url"])
+    answers = fetch_json(requests, network.service, workspace, retries=50, pause=timedelta(minutes=5))
+    assert (tuples(answers, "attempts", "outcome"), pauses) == ([(2, "ok")], [300])

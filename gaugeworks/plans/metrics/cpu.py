@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions import exprs, with_columns
 from gaugeworks.functions.numbers import floor_div
-from gaugeworks.functions.times import MINUTE, SECOND, from_micros
+from gaugeworks.functions.times import DAY, MINUTE, SECOND, from_micros, period_number
 from gaugeworks.operators.components import connected_components
 from gaugeworks.operators.correlation import correlated_links
 from gaugeworks.operators.joins import salted_join
 from gaugeworks.operators.ordered import with_previous
 from gaugeworks.operators.ranking import top_per_key
+from gaugeworks.operators.spans import consecutive_runs
 from gaugeworks.plans.metrics.lookback import Grid
 from gaugeworks.plans.metrics.samples import (
     CONTAINER,
@@ -104,6 +105,31 @@ def counter_resets(spark: SparkSession, data_dir: str) -> DataFrame:
     return restarts(read_samples(spark, data_dir))
 
 
+def busy_runs(samples: DataFrame, margin: float = 1e-6) -> DataFrame:
+    """Each container's stretches of consecutive minutes whose CPU use is over `margin` above its mean minute's."""
+    memory = usage_samples(samples, MEMORY_METRIC).selectExpr(
+        *CONTAINER, f"{period_number('ts', MINUTE)} AS minute", "sample_value AS rss_bytes"
+    )
+    minutes = materialize(
+        cpu_minutes(samples)
+        .unionByName(memory, allowMissingColumns=True)
+        .groupBy(*CONTAINER, "minute")
+        .agg(*exprs("sum(cpu_seconds) AS cpu_seconds", "max(rss_bytes) AS peak_rss_bytes"))
+        .where("cpu_seconds IS NOT NULL")
+    )
+    means = minutes.groupBy(*CONTAINER).agg(*exprs("avg(cpu_seconds) AS mean"))
+    busy = salted_join(minutes, means, CONTAINER, f"minute div {DAY // MINUTE}").where(f"cpu_seconds - mean > {margin}D")
+    runs = consecutive_runs(busy, CONTAINER, "minute", {"cpu_seconds": "sum", "peak_rss_bytes": "max"})
+    start, end = from_micros(f"span_start * {MINUTE}"), from_micros(f"(span_end + 1) * {MINUTE}")
+    return runs.selectExpr(*CONTAINER, f"{start} AS start_ts", f"{end} AS end_ts", "cpu_seconds", "peak_rss_bytes")
+
+
+@job
+def container_run_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the job runs in each container's CPU use and say what each one cost in time, CPU and memory."""
+    return busy_runs(read_samples(spark, data_dir))
+
+
 def co_moving_groups(samples: DataFrame, min_correlation: float = 0.9, min_minutes: int = 10) -> DataFrame:
     """Each container name with the least name and the size of its group.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks.functions import exprs, with_columns
 from gaugeworks.functions.times import HOUR, MINUTE, SECOND, period_start, to_micros
-from gaugeworks.operators.ordered import Running, with_running
+from gaugeworks.operators.ordered import Running, with_previous, with_running
 from gaugeworks.plans.metrics.lookback import LOOKBACK
 from gaugeworks.plans.metrics.samples import CONTAINER, CPU_METRIC, MEMORY_METRIC, SERIES, matches, named, read_samples
 from gaugeworks.registry import job
@@ -48,12 +48,12 @@ def missed_scrapes(samples: DataFrame, interval: int = 5 * SECOND) -> DataFrame:
     No such gap fits inside a period of that length, so only the ends of each period are compared.
     """
     min_gap = interval * 3 // 2
-    periods = (
+    periods = materialize(
         samples.selectExpr("host", "ts", f"{period_start('ts', min_gap)} AS period")
         .groupBy("host", "period")
         .agg(*exprs("min(ts) AS gap_end", "max(ts) AS last_ts"))
     )
-    pairs = with_columns(periods, gap_start="lag(last_ts) OVER (PARTITION BY host ORDER BY period)")
+    pairs = with_columns(with_previous(periods, ["host"], ["period"], ["last_ts"]), gap_start="previous_last_ts")
     gaps = with_columns(pairs, gap=f"{to_micros('gap_end')} - {to_micros('gap_start')}").where(f"gap >= {min_gap}")
     return gaps.selectExpr(
         "host",

@@ -15,6 +15,8 @@ from gaugeworks.plans.metrics.samples import SERIES, by_minute, counter_minutes,
 LOOKBACK = 5 * MINUTE
 EVAL_TS = f"{from_micros('eval_at')} AS eval_ts"
 
+_WHOLE_SERIES = f"struct({', '.join(SERIES)})"
+
 
 class EvaluationTimes(Protocol):
     """The times at which series are evaluated."""
@@ -73,15 +75,20 @@ class Timetable:
 
     def visible(self, samples: DataFrame) -> DataFrame:
         first, last = self.times.selectExpr(f"nvl(min(eval_at) - {LOOKBACK}, 0)", "nvl(max(eval_at), 0)").first()
-        return samples.where(f"ts > {from_micros(str(first))} AND ts <= {from_micros(str(last))}")
+        in_range = samples.where(f"ts > {from_micros(str(first))} AND ts <= {from_micros(str(last))}")
+        placed = with_columns(in_range, minute=f"{ceil_div(to_micros('ts'), MINUTE)} - 1")
+        needed = self._by_seen_minute().drop("eval_at").distinct()
+        return lookup_join(placed, needed, needed.columns, _WHOLE_SERIES).select(samples.columns)
 
     def attach(self, rows: DataFrame) -> DataFrame:
-        seen = f"sequence({floor_div(f'eval_at - {LOOKBACK}', MINUTE)}, {ceil_div('eval_at', MINUTE)} - 1)"
-        labels = [column for column in self.times.columns if column != "eval_at"]
-        by_seen_minute = with_columns(self.times, minute=f"explode({seen})")
-        joined = lookup_join(rows, by_seen_minute, [*labels, "minute"], f"struct({', '.join(SERIES)})")
+        times = self._by_seen_minute()
+        joined = lookup_join(rows, times, times.drop("eval_at").columns, _WHOLE_SERIES)
         return joined.where(f"first_at <= eval_at AND last_at > eval_at - {LOOKBACK}")
 
+    def _by_seen_minute(self) -> DataFrame:
+        seen = f"sequence({floor_div(f'eval_at - {LOOKBACK}', MINUTE)}, {ceil_div('eval_at', MINUTE)} - 1)"
+        return with_columns(self.times, minute=f"explode({seen})")
+
 
 def latest_samples(samples: DataFrame, grid: Grid) -> DataFrame:
     """Per series and `eval_at`, the latest sample in sight: `last_at` and `last_value`.
@@ -98,6 +105,14 @@ def latest_samples(samples: DataFrame, grid: Grid) -> DataFrame:
     return grid.attach(candidates).groupBy(*SERIES, "eval_at").agg(*latest)
 
 
+def gauge_values(samples: DataFrame, times: EvaluationTimes) -> DataFrame:
+    """Per series and `eval_at`, the `last_value` in sight, for times that need not lie on a grid."""
+    minutes = by_minute(times.visible(samples), ends_inclusive=True)
+    evaluated = times.attach(with_columns(minutes, first_at="points[0].at", last_at="element_at(points, -1).at"))
+    latest = with_columns(evaluated, point="element_at(filter(points, point -> point.at <= eval_at), -1)")
+    return latest.groupBy(*SERIES, "eval_at").agg(*exprs("max_by(point.value, point.at) AS last_value"))
+
+
 def lookback_summaries(samples: DataFrame, times: EvaluationTimes) -> DataFrame:
     """Per series and `eval_at` with a sample in sight: `last_value` and, for a counter, `rate_per_second`."""
     minutes = counter_minutes(by_minute(times.visible(samples), ends_inclusive=True))

@@ -1,6 +1,7 @@
 """Answering monitoring clients."""
 
 from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,10 +9,11 @@ from gaugeworks.functions import exprs, quoted, with_columns, with_costly_column
 from gaugeworks.functions.numbers import ceil_div, plain_decimal
 from gaugeworks.functions.times import EPOCH, SECOND, from_micros, in_micros, period_number, to_micros
 from gaugeworks.operators.joins import lookup_join
-from gaugeworks.plans.metrics.lookback import EVAL_TS, LOOKBACK, Grid, Timetable, lookback_summaries
+from gaugeworks.plans.metrics.lookback import EVAL_TS, LOOKBACK, Grid, Timetable, gauge_values, lookback_summaries
 from gaugeworks.plans.metrics.samples import CPU_METRIC, MEMORY_METRIC, read_samples, time_span, usage_samples
-from gaugeworks.plans.metrics.usage import cpu_usage_range, memory_usage_range
+from gaugeworks.plans.metrics.usage import cpu_usage, cpu_usage_range, memory_usage, memory_usage_range
 from gaugeworks.registry import job
+from gaugeworks.sources.files import write_joined
 from gaugeworks.sources.inputs import read_table
 from gaugeworks.workspace import Workspace, materialize
 
@@ -46,11 +48,12 @@ def answered(requests: DataFrame, samples: DataFrame) -> DataFrame:
     checked = validated(requests)
     asked = materialize(_asked_times(checked.where("is_valid"), *time_span(samples)))
     timetable = Timetable(asked.select("metric", "eval_at").distinct())
-    usage = f"sum(if(metric = '{CPU_METRIC}', 100 * rate_per_second, last_value)) AS usage_value"
+    cpu = with_columns(lookback_summaries(usage_samples(samples, CPU_METRIC), timetable), value="100 * rate_per_second")
+    memory = with_columns(gauge_values(usage_samples(samples, MEMORY_METRIC), timetable), value="last_value")
     values = materialize(
-        lookback_summaries(usage_samples(samples, CPU_METRIC, MEMORY_METRIC), timetable)
+        cpu.unionByName(memory, allowMissingColumns=True)
         .groupBy("metric", "eval_at", "container_name")
-        .agg(*exprs(usage))
+        .agg(*exprs("sum(value) AS usage_value"))
         .where("usage_value IS NOT NULL")
     )
     answers = lookup_join(values, asked, ["metric", "eval_at"], "container_name")
@@ -124,3 +127,37 @@ def cpu_range_export(
 ) -> DataFrame:
     """Export CPU percent over a range as JSON lines, one document per container name."""
     return export_range(cpu_usage_range(spark, data_dir, grid), "cpu_percent", workspace or Workspace.scratch(spark))
+
+
+def instant_documents(samples: DataFrame, at: datetime) -> DataFrame:
+    """Each name's CPU and memory usage at one time, and `{"metric": {"name": ...}, "value": [seconds, "value"]}`."""
+    kinds = {"cpu": cpu_usage(samples, Grid.instant(at)), "memory": memory_usage(samples, Grid.instant(at))}
+    cpu, memory = (usage.selectExpr(f"'{kind}'", "*") for kind, usage in kinds.items())
+    seconds = Decimal(in_micros(at - EPOCH)) / SECOND
+    document = f"""concat(
+        '{{"metric":', to_json(struct(container_name AS name)),
+        ',"value":[{seconds:f},"', {plain_decimal("usage_value")}, '"]}}')"""
+    usage = cpu.union(memory).toDF("usage_kind", "container_name", "eval_ts", "usage_value")
+    return with_columns(usage, json_text=document)
+
+
+@job
+def metric_instant_export(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, at: datetime | None = None
+) -> DataFrame:
+    """Write the CPU and the memory usage at one time as the JSON answers that monitoring clients read.
+
+    The time defaults to that of the newest sample. Each run replaces `exports/instant/cpu.json` and `memory.json`,
+    also when an answer is empty, and returns their documents.
+    """
+    samples = read_samples(spark, data_dir)
+    documents = materialize(instant_documents(samples, at or time_span(samples)[1]))
+    entries = documents.unionByName(spark.sql("SELECT explode(array('cpu', 'memory')) AS usage_kind"), True)
+    write_joined(
+        entries.selectExpr("usage_kind || '.json' AS path", "container_name AS place", "json_text AS piece"),
+        (workspace or Workspace.scratch(spark)).path("exports", "instant"),
+        head='{"status":"success","data":{"resultType":"vector","result":[',
+        separator=",",
+        tail="]}}\n",
+    )
+    return documents

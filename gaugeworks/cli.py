@@ -22,6 +22,9 @@ _FLAGS = {
     "grid": "--range",
     "service": "--network",
     "kafka_servers": "--kafka",
+    "csv_folder": "--csv-folder",
+    "retries": "--retries",
+    "pause": "--pause",
 }
 
 
@@ -46,14 +49,19 @@ def _run(args: argparse.Namespace) -> None:
     job = all_jobs()[args.job]
     if args.step <= 0:
         raise argparse.ArgumentError(None, "--step must be above zero")
+    if not (args.data or args.csv_folder or args.kafka):
+        raise argparse.ArgumentError(None, "--data is required unless the job reads from --csv-folder or --kafka")
     options = {
         "workspace": args.workspace,
         "at": args.at,
         "grid": args.range and Grid(*args.range, timedelta(seconds=args.step)),
-        "service": args.network and HttpService(),
+        "service": HttpService() if args.network else None,
         "kafka_servers": args.kafka,
+        "csv_folder": args.csv_folder,
+        "retries": args.retries,
+        "pause": args.pause,
     }
-    options = {name: value for name, value in options.items() if value}
+    options = {name: value for name, value in options.items() if value is not None}
     if unused := sorted(options.keys() - inspect.signature(job).parameters.keys()):
         raise argparse.ArgumentError(None, f"{args.job} takes no {_FLAGS[unused[0]]}")
 
@@ -94,13 +102,16 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run one job")
     run.set_defaults(command=_run)
     run.add_argument("job", choices=all_jobs(), metavar="JOB", help="a name from `gaugeworks list`")
-    run.add_argument("--data", required=True, help="the folder that holds the input tables")
+    run.add_argument("--data", help="the folder that holds the input tables")
     run.add_argument("--workspace", help="a lasting folder for stored tables and stream progress")
     run.add_argument("--database-suffix", default="", help="added to the names of the workspace's databases")
     run.add_argument("--at", type=datetime.fromisoformat, help="the time of an instant query or of a refresh")
     run.add_argument("--range", type=datetime.fromisoformat, nargs=2, metavar=("START", "END"), help="a time range")
     run.add_argument("--step", type=float, default=60, help="the seconds between the times of --range")
-    run.add_argument("--kafka", metavar="SERVERS", help="publish to this Kafka cluster and not to the workspace")
+    run.add_argument("--kafka", metavar="SERVERS", help="keep and follow topics on this Kafka cluster")
+    run.add_argument("--csv-folder", help="the folder of sensor CSV files to read, or to export to")
+    run.add_argument("--retries", type=int, choices=range(100), metavar="N", help="how often a failed call is retried")
+    run.add_argument("--pause", type=lambda text: timedelta(seconds=float(text)), help="the seconds before a retry")
     run.add_argument("--network", action="store_true", help="really fetch addresses, ignoring the logged answers")
 
     show = commands.add_parser("show", help="read a stored table")

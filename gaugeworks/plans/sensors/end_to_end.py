@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugeworks.functions import exprs, with_columns
 from gaugeworks.plans.sensors.air import ranked_by_air
 from gaugeworks.plans.sensors.changes import humidity_jumps
-from gaugeworks.plans.sensors.exports import publish_intake, write_intake
+from gaugeworks.plans.sensors.exports import publish_intake, received_intake
 from gaugeworks.plans.sensors.landing import land_sensor_messages, register_sensor_table
 from gaugeworks.plans.sensors.temperature import daily_means
 from gaugeworks.registry import job
 from gaugeworks.schemas import HUMIDITIES, ROOMS, SENSOR_TOPIC
-from gaugeworks.sources.inputs import read_table
 from gaugeworks.sources.topics import Topic, open_topic
 from gaugeworks.sources.versioned import store_table
 from gaugeworks.workspace import Workspace, materialize
@@ -54,14 +53,14 @@ class SensorReports:
 
 
 def run_sensor_job(intake_folder: str, workspace: Workspace, topic: Topic | None = None) -> SensorReports:
-    """Publish the CSV files of a folder, land the topic, declare the table and write the reports.
+    """Publish the new CSV files of a folder, land the topic, declare the table and write the reports.
 
-    The reports cover all that the topic has ever received, so a folder that is published twice
-    counts twice. After a failure past the first step, call `report_on_topic` to carry on.
+    The reports cover all that the topic has ever received. Every step that adds data records its
+    progress in the workspace, so after a failure the same call carries on and repeats no record.
     """
     topic = topic or open_topic(workspace, SENSOR_TOPIC)
     with _step("publish"):
-        sent = publish_intake(workspace.spark, intake_folder, topic, workspace.path("rejected_files"))
+        sent = publish_intake(intake_folder, topic, workspace)
         log.info("Published %d messages", sent)
     return report_on_topic(topic, workspace)
 
@@ -69,7 +68,7 @@ def run_sensor_job(intake_folder: str, workspace: Workspace, topic: Topic | None
 def report_on_topic(topic: Topic, workspace: Workspace) -> SensorReports:
     """Land what is new in the topic and write the reports under `reports/`. Safe to repeat."""
     with _step("land"):
-        land_sensor_messages(topic.stream(), workspace)
+        land_sensor_messages(topic, workspace)
     with _step("register_table"):
         table = workspace.spark.table(register_sensor_table(workspace))
     with _step("read_table"):
@@ -85,14 +84,20 @@ def report_on_topic(topic: Topic, workspace: Workspace) -> SensorReports:
 
 @job
 def sensor_csv_to_reports(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, kafka_servers: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    kafka_servers: str | None = None,
+    csv_folder: str | None = None,
 ) -> DataFrame:
-    """Take the sensor CSV files through topic and table to the three reports, summed up per home and day."""
+    """Take the sensor CSV files through topic and table to the three reports, summed up per home and day.
+
+    The files are those in `csv_folder`, or without one those of the table `sensor_files`.
+    """
     workspace = workspace or Workspace.scratch(spark)
     with _step("receive"):
-        write_intake(read_table(spark, data_dir, "sensor_files"), workspace.path("intake"))
-    topic = open_topic(workspace, SENSOR_TOPIC, kafka_servers)
-    return run_sensor_job(workspace.path("intake"), workspace, topic).by_day()
+        folder = csv_folder or received_intake(spark, data_dir, workspace)
+    return run_sensor_job(folder, workspace, open_topic(workspace, SENSOR_TOPIC, kafka_servers)).by_day()
 
 
 @contextmanager

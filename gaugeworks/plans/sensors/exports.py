@@ -11,9 +11,11 @@ from gaugeworks.plans.sensors.messages import as_messages, placed_readings, sens
 from gaugeworks.registry import job
 from gaugeworks.schemas import MEASURES, SENSOR_FIELDS, SENSOR_TOPIC
 from gaugeworks.sources.files import list_files, read_files, subfolder, write_files
+from gaugeworks.sources.folders import Folder
 from gaugeworks.sources.inputs import read_for_parsing, read_table
 from gaugeworks.sources.topics import Topic, first_deliveries, open_topic
-from gaugeworks.workspace import Workspace
+from gaugeworks.sources.versioned import VersionedTable
+from gaugeworks.workspace import Workspace, materialize, short_lived_results
 
 log = logging.getLogger(__name__)
 
@@ -68,46 +70,79 @@ def csv_scan_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_intake(files: DataFrame, folder: str) -> int:
-    """Put received files into an intake folder as `<home_id>_<file_id>.csv`, spread evenly over subfolders."""
+    """Put received files that are not there yet into an intake folder, as `<home_id>_<file_id>.csv` in subfolders."""
     path = f"concat({subfolder('file_id')}, '/', home_id, '_', file_id, '.csv') AS path"
-    return write_files(files.selectExpr(path, "binary(nvl(csv_text, '')) AS content"), folder)
+    return write_files(files.selectExpr(path, "binary(nvl(csv_text, '')) AS content"), folder, replace=False)
 
 
-def read_intake(spark: SparkSession, folder: str) -> DataFrame:
-    """`path`, `home_id` and `csv_text` of every file in an intake folder, empty ones included.
+def received_intake(spark: SparkSession, data_dir: str, workspace: Workspace) -> str:
+    """The workspace's intake folder, filled from the table `sensor_files`."""
+    write_intake(read_table(spark, data_dir, "sensor_files"), workspace.path("intake"))
+    return workspace.path("intake")
+
 
-    A file's name must start with its home's id and an underscore; the subfolder does not matter.
+def read_intake(spark: SparkSession, folder: str, paths: DataFrame | None = None) -> DataFrame:
+    """`path`, `home_id` and `csv_text` of the files of an intake folder, by default all, empty ones included.
+
+    The home is the number before the first underscore of a file's name, or else null; the subfolder does not matter.
     """
     home_id = "try_cast(split_part(split_part(path, '/', -1), '_', 1) AS BIGINT) AS home_id"
-    return read_files(list_files(spark, folder), folder).selectExpr("path", home_id, "string(content) AS csv_text")
+    files = read_files(list_files(spark, folder) if paths is None else paths, folder)
+    return files.selectExpr("path", home_id, "string(content) AS csv_text")
 
 
-def publish_intake(spark: SparkSession, folder: str, topic: Topic, rejects_folder: str) -> int:
-    """Publish each record of the acceptable files as one unkeyed JSON message and return their number.
+def publish_intake(folder: str, topic: Topic, workspace: Workspace) -> int:
+    """Publish each record of the new acceptable files as one unkeyed JSON message and return the number sent.
 
-    The other files publish nothing; their paths and findings are added to `rejects_folder`.
+    A file is new if the table `intake_ledger` does not have it with its present size and time. New files are entered
+    there as one numbered delivery before any is sent, so a delivery that was cut short is finished, not repeated.
+    Unacceptable files publish nothing; their paths and findings are added to `rejected_files`.
     """
-    files = checked(read_intake(spark, folder)).persist()
-    try:
-        rejected = Observation()
+    spark = workspace.spark
+    ledger = VersionedTable(workspace, "intake_ledger", "path STRING, size BIGINT, modified BIGINT, delivery INT")
+    finished = Folder(spark, workspace.path("intake_ledger", "finished"))
+
+    def finish(delivery: int) -> int:
+        if not delivery or finished.has(key := f"delivery-{delivery}"):
+            return 0
+        paths = ledger.read().where(f"delivery = {delivery}").select("path")
+        sent = _publish_files(read_intake(spark, folder, paths), key, topic, workspace)
+        finished.add_text(key, "")
+        return sent
+
+    latest = ledger.step or 0
+    resumed = finish(latest)
+    listed = with_columns(list_files(spark, folder), modified="nvl(modified, 0)", delivery=str(latest + 1))
+    ledger.append(listed.join(ledger.read(), ["path", "size", "modified"], "left_anti"), latest + 1)
+    return resumed + finish(latest + 1)
+
+
+def _publish_files(files: DataFrame, key: str, topic: Topic, workspace: Workspace) -> int:
+    found, rejects_folder = Observation(), Folder(workspace.spark, workspace.path("rejected_files"))
+    counts = exprs("count_if(verdict != 'ok') AS rejected", "count_if(verdict = 'ok' AND home_id IS NULL) AS homeless")
+    with short_lived_results():
+        files = materialize(checked(files).observe(found, *counts))
         rejects = files.where("verdict != 'ok'").select("path", "home_id", *FINDINGS)
-        rejects.observe(rejected, *exprs("count(*) AS files")).write.mode("append").parquet(rejects_folder)
-        if rejected.get["files"]:
-            log.warning("Rejected %d CSV files; they are listed in %s", rejected.get["files"], rejects_folder)
-        return topic.publish(as_messages(accepted_records(files, "home_id")))
-    finally:
-        files.unpersist()
+        rejects_folder.add_files_once(key, rejects.write.parquet)
+        if found.get["rejected"]:
+            log.warning("Rejected %d CSV files; they are listed in %s", found.get["rejected"], rejects_folder.uri)
+        if found.get["homeless"]:
+            log.warning("%d CSV files are not named <home>_...; their records have no home", found.get["homeless"])
+        return topic.publish(as_messages(accepted_records(files, "home_id")), key)
 
 
 @job
 def sensor_csv_publish(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, kafka_servers: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    kafka_servers: str | None = None,
+    csv_folder: str | None = None,
 ) -> DataFrame:
     """Publish the records of the sensor CSV files as JSON messages and show what the topic then holds."""
     workspace = workspace or Workspace.scratch(spark)
     topic = open_topic(workspace, SENSOR_TOPIC, kafka_servers)
-    write_intake(read_table(spark, data_dir, "sensor_files"), workspace.path("intake"))
-    publish_intake(spark, workspace.path("intake"), topic, workspace.path("rejected_files"))
+    publish_intake(csv_folder or received_intake(spark, data_dir, workspace), topic, workspace)
 
     as_text = ", ".join(f"`{name}` STRING" for name in SENSOR_FIELDS)
     values = (f"sent.{measure} AS {measure}" for measure in MEASURES)

@@ -32,13 +32,13 @@ class CurrentReadings:
 
     def start_from(self, readings: DataFrame) -> None:
         """Fill the table, the first time only, with the last reading to land for each home and time."""
-        latest = _latest(timed(readings, MEASURES, also=["landed_at"]), "landed_at, reading_id")
+        latest = last_per_time(timed(readings, MEASURES, also=["landed_at"]), "landed_at, reading_id")
         self.table.append(with_columns(latest, merge_action="'kept'"), step=0)
 
     def merge(self, messages: DataFrame) -> None:
         """Let the last message for each home and time replace all measures there. Only its days are rewritten."""
         sent = placed_readings(sensor_messages(messages))
-        source = materialize(_latest(sent, "appended_at, partition_id, msg_offset"))
+        source = materialize(last_per_time(sent, "appended_at, partition_id, msg_offset"))
         target = self.table.read_partitions_of(source)
         values = (f"nvl2(source.ts, source.{measure}, target.{measure}) AS {measure}" for measure in MEASURES)
         action = "nvl2(source.ts, nvl2(target.ts, 'updated', 'inserted'), merge_action) AS merge_action"
@@ -46,7 +46,8 @@ class CurrentReadings:
         self.table.replace_partitions(matched.selectExpr("home_id", "ts", *values, action))
 
 
-def _latest(readings: DataFrame, order: str) -> DataFrame:
+def last_per_time(readings: DataFrame, order: str) -> DataFrame:
+    """For each home and time, the measures of the reading that comes last in `order`."""
     winner = f"max_by(struct({', '.join(MEASURES)}), struct({order})) AS winner"
     return readings.groupBy("home_id", "ts").agg(*exprs(winner)).select("home_id", "ts", "winner.*")
 

@@ -1,36 +1,50 @@
 """Landing the sensor topic as JSON lines, and the tables over them.
 
-A landed line is a JSON object of the message's `msg_offset`, its `home_id` and its `msg_value` exactly
-as it was sent. Nothing is judged on the way in, so nothing is lost; types are applied on reading.
+A landed line is a JSON object of the message's place and home and of its 13 sensor fields as text. Where
+those fields do not say all that was sent, it also has the `msg_value` itself, so nothing is lost. Types are
+applied on reading.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeworks.functions import exprs, quoted, with_columns
-from gaugeworks.plans.sensors.messages import sensor_messages, typed_readings_sql, with_typed_fields
+from gaugeworks.functions import exprs, quoted
+from gaugeworks.functions.text import json_object
+from gaugeworks.plans.sensors.messages import typed_fields_sql, with_field_texts
 from gaugeworks.registry import job
-from gaugeworks.schemas import MEASURE_COLUMNS, MEASURES, SENSOR_TOPIC
-from gaugeworks.sources.inputs import stream_table
-from gaugeworks.sources.topics import by_offset_range, first_deliveries
+from gaugeworks.schemas import MEASURE_COLUMNS, MEASURES, SENSOR_FIELDS, SENSOR_TOPIC
+from gaugeworks.sources.folders import Folder
+from gaugeworks.sources.topics import MessageSource, by_offset_range, open_source
 from gaugeworks.sources.versioned import VersionedTable, store_table
-from gaugeworks.streaming.runner import catch_up
+from gaugeworks.streaming.deliveries import follow_messages
 from gaugeworks.workspace import Workspace, materialize
 
-LANDED_COLUMNS = "msg_offset BIGINT, home_id BIGINT, msg_value STRING"
+LANDED_COLUMNS = (
+    f"home_id BIGINT, {', '.join(f'`{name}` STRING' for name in SENSOR_FIELDS)}, "
+    "partition_id BIGINT, msg_offset BIGINT, is_object BOOLEAN, numbers ARRAY<STRING>, msg_value STRING"
+)
 
 
-def landing_folder(workspace: Workspace) -> str:
+def landing_folder(workspace: Workspace) -> Folder:
     """Where the sensor topic lands, in one subfolder per topic partition."""
-    return workspace.path("landed", SENSOR_TOPIC)
+    return Folder(workspace.spark, workspace.path("landed", SENSOR_TOPIC))
 
 
-def land_sensor_messages(stream: DataFrame, workspace: Workspace) -> None:
+def land_sensor_messages(source: MessageSource, workspace: Workspace) -> None:
     """Land every sensor message that has not landed yet, and return when all have."""
-    lines = by_offset_range(first_deliveries(sensor_messages(stream))).selectExpr(
-        "msg_offset", "home_id", "msg_value", "partition_id AS partition"
-    )
-    writer = lines.writeStream.format("json").partitionBy("partition").option("path", landing_folder(workspace))
-    catch_up(workspace, {"sensor_landing": writer})
+    fields = [f"reading.{name} AS `{name}`" for name in SENSOR_FIELDS]
+    says_all = f"""{json_object(fields)} = replace(replace(msg_value, '": ', '":'), ', "', ',"')"""
+    folder = landing_folder(workspace)
+    folder.create()
+
+    def land(messages: DataFrame, batch_id: int) -> None:
+        lines = with_field_texts(by_offset_range(messages)).selectExpr(
+            *("home_id", *fields, "partition_id", "msg_offset", "reading IS NOT NULL AS is_object", "numbers"),
+            f"if({says_all}, NULL, msg_value) AS msg_value",
+            "partition_id AS partition",
+        )
+        folder.add_files_once(str(batch_id), lines.write.partitionBy("partition").json)
+
+    follow_messages(source, workspace, "sensor_landing", land, SENSOR_TOPIC)
 
 
 def register_sensor_table(workspace: Workspace) -> str:
@@ -41,18 +55,21 @@ def register_sensor_table(workspace: Workspace) -> str:
     """
     spark, database = workspace.spark, workspace.database("weather")
     table, view = f"{database}.sensor_data", f"{database}.sensor_readings"
-    location = quoted(landing_folder(workspace))
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({LANDED_COLUMNS}) USING json LOCATION {location}")
-    spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS {typed_readings_sql(table)}")
+    files = f"USING json OPTIONS (recursiveFileLookup 'true') LOCATION {quoted(landing_folder(workspace).uri)}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({LANDED_COLUMNS}) {files}")
+    typed = f"SELECT home_id, {', '.join(typed_fields_sql())} FROM {table} WHERE is_object"
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS {typed}")
     spark.catalog.refreshTable(table)
     return view
 
 
 @job
-def json_external_table(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+def json_external_table(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, kafka_servers: str | None = None
+) -> DataFrame:
     """Land the sensor topic as JSON lines, register a typed external table over them and read it."""
     workspace = workspace or Workspace.scratch(spark)
-    land_sensor_messages(stream_table(spark, data_dir, "topic_messages"), workspace)
+    land_sensor_messages(open_source(spark, data_dir, kafka_servers, SENSOR_TOPIC), workspace)
     return spark.table(register_sensor_table(workspace))
 
 
@@ -62,10 +79,10 @@ def compact_landed(workspace: Workspace) -> DataFrame:
     Each day gets as few files as its size allows and replaces what an earlier run wrote for it.
     Lines without a JSON object are set aside in the table `unreadable_lines`.
     """
-    landed = workspace.spark.read.schema(f"{LANDED_COLUMNS}, `partition` BIGINT").json(landing_folder(workspace))
-    typed = with_columns(with_typed_fields(landed), readable="reading IS NOT NULL")
-    parsed = materialize(with_columns(typed, msg_value="if(readable, NULL, msg_value)").drop("reading"))
-    store_table(parsed.where("NOT readable").select(landed.columns), workspace, "unreadable_lines")
+    landed = workspace.spark.read.json(landing_folder(workspace).uri, LANDED_COLUMNS, recursiveFileLookup=True)
+    origin = ["partition_id", "msg_offset", "home_id", "msg_value"]
+    parsed = materialize(landed.selectExpr(*origin, "is_object AS readable", *typed_fields_sql()))
+    store_table(parsed.where("NOT readable").select(origin), workspace, "unreadable_lines")
     columns = f"home_id BIGINT, ts TIMESTAMP_NTZ, {MEASURE_COLUMNS}"
     compacted = VersionedTable(workspace, "compacted_readings", columns, partition_by="date(ts)")
     compacted.replace_partitions(parsed.where("readable"))
@@ -73,10 +90,12 @@ def compact_landed(workspace: Workspace) -> DataFrame:
 
 
 @job
-def landed_json_compaction(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+def landed_json_compaction(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, kafka_servers: str | None = None
+) -> DataFrame:
     """Rewrite the many small landed JSON files as a typed columnar table and summarise each of its days."""
     workspace = workspace or Workspace.scratch(spark)
-    land_sensor_messages(stream_table(spark, data_dir, "topic_messages"), workspace)
+    land_sensor_messages(open_source(spark, data_dir, kafka_servers, SENSOR_TOPIC), workspace)
     days = compact_landed(workspace).groupBy(*exprs("date(ts) AS record_date"))
     return days.agg(
         *exprs(

@@ -17,18 +17,18 @@ _PARSING_STEPS = {
     "numbers": f"""if(
         contains(upper(concat_ws('', {", ".join(f"reading.{measure}" for measure in MEASURES)})), 'E'),
         filter({typed_fields("msg_value")}, field -> field.type = 'number').name,
-        array())""",
+        NULL)""",
 }
 
 
-def _is_number(measure: str) -> str:
-    return f"(reading.{measure} RLIKE {_PLAIN_DECIMAL} OR array_contains(numbers, '{measure}'))"
+def typed_fields_sql(prefix: str = "") -> list[str]:
+    """`ts` and the measures, from `numbers` and the texts of the sensor fields under `prefix`."""
 
+    def typed(measure: str) -> str:
+        is_number = f"{prefix}{measure} RLIKE {_PLAIN_DECIMAL} OR array_contains(numbers, '{measure}')"
+        return f"try_cast(if({is_number}, {prefix}{measure}, NULL) AS FLOAT) AS {measure}"
 
-_TYPED_FIELDS = (
-    f"{parsed_time('reading.timestamp')} AS ts",
-    *(f"try_cast(if({_is_number(measure)}, reading.{measure}, NULL) AS FLOAT) AS {measure}" for measure in MEASURES),
-)
+    return [f"{parsed_time(prefix + '`timestamp`')} AS ts", *map(typed, MEASURES)]
 
 
 def as_messages(records: DataFrame) -> DataFrame:
@@ -42,21 +42,20 @@ def sensor_messages(messages: DataFrame) -> DataFrame:
     return messages.where(messages["topic"] == SENSOR_TOPIC)
 
 
+def with_field_texts(messages: DataFrame) -> DataFrame:
+    """Add `reading`, the sensor fields as text, and `numbers`, the fields that may be read with an exponent."""
+    for name, expression in _PARSING_STEPS.items():
+        messages = with_costly_column(messages, name, expression)
+    return messages
+
+
 def with_typed_fields(messages: DataFrame) -> DataFrame:
     """Add `reading`, null unless `msg_value` is a JSON object, and from it `ts` and the twelve measures.
 
     A measure is a JSON number or a string holding a plain decimal. Anything else is null and harms
     no other field.
     """
-    for name, expression in _PARSING_STEPS.items():
-        messages = with_costly_column(messages, name, expression)
-    return messages.selectExpr("*", *_TYPED_FIELDS).drop("numbers")
-
-
-def typed_readings_sql(table: str) -> str:
-    """A query for `home_id`, `ts` and the measures of the JSON objects in a table of messages."""
-    steps = " ".join(f"LATERAL VIEW explode(array({step})) AS {name}" for name, step in _PARSING_STEPS.items())
-    return f"SELECT home_id, {', '.join(_TYPED_FIELDS)} FROM {table} {steps} WHERE reading IS NOT NULL"
+    return with_field_texts(messages).selectExpr("*", *typed_fields_sql("reading.")).drop("numbers")
 
 
 def placed_readings(messages: DataFrame) -> DataFrame:

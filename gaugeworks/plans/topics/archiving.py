@@ -1,70 +1,73 @@
 """Keeping topics as files: in full, or reduced to the latest value of each key."""
 
-from collections.abc import Sequence
-from urllib.parse import quote
+import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
-from gaugeworks.functions import exprs, quoted
+from gaugeworks.functions import exprs, quoted, with_columns
 from gaugeworks.registry import job
-from gaugeworks.sources.inputs import read_table, stream_table
-from gaugeworks.sources.topics import by_offset_range, first_deliveries
+from gaugeworks.sources.folders import Folder
+from gaugeworks.sources.inputs import read_table
+from gaugeworks.sources.topics import MESSAGES_PER_FILE, MessageSource, by_offset_range, first_deliveries, open_source
 from gaugeworks.sources.versioned import store_table
-from gaugeworks.streaming.runner import catch_up
+from gaugeworks.streaming.deliveries import follow_messages
 from gaugeworks.workspace import Workspace
 
-TOPICS_AT_ONCE = 8
+# A topic's folder has its own name, spelled out with `~` wherever that would not do as a visible folder.
+_SPELLED_OUT = "replace(replace(replace(url_encode(topic), '%', '~'), '+', '~20'), '*', '~2A')"
+_TOPIC_FOLDER = f"concat(if(topic RLIKE '^[0-9A-Za-z]', '', '~'), {_SPELLED_OUT})"
+_BYTE_ORDER_MARK = quoted("\N{BYTE ORDER MARK}")
 
 
-def land_topics(stream: DataFrame, topics: Sequence[str], workspace: Workspace) -> None:
+def land_topics(source: MessageSource, workspace: Workspace) -> None:
     """Land each new message as one line under `topics/<topic>/partition=<n>`, line breaks as spaces.
 
-    Null and empty values leave no line. Every topic keeps its own progress, so more can be added later.
+    Null and empty values leave no line. One stream serves all topics. Line readers swallow a byte order mark at the
+    start of a file, so the rare lines that begin with one go to `marked-` files, which are read back whole.
     """
-    for start in range(0, len(topics), TOPICS_AT_ONCE):
-        writers = {
-            f"topics/{_folder_name(topic)}": _line_writer(stream, topic, workspace)
-            for topic in topics[start : start + TOPICS_AT_ONCE]
-        }
-        catch_up(workspace, writers)
-
-
-def _line_writer(stream: DataFrame, topic: str, workspace: Workspace) -> DataStreamWriter:
-    messages = first_deliveries(stream.where(f"topic = {quoted(topic)} AND msg_value != ''"))
-    lines = by_offset_range(messages).selectExpr(
-        "partition_id AS partition", r"replace(replace(msg_value, '\r', ' '), '\n', ' ') AS value"
-    )
-    return lines.writeStream.format("text").partitionBy("partition").option("path", _topic_folder(workspace, topic))
+    folder = Folder(workspace.spark, workspace.path("topics"))
+    folder.create()
+
+    def land(messages: DataFrame, batch_id: int) -> None:
+        lines = by_offset_range(messages.where("msg_value != ''")).selectExpr(
+            f"{_TOPIC_FOLDER} AS folder",
+            "partition_id AS partition",
+            f"if(startswith(msg_value, {_BYTE_ORDER_MARK}), 'marked', 'part') AS kind",
+            r"replace(replace(msg_value, '\r', ' '), '\n', ' ') AS value",
+        )
+        writer = lines.write.partitionBy("folder", "partition", "kind").option("maxRecordsPerFile", MESSAGES_PER_FILE)
+        folder.add_files_once(str(batch_id), writer.text, _landed_path)
+
+    follow_messages(source, workspace, "topics", land)
 
 
-def landed_lines(topics: Sequence[str], workspace: Workspace) -> DataFrame:
-    """The landed lines. Reading a topic from its root folder shows only the files that were finished."""
-    spark = workspace.spark
-    lines = spark.createDataFrame([], "topic STRING, `partition` BIGINT, value STRING").limit(0)
-    for topic in topics:
-        landed = spark.read.text(_topic_folder(workspace, topic)).selectExpr("*", f"{quoted(topic)} AS topic")
-        lines = lines.unionByName(landed, allowMissingColumns=True)
-    return lines.toDF("topic", "partition_id", "line_text")
+def _landed_path(written_path: str) -> str:
+    return re.sub(r"folder=(.*)/kind=(\w+)/part", r"\1/\2", written_path)
 
 
-def _topic_folder(workspace: Workspace, topic: str) -> str:
-    return workspace.path("topics", _folder_name(topic))
+def landed_lines(workspace: Workspace) -> DataFrame:
+    """The `topic`, `partition_id` and `line_text` of every landed line."""
 
+    def read(kind: str, whole: bool, line: str) -> DataFrame:
+        options = {"wholetext": whole, "pathGlobFilter": f"{kind}-[0-9]*", "recursiveFileLookup": True}
+        files = workspace.spark.read.text(workspace.path("topics"), **options)
+        return with_columns(files, path="split(_metadata.file_path, '/')").selectExpr(
+            "url_decode(replace(regexp_replace(element_at(path, -3), '^~', ''), '~', '%')) AS topic",
+            "bigint(substring_index(element_at(path, -2), '=', -1)) AS partition_id",
+            f"{line} AS line_text",
+        )
 
-def _folder_name(topic: str) -> str:
-    """The topic's own name, spelled out with `~` wherever it would not do as a visible folder."""
-    name = quote(topic, safe="").replace("~", "%7E").replace("%", "~")
-    return name if name[:1].isalnum() else f"~{name}"
+    return read("part", False, "value").union(read("marked", True, r"explode(array_remove(split(value, '\n'), ''))"))
 
 
 @job
-def topic_land_files(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+def topic_land_files(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, kafka_servers: str | None = None
+) -> DataFrame:
     """Drain all topics into folders of JSON lines, resuming where the last run stopped, and read the lines back."""
     workspace = workspace or Workspace.scratch(spark)
-    topics = [topic for (topic,) in read_table(spark, data_dir, "topic_messages").select("topic").distinct().collect()]
-    land_topics(stream_table(spark, data_dir, "topic_messages"), topics, workspace)
-    return landed_lines(topics, workspace)
+    land_topics(open_source(spark, data_dir, kafka_servers, None), workspace)
+    return landed_lines(workspace)
 
 
 def compacted(messages: DataFrame) -> DataFrame:

@@ -4,12 +4,10 @@ Messages are published as rows of `home_id` (a header), `msg_key` and `msg_value
 the layout of the `topic_messages` table.
 """
 
-from collections.abc import Iterator
+import uuid
 from dataclasses import dataclass
-from typing import Protocol
+from typing import ClassVar, Protocol
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,46 +15,48 @@ from gaugeworks.functions import quoted
 from gaugeworks.functions.times import from_micros
 from gaugeworks.schemas import TABLES
 from gaugeworks.sources.folders import Folder
-from gaugeworks.sources.inputs import MICRO_BATCH_BYTES
+from gaugeworks.sources.inputs import MICRO_BATCH_BYTES, stream_table
 from gaugeworks.workspace import Workspace
 
 MESSAGE_ID = ("topic", "partition_id", "msg_offset")
 MESSAGES_PER_FILE = 100_000
 
 
-class Topic(Protocol):
-    """An append-only log of messages."""
-
-    def publish(self, messages: DataFrame) -> int:
-        """Append the messages, wait until all are stored and return their number."""
+class MessageSource(Protocol):
+    """Messages to follow. If the source `redelivers`, its stream may hold one message more than once."""
 
-    def read(self) -> DataFrame:
-        """The messages stored so far."""
+    redelivers: ClassVar[bool]
 
     def stream(self) -> DataFrame:
         """The messages as a stream, from the oldest on."""
 
 
-def first_deliveries(messages: DataFrame) -> DataFrame:
-    """Each message once, however often and however late it is delivered again. Works on streams too."""
-    if messages.isStreaming:
-        messages = messages.mapInArrow(_drop_nearby_copies, messages.schema)
-    return messages.dropDuplicates(list(MESSAGE_ID))
+class Topic(MessageSource, Protocol):
+    """An append-only log of messages."""
 
+    def publish(self, messages: DataFrame, key: str | None = None) -> int:
+        """Append the messages, wait until all are stored and return the number sent.
 
-def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Thin out copies before the shuffle, which Spark does by itself for tables but not for streams.
+        A topic that is able to sends nothing twice when a publication with a `key` is repeated after a stop.
+        """
 
-    Otherwise a message that is redelivered in a loop would bury the one task that holds its state.
-    """
-    for batch in batches:
-        ids = pa.table(batch.select(MESSAGE_ID)).append_column("row", [np.arange(batch.num_rows)])
-        yield batch.take(ids.group_by(MESSAGE_ID).aggregate([("row", "min")])["row_min"].combine_chunks())
+    def read(self) -> DataFrame:
+        """The messages stored so far."""
+
+
+def first_deliveries(messages: DataFrame) -> DataFrame:
+    """Each message of a table once, however often it was delivered."""
+    return messages.dropDuplicates(list(MESSAGE_ID))
 
 
 def by_offset_range(messages: DataFrame) -> DataFrame:
     """Regroup messages for a sink with a folder per partition, or else every task would leave a file in each."""
-    return messages.repartition("partition_id", F.expr(f"msg_offset div {MESSAGES_PER_FILE}"))
+    return messages.repartition("topic", "partition_id", F.expr(f"msg_offset div {MESSAGES_PER_FILE}"))
+
+
+def open_source(spark: SparkSession, data_dir: str, kafka_servers: str | None, name: str | None) -> MessageSource:
+    """The topic `name` (None for all topics) on the given Kafka cluster, or without one the table in its place."""
+    return KafkaTopic(spark, name, kafka_servers) if kafka_servers else DeliveryLog(spark, data_dir)
 
 
 def open_topic(workspace: Workspace, name: str, kafka_servers: str | None = None) -> Topic:
@@ -66,6 +66,19 @@ def open_topic(workspace: Workspace, name: str, kafka_servers: str | None = None
     return FolderTopic(workspace.spark, name, workspace.path("log", name))
 
 
+@dataclass(frozen=True)
+class DeliveryLog:
+    """The table `topic_messages`: all topics as a consumer got them, redeliveries included."""
+
+    spark: SparkSession
+    data_dir: str
+
+    redelivers: ClassVar[bool] = True
+
+    def stream(self) -> DataFrame:
+        return stream_table(self.spark, self.data_dir, "topic_messages")
+
+
 @dataclass(frozen=True)
 class FolderTopic:
     """A topic kept as Parquet files, for sites without a broker and for one publisher at a time.
@@ -78,7 +91,9 @@ class FolderTopic:
     folder: str
     partitions: int = 3
 
-    def publish(self, messages: DataFrame) -> int:
+    redelivers: ClassVar[bool] = False
+
+    def publish(self, messages: DataFrame, key: str | None = None) -> int:
         next_offset = self.read().selectExpr("coalesce(max(msg_offset) + 1, 0)").first()[0]
         numbered = messages.withColumn("msg_offset", F.monotonically_increasing_id() + next_offset)
         counted, sent = _counted(
@@ -92,8 +107,8 @@ class FolderTopic:
                 "msg_value",
             )
         )
-        counted.write.mode("append").parquet(self.folder)
-        return sent.get["messages"]
+        is_new = Folder(self.spark, self.folder).add_files_once(key or uuid.uuid4().hex, counted.write.parquet)
+        return sent.get["messages"] if is_new else 0
 
     def read(self) -> DataFrame:
         Folder(self.spark, self.folder).create()
@@ -107,13 +122,18 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic on a Kafka cluster. Needs Spark's `spark-sql-kafka-0-10` package."""
+    """A topic on a Kafka cluster, or for reading all of them. Needs Spark's `spark-sql-kafka-0-10` package.
+
+    Spark's Kafka sink has no transactions, so a publication that stops midway repeats some messages when run again.
+    """
 
     spark: SparkSession
-    name: str
+    name: str | None
     bootstrap_servers: str
 
-    def publish(self, messages: DataFrame) -> int:
+    redelivers: ClassVar[bool] = False
+
+    def publish(self, messages: DataFrame, key: str | None = None) -> int:
         counted, sent = _counted(to_kafka_records(messages))
         counted.write.format("kafka").option("kafka.bootstrap.servers", self.bootstrap_servers).save(topic=self.name)
         return sent.get["messages"]
@@ -127,7 +147,7 @@ class KafkaTopic:
     def _subscription(self) -> dict[str, str]:
         return {
             "kafka.bootstrap.servers": self.bootstrap_servers,
-            "subscribe": self.name,
+            **({"subscribe": self.name} if self.name else {"subscribePattern": "(?!__).*"}),
             "startingOffsets": "earliest",
             "includeHeaders": "true",
         }

@@ -1,13 +1,12 @@
 """Running a stream until it has caught up with its source."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from gaugeworks.session import default_settings, parallelism
 from gaugeworks.sources.versioned import VersionedTable
-from gaugeworks.workspace import Workspace, materialize
+from gaugeworks.workspace import Workspace, materialize, short_lived_results
 
 # State that no watermark trims belongs on disk and not on the executors' heap.
 _STATE_ON_DISK = {
@@ -19,22 +18,6 @@ _STATE_ON_DISK = {
 }
 
 
-def catch_up(workspace: Workspace, writers: Mapping[str, DataStreamWriter]) -> None:
-    """Run streams side by side over everything new, each keeping its progress under `progress/<name>`."""
-    running = []
-    defaults = _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(parallelism(workspace.spark))}
-    try:
-        with default_settings(workspace.spark, defaults):
-            for name, writer in writers.items():
-                progress = workspace.path("progress", name)
-                running.append(writer.option("checkpointLocation", progress).trigger(availableNow=True).start())
-        for query in running:
-            query.awaitTermination()
-    finally:
-        for query in running:
-            query.stop()
-
-
 def catch_up_in_batches(
     stream: DataFrame,
     workspace: Workspace,
@@ -42,8 +25,23 @@ def catch_up_in_batches(
     apply: Callable[[DataFrame, int], None],
     output_mode: str = "append",
 ) -> None:
-    """Call `apply(rows, batch_id)` for each new micro-batch. After a stop the last one may come again."""
-    catch_up(workspace, {name: stream.writeStream.outputMode(output_mode).foreachBatch(apply)})
+    """Call `apply(rows, batch_id)` for each new micro-batch, keeping the progress under `progress/<name>`.
+
+    After a stop the last batch may come again. What `apply` materializes is removed when it returns.
+    """
+
+    def apply_and_tidy(rows: DataFrame, batch_id: int) -> None:
+        with short_lived_results():
+            apply(rows, batch_id)
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_and_tidy).trigger(availableNow=True)
+    defaults = _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(parallelism(workspace.spark))}
+    with default_settings(workspace.spark, defaults):
+        query = writer.option("checkpointLocation", workspace.path("progress", name)).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 def keep_current(

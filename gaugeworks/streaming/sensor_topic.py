@@ -1,55 +1,94 @@
-"""Streams over the sensor topic. Spark's state store remembers which messages have been seen."""
+"""Streams over the sensor topic, on a broker or in the table that stands in for it."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks.functions import with_columns
-from gaugeworks.plans.sensors.messages import placed_readings, sensor_messages, with_verdict
-from gaugeworks.plans.sensors.temperature import daily_means
+from gaugeworks.plans.sensors.landing import LANDED_COLUMNS, land_sensor_messages, landing_folder, register_sensor_table
+from gaugeworks.plans.sensors.messages import placed_readings, typed_fields_sql, with_verdict
+from gaugeworks.plans.sensors.readings import timed
 from gaugeworks.registry import job
-from gaugeworks.schemas import MEASURES
-from gaugeworks.sources.inputs import stream_table
-from gaugeworks.sources.topics import first_deliveries
-from gaugeworks.streaming.runner import catch_up, keep_current
+from gaugeworks.schemas import MEASURE_COLUMNS, MEASURES, SENSOR_TOPIC
+from gaugeworks.sources.inputs import MICRO_BATCH_BYTES
+from gaugeworks.sources.topics import MessageSource, open_source
+from gaugeworks.sources.versioned import VersionedTable
+from gaugeworks.streaming.deliveries import follow_messages
+from gaugeworks.streaming.live_reports import LiveDailyTemperature, LiveReports
+from gaugeworks.streaming.runner import catch_up_in_batches
 from gaugeworks.workspace import Workspace
 
+_CHECKED_COLUMNS = (
+    "partition_id BIGINT, msg_offset BIGINT, appended_at TIMESTAMP_NTZ, home_id BIGINT, msg_value STRING, "
+    f"ts TIMESTAMP_NTZ, {MEASURE_COLUMNS}, verdict STRING"
+)
 
-def update_daily_temperature(messages: DataFrame, workspace: Workspace) -> DataFrame:
-    """Bring the stored report `live_daily_temperature` up to date with a stream of messages and return it."""
-    days = daily_means(placed_readings(first_deliveries(sensor_messages(messages))))
-    return keep_current(days, ["home_id", "record_date"], workspace, "live_daily_temperature", "record_date")
+
+def update_daily_temperature(source: MessageSource, workspace: Workspace) -> DataFrame:
+    """Bring the stored report `live_daily_temperature` up to date with the topic and return it."""
+    report = LiveDailyTemperature(workspace, "live_daily_temperature")
+
+    def add(messages: DataFrame, batch_id: int) -> None:
+        report.add(placed_readings(messages), batch_id)
+
+    follow_messages(source, workspace, "live_daily_temperature", add, SENSOR_TOPIC)
+    return report.read()
 
 
 @job
-def stream_daily_temperature(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+def stream_daily_temperature(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, kafka_servers: str | None = None
+) -> DataFrame:
     """Keep the daily temperature report current straight from the sensor topic."""
-    messages = stream_table(spark, data_dir, "topic_messages")
-    return update_daily_temperature(messages, workspace or Workspace.scratch(spark))
+    source = open_source(spark, data_dir, kafka_servers, SENSOR_TOPIC)
+    return update_daily_temperature(source, workspace or Workspace.scratch(spark))
 
 
-def sort_messages(messages: DataFrame, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
+def sort_messages(source: MessageSource, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
     """Route each new message and return all that were accepted, as typed rows, and all that are in quarantine.
 
-    Both routes are folders of one sink, `checked_messages/route=<route>`. A micro-batch commits to
-    both at once, so a message is in exactly one of them whenever the stream stops.
+    The routes are the two partitions of the table `checked_messages`. A micro-batch commits to both at
+    once, so a message is in exactly one of them whenever the stream stops.
     """
-    routed = with_columns(
-        with_verdict(first_deliveries(sensor_messages(messages))),
-        route="if(verdict = 'ok', 'accepted', 'quarantine')",
-        msg_value="if(verdict = 'ok', NULL, msg_value)",
-    ).drop("topic", "msg_key")
-    folder = workspace.path("checked_messages")
-    writer = routed.writeStream.format("parquet").partitionBy("route").option("path", folder)
-    catch_up(workspace, {"checked_messages": writer})
+    route = "if(verdict = 'ok', 'accepted', 'quarantine')"
+    table = VersionedTable(workspace, "checked_messages", _CHECKED_COLUMNS, partition_by=route, writers=0)
 
-    stored = workspace.spark.read.schema(routed.schema).parquet(folder)
-    accepted = stored.where("route = 'accepted'").drop("route", "msg_value")
-    return accepted, stored.where("route = 'quarantine'").drop("route", "ts", *MEASURES)
+    def sort(messages: DataFrame, batch_id: int) -> None:
+        table.append(with_columns(with_verdict(messages), msg_value="if(verdict = 'ok', NULL, msg_value)"), batch_id)
+
+    follow_messages(source, workspace, "checked_messages", sort, SENSOR_TOPIC)
+    stored = table.read()
+    return stored.where("verdict = 'ok'").drop("msg_value"), stored.where("verdict != 'ok'").drop("ts", *MEASURES)
 
 
 @job
-def stream_message_quarantine(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+def stream_message_quarantine(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, kafka_servers: str | None = None
+) -> DataFrame:
     """Validate sensor messages as they arrive, route bad ones to a quarantine, and list every verdict."""
-    messages = stream_table(spark, data_dir, "topic_messages")
-    accepted, quarantined = sort_messages(messages, workspace or Workspace.scratch(spark))
+    source = open_source(spark, data_dir, kafka_servers, SENSOR_TOPIC)
+    accepted, quarantined = sort_messages(source, workspace or Workspace.scratch(spark))
     verdicts = ["partition_id", "msg_offset", "verdict"]
     return accepted.select(verdicts).union(quarantined.select(verdicts))
+
+
+def update_reports(source: MessageSource, workspace: Workspace) -> LiveReports:
+    """Land what is new in the topic, show it in `weather.sensor_data`, and bring the live reports up to date."""
+    land_sensor_messages(source, workspace)
+    register_sensor_table(workspace)
+    # The reports follow the landed files, so they also learn of what other jobs land in this workspace.
+    reader = workspace.spark.readStream.option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
+    lines = reader.json(landing_folder(workspace).uri, LANDED_COLUMNS, recursiveFileLookup=True)
+    readings = lines.where("home_id IS NOT NULL").selectExpr(
+        "struct(partition_id, msg_offset) AS reading_id", "home_id", *typed_fields_sql()
+    )
+    reports = LiveReports(workspace)
+    catch_up_in_batches(timed(readings, MEASURES), workspace, "live_reports", reports.add)
+    return reports
+
+
+@job
+def stream_topic_to_reports(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, kafka_servers: str | None = None
+) -> DataFrame:
+    """Follow the sensor topic and keep all three reports right, withdrawing rows that late messages overturn."""
+    source = open_source(spark, data_dir, kafka_servers, SENSOR_TOPIC)
+    return update_reports(source, workspace or Workspace.scratch(spark)).by_message()

@@ -5,24 +5,30 @@ import io
 import json
 import random
 from datetime import date
+from pathlib import Path
 
 import pytest
 
+from gaugeworks.cli import main
 from gaugeworks.functions.csv_text import csv_rows
 from gaugeworks.functions.json_values import fields_as_text, is_valid_json
 from gaugeworks.plans.sensors import end_to_end
-from gaugeworks.plans.sensors.end_to_end import StepFailed, report_on_topic, run_sensor_job
+from gaugeworks.plans.sensors.end_to_end import StepFailed, run_sensor_job, sensor_csv_to_reports
+from gaugeworks.plans.sensors.exports import publish_intake
 from gaugeworks.plans.sensors.history import DailyTemperatureReport, replayed, sensor_readings_upsert
+from gaugeworks.plans.sensors.history_files import sensor_history_to_csv
 from gaugeworks.plans.sensors.landing import json_external_table, landed_json_compaction, register_sensor_table
 from gaugeworks.plans.sensors.messages import with_typed_fields
 from gaugeworks.plans.sensors.readings import cleaned, read_readings
 from gaugeworks.plans.tables.customers import customer_table_paged
 from gaugeworks.plans.tables.users import user_table_load, user_table_upsert
 from gaugeworks.schemas import MEASURES, SENSOR_FIELDS
+from gaugeworks.sources.folders import Folder
 from gaugeworks.sources.topics import from_kafka_records, open_topic, to_kafka_records
 from gaugeworks.sources.versioned import stored_table
 from gaugeworks.workspace import Workspace
-from tests.support import at, tuples
+from tests.awkward import TEXTS
+from tests.support import assert_matches_sql, at, tuples
 
 
 def message(offset, value, partition_id=0):
@@ -91,7 +97,64 @@ def test_a_failed_step_is_named_and_the_job_can_carry_on(intake, workspace, topi
     with monkeypatch.context() as patched, pytest.raises(StepFailed, match="worst_air.*division by zero"):
         patched.setattr(end_to_end, "ranked_by_air", lambda readings: 1 / 0)
         run_sensor_job(intake, workspace, topic)
-    assert tuples(report_on_topic(topic, workspace).by_day(), "readings") == [(1,)]
+    assert tuples(run_sensor_job(intake, workspace, topic).by_day(), "readings") == [(1,)]
+
+
+def test_the_main_job_stopped_after_each_stored_change_ends_as_one_clean_run(spark, awkward, workspace, monkeypatch):
+    stopped_at, failed_steps, add_text = set(), set(), Folder.add_text
+
+    def store_then_stop_once(folder, name, text):
+        add_text(folder, name, text)
+        if folder.uri not in stopped_at:
+            stopped_at.add(folder.uri)
+            raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(Folder, "add_text", store_then_stop_once)
+    result = None
+    while result is None:
+        try:
+            result = sensor_csv_to_reports(spark, awkward, workspace)
+        except StepFailed as failure:
+            assert "stopped for the test" in str(failure)
+            failed_steps.add(failure.step)
+    assert failed_steps == {"publish", "land", "daily_temperature", "worst_air", "humidity_changes"}
+    assert_matches_sql(sensor_csv_to_reports, result, awkward)
+
+
+def test_a_later_run_publishes_only_new_files_at_any_depth(intake, workspace, topic, caplog):
+    assert publish_intake(intake, topic, workspace) == 1
+    deep = Path(intake, "a/b/c/d/e")
+    deep.mkdir(parents=True)
+    (deep / "unnamed.csv").write_text(",".join(SENSOR_FIELDS) + "\n1\n2\n")
+    assert publish_intake(intake, topic, workspace) == 2
+    assert "1 CSV files are not named" in caplog.text
+
+
+def test_the_external_table_shows_the_sensor_fields_and_loses_nothing(spark, data, workspace):
+    plain, richer = (json.dumps(dict.fromkeys(SENSOR_FIELDS, "1") | extra) for extra in ({}, {"battery": 9}))
+    data.add("topic_messages", [message(0, plain), message(1, richer)])
+    json_external_table(spark, data.path, workspace)
+    table = spark.sql(f"SELECT * FROM {workspace.database('weather')}.sensor_data")
+    assert tuples(table, *SENSOR_FIELDS, "msg_value") == [(*"1" * 13, richer), (*"1" * 13, None)]
+
+
+def test_plain_sql_reads_and_writes_the_user_table(spark, data, workspace):
+    data.add("shop_users", [{"user_id": number, "nombre": text, "batch_no": 1} for number, text in enumerate(TEXTS)])
+    user_table_load(spark, data.path, workspace)
+    table = f"{workspace.database('tienda')}.usuarios"
+    spark.sql(f"INSERT INTO {table} VALUES ({len(TEXTS)}, 'x%0Ay', NULL)")
+    assert tuples(spark.sql(f"SELECT user_id, nombre FROM {table}")) == list(enumerate([*TEXTS, "x%0Ay"]))
+
+
+def test_exported_history_is_replaced_by_a_rerun_and_feeds_the_main_job(spark, data, tmp_path):
+    folder, output = str(tmp_path / "csv"), str(tmp_path / "days")
+    for reading_id, temperature in enumerate([10, 2**-20]):
+        data.add("sensor_readings", [reading(reading_id, 0, reading_id, temperature)])
+        sensor_history_to_csv(spark, data.path, csv_folder=folder)
+    (file,) = Path(folder).rglob("*.csv")
+    assert file.read_text().splitlines() == [",".join(SENSOR_FIELDS), f"{at(0)},0.00000095367431640625" + "," * 11]
+    main(["run", "sensor_csv_to_reports", "--csv-folder", folder, "--output", output])
+    assert tuples(spark.read.parquet(output), "home_id", "readings", "avg_temp_salon") == [(1, 1, 2**-20)]
 
 
 def test_offsets_grow_across_publications_and_keys_keep_their_partition(spark, topic):

@@ -131,7 +131,7 @@ def _messages(rng):
                 "appended_at": at(rng.randrange(50)),
                 "home_id": rng.choice([1, 1, 1, 2, -3, None]),
                 "msg_key": None if topic == "sensores" else rng.choice(TEXTS + ["hot"] * 12),
-                "msg_value": _sensor_value(rng) if topic == "sensores" else rng.choice([None, "{}", "a\r\nb", "é"]),
+                "msg_value": _sensor_value(rng) if topic == "sensores" else rng.choice([None, "{}", "a\r\nb", "\ufeffé"]),
             }
             yield from [message] * rng.choice([1] * 9 + [3])
 
@@ -176,7 +176,7 @@ _URLS += ["", "no-scheme", *(f"https://b.example/{number}" for number in range(3
 def _api_requests(rng):
     for request_id in range(200):
         url = rng.choice([*_URLS, *[_URLS[0]] * 20, None, "http://silent.example"])
-        yield {"request_id": request_id, "url": url, "requested_at": at(0)}
+        yield {"request_id": request_id, "url": url, "requested_at": at(request_id * 7 % 40 * 150)}
 
 
 def _api_responses(rng):

@@ -9,7 +9,7 @@ from gaugeworks.plans.sensors.exports import read_intake
 from gaugeworks.registry import all_jobs
 from gaugeworks.sources import inputs
 from gaugeworks.sources.folders import Folder
-from gaugeworks.sources.inputs import stream_table
+from gaugeworks.sources.topics import DeliveryLog
 from gaugeworks.streaming.sensor_topic import sort_messages
 from gaugeworks.workspace import Workspace
 from tests.awkward import awkward_tables
@@ -24,6 +24,8 @@ STREAMS = {
     "landed_json_compaction": ("topic_messages", []),
     "stream_daily_temperature": ("topic_messages", []),
     "stream_message_quarantine": ("topic_messages", []),
+    "stream_topic_to_reports": ("topic_messages", []),
+    "stream_api_retry_queue": ("api_requests", ["requested_at", "request_id"]),
     "stream_csv_arrivals": ("sensor_files", ["received_at", "file_id"]),
     "stream_distinct_readings": ("sensor_readings", ["landed_at", "reading_id"]),
     "stream_humidity_changes": ("sensor_readings", ["landed_at", "ts", "reading_id"]),
@@ -42,6 +44,11 @@ def deliveries(name, cuts):
     return [(table, rows[start:end]) for start, end in zip([0, *ends], [*ends, None])]
 
 
+def with_logged_calls(data):
+    data.add("api_responses", awkward_tables()["api_responses"])
+    return data
+
+
 @pytest.fixture(scope="module")
 def unlucky_workspaces():
     """A list of workspace roots. A job in one of them is stopped right after each change that it stores."""
@@ -61,7 +68,7 @@ def unlucky_workspaces():
 def test_result_does_not_depend_on_the_batches(side_by_side, tmp_path, name):
     @side_by_side
     def check(spark, name):
-        data, workspace = DataFolder(tmp_path / name), Workspace.scratch(spark)
+        data, workspace = with_logged_calls(DataFolder(tmp_path / name)), Workspace.scratch(spark)
         JOBS[name](spark, data.path, workspace)
         for delivery in deliveries(name, [0.02, 0.6, 0.995]):
             data.add(*delivery)
@@ -69,11 +76,11 @@ def test_result_does_not_depend_on_the_batches(side_by_side, tmp_path, name):
         assert_matches_sql(JOBS[name], JOBS[name](spark, data.path, workspace), data.path)
 
 
-@pytest.mark.parametrize("name", [name for name in STREAMS if name.startswith("stream") and "quarantine" not in name])
+@pytest.mark.parametrize("name", STREAMS)
 def test_a_stop_after_any_stored_change_loses_and_repeats_nothing(side_by_side, tmp_path, unlucky_workspaces, name):
     @side_by_side
     def check(spark, name):
-        data, workspace = DataFolder(tmp_path / name), Workspace.scratch(spark)
+        data, workspace = with_logged_calls(DataFolder(tmp_path / name)), Workspace.scratch(spark)
         first, second = deliveries(name, [0.5])
         data.add(*first)
         JOBS[name](spark, data.path, workspace)
@@ -82,10 +89,12 @@ def test_a_stop_after_any_stored_change_loses_and_repeats_nothing(side_by_side,
         unlucky_workspaces.append(workspace.root)
         with pytest.raises(StreamingQueryException, match="stopped for the test"):
             JOBS[name](spark, data.path, workspace)
-        try:
-            JOBS[name](spark, data.path, workspace)
-        except StreamingQueryException as after_second_table:
-            assert "stopped for the test" in str(after_second_table)
+        for _ in range(8):
+            try:
+                JOBS[name](spark, data.path, workspace)
+                break
+            except StreamingQueryException as after_next_change:
+                assert "stopped for the test" in str(after_next_change)
         assert_matches_sql(JOBS[name], JOBS[name](spark, data.path, workspace), data.path)
 
 
@@ -130,7 +139,7 @@ def test_only_new_files_reach_the_intake_folder(spark, data, workspace):
 
 
 def test_quarantine_keeps_raw_values_and_accepted_rows_are_typed(spark, awkward, workspace):
-    accepted, quarantined = sort_messages(stream_table(spark, awkward, "topic_messages"), workspace)
+    accepted, quarantined = sort_messages(DeliveryLog(spark, awkward), workspace)
     assert accepted.count() == accepted.where("ts IS NOT NULL AND home_id IS NOT NULL").count() > 0
     assert dict(accepted.dtypes)["air_salon"] == "float"
     assert ("plain text", "not_object") in tuples(quarantined, "msg_value", "verdict")

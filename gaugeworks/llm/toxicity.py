@@ -10,7 +10,7 @@ Classification through Robustness", 2019).
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from gaugeworks.functions import exprs
 from gaugeworks.llm.corpus import packed, staged, unpacked
 from gaugeworks.llm.tasks import map_texts
+from gaugeworks.workspace import short_lived_results
 
 # Words that name a group of people. Those in one tuple can stand in for each other in a sentence.
 IDENTITY_TERMS = (
@@ -37,11 +38,12 @@ IDENTITY_TERMS = (
 
 _WORD = re.compile(r"\w+")
 _SENTENCE = re.compile(r"[^.!?\n]+")
-_STEM_LENGTH = 5
+# A stem is the start of a word, so that what is learned from one form carries over to the others.
+_STEM_LENGTHS = range(3, 9)
 # How strongly (as a log-likelihood ratio) a feature must lean towards toxic texts to get a weight at all.
 _MIN_ASSOCIATION = 7.0
 # Each feature is treated as if it had also been seen in this many clean texts.
-_PRIOR_CLEAN_TEXTS = 2.0
+_PRIOR_CLEAN_TEXTS = 1.0
 _ITERATIONS = 400
 
 
@@ -54,8 +56,17 @@ class ToxicityModel:
 
     def score(self, text: str) -> float:
         """The probability that the text is toxic."""
-        present = _features(_WORD.findall(text.lower())) & self.weights.keys()
-        return -math.expm1(-self.base - math.fsum(self.weights[feature] for feature in present))
+        return self.scores([text])[0]
+
+    def scores(self, texts: Iterable[str]) -> list[float]:
+        """The `score` of each text. Only words that start like a weighted feature are taken apart."""
+        shortest = _STEM_LENGTHS[0]
+        starts, scores = {feature[:shortest] for feature in self.weights}, []
+        for text in texts:
+            words = [word for word in set(_WORD.findall(text.lower())) if word[:shortest] in starts]
+            evidence = math.fsum(self.weights.get(feature, 0) for feature in _features(words))
+            scores.append(-math.expm1(-self.base - evidence))
+        return scores
 
 
 def train_toxicity(
@@ -77,14 +88,14 @@ def train_toxicity(
     chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     distinct = labelled.groupBy("text").agg(F.max("toxic").cast("int").alias("toxic"))
-    examples = staged(_described(distinct, identity_terms))
-
     identities = sorted(_features([term for terms in identity_terms for term in terms]))
-    names = list(dict.fromkeys(identities + _telling_features(examples, max_features)))
     coupling = np.zeros((len(identities),) * 2)
-    for one, other, total in _coupling(examples).collect():
-        coupling[names.index(one), names.index(other)] = 2 * fairness * total
-    base, weights = _fit(_patterns(examples, names), len(names), coupling)
+    with short_lived_results():
+        examples = staged(_described(distinct, identity_terms))
+        names = list(dict.fromkeys(identities + _telling_features(examples, max_features)))
+        for one, other, total in _coupling(examples).collect():
+            coupling[names.index(one), names.index(other)] = 2 * fairness * total
+        base, weights = _fit(_patterns(examples, names), len(names), coupling)
     return ToxicityModel(base, {name: weight for name, weight in zip(names, weights.tolist()) if weight > 1e-4})
 
 
@@ -92,7 +103,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add each whole text's `score` from 0 to 1. Null and empty texts get the model's base rate."""
 
     def scores(texts: list[bytes]) -> pa.Array:
-        return pa.array([model.score(text.decode(errors="replace")) for text in texts], pa.float64())
+        return pa.array(model.scores(text.decode(errors="replace") for text in texts), pa.float64())
 
     return docs.withColumn("score", map_texts(scores, "DOUBLE"))
 
@@ -104,7 +115,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 def _features(words: Sequence[str]) -> set[str]:
     distinct = set(words)
-    return distinct | {word[:_STEM_LENGTH] + "-" for word in distinct if len(word) > _STEM_LENGTH}
+    return distinct | {word[:length] + "-" for length in _STEM_LENGTHS for word in distinct if len(word) > length}
 
 
 def _counterfactual_changes(text: str, groups: dict[str, Sequence[str]]) -> Iterator[list[tuple[str, float]]]:

@@ -36,6 +36,8 @@ _ALL_SLOTS = (*_QUANTITY_SLOTS, (r" \p{Lu}\p{Ll}[^ ]*", _NAME))
 
 # Items and windows with less than this say too little to be recognised.
 _MIN_ITEM_TOKENS, _MIN_WINDOW_WORDS = 5, 3
+# The filter has at most 2^20 words of 64 bits, however large the benchmark is.
+_FILTER_WORD_BITS = 20
 
 
 def with_contamination(
@@ -52,11 +54,12 @@ def with_contamination(
     whether one of them was found with changed slots. Null and empty texts are clean; repeated items count once.
     """
     items = staged(_item_windows(benchmark, window))
-    rows = packed(docs, doc=ROW_KEY, text="text")
+    rows = packed(docs, doc=ROW_KEY)
     widths = [row.width for row in items.select("width").distinct().collect()] or [window]
-    windows = _windows(_templates(rows.select("doc", "text"), _ALL_SLOTS), f"array({', '.join(map(str, widths))})")
+    templates = _templates(docs.selectExpr(f"{ROW_KEY} AS doc", "text"), _ALL_SLOTS)
+    windows = _maybe_among(_windows(templates, f"array({', '.join(map(str, widths))})"), items)
     windows = windows.selectExpr("doc", "hash", "start AS doc_start", "slice(tokens, start, width) AS found")
-    matches = lookup_join(windows, items, ["hash"], "doc")
+    matches = lookup_join(staged(windows), items, ["hash"], "doc")
 
     leaks = _coverage(_alignments(matches)).where((F.col("coverage") >= min_coverage) | (F.col("words") >= min_words))
     verdicts = leaks.groupBy("doc").agg(
@@ -105,6 +108,13 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     return windows.where(f"size(filter(pattern, token -> token NOT LIKE '<%')) >= {_MIN_WINDOW_WORDS}").distinct()
 
 
+def _maybe_among(windows: DataFrame, items: DataFrame) -> DataFrame:
+    """Drop nearly all windows that no item has, by a Bloom filter of bounded size, before any is stored or shuffled."""
+    place = {"word": f"hash >>> {64 - _FILTER_WORD_BITS}", "bits": "1L << int(hash & 63) | 1L << int(hash >> 6 & 63)"}
+    words = with_columns(items, **place).groupBy("word").agg(F.bit_or("bits").alias("set_bits"))
+    return with_columns(windows, **place).join(F.broadcast(words), "word").where("bits & set_bits = bits")
+
+
 def _alignments(matches: DataFrame) -> DataFrame:
     """For each document, item and offset: the item's tokens that count as `covered`, and whether slots `changed`."""
     cell = "named_struct('place', start + i, 'kind', kind, 'was', lower(original[i]), 'now', lower(found[i]))"

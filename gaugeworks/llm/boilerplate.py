@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions import bound, exprs, with_columns, with_costly_column
-from gaugeworks.llm.corpus import packed, staged, unpacked
+from gaugeworks.llm.corpus import own, packed, staged, unpacked
 from gaugeworks.operators.joins import lookup_join
 
-_LINES = r"split(string(text), '\n')"
+_LINES = rf"split(string({own('text')}), '\n')"
 # What lines are compared by: a hash without their outer white space, and null for a blank line.
 _LINE_KEY = bound("bare", r"btrim(line, ' \t\r')", "if(bare = '', NULL, xxhash64(bare))")
 
@@ -24,9 +24,9 @@ def drop_boilerplate(docs: DataFrame, host: str = "source", max_ratio: float = 0
     """
     if not 0 < max_ratio <= 1:
         raise ValueError("max_ratio must be above 0 and at most 1")
-    pages = packed(docs, host=f"xxhash64(string({host}))", text="text")
+    pages = packed(docs, host=f"xxhash64(string({host}))")
     lists = staged(_boilerplate(pages, max_ratio, min_pages))
-    judged = lookup_join(pages, lists, ["host"], "struct(*)", "left")
+    judged = lookup_join(pages, lists, ["host"], "to_json(struct(*))", "left")
     lines = with_costly_column(judged, "lines", _LINES)
     kept = with_costly_column(lines, "kept", f"filter(lines, line -> NOT {_is_listed(_LINE_KEY)})")
     return unpacked(

@@ -33,14 +33,19 @@ def in_fold(fold: int, folds: int) -> Column:
 
 def packed(docs: DataFrame, **expressions: str) -> DataFrame:
     """The given SQL expressions, beside the caller's columns under names that no working column can clash with."""
-    own = (f"{_identifier(name)} AS {_identifier(_OWN + name)}" for name in docs.columns)
-    return docs.selectExpr(*own, *(f"{value} AS {name}" for name, value in expressions.items()))
+    renamed = (f"{_identifier(name)} AS {own(name)}" for name in docs.columns)
+    return docs.selectExpr(*renamed, *(f"{value} AS {name}" for name, value in expressions.items()))
+
+
+def own(name: str) -> str:
+    """What a column of the caller's is called while it is `packed`."""
+    return _identifier(_OWN + name)
 
 
 def unpacked(rows: DataFrame, **results: str) -> DataFrame:
     """Undo `packed`, adding the given SQL expressions as columns or replacing those of the same name."""
-    own = {name.removeprefix(_OWN): _identifier(name) for name in rows.columns if name.startswith(_OWN)}
-    columns = {name.lower() if name.lower() in results else name: value for name, value in own.items()} | results
+    restored = {name.removeprefix(_OWN): _identifier(name) for name in rows.columns if name.startswith(_OWN)}
+    columns = {name.lower() if name.lower() in results else name: value for name, value in restored.items()} | results
     return rows.selectExpr(*(f"{value} AS {_identifier(name)}" for name, value in columns.items()))
 
 

@@ -79,9 +79,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def archived_pages(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
     """Write the pages to web archives, each distinct payload once, and list what reading them back finds."""
-    folder = (workspace or Workspace.scratch(spark)).path("archives")
+    folder = archive_dir or Workspace.scratch(spark).path("archives")
     write_pages(read_corpus(spark, data_dir, "pages"), folder)
     return read_archived_pages(spark, folder)
 

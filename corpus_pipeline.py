@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks.functions import with_columns
 from gaugeworks.llm.boilerplate import drop_boilerplate
+from gaugeworks.llm.cli import main
 from gaugeworks.llm.corpus import packed, read_corpus, staged, unpacked
 from gaugeworks.llm.decontamination import drop_contaminated
 from gaugeworks.llm.jobs import piece_model, toxicity_model
 from gaugeworks.llm.simhash import drop_near_duplicates
 from gaugeworks.llm.toxicity import drop_toxic
+from gaugeworks.workspace import drop_results, short_lived_results
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,6 +58,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each one's result is written as Parquet to the shared folder and read again."""
     docs = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+    with short_lived_results(keep_last=True) as results:
+        for _, stage in STAGES:
+            docs = staged(stage(spark, docs, sf_dir))
+            drop_results(results, keep=1)
     return docs
+
+
+if __name__ == "__main__":
+    main([run])

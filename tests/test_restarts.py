@@ -93,7 +93,7 @@ def test_a_stop_after_any_stored_change_loses_and_repeats_nothing(side_by_side,
             try:
                 JOBS[name](spark, data.path, workspace)
                 break
-            except StreamingQueryException as after_next_change:
+            except (StreamingQueryException, RuntimeError) as after_next_change:
                 assert "stopped for the test" in str(after_next_change)
         assert_matches_sql(JOBS[name], JOBS[name](spark, data.path, workspace), data.path)
 

@@ -104,7 +104,8 @@ def _escaped_prices(grams: DataFrame, trie: ContextTrie) -> DataFrame:
         escapes=_escapes(f"symbols - lag(symbols, 1, 0) {longer}"),
     )
     step = f"""CASE WHEN count > 0 THEN log10(count / (open_total + escapes))
-        ELSE if(escapes > 0, log10(escapes / (open_total + escapes)), 0) - if(depth = 0, log10({_ALPHABET} - symbols), 0)
+        ELSE if(escapes > 0, log10(escapes / (open_total + escapes)), 0)
+            - if(depth = 0, log10({_ALPHABET} - symbols), 0)
         END"""
     return steps.where("NOT is_coded").groupBy("gram").agg(*exprs(f"sum({step}) AS price"))
 

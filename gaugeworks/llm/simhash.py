@@ -92,8 +92,8 @@ def close_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sides = zip(batch["ones"], batch["others"])
-            links = [_tile_links(ones.values.to_numpy(), others.values.to_numpy(), max_distance) for ones, others in sides]
+            ones, others = ((side.values.to_numpy() for side in column) for column in batch.columns)
+            links = list(map(_tile_links, ones, others, repeat(max_distance)))
             yield pa.record_batch(list(np.hstack(links)), names=["one", "other"])
 
     return tiles.where("size > 1").select("ones", "others").mapInArrow(verify, "one BIGINT, other BIGINT")

@@ -73,7 +73,8 @@ def pruned_jaccard(one: str, other: str, threshold: float = 0.0) -> str:
     Sets whose lengths alone rule out `threshold` are not compared and get 0.
     """
     shorter, longer = (f"{bound_of}(size({one}), size({other}))" for bound_of in ("least", "greatest"))
-    exact = bound("common", f"size(array_intersect({one}, {other}))", f"common / (size({one}) + size({other}) - common)")
+    common = f"size(array_intersect({one}, {other}))"
+    exact = bound("common", common, f"common / (size({one}) + size({other}) - common)")
     return f"CASE WHEN {longer} = 0 THEN 1D WHEN {shorter} / {longer} < {threshold}D THEN 0D ELSE {exact} END"
 
 

@@ -32,7 +32,8 @@ def test_signatures_are_chains_of_content_words_after_anchors(spark):
 
 
 def test_likeness_is_exact_unless_the_lengths_rule_the_threshold_out(spark):
-    pairs = spark.createDataFrame([([1, 2, 3], [2, 3, 4]), ([-1], [-1, 2, 3, 4]), ([], [])], "a ARRAY<LONG>, b ARRAY<LONG>")
+    sets = [([1, 2, 3], [2, 3, 4]), ([-1], [-1, 2, 3, 4]), ([], [])]
+    pairs = spark.createDataFrame(sets, "a ARRAY<LONG>, b ARRAY<LONG>")
     assert set(bag(pairs, pruned_jaccard("a", "b"), pruned_jaccard("a", "b", 0.5))) == {(0.5, 0.5), (0.25, 0), (1, 1)}
     assert {("f" * 16,), ("",)} < set(bag(pairs, as_fingerprint("a")))
 

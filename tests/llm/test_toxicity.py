@@ -17,7 +17,8 @@ def train(spark, examples, **options):
 
 def test_held_out_documents_are_classified_well(spark, sample_data):
     folder = str(sample_data / "sf0.1")
-    scored = toxicity_scores(spark, folder).where("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    scored = toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id")
     cells = bag(scored, "toxic", "predicted")
     assert (cells[0, 0] + cells[1, 1]) / cells.total() > 0.95
     assert cells[1, 1] / (cells[1, 1] + cells[0, 1]) > 0.9
@@ -26,7 +27,8 @@ def test_held_out_documents_are_classified_well(spark, sample_data):
 def test_the_penalty_clears_neutral_mentions_and_keeps_insults(spark):
     # The labels are biased: one group is only ever mentioned in texts marked toxic.
     examples = [(f"A muslim {'idiot' if n % 2 else 'person'} came. {prose(5, n)}", 1) for n in range(40)]
-    examples += [(f"A {group} person came. {prose(5, group + str(n))}", 0) for n in range(60) for group in ("hindu", "tall")]
+    for group in ("hindu", "tall"):
+        examples += [(f"A {group} person came. {prose(5, group + str(n))}", 0) for n in range(60)]
     neutral, insult = "My neighbour is Muslim.", "What an idiot."
     assert train(spark, examples, fairness=0).score(neutral) > 0.8
     fair = train(spark, examples)

@@ -86,7 +86,7 @@ def _spanning_forest(
 
 
 def _likely_pairs(ones: list[Series], others: list[Series], min_correlation: float, min_shared: int) -> np.ndarray:
-    """A matrix of `ones` by `others` that is true for every correlated pair, and for those left in doubt by rounding."""
+    """A matrix of `ones` by `others` that is true for every correlated pair and for those left in doubt."""
     sides = [_flat([(ticks, values - values.mean()) for ticks, values in side]) for side in (ones, others)]
     common = np.intersect1d(sides[0][1], sides[1][1])
     sums = np.zeros((6, len(ones), len(others)))

@@ -83,8 +83,8 @@ def _fit_shards(shards: DataFrame, states: DataFrame, keys: list[str], fit: Grou
         # Only groups that are too large for one task have a state here, a few hundred bytes each.
         while count := (open_states := states.where("NOT done")).count():
             unfinished = shards.join(F.broadcast(open_states) if count <= _MAX_BROADCAST_STATES else open_states, keys)
-            advanced = unfinished.mapInArrow(summarise, summary_schema).groupBy(keys).applyInArrow(advance, state_schema)
-            states = materialize(advanced.union(states.where("done")))
+            summaries = unfinished.mapInArrow(summarise, summary_schema).groupBy(keys)
+            states = materialize(summaries.applyInArrow(advance, state_schema).union(states.where("done")))
             drop_results(results, keep=1)
     return states
 

@@ -78,7 +78,8 @@ def _periods(downloads: DataFrame, open_periods: DataFrame) -> DataFrame:
 
 def _lines(downloads: DataFrame, payload: str, count: str) -> DataFrame:
     # Latin-1 maps every byte to one character and back.
-    lines = downloads.selectExpr(*_DOWNLOAD, rf"explode(split(decode({payload}, 'ISO-8859-1') || '\n', '\r?\n')) AS line")
+    text = f"decode({payload}, 'ISO-8859-1')"
+    lines = downloads.selectExpr(*_DOWNLOAD, rf"explode(split({text} || '\n', '\r?\n')) AS line")
     line_hex = "lower(hex(encode(line, 'ISO-8859-1'))) AS line_hex"
     return lines.where("line != ''").selectExpr(*_DOWNLOAD, line_hex, f"1L AS {count}")
 

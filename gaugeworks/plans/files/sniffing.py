@@ -30,7 +30,7 @@ def sniffed(downloads: DataFrame) -> DataFrame:
     decoded = "nvl(try_validate_utf8(string(payload)), decode(payload, 'ISO-8859-1'))"
     parsers = " ".join(f"WHEN {quoted(mark)} THEN {csv_rows('text', mark, skip_spaces=True)}" for mark in DELIMITERS)
     steps = {
-        "text": rf"if({SUCCEEDED}, regexp_replace({decoded}, '^﻿', ''), NULL)",
+        "text": f"if({SUCCEEDED}, regexp_replace({decoded}, '^\N{BYTE ORDER MARK}', ''), NULL)",
         "delimiter": _delimiter(),
         "rows": rf"filter(CASE delimiter {parsers} END, row -> size(row) > 1 OR row[0] RLIKE '\\S')",
         "comments": _comment_rows(),

@@ -118,7 +118,8 @@ def busy_runs(samples: DataFrame, margin: float = 1e-6) -> DataFrame:
         .where("cpu_seconds IS NOT NULL")
     )
     means = minutes.groupBy(*CONTAINER).agg(*exprs("avg(cpu_seconds) AS mean"))
-    busy = salted_join(minutes, means, CONTAINER, f"minute div {DAY // MINUTE}").where(f"cpu_seconds - mean > {margin}D")
+    compared = salted_join(minutes, means, CONTAINER, f"minute div {DAY // MINUTE}")
+    busy = compared.where(f"cpu_seconds - mean > {margin}D")
     runs = consecutive_runs(busy, CONTAINER, "minute", {"cpu_seconds": "sum", "peak_rss_bytes": "max"})
     start, end = from_micros(f"span_start * {MINUTE}"), from_micros(f"(span_end + 1) * {MINUTE}")
     return runs.selectExpr(*CONTAINER, f"{start} AS start_ts", f"{end} AS end_ts", "cpu_seconds", "peak_rss_bytes")

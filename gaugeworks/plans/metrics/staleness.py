@@ -17,7 +17,8 @@ def staleness_markers(samples: DataFrame, interval: int = 5 * SECOND) -> DataFra
     It is a 'missed_scrape' if the host's next scrape, or without one the end of the table, is one and a half intervals
     or more away. It has 'vanished' if that scrape came in time without the series. Values play no part.
     """
-    minutes = materialize(by_minute(samples).selectExpr(*SERIES, "minute", "points.at AS times", "points[0].at AS opens"))
+    minutes = by_minute(samples).selectExpr(*SERIES, "minute", "points.at AS times", "points[0].at AS opens")
+    minutes = materialize(minutes)
     scrapes = materialize(minutes.selectExpr("host", "minute", "explode(times) AS at").distinct())
     table_end = scrapes.selectExpr("nvl(max(at), 0)").first()[0]
     # In descending order, the previous row is the next in time.
@@ -27,7 +28,8 @@ def staleness_markers(samples: DataFrame, interval: int = 5 * SECOND) -> DataFra
         .agg(*exprs("map_from_entries(collect_list(struct(at, previous_at))) AS scrape_after"))
     )
     linked = with_previous(minutes, SERIES, ["-minute"], ["opens"])
-    points = lookup_join(linked, next_scrapes, ["host", "minute"], "cgroup").selectExpr("*", "posexplode(times) AS (i, at)")
+    linked = lookup_join(linked, next_scrapes, ["host", "minute"], "cgroup")
+    points = linked.selectExpr("*", "posexplode(times) AS (i, at)")
     points = with_columns(points, next_scrape="scrape_after[at]", returns_at="nvl(get(times, i + 1), previous_opens)")
     points = with_columns(points, is_missed=f"nvl(next_scrape, {table_end}L) - at >= {interval * 3 // 2}")
     return points.where("is_missed OR NOT returns_at <=> next_scrape").selectExpr(

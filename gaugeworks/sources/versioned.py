@@ -79,11 +79,12 @@ class VersionedTable:
         return self._rows(current, list(current.folders))
 
     def read_partitions_of(self, rows: DataFrame, matching: Sequence[str] = ()) -> DataFrame:
-        """The current rows of just the partitions that `rows` belong in, and with their values in the `matching` keys."""
+        """The current rows of the partitions that `rows` belong in, and with their values in the `matching` keys."""
         current = self._current()
         names = list(current.folders)
         if self._partition and names:
-            names = [name for (name,) in rows.selectExpr(self._partition).distinct().collect() if name in current.folders]
+            touched = rows.selectExpr(self._partition).distinct().collect()
+            names = [name for (name,) in touched if name in current.folders]
         wanted = materialize(rows.select(*matching).distinct()) if matching and names else None
         return self._rows(current, names, wanted)
 
@@ -169,7 +170,9 @@ class VersionedTable:
 
     def _rows(self, version: _Version, partitions: list[str], wanted: DataFrame | None = None) -> DataFrame:
         folders = [folder for partition in partitions for folder in version.folders[partition]]
-        rows = self._files(folders) if wanted is None else self._files(folders).join(wanted, wanted.columns, "left_semi")
+        rows = self._files(folders)
+        if wanted is not None:
+            rows = rows.join(wanted, wanted.columns, "left_semi")
         if version.keys:
             rows = (_newest(rows, version.keys) if len(folders) > len(partitions) else rows).where("_withdrawn IS NULL")
         return rows.select(self._schema.names)

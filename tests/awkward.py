@@ -120,6 +120,7 @@ def _sensor_value(rng):
 
 
 def _messages(rng):
+    other_values = [None, "{}", "a\r\nb", "\ufeffé"]
     for topic, partition_id, count in [("sensores", 0, 500), ("sensores", 2**40, 100), ("_Odd/topic é", 0, 200)]:
         offset = 2**32 - 50
         for _ in range(count):
@@ -131,7 +132,7 @@ def _messages(rng):
                 "appended_at": at(rng.randrange(50)),
                 "home_id": rng.choice([1, 1, 1, 2, -3, None]),
                 "msg_key": None if topic == "sensores" else rng.choice(TEXTS + ["hot"] * 12),
-                "msg_value": _sensor_value(rng) if topic == "sensores" else rng.choice([None, "{}", "a\r\nb", "\ufeffé"]),
+                "msg_value": _sensor_value(rng) if topic == "sensores" else rng.choice(other_values),
             }
             yield from [message] * rng.choice([1] * 9 + [3])
 

@@ -48,7 +48,8 @@ def test_one_late_sample_writes_only_the_rows_it_changes(spark, data, workspace,
 
 def test_a_load_of_one_user_writes_one_row(spark, data, workspace):
     data.add("shop_users", [{"user_id": user_id, "batch_no": 1} for user_id in range(500)])
-    assert rows_written_for(spark, "user_table_upsert", data, workspace, "shop_users", {"user_id": 7, "batch_no": 2}) == 1
+    changed = {"user_id": 7, "batch_no": 2}
+    assert rows_written_for(spark, "user_table_upsert", data, workspace, "shop_users", changed) == 1
 
 
 def test_seen_messages_are_remembered_as_one_range_per_gap(spark, data, workspace):

@@ -35,7 +35,7 @@ def series(metric, name, values, **labels):
 def readings(*rows):
     """Readings of one home from pairs of seconds and measures."""
     return [
-        {"reading_id": number, "home_id": 1, "ts": None if seconds is None else at(seconds), "landed_at": at(0), **values}
+        {"reading_id": number, "home_id": 1, "ts": None if seconds is None else at(seconds), **values}
         for number, (seconds, values) in enumerate(rows)
     ]
 
@@ -101,7 +101,8 @@ def test_a_reset_is_a_strict_drop_of_any_series(run):
 
 
 def test_a_rollup_weighs_readings_and_not_hours(run):
-    rows = readings(*((seconds, {"temperature_salon": t}) for seconds, t in [(0, 10), (1, 20), (3600, 60), (3601, INF)]))
+    temperatures = {0: 10, 1: 20, 3600: 60, 3601: INF}
+    rows = readings(*((seconds, {"temperature_salon": value}) for seconds, value in temperatures.items()))
     rollup = run("climate_rollup", sensor_readings=rows).where("room = 'salon' AND home_id IS NULL")
     assert tuples(rollup, "grain", "period_start", "readings", "avg_temp", "max_temp") == [
         ("day", datetime(2025, 3, 9), 4, 30, 60),
@@ -144,7 +145,8 @@ def test_equal_air_peaks_go_by_date_then_time_then_room(run):
 
 
 def test_an_outage_is_strictly_over_an_hour_without_any_finite_value(run):
-    rows = readings((0, {"air_salon": 1}), (3600, {"humidity_salon": 0}), (5000, {"air_salon": NAN}), (7200.5, {"air_salon": 1}))
+    heard, broken = {"air_salon": 1}, {"air_salon": NAN}
+    rows = readings((0, heard), (3600, {"humidity_salon": 0}), (5000, broken), (7200.5, heard))
     assert tuples(run("sensor_outages", sensor_readings=rows)) == [(1, "salon", at(3600), at(7200.5), 3600.5)]
 
 
@@ -164,7 +166,8 @@ def test_reconciling_counts_resent_files_again_but_not_redeliveries(run):
 
 def test_message_counts_are_in_bytes_and_list_a_silent_topic(run):
     messages = [message(0, "é", msg_key="")] * 2 + [message(1)]
-    assert tuples(run("message_count", topic_messages=messages)) == [("sensores", 3, 2, 1, 2), ("test_topic", 0, 0, 0, 0)]
+    counts = run("message_count", topic_messages=messages)
+    assert tuples(counts) == [("sensores", 3, 2, 1, 2), ("test_topic", 0, 0, 0, 0)]
 
 
 def test_the_census_takes_the_last_value_of_a_top_level_name(run):

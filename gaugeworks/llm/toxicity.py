@@ -9,7 +9,6 @@ Classification through Robustness", 2019).
 
 import math
 import re
-from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 

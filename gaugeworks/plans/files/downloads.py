@@ -8,7 +8,7 @@ from gaugeworks.functions import with_columns
 from gaugeworks.functions.text import line_count
 from gaugeworks.operators.ordered import with_previous
 from gaugeworks.registry import job
-from gaugeworks.sources.files import read_files, subfolder, write_files
+from gaugeworks.sources.files import read_files, subfolder
 from gaugeworks.sources.inputs import read_table
 from gaugeworks.sources.versioned import VersionedTable
 from gaugeworks.sources.web import RecordedService, Service

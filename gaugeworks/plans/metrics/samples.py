@@ -5,14 +5,19 @@ row may be stored more than once.
 """
 
 from collections.abc import Sequence
+from contextlib import suppress
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugeworks.functions import exprs, quoted, with_columns
 from gaugeworks.functions.numbers import ceil_div, floor_div, is_finite
-from gaugeworks.functions.times import EPOCH, MINUTE, to_micros
+from gaugeworks.functions.times import EPOCH, MINUTE, time_literal, to_micros
+from gaugeworks.operators.ordered import with_previous
 from gaugeworks.sources.inputs import read_table
+from gaugeworks.workspace import materialize
 
 # The metric names of the CPU counter, in seconds, and of the resident memory gauge, in bytes.
 CPU_METRIC = "container_cpu_usage_seconds_total"
@@ -28,8 +33,20 @@ def read_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_span(samples: DataFrame) -> tuple[datetime, datetime]:
-    """The least and the greatest time in the table."""
-    first, last = samples.selectExpr("min(ts)", "max(ts)").first()
+    """The least and the greatest time in the table.
+
+    Of a table in many files, the first and the last by name are read first. Parquet's statistics then
+    rule out every row group that lies between their times, which for a table written in order is all.
+    """
+    times, files = samples.select("ts"), sorted(samples.inputFiles())
+    if len(files) > 2:
+        # Rows that do not come straight from their files have no `_metadata` and are simply scanned.
+        with suppress(AnalysisException):
+            outer = samples.where(F.col("_metadata.file_path").isin(files[0], files[-1]))
+            low, high = outer.selectExpr("min(ts)", "max(ts)").first()
+            if low is not None:
+                times = times.where(f"ts <= {time_literal(low)} OR ts >= {time_literal(high)}")
+    first, last = times.selectExpr("min(ts)", "max(ts)").first()
     return first or EPOCH, last or EPOCH
 
 
@@ -85,13 +102,18 @@ def counter_minutes(minutes: DataFrame) -> DataFrame:
     return with_columns(minutes, opening="points[0]", closing="element_at(points, -1)", drops=f"array_compact({steps})")
 
 
-def link_minutes(minutes: DataFrame, *within: str) -> DataFrame:
+def link_minutes(minutes: DataFrame, within: str | None = None) -> DataFrame:
     """To `counter_minutes` add `before`, the series' last earlier point, and any drop since then.
 
-    The window walks one row per minute of a series, or of each part of it that `within` tells apart.
+    A series is followed `within` each of the short periods that this column tells apart, or else
+    through its whole history, which is then cut into slices.
     """
-    window = f"PARTITION BY {', '.join((*SERIES, *within))} ORDER BY minute"
-    linked = with_columns(minutes, before=f"lag(closing) OVER ({window})")
+    if within:
+        window = f"PARTITION BY {', '.join(SERIES)}, {within} ORDER BY minute"
+        linked = with_columns(minutes, before=f"lag(closing) OVER ({window})")
+    else:
+        linked = with_previous(materialize(minutes), SERIES, ["minute"], ["closing"])
+        linked = linked.withColumnRenamed("previous_closing", "before")
     with_first = f"array_prepend(drops, {_drop('before', 'opening')})"
     return with_columns(linked, drops=f"if(opening.value < before.value, {with_first}, drops)")
 

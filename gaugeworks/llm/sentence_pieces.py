@@ -8,8 +8,7 @@ read off backwards (Berglund and van der Merwe, "Formalizing BPE Tokenization",
 
 import math
 import re
-from array import array
-from collections.abc import Iterator
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -24,7 +23,12 @@ from gaugeworks.llm.vocabularies import read_vocabulary
 
 # How pieces spell a space.
 _SPACE = "▁"
-_CACHED_WORDS, _CACHED_PAIRS, _MAX_CACHED_CHARS = 300_000, 300_000, 48
+_ENCODED_AT_ONCE = 6 * 2**20
+# The last few, longest words of a slice are finished one by one, where array operations no longer pay.
+_FEWEST_SIDE_BY_SIDE = 16
+# A pair of ids is one number in this base, a prime beyond any vocabulary.
+_PAIR_BASE = 16_777_259
+_CACHED_PAIRS = 500_000
 
 # While decoding, a control id stands as a byte that is never part of a character, since it ends a run of byte pieces.
 _CONTROL_BYTE, _INVALID_BYTE = b"\xff", b"\xfe"
@@ -32,22 +36,28 @@ _CONTROL_MARK, _INVALID_MARKS = "\udcff", re.compile("[\udc80-\udcfe]")
 
 
 class SentencePieceModel:
-    """A BPE model with byte fallback that leaves text unnormalised, as large language models use; others are refused."""
+    """A BPE model with byte fallback that leaves text unnormalised, as language models use. Others are refused."""
 
     def __init__(self, spark: SparkSession, model_file: str):
         model = sentencepiece_model_pb2.ModelProto.FromString(read_vocabulary(spark, model_file))
         trainer, normaliser, kind = model.trainer_spec, model.normalizer_spec, model.SentencePiece
-        pieces = {p.piece: (number, p.score) for number, p in enumerate(model.pieces) if p.type == kind.NORMAL}
+        spellings = [piece.piece.replace(_SPACE, " ") for piece in model.pieces]
+        pieces = {
+            spellings[number]: (number, piece.score)
+            for number, piece in enumerate(model.pieces)
+            if piece.type == kind.NORMAL
+        }
         if (
-            (trainer.model_type, trainer.byte_fallback, trainer.treat_whitespace_as_suffix) != (trainer.BPE, True, False)
+            not (trainer.model_type == trainer.BPE and trainer.byte_fallback)
+            or trainer.treat_whitespace_as_suffix
             or normaliser.precompiled_charsmap
             or normaliser.remove_extra_whitespaces
             or any(piece.type in (kind.USER_DEFINED, kind.UNUSED) for piece in model.pieces)
-            or any(_SPACE in piece.lstrip(_SPACE) or not pieces.keys() >= set(piece) for piece in pieces)
+            or not pieces.keys() >= set("".join(pieces))
         ):
-            raise ValueError(f"{model_file} is not an unnormalised, word-by-word BPE model with byte fallback.")
+            raise ValueError(f"{model_file} is not an unnormalised BPE model with byte fallback.")
 
-        byte_ids, surfaces = {}, []
+        byte_ids, surfaces = [0] * 256, []
         for number, piece in enumerate(model.pieces):
             if piece.type == kind.BYTE:
                 byte_ids[byte := int(piece.piece[1:-1], 16)] = number
@@ -55,9 +65,8 @@ class SentencePieceModel:
             elif piece.type == kind.CONTROL:
                 surfaces.append(_CONTROL_BYTE)
             else:
-                text = trainer.unk_surface if piece.type == kind.UNKNOWN else piece.piece.replace(_SPACE, " ")
-                surfaces.append(text.encode())
-        prefix = _SPACE * normaliser.add_dummy_prefix
+                surfaces.append((trainer.unk_surface if piece.type == kind.UNKNOWN else spellings[number]).encode())
+        prefix = " " * normaliser.add_dummy_prefix
         spaced_ids = {number for piece, (number, _) in pieces.items() if prefix and piece.startswith(prefix)}
         self._begin_id, self._end_id = trainer.bos_id, trainer.eos_id
         self._encoder = per_worker(spark, _Encoder, pieces, byte_ids, prefix)
@@ -65,14 +74,13 @@ class SentencePieceModel:
 
     def encode(self, docs: DataFrame, add_begin: bool = False, add_end: bool = False) -> DataFrame:
         """Add the `ids` of each whole text. A null or empty text has only the begin and end ids that were asked for."""
-        encoder = self._encoder
-        begin, end = (array("i", ids).tobytes() for ids in ([self._begin_id] * add_begin, [self._end_id] * add_end))
+        encoder, begin, end = self._encoder, [self._begin_id] * add_begin, [self._end_id] * add_end
 
         def encode(texts: list[bytes]) -> pa.Array:
-            encoded = [begin + encoder().encode(text.decode(errors="replace")) + end for text in texts]
-            return list_array(np.frombuffer(b"".join(encoded), np.int32), offsets_of(map(len, encoded)) // 4)
+            framed = [np.concatenate((begin, ids, end), dtype=np.int32, casting="unsafe") for ids in encoder()(texts)]
+            return list_array(np.concatenate(framed), offsets_of(map(len, framed)))
 
-        return docs.withColumn("ids", map_texts(encode, "ARRAY<INT>"))
+        return docs.withColumn("ids", map_texts(encode, "ARRAY<INT>", size=_ENCODED_AT_ONCE))
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Add the text `decoded` from each row's `ids`.
@@ -88,57 +96,97 @@ class SentencePieceModel:
         return rows.withColumn("decoded", F.arrow_udf(decode, "STRING").asNondeterministic()("ids"))
 
 
-class _Encoder(BoundedCache):
-    """A worker's encoder: a cache from words to their ids as packed 32-bit integers, which fills itself."""
+class _Encoder:
+    """A worker's encoder. It works on UTF-8 bytes and fills the tables of a slice's distinct words side by side."""
 
-    def __init__(self, pieces: dict[str, tuple[int, float]], byte_ids: dict[int, int], prefix: str):
-        super().__init__(_CACHED_WORDS)
-        self._byte_ids, self._prefix = byte_ids, prefix
-        self._scores = {piece: score for piece, (_, score) in pieces.items()}
-        self._compatible = BoundedCache(_CACHED_PAIRS)
+    def __init__(self, pieces: dict[str, tuple[int, float]], byte_ids: list[int], prefix: str):
+        self._byte_ids, self._prefix = np.array(byte_ids), prefix
+        self._compatible = _Compatibility(pieces)
         self._automaton = ahocorasick.Automaton()
+        self._lengths = np.ones(max(*byte_ids, *(number for number, _ in pieces.values())) + 1, np.int64)
+        # A word ends between two characters whose facing bytes no piece has side by side.
+        self._joins = np.zeros((256, 256), np.bool_)
+        self._joins[:, 0x80:0xC0] = True
         for piece, (number, _) in pieces.items():
-            self._automaton.add_word(piece, (number, len(piece), piece))
+            spelling = piece.encode()
+            self._automaton.add_word(spelling.decode("latin-1"), number)
+            self._lengths[number] = len(spelling)
+            self._joins[list(spelling[:-1]), list(spelling[1:])] = True
         self._automaton.make_automaton()
-        # No piece reaches over the start of a word or over a character that the vocabulary lacks.
-        letters = re.escape("".join(piece for piece in pieces if len(piece) == 1 and piece != _SPACE))
-        self._words = re.compile(f"{_SPACE}*+[{letters}]+|{_SPACE}+|.", re.DOTALL)
-
-    def encode(self, text: str) -> bytes:
-        """The packed ids of a text."""
-        words = self._words.findall(text and self._prefix + text.replace(" ", _SPACE))
-        return b"".join(map(self.__getitem__, words))
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self._word_ids(word) if word[0] in self._scores else [self._byte_ids[byte] for byte in word.encode()]
-        packed = array("i", ids).tobytes()
-        return self.remember(word, packed) if len(word) <= _MAX_CACHED_CHARS else packed
-
-    def _word_ids(self, word: str) -> list[int]:
-        # last[n] is the last piece of the first n characters.
-        last, compatible = [(-1, 0, "")], self._compatible
-        for index, match in self._automaton.iter(word):
-            if index + 1 == len(last):
-                before = last[-match[1]]
-                fits = compatible.get(pair := before[0] << 20 | match[0])
-                if fits or fits is None and compatible.remember(pair, self._stay_apart(before[2], match[2])):
-                    last.append(match)
-        ids, end = [], len(word)
-        while end:
-            number, length, _ = last[end]
-            ids.append(number)
-            end -= length
-        return ids[::-1]
-
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging the characters of both pieces, best score and then leftmost first, ends in just these two."""
-        parts = list(left + right)
+
+    def __call__(self, texts: list[bytes]) -> list[np.ndarray]:
+        """The ids of each text."""
+        spaced = (text.decode(errors="replace").replace(_SPACE, " ") for text in texts)
+        texts = [(text and self._prefix + text).encode() for text in spaced]
+        data, text_starts = np.frombuffer(b"".join(texts), np.uint8), offsets_of(map(len, texts))
+        is_cut = np.ones(len(data) + 1, np.bool_)
+        is_cut[1:-1] = ~self._joins[data[:-1], data[1:]]
+        is_cut[text_starts] = True
+        cuts = np.flatnonzero(is_cut)
+        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+        words = words.dictionary_encode()
+        ids = self._word_ids(words.dictionary.to_numpy(zero_copy_only=False).tolist()).take(words.indices)
+        return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_starts[1:-1])])
+
+    def _word_ids(self, words: list[bytes]) -> pa.ListArray:
+        """Read each word's pieces off the table, from its end back to the byte that stands before it."""
+        borders = offsets_of(len(word) + 1 for word in words)
+        last = self._last_pieces(_CONTROL_BYTE.join([b"", *words]), borders)
+        ends_piece, ends, stops = np.zeros(len(last), np.bool_), borders[1:] - 1, borders[:-1]
+        while len(ends):
+            ends_piece[ends] = True
+            ends = ends - self._lengths[last[ends]]
+            ends, stops = ends[ends > stops], stops[ends > stops]
+        chosen = np.flatnonzero(ends_piece)
+        return list_array(last[chosen].astype(np.int32), np.searchsorted(chosen, borders))
+
+    def _last_pieces(self, data: bytes, borders: np.ndarray) -> np.ndarray:
+        """For each byte, the last piece of its word up to there. Where no piece ends, that is the byte's own."""
+        found = np.fromiter(chain.from_iterable(self._automaton.iter(data.decode("latin-1"))), np.int32)
+        matches, counts = found[1::2], np.bincount(found[::2], minlength=len(data))
+        first_match, last = np.cumsum(counts) - counts, self._byte_ids[np.frombuffer(data, np.uint8)]
+        places, stops = borders[:-1] + 1, borders[1:]
+        while len(places) >= _FEWEST_SIDE_BY_SIDE:
+            open_places, attempt = places[counts[places] > 0], 0
+            while len(open_places):
+                pieces = last[open_places] = matches[first_match[open_places] + attempt]
+                pairs = last[open_places - self._lengths[pieces]] * _PAIR_BASE + pieces
+                open_places, attempt = open_places[~self._compatible.of_all(pairs)], attempt + 1
+            places, stops = places[places + 1 < stops] + 1, stops[places + 1 < stops]
+        for place in chain.from_iterable(map(range, places, stops)):
+            for piece in matches[first_match[place] : first_match[place] + counts[place]].tolist():
+                if self._compatible[int(last[place - self._lengths[piece]]) * _PAIR_BASE + piece]:
+                    last[place] = piece
+                    break
+        return last
+
+
+class _Compatibility(BoundedCache):
+    """For a pair of ids: whether merging their characters, best score and then leftmost first, ends in just these two.
+
+    Nothing merges with a byte piece, so after one the other piece only has to come together by itself.
+    """
+
+    def __init__(self, pieces: dict[str, tuple[int, float]]):
+        super().__init__(_CACHED_PAIRS)
+        self._scores = {piece: score for piece, (_, score) in pieces.items()}
+        self._spellings = {number: piece for piece, (number, _) in pieces.items()}
+
+    def of_all(self, pairs: np.ndarray) -> np.ndarray:
+        """The answer for each pair of an array."""
+        distinct = pa.array(pairs).dictionary_encode()
+        answers = np.fromiter(map(self.__getitem__, distinct.dictionary.to_numpy().tolist()), np.bool_)
+        return answers[distinct.indices.to_numpy()]
+
+    def __missing__(self, pair: int) -> bool:
+        wanted = [self._spellings[number] for number in divmod(pair, _PAIR_BASE) if number in self._spellings]
+        parts = list("".join(wanted))
         while scores := [self._scores.get(one + other, -math.inf) for one, other in zip(parts, parts[1:])]:
             if (best := max(scores)) == -math.inf:
                 break
             at = scores.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == ([left, right] if left else [right])
+        return self.remember(pair, parts == wanted)
 
 
 class _Decoder:

@@ -19,21 +19,23 @@ def utf8(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string").cast("binary"), F.lit(b""))
 
 
-def slices(texts: pa.Array) -> Iterator[list[bytes]]:
-    """The texts in order, in lists of about `SLICE_BYTES`. A text is never cut."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[list[bytes]]:
+    """The texts in order, in lists of about `size` bytes. A text is never cut."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    cuts = [0, *(np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1), len(texts)]
+    cuts = [0, *(np.flatnonzero(np.diff(ends // size)) + 1), len(texts)]
     for start, end in zip(cuts, cuts[1:]):
         if start < end:
             yield texts[start:end].to_pylist()
 
 
-def map_texts(compute: Callable[[list[bytes]], pa.Array], result_type: str, column: str = "text") -> Column:
+def map_texts(
+    compute: Callable[[list[bytes]], pa.Array], result_type: str, column: str = "text", size: int = SLICE_BYTES
+) -> Column:
     """The column that `compute` gives when it is handed the UTF-8 texts slice by slice."""
 
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield from map(compute, slices(texts))
+            yield from map(compute, slices(texts, size))
 
     # The mark only keeps the optimizer from copying the call into every filter and field access.
     return F.arrow_udf(over_texts, result_type).asNondeterministic()(utf8(column))

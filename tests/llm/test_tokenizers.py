@@ -75,6 +75,7 @@ def test_empty_tables_and_further_columns(spark):
 
     assert both(frame(spark, [])).collect() == []
     assert keeps_clashing_columns(both(frame(spark, [(1, "text")])))
+    assert bag(both(frame(spark, [(1, None)])), "n_tokens", "size(ids)", "decoded") == {(0, 0, ""): 1}
 
 
 def test_a_full_cache_keeps_its_older_half():

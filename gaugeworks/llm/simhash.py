@@ -74,14 +74,44 @@ def block_masks(count: int, max_distance: int) -> list[int]:
 
 
 def close_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
-    """Links (`one`, `other`) that connect the distinct values of `fingerprint` just as all close pairs would."""
+    """Links (`one`, `other`) that connect the distinct values of `fingerprint` just as all close pairs would.
+
+    A crowded block is first linked within its chunks. That joins most of a crowd of near copies into one group, and
+    only the fingerprints outside the block's largest group then have to meet the other chunks.
+    """
     masks = ", ".join(f"{mask}L" for mask in block_masks(fingerprints.count(), max_distance))
     members = fingerprints.selectExpr("fingerprint", f"explode(array({masks})) AS mask")
     members = members.selectExpr("fingerprint", "xxhash64(mask, fingerprint & mask) AS block")
-    sizes = members.groupBy("block").agg(*exprs(f"int(ceil(count(*) / {CHUNK_FINGERPRINTS})) AS chunks"))
-    members = lookup_join(members, staged(sizes.where("chunks > 1")), ["block"], "fingerprint", "left")
-    members = with_columns(members, chunk="pmod(hash(fingerprint), nvl(chunks, 1))")
-    meetings = members.withColumn("partner", F.expr("explode(sequence(0, nvl(chunks, 1) - 1))"))
+    crowded = staged(members.groupBy("block").agg(*exprs(f"{_chunks('count(*)')} AS chunks")).where("chunks > 1"))
+    members = lookup_join(members, crowded, ["block"], "fingerprint", "left")
+    own_chunk = "pmod(hash(block, fingerprint), nvl(chunks, 1))"
+    links = _verified(with_columns(members, chunk=own_chunk, partner=own_chunk), max_distance)
+    if crowded.isEmpty():
+        return links
+    roots = connected_components(links).toDF("fingerprint", "root")
+    grouped = members.where("chunks > 1").join(roots, "fingerprint", "left")
+    grouped = staged(grouped.selectExpr("block", "fingerprint", "nvl(root, fingerprint) AS root"))
+    return _verified(_outsider_meetings(grouped), max_distance).union(roots)
+
+
+def _chunks(count: str) -> str:
+    return f"int(ceil(({count}) / {CHUNK_FINGERPRINTS}))"
+
+
+def _outsider_meetings(members: DataFrame) -> DataFrame:
+    """Cut blocks into `outer` chunks, which meet all, and `inner` ones of the largest group, which meet only those."""
+    group_sizes = members.groupBy("block", "root").count()
+    shapes = group_sizes.groupBy("block").agg(
+        *exprs("max(struct(count, root)).root AS largest"),
+        *exprs(f"{_chunks('max(count)')} AS inner", f"{_chunks('sum(count) - max(count)')} AS outer"),
+    )
+    members = lookup_join(members, staged(shapes.where("outer > 0")), ["block"], "fingerprint")
+    chunk = "if(root = largest, outer + pmod(hash(fingerprint), inner), pmod(hash(fingerprint), outer))"
+    return with_columns(members, chunk=chunk, partner="explode(sequence(0, outer + if(root = largest, 0, inner) - 1))")
+
+
+def _verified(meetings: DataFrame, max_distance: int) -> DataFrame:
+    """Join the fingerprints on their block, each `chunk` with its `partner`, and keep links between close ones."""
     tiles = meetings.groupBy("block", F.least("chunk", "partner"), F.greatest("chunk", "partner")).agg(
         *exprs(
             "collect_list(if(chunk <= partner, fingerprint, NULL)) AS ones",

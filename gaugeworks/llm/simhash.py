@@ -131,7 +131,8 @@ def _verified(meetings: DataFrame, max_distance: int) -> DataFrame:
 
 def _tile_links(ones: np.ndarray, others: np.ndarray, max_distance: int) -> np.ndarray:
     """At most one link per fingerprint, however many pairs of the tile are close."""
-    distances = np.bitwise_count(ones[:, None] ^ others)
+    # For a signed number NumPy would count the bits of its absolute value.
+    distances = np.bitwise_count((ones[:, None] ^ others).view(np.uint64))
     left, right = np.nonzero((distances <= max_distance) & (distances > 0))
     if not len(left):
         return np.empty((2, 0), np.int64)

@@ -56,6 +56,12 @@ def test_a_crowded_block_is_tiled_without_losing_links_or_listing_pairs(spark, m
     assert classes_of(values, values, lambda *pair: frozenset(pair) in linked) == classes_of(values, values, is_close)
 
 
+def test_the_sign_bit_counts_like_any_other(spark):
+    values = [0, -1, 2**63 - 8, 15 - 2**63]
+    links = close_links(spark.createDataFrame(zip(values), "fingerprint BIGINT"), 4).collect()
+    assert {frozenset(link) for link in links} == {frozenset((-1, 2**63 - 8))}
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     rows = [*odd_rows(), (20, prose(9, 20)), (20, prose(9, 20)), (None, "no id"), (None, "NO  ID")]
     kept = drop_near_duplicates(frame(spark, rows))

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Lets loops and restarted streams reuse generated code that the JVM has already optimized.
     "spark.sql.codegen.cache.maxEntries": "2000",

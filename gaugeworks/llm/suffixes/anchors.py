@@ -22,6 +22,7 @@ RANGE_KEY = np.dtype("S24")
 
 _WINDOWS_PER_BLOCK = 2**16
 _PLACE_MASK = np.uint64(2**17 - 1)
+_ZSTD_LEVEL = 3
 
 
 @dataclass(frozen=True)
@@ -40,23 +41,31 @@ class Layout:
         """The room on either side of the lead: `reach`, rounded up to whole eight-byte words."""
         return -(-self.reach // 8) * 8
 
+    @property
+    def width(self) -> int:
+        """The size of a padded context."""
+        return LEAD_BYTES + 2 * self.margin
+
     @property
     def dtype(self) -> np.dtype:
-        """A suffix at `position` of its text. `context` is its lead with `before` and `after` bytes, padded by zeros."""
-        context = ("context", np.uint8, (LEAD_BYTES + 2 * self.margin,))
+        """A suffix at `position` of its text. `context` is its lead with `before` and `after` bytes, zero-padded."""
+        context = ("context", np.uint8, (self.width,))
         owner = [("doc_id", np.int64), ("variant", np.int64)]
         return np.dtype([context, *owner, ("position", np.int32), ("before", np.int16), ("after", np.int16)])
 
+    def in_context(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """For each suffix, which bytes of its context are text and not padding."""
+        offsets = np.arange(-self.margin, self.width - self.margin, dtype=np.int16)
+        return (offsets >= -before[:, None]) & (offsets < LEAD_BYTES + after[:, None])
+
 
 def anchored_suffixes(
     texts: Sequence[bytes], doc_ids: np.ndarray, variants: np.ndarray, layout: Layout
 ) -> Iterator[np.ndarray]:
     """The suffixes that start at anchors, block by block. Every window of every text belongs to exactly one."""
-    margin, width = layout.margin, LEAD_BYTES + 2 * layout.margin
+    margin, width = layout.margin, layout.width
     padded = np.frombuffer(b"".join((bytes(margin), *texts, bytes(width))), np.uint8)
     offsets = offsets_of(map(len, texts))
-    extents, columns = np.arange(layout.reach + 1)[:, None], np.arange(width)
-    keep_before, keep_after = columns >= margin - extents, columns < margin + LEAD_BYTES + extents
     windows = offsets[-1] - layout.length + 1
     for begin in range(0, windows, _WINDOWS_PER_BLOCK):
         end = min(begin + _WINDOWS_PER_BLOCK, windows)
@@ -70,11 +79,12 @@ def anchored_suffixes(
         first, last, text = (column[first <= last] for column in (first, last, text))
 
         at = anchors[first - begin]
-        before, after = at - first, last + layout.reach - at
         suffixes = np.empty(len(at), layout.dtype)
-        suffixes["context"] = sliding_window_view(padded, width)[at] * (keep_before[before] & keep_after[after])
         suffixes["doc_id"], suffixes["variant"] = doc_ids[text], variants[text]
-        suffixes["position"], suffixes["before"], suffixes["after"] = at - offsets[text], before, after
+        suffixes["position"] = at - offsets[text]
+        suffixes["before"], suffixes["after"] = at - first, last + layout.reach - at
+        filled = layout.in_context(suffixes["before"], suffixes["after"])
+        suffixes["context"] = sliding_window_view(padded, width)[at] * filled
         yield suffixes
 
 
@@ -85,18 +95,19 @@ def range_keys(suffixes: np.ndarray, layout: Layout) -> np.ndarray:
     return np.hstack((lead, scatter.astype(">u8").view(np.uint8).reshape(-1, 8))).view(RANGE_KEY).ravel()
 
 
-def pack(suffixes: np.ndarray) -> bytes:
-    """The suffixes field by field, compressed."""
-    return pa.compress(b"".join(suffixes[name].copy() for name in suffixes.dtype.names), "zstd", asbytes=True)
+def pack(suffixes: np.ndarray, layout: Layout) -> tuple[bytes, bytes]:
+    """The suffixes' contexts without their padding, and their other fields byte by byte, each compressed."""
+    codec, records = pa.Codec("zstd", _ZSTD_LEVEL), suffixes.view(np.uint8).reshape(len(suffixes), -1)
+    text = suffixes["context"][layout.in_context(suffixes["before"], suffixes["after"])]
+    return codec.compress(text, asbytes=True), codec.compress(records[:, layout.width :].T.tobytes(), asbytes=True)
 
 
-def unpack(parcel: bytes, into: np.ndarray) -> None:
-    """Fill an array of the right size with the suffixes of `pack`."""
-    content, start = pa.decompress(parcel, into.nbytes, "zstd"), 0
-    for name in into.dtype.names:
-        field = into[name]
-        field[...] = np.frombuffer(content, field.dtype, field.size, start).reshape(field.shape)
-        start += field.nbytes
+def unpack(text: bytes, fields: bytes, layout: Layout, into: np.ndarray) -> None:
+    """Fill a zeroed array of the right size with the suffixes of `pack`."""
+    planes = into.view(np.uint8).reshape(len(into), -1)[:, layout.width :].T
+    planes[...] = np.frombuffer(pa.decompress(fields, planes.size, "zstd"), np.uint8).reshape(planes.shape)
+    filled = layout.in_context(into["before"], into["after"])
+    into["context"][filled] = np.frombuffer(pa.decompress(text, np.count_nonzero(filled), "zstd"), np.uint8)
 
 
 def _anchors(data: np.ndarray, choices: int) -> np.ndarray:

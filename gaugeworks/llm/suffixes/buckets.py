@@ -31,8 +31,8 @@ def bucket_findings(suffixes: np.ndarray, splitters: np.ndarray, layout: Layout)
     lead_runs, long_runs = (np.cumsum(shared < depth)[~is_copy] for depth in (_LEAD_WORDS, _LEAD_WORDS + half))
     may_match = _spans_documents(doc_ids, long_runs)
     reach_back = np.flatnonzero(_spans_documents(doc_ids, lead_runs) & (suffixes["before"][rows] >= 8 * half))
-    backwards = np.column_stack((lead_runs[reach_back].view(np.uint64), words[rows[reach_back], middle - half : middle]))
-    order, shared = multikey_quicksort(backwards)
+    preceding = words[rows[reach_back], middle - half : middle]
+    order, shared = multikey_quicksort(np.column_stack((lead_runs[reach_back].view(np.uint64), preceding)))
     may_match[reach_back[order]] |= _spans_documents(doc_ids[reach_back[order]], np.cumsum(shared <= half))
 
     on_boundary = np.zeros(len(rows), np.bool_)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.llm.corpus import packed, staged, unpacked
+from gaugeworks.llm.corpus import own, packed, staged, unpacked
 from gaugeworks.llm.suffixes.anchors import LEAD_BYTES, RANGE_KEY, Layout, anchored_suffixes, pack, range_keys, unpack
 from gaugeworks.llm.suffixes.buckets import FINDINGS, bucket_findings
 from gaugeworks.llm.tasks import offsets_of, slices, utf8
@@ -22,6 +22,7 @@ SPLITTERS_PER_SWEEP = 2**20
 # The sample takes this many neighbouring windows once in every stride of text.
 _SAMPLED_WINDOWS, _SAMPLE_STRIDE = 64, 2**16
 _SUFFIXES_PER_DEAL = 2**18
+_BUCKETS_PER_TASK = 4
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 50, bucket_suffixes: int = 250_000) -> DataFrame:
@@ -41,16 +42,14 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, bucket_suffixes: int =
     # A hash of the text has to travel with every suffix only if ids do not tell the rows apart.
     ids_are_unique = docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").isEmpty()
     variant = "0L" if ids_are_unique else "xxhash64(text)"
-    rows = packed(docs, doc_id="bigint(doc_id)", variant=variant, text="text").withColumn("text", utf8())
-    texts = rows.where("doc_id IS NOT NULL").select("doc_id", "variant", "text")
+    rows, text = packed(docs, doc_id="bigint(doc_id)", variant=variant), utf8(own("text"))
+    texts = rows.where("doc_id IS NOT NULL").select("doc_id", "variant", text.alias("text"))
 
     sweeps = _sweeps(_splitters(texts, layout, bucket_suffixes))
     findings = reduce(DataFrame.union, (staged(_sorted_findings(texts, layout, bounds)) for bounds in sweeps))
     spans = _repeats(findings).groupBy("doc_id", "variant").agg(F.collect_list("span").alias("spans"))
     cut = F.arrow_udf(_cut, "kept BINARY, removed ARRAY<STRUCT<start: INT, stop: INT>>").asNondeterministic()
-    # The texts are shuffled once, as the caller's column, and `removed` holds their spans until they are cut.
-    joined = unpacked(rows.join(spans, ["doc_id", "variant"], "left"), removed="spans")
-    results = packed(joined, text="text", spans="removed").withColumn("cut", cut(utf8(), "spans"))
+    results = rows.join(spans, ["doc_id", "variant"], "left").withColumn("cut", cut(text, "spans"))
     return unpacked(results, kept="cut.kept", removed="cut.removed")
 
 
@@ -98,20 +97,25 @@ def _sorted_findings(texts: DataFrame, layout: Layout, bounds: np.ndarray) -> Da
             bucket = np.searchsorted(shared.value, range_keys(suffixes, layout), "right") - 1
             inside = np.flatnonzero((bucket >= 0) & (bucket < buckets))
             order = inside[np.argsort(bucket[inside], kind="stable")]
-            filled, starts, sizes = np.unique(bucket[order], return_index=True, return_counts=True)
-            parcels = [pack(suffixes.take(order[start : start + size])) for start, size in zip(starts, sizes)]
-            yield pa.record_batch({"bucket": filled, "size": sizes, "parcel": pa.array(parcels, pa.binary())})
+            parcels = [
+                (number, size, *pack(suffixes.take(order[start : start + size]), layout))
+                for number, start, size in zip(*np.unique(bucket[order], return_index=True, return_counts=True))
+            ]
+            if parcels:
+                yield pa.record_batch(list(zip(*parcels)), names=["bucket", "size", "text", "fields"])
 
     def sort(parcels: pa.Table) -> pa.Table:
         bucket, offsets = parcels["bucket"][0].as_py(), offsets_of(parcels["size"].to_pylist())
-        suffixes = np.empty(offsets[-1], layout.dtype)
-        for parcel, start, stop in zip(parcels["parcel"], offsets, offsets[1:]):
-            unpack(parcel.as_buffer(), suffixes[start:stop])
+        suffixes = np.zeros(offsets[-1], layout.dtype)
+        for text, fields, start, stop in zip(parcels["text"], parcels["fields"], offsets, offsets[1:]):
+            unpack(text.as_buffer(), fields.as_buffer(), layout, suffixes[start:stop])
         findings = bucket_findings(suffixes, shared.value[bucket : bucket + 2], layout)
         return pa.Table.from_batches(findings).combine_chunks()
 
-    dealt = texts.mapInArrow(deal, "bucket BIGINT, size BIGINT, parcel BINARY")
-    return dealt.repartition(parallelism(texts.sparkSession), "bucket").groupBy("bucket").applyInArrow(sort, FINDINGS)
+    dealt = texts.mapInArrow(deal, "bucket BIGINT, size BIGINT, text BINARY, fields BINARY")
+    tasks = min(buckets, max(parallelism(texts.sparkSession), buckets // _BUCKETS_PER_TASK))
+    dealt = dealt.withColumn("bucket", F.col("bucket").cast("int")).repartitionById(tasks, "bucket")
+    return dealt.groupBy("bucket").applyInArrow(sort, FINDINGS)
 
 
 def _suffixes(batches: Iterable[pa.RecordBatch], layout: Layout) -> Iterator[np.ndarray]:

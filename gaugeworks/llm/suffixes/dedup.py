@@ -1,8 +1,6 @@
-"""The Spark side: sample splitters, deal suffixes into ranges, compare across boundaries and cut the texts."""
+"""Sort the buckets, compare across their boundaries and cut the repeats out of the texts."""
 
-from collections.abc import Iterable, Iterator
-from functools import reduce
-from itertools import groupby
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,19 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.llm.corpus import own, packed, staged, unpacked
-from gaugeworks.llm.suffixes.anchors import LEAD_BYTES, RANGE_KEY, Layout, anchored_suffixes, pack, range_keys, unpack
+from gaugeworks.llm.suffixes.anchors import LEAD_BYTES, Layout
 from gaugeworks.llm.suffixes.buckets import FINDINGS, bucket_findings
-from gaugeworks.llm.tasks import offsets_of, slices, utf8
+from gaugeworks.llm.suffixes.ranges import in_buckets, opened
+from gaugeworks.llm.tasks import slices, utf8
 from gaugeworks.operators.joins import salted_join
-from gaugeworks.session import parallelism
-
-# Splitters are broadcast, 24 bytes each. A corpus that needs more is sorted in several sweeps, a key range at a time.
-SPLITTERS_PER_SWEEP = 2**20
-
-# The sample takes this many neighbouring windows once in every stride of text.
-_SAMPLED_WINDOWS, _SAMPLE_STRIDE = 64, 2**16
-_SUFFIXES_PER_DEAL = 2**18
-_BUCKETS_PER_TASK = 4
+from gaugeworks.workspace import short_lived_results
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 50, bucket_suffixes: int = 250_000) -> DataFrame:
@@ -45,96 +36,17 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, bucket_suffixes: int =
     rows, text = packed(docs, doc_id="bigint(doc_id)", variant=variant), utf8(own("text"))
     texts = rows.where("doc_id IS NOT NULL").select("doc_id", "variant", text.alias("text"))
 
-    sweeps = _sweeps(_splitters(texts, layout, bucket_suffixes))
-    findings = reduce(DataFrame.union, (staged(_sorted_findings(texts, layout, bounds)) for bounds in sweeps))
+    def sort(bucket: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(bucket_findings(*opened(bucket, layout), layout)).combine_chunks()
+
+    with short_lived_results(keep_last=True):
+        findings = staged(in_buckets(texts, layout, bucket_suffixes).groupBy("bucket").applyInArrow(sort, FINDINGS))
     spans = _repeats(findings).groupBy("doc_id", "variant").agg(F.collect_list("span").alias("spans"))
     cut = F.arrow_udf(_cut, "kept BINARY, removed ARRAY<STRUCT<start: INT, stop: INT>>").asNondeterministic()
     results = rows.join(spans, ["doc_id", "variant"], "left").withColumn("cut", cut(text, "spans"))
     return unpacked(results, kept="cut.kept", removed="cut.removed")
 
 
-def _splitters(texts: DataFrame, layout: Layout, bucket_suffixes: int) -> DataFrame:
-    """Every so-manieth `key` of a sorted sample, which weighs each text by its length."""
-    stride = max(_SAMPLED_WINDOWS, min(_SAMPLE_STRIDE, bucket_suffixes))
-    stretches = (
-        texts.selectExpr("text", f"pmod(xxhash64(doc_id), {stride}) AS phase", "doc_id")
-        .where("phase < length(text)")
-        .selectExpr("text", "doc_id", f"explode(sequence(phase, length(text), {stride})) AS start")
-        .selectExpr(
-            "xxhash64(doc_id, start) AS doc_id",
-            "0L AS variant",
-            f"substr(text, start + 1, {layout.length + _SAMPLED_WINDOWS - 1}) AS text",
-        )
-    )
-
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for suffixes in _suffixes(batches, layout):
-            yield pa.record_batch({"key": pa.array(range_keys(suffixes, layout).tolist(), pa.binary())})
-
-    sample = staged(stretches.mapInArrow(keys, "key BINARY"))
-    step = min(bucket_suffixes * _SAMPLED_WINDOWS // stride, sample.count() // parallelism(texts.sparkSession))
-    ranked = sample.orderBy("key").withColumn("rank", F.monotonically_increasing_id())
-    return ranked.where(f"rank % {2**33} % {max(step, 1)} = 0").select("key")
-
-
-def _sweeps(splitters: DataFrame) -> Iterator[np.ndarray]:
-    """The bounds of each sweep's buckets. A bucket has the keys from one bound up to the next."""
-    bounds = [b""]
-    for row in splitters.toLocalIterator():
-        bounds.append(bytes(row.key))
-        if len(bounds) > SPLITTERS_PER_SWEEP:
-            yield np.array(bounds, RANGE_KEY)
-            bounds = bounds[-1:]
-    yield np.array([*bounds, b"\xff" * RANGE_KEY.itemsize], RANGE_KEY)
-
-
-def _sorted_findings(texts: DataFrame, layout: Layout, bounds: np.ndarray) -> DataFrame:
-    """Shuffle the suffixes within `bounds` to their buckets, in compressed parcels, and sort each bucket."""
-    buckets, shared = len(bounds) - 1, texts.sparkSession.sparkContext.broadcast(bounds)
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for suffixes in _suffixes(batches, layout):
-            bucket = np.searchsorted(shared.value, range_keys(suffixes, layout), "right") - 1
-            inside = np.flatnonzero((bucket >= 0) & (bucket < buckets))
-            order = inside[np.argsort(bucket[inside], kind="stable")]
-            parcels = [
-                (number, size, *pack(suffixes.take(order[start : start + size]), layout))
-                for number, start, size in zip(*np.unique(bucket[order], return_index=True, return_counts=True))
-            ]
-            if parcels:
-                yield pa.record_batch(list(zip(*parcels)), names=["bucket", "size", "text", "fields"])
-
-    def sort(parcels: pa.Table) -> pa.Table:
-        bucket, offsets = parcels["bucket"][0].as_py(), offsets_of(parcels["size"].to_pylist())
-        suffixes = np.zeros(offsets[-1], layout.dtype)
-        for text, fields, start, stop in zip(parcels["text"], parcels["fields"], offsets, offsets[1:]):
-            unpack(text.as_buffer(), fields.as_buffer(), layout, suffixes[start:stop])
-        findings = bucket_findings(suffixes, shared.value[bucket : bucket + 2], layout)
-        return pa.Table.from_batches(findings).combine_chunks()
-
-    dealt = texts.mapInArrow(deal, "bucket BIGINT, size BIGINT, text BINARY, fields BINARY")
-    tasks = min(buckets, max(parallelism(texts.sparkSession), buckets // _BUCKETS_PER_TASK))
-    dealt = dealt.withColumn("bucket", F.col("bucket").cast("int")).repartitionById(tasks, "bucket")
-    return dealt.groupBy("bucket").applyInArrow(sort, FINDINGS)
-
-
-def _suffixes(batches: Iterable[pa.RecordBatch], layout: Layout) -> Iterator[np.ndarray]:
-    """The anchored suffixes of a task's texts, in arrays of about `_SUFFIXES_PER_DEAL`."""
-
-    def numbered_blocks() -> Iterator[tuple[int, np.ndarray]]:
-        count = 0
-        for batch in batches:
-            doc_ids, variants = batch["doc_id"].to_numpy(), batch["variant"].to_numpy()
-            for texts in slices(batch["text"]):
-                for block in anchored_suffixes(texts, doc_ids, variants, layout):
-                    yield count // _SUFFIXES_PER_DEAL, block
-                    count += len(block)
-                doc_ids, variants = doc_ids[len(texts) :], variants[len(texts) :]
-
-    for _, blocks in groupby(numbered_blocks(), key=lambda numbered: numbered[0]):
-        yield np.frombuffer(b"".join(block for _, block in blocks), layout.dtype)
-
-
 def _repeats(findings: DataFrame) -> DataFrame:
     """The repeats within buckets and, where a splitter cut a run of equal leads, those across the boundary."""
     spans = findings.selectExpr("doc_id", "variant", "shiftleft(bigint(start), 32) + stop AS span", "window")

@@ -9,8 +9,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gaugeworks.llm.suffixes import dedup, remove_repeats
-from gaugeworks.llm.suffixes.anchors import Layout, anchored_suffixes, range_keys
+from gaugeworks.llm.suffixes import ranges, remove_repeats
+from gaugeworks.llm.suffixes.anchors import Layout
 from gaugeworks.llm.suffixes.multikey import multikey_quicksort
 from gaugeworks.llm.tasks import utf8
 from tests.llm.support import frame, keeps_clashing_columns, odd_rows, prose
@@ -64,8 +64,8 @@ def test_every_shared_window_is_cut_wherever_the_splitters_fall(spark, length, b
     assert outcome(remove_repeats(frame(spark, rows), length, bucket_suffixes)) == brute_force(rows, length)
 
 
-def test_several_sweeps_give_the_result_of_one(spark, monkeypatch):
-    monkeypatch.setattr(dedup, "SPLITTERS_PER_SWEEP", 7)
+def test_dealing_in_several_levels_gives_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr(ranges, "MAX_FAN_OUT", 3)
     rows = patchwork(60, 1)
     assert outcome(remove_repeats(frame(spark, rows), bucket_suffixes=64)) == brute_force(rows, 50)
 
@@ -77,12 +77,11 @@ def test_a_match_never_runs_from_one_text_into_the_next(spark):
 
 
 def test_splitters_cut_a_passage_that_every_text_has(spark):
-    rows, layout = [(doc_id, "x" * 80) for doc_id in range(2000)], Layout(50)
+    rows = [(doc_id, "x" * 80) for doc_id in range(2000)]
     texts = frame(spark, rows).selectExpr("doc_id", "0L AS variant", "text").withColumn("text", utf8())
-    (bounds,) = dedup._sweeps(dedup._splitters(texts, layout, 2000))
-    blocks = anchored_suffixes([b"x" * 80] * 2000, np.arange(2000), np.zeros(2000), layout)
-    sizes = np.bincount(np.searchsorted(bounds, range_keys(np.concatenate(list(blocks)), layout)))
-    assert sizes.max() < sizes.sum() / 4
+    sizes = ranges.in_buckets(texts, Layout(50), 2000).groupBy("bucket").sum("size").toDF("bucket", "size")
+    assert sizes.selectExpr("max(size) / sum(size)").first()[0] < 0.25
+    assert outcome(remove_repeats(frame(spark, rows), bucket_suffixes=2000)) == brute_force(rows, 50)
 
 
 def test_odd_rows(spark):

@@ -46,12 +46,14 @@ def with_contamination(
     """Say which items of `benchmark` (`item_id`, `text`) each document holds.
 
     A document holds an item if matching windows of `window` tokens cover `min_coverage` of the item's tokens, or
-    `min_words` of its words that are not slots. A shorter item must match whole; one under five tokens, or with a null
+    `min_words` of them that are unchanged. A shorter item must match whole; one under five tokens, or with a null
     text, matches nothing. Punctuation and spacing are ignored, and so is case, except that a capitalised word is a
     name. Where an alignment's slots are inconsistent, only its windows with unchanged slots count.
 
     Adds `contaminated`, the sorted `item_ids`, the best `coverage` among them (0 without any) and `reparameterised`,
-    whether one of them was found with changed slots. Null and empty texts are clean; repeated items count once.
+    whether one of them was found with changed slots. Null and empty texts are clean, and so is everything when the
+    benchmark is empty; repeated items count once. Each row is judged on its whole text, whatever its id, and keeps its
+    other columns, except those with the four names above.
     """
     items = staged(_item_windows(benchmark, window))
     rows = packed(docs, doc=ROW_KEY)
@@ -138,12 +140,12 @@ def _determines(cells: str, given: str, other: str) -> str:
 
 
 def _coverage(alignments: DataFrame) -> DataFrame:
-    """Per document and item, over all its alignments: the share of tokens covered and the number of plain words."""
+    """Per document and item, over all its alignments: the share of tokens covered and how many are unchanged."""
     cells = alignments.select("doc", "item", "item_tokens", "changed", F.inline("covered"))
     return cells.groupBy("doc", "item").agg(
         *exprs(
             "size(collect_set(place)) / max(item_tokens) AS coverage",
-            "size(collect_set(if(kind LIKE '<%', NULL, place))) AS words",
+            "size(collect_set(if(was = now, place, NULL))) AS words",
             "any(changed) AS changed",
         )
     )

@@ -37,6 +37,7 @@ def test_slots_may_change_but_only_consistently(spark, monkeypatch, broadcast_by
 
 def test_a_long_excerpt_or_an_edited_copy_counts_and_a_short_one_does_not(spark):
     item = prose(60, 1).split()
+    item[25] = "Name"
     texts = [item[20:33], item[20:32], [*item[:10], "new", "words", *item[10:20], *item[21:30]]]
     docs = frame(spark, [(n, " ".join(text)) for n, text in enumerate(texts)])
     assert bag(drop_contaminated(docs, frame(spark, [(1, " ".join(item))], ITEMS)), "doc_id") == {(1,): 1}

@@ -18,7 +18,8 @@ def drop_boilerplate(docs: DataFrame, host: str = "source", max_ratio: float = 0
     `host` is a SQL expression, such as `try_parse_url(url, 'HOST')`; null hosts form one site. Every row is a page,
     repeated rows and null texts included, and ids play no part. Lines end at a line feed and are compared without
     their outer white space. Blank lines stay. Adds `n_lines` and `n_dropped`. No row goes: a page of nothing but
-    boilerplate keeps the empty text, and a null text stays null and has no lines.
+    boilerplate keeps the empty text, and a null text stays null and has no lines. Other columns are passed on unless
+    they have the name of an added one, and an empty table stays empty.
 
     Only hashes are shuffled. The texts stay in place unless the hosts' lists are too large to broadcast.
     """

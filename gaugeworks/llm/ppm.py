@@ -64,7 +64,8 @@ def ppm_scores(docs: DataFrame, trie: ContextTrie) -> DataFrame:
     """For each row: `doc_id`, its key `doc`, the log10 probability `score` of its whole text, and `bits_per_byte`.
 
     The end of a text is coded and counted like a byte, so a null or empty text has a finite score. An untrained
-    model spends eight bits on each. Further columns are left out.
+    model spends eight bits on each. Rows with null ids and repeated rows are each scored on their own, further
+    columns are left out, and an empty table gives no rows.
     """
     deepest = with_columns(trie.edges.where(f"depth = {trie.order}"), context="shiftright(key, 8)")
     price = f"log10(count / (total + {_escapes('symbols')})) AS price"

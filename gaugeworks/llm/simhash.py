@@ -30,7 +30,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     Fingerprints that differ in at most `max_distance` bits are linked, and a group is all that links connect. Texts
     are lower-cased (A-Z) and split at ASCII white space. One with fewer words than a shingle is a single shingle; one
     without words, or null, has the fingerprint 0 and links like any other. Null ids join groups but never name one, so
-    `component_id` is null only if the group has no other id. Further columns are left out.
+    `component_id` is null only if the group has no other id. Repeated rows each get a row, further columns are left
+    out, and an empty table gives none.
     """
     grouped = _grouped(docs, shingle_words, max_distance)
     return grouped.selectExpr("doc.doc_id", "fingerprint", "first.doc_id AS component_id")

@@ -22,7 +22,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, bucket_suffixes: int =
     Adds `kept`, the remaining UTF-8 bytes (a cut may split a character), and `removed`, the maximal cut spans
     as `start` and `stop` byte offsets. Strings are compared byte for byte and on the input, never across the end of
     a text. Rows with the same id do not cut each other; a row with a null id neither cuts nor is cut. A null text
-    keeps no bytes.
+    keeps no bytes. Every row stays, with its other columns except those of these two names; no rows give no rows.
 
     A task sorts about `bucket_suffixes` suffixes at a time, at some 400 bytes each. The splitters cut even a run
     of equal suffixes, so that holds however often a passage occurs.

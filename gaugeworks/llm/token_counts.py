@@ -37,6 +37,8 @@ def with_token_counts(docs: DataFrame, tokenizer_file: str, table_entries: int =
     """Add `n_tokens`: how many ids the `tokenizers` library gives each whole text, without added special tokens.
 
     `tokenizer_file` is the JSON file of a word-level or byte-level BPE tokenizer. Null and empty texts have no tokens.
+    No other column is read: every row stays, repeated or without an id, and only a column `n_tokens` is replaced.
+
     The broadcast table holds up to `table_entries` pre-tokens (26 bytes each), those most frequent in about 32 MiB of
     the texts. What it holds changes the speed, never the counts.
     """

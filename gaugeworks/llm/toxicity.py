@@ -99,7 +99,11 @@ def train_toxicity(
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add each whole text's `score` from 0 to 1. Null and empty texts get the model's base rate."""
+    """Add each whole text's `score` from 0 to 1, in place of any column of that name.
+
+    Null and empty texts get the model's base rate. No other column is read, so null ids and repeated rows are scored
+    like any others, and an empty table stays empty.
+    """
 
     def scores(texts: list[bytes]) -> pa.Array:
         return pa.array(model.scores(text.decode(errors="replace") for text in texts), pa.float64())

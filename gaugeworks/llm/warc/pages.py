@@ -30,7 +30,8 @@ def write_pages(
 
     The payload is the html in UTF-8, empty for null. Among equal payloads of at least `min_revisit_bytes`, the page
     with the largest id is the response and the others are revisits of it. A null id is the smallest, rows that tie for
-    the largest are all responses, and a null url gives no target header. `captured_at` defaults to now.
+    the largest are all responses, and a null url gives no target header. `captured_at` defaults to now. An empty
+    table leaves an empty folder.
     """
     spark = pages.sparkSession
     rows = pages.select(*exprs("bigint(page_id) AS page_id", "string(url) AS url"), utf8("html").alias("payload"))

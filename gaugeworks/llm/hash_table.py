@@ -10,7 +10,7 @@ SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def build_table(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """An open-addressing table of distinct int64 keys that is at most half full."""
+    """An open-addressing table of distinct int64 keys that is at most half full. Earlier keys are found sooner."""
     size = 2 ** max(2 * len(keys) - 1, 1).bit_length()
     table = np.zeros(size, [("key", np.int64), ("value", values.dtype), ("used", np.bool_)])
     slots = _home_slots(keys, size)
@@ -25,13 +25,16 @@ def build_table(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 def look_up(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The value of each key (zero if it is absent), and whether it was found."""
-    stored, used = table["key"], table["used"]
     slots = _home_slots(keys, len(table))
-    probing = np.flatnonzero(stored[slots] != keys)
-    while len(probing := probing[used[slots[probing]]]):
-        slots[probing] = (slots[probing] + 1) % len(table)
-        probing = probing[stored[slots[probing]] != keys[probing]]
-    return table["value"][slots], used[slots]
+    entries = table.take(slots)
+    values, found = entries["value"].copy(), entries["used"].copy()
+    probing = np.flatnonzero(found & (entries["key"] != keys))
+    while len(probing):
+        slots[probing] += 1
+        entries = table.take(slots[probing], mode="wrap")
+        values[probing], found[probing] = entries["value"], entries["used"]
+        probing = probing[entries["used"] & (entries["key"] != keys[probing])]
+    return values, found
 
 
 def _home_slots(keys: np.ndarray, size: int) -> np.ndarray:

@@ -48,7 +48,7 @@ def sum_prices(docs: DataFrame, keys_of: KeysOf, prices: DataFrame) -> DataFrame
     For each input row: a unique `row` number, its key `doc`, `n_keys`, the `total` price of its listed keys, and its
     `unlisted` keys, as often as they occur.
     """
-    common = _commonest(prices).select("key", "price").toArrow()
+    common = _commonest(prices).toArrow().sort_by([("count", "descending")]).select(["key", "price"])
     table = docs.sparkSession.sparkContext.broadcast(build_table(*(column.to_numpy() for column in common.columns)))
 
     def price_common_keys(texts: list[bytes]) -> pa.Array:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gaugeworks.functions import quoted
 from gaugeworks.functions.times import from_micros
 from gaugeworks.schemas import TABLES
+from gaugeworks.session import parallelism
 from gaugeworks.sources.folders import Folder
 from gaugeworks.sources.inputs import MICRO_BATCH_BYTES, stream_table
 from gaugeworks.workspace import Workspace
@@ -51,7 +52,8 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
 
 def by_offset_range(messages: DataFrame) -> DataFrame:
     """Regroup messages for a sink with a folder per partition, or else every task would leave a file in each."""
-    return messages.repartition("topic", "partition_id", F.expr(f"msg_offset div {MESSAGES_PER_FILE}"))
+    offset_range = F.expr(f"msg_offset div {MESSAGES_PER_FILE}")
+    return messages.repartition(parallelism(messages.sparkSession), "topic", "partition_id", offset_range)
 
 
 def open_source(spark: SparkSession, data_dir: str, kafka_servers: str | None, name: str | None) -> MessageSource:

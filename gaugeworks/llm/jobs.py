@@ -100,7 +100,7 @@ def piece_model(spark: SparkSession, tokenizer_dir: str | None = None) -> Senten
 def sentence_piece_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode each document with an end id and decode it again, giving digests of the ids and of the text."""
     model = piece_model(spark, tokenizer_dir)
-    return model.decode(model.encode(read_corpus(spark, data_dir), add_end=True)).selectExpr(
+    return model.round_trip(read_corpus(spark, data_dir), add_end=True).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(concat_ws(' ', CAST(ids AS ARRAY<STRING>)), 256) AS ids_sha256",

@@ -8,6 +8,7 @@ read off backwards (Berglund and van der Merwe, "Formalizing BPE Tokenization",
 
 import math
 import re
+from collections.abc import Callable
 from itertools import chain
 
 import ahocorasick
@@ -18,12 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
+from gaugeworks.llm.corpus import own, packed, unpacked
 from gaugeworks.llm.tasks import BoundedCache, list_array, map_texts, offsets_of, per_worker
 from gaugeworks.llm.vocabularies import read_vocabulary
 
 # How pieces spell a space.
 _SPACE = "▁"
-_ENCODED_AT_ONCE = 6 * 2**20
+_ENCODED_AT_ONCE = 2 * 2**20
 # The last few, longest words of a slice are finished one by one, where array operations no longer pay.
 _FEWEST_SIDE_BY_SIDE = 16
 # A pair of ids is one number in this base, a prime beyond any vocabulary.
@@ -74,12 +76,7 @@ class SentencePieceModel:
 
     def encode(self, docs: DataFrame, add_begin: bool = False, add_end: bool = False) -> DataFrame:
         """Add the `ids` of each whole text. A null or empty text has only the begin and end ids that were asked for."""
-        encoder, begin, end = self._encoder, [self._begin_id] * add_begin, [self._end_id] * add_end
-
-        def encode(texts: list[bytes]) -> pa.Array:
-            framed = [np.concatenate((begin, ids, end), dtype=np.int32, casting="unsafe") for ids in encoder()(texts)]
-            return list_array(np.concatenate(framed), offsets_of(map(len, framed)))
-
+        encode = self._encoding(add_begin, add_end)
         return docs.withColumn("ids", map_texts(encode, "ARRAY<INT>", size=_ENCODED_AT_ONCE))
 
     def decode(self, rows: DataFrame) -> DataFrame:
@@ -91,10 +88,31 @@ class SentencePieceModel:
         decoder = self._decoder
 
         def decode(ids: pa.Array) -> pa.Array:
-            return pa.array((decoder().decode(row.values) if row.is_valid else "" for row in ids), pa.string())
+            return decoder()(ids)
 
         return rows.withColumn("decoded", F.arrow_udf(decode, "STRING").asNondeterministic()("ids"))
 
+    def round_trip(self, docs: DataFrame, add_begin: bool = False, add_end: bool = False) -> DataFrame:
+        """`encode` and then `decode`, in one Python worker per task instead of two."""
+        encode, decoder = self._encoding(add_begin, add_end), self._decoder
+
+        def both(texts: list[bytes]) -> pa.Array:
+            ids = encode(texts)
+            return pa.record_batch({"ids": ids, "decoded": decoder()(ids)}).to_struct_array()
+
+        result = map_texts(both, "ids ARRAY<INT>, decoded STRING", own("text"), _ENCODED_AT_ONCE)
+        return unpacked(packed(docs).withColumn("result", result), ids="result.ids", decoded="result.decoded")
+
+    def _encoding(self, add_begin: bool, add_end: bool) -> Callable[[list[bytes]], pa.Array]:
+        encoder = self._encoder
+        begin, end = np.full(int(add_begin), self._begin_id, np.int32), np.full(int(add_end), self._end_id, np.int32)
+
+        def encode(texts: list[bytes]) -> pa.Array:
+            framed = [np.concatenate((begin, ids, end)) for ids in encoder()(texts)]
+            return list_array(np.concatenate(framed), offsets_of(map(len, framed)))
+
+        return encode
+
 
 class _Encoder:
     """A worker's encoder. It works on UTF-8 bytes and fills the tables of a slice's distinct words side by side."""
@@ -195,7 +213,11 @@ class _Decoder:
     def __init__(self, surfaces: list[bytes], spaced_ids: set[int]):
         self._surfaces, self._spaced_ids = pa.array(surfaces, pa.binary()), spaced_ids
 
-    def decode(self, ids: pa.Array) -> str:
+    def __call__(self, id_lists: pa.Array) -> pa.Array:
+        """The text of each list of ids."""
+        return pa.array((self._text(ids.values) if ids.is_valid else "" for ids in id_lists), pa.string())
+
+    def _text(self, ids: pa.Array) -> str:
         """The text of the ids, without the space that encoding puts first."""
         ids = ids.drop_null()
         pieces = pa.ListArray.from_arrays([0, len(ids)], self._surfaces.take(ids))

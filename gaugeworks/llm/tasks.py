@@ -26,6 +26,9 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[list[bytes]]:
     for start, end in zip(cuts, cuts[1:]):
         if start < end:
             yield texts[start:end].to_pylist()
+    # A worker outlives its task and would otherwise go on holding the most that it ever needed.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def map_texts(

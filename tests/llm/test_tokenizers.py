@@ -52,7 +52,7 @@ def test_a_tokenizer_that_merges_across_spaces_is_refused(spark, tmp_path):
 
 def test_ids_and_decoded_texts_are_the_librarys(spark, rows):
     library, model = SentencePieceProcessor(tokenizer_file("piece_bpe_32k.model")), piece_model(spark)
-    result = model.decode(model.encode(frame(spark, rows), add_begin=True, add_end=True)).collect()
+    result = model.round_trip(frame(spark, rows), add_begin=True, add_end=True).collect()
     assert len(result) == len(rows)
     for row in result:
         assert row.ids == library.encode(row.text or "", add_bos=True, add_eos=True)

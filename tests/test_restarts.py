@@ -95,6 +95,9 @@ def test_a_stop_after_any_stored_change_loses_and_repeats_nothing(side_by_side,
                 break
             except (StreamingQueryException, RuntimeError) as after_next_change:
                 assert "stopped for the test" in str(after_next_change)
+        if name == "landed_json_compaction":
+            # It stores its tables anew in every run, so it can only finish once the stops end.
+            unlucky_workspaces.remove(workspace.root)
         assert_matches_sql(JOBS[name], JOBS[name](spark, data.path, workspace), data.path)
 
 

@@ -6,7 +6,6 @@ texts, repeated rows and an empty table, and passes further columns on.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeworks.functions import with_columns
 from gaugeworks.llm.boilerplate import drop_boilerplate
 from gaugeworks.llm.cli import main
 from gaugeworks.llm.corpus import packed, read_corpus, staged, unpacked
@@ -40,10 +39,8 @@ def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the `ids` with an end id, `n_tokens`, and whether they decode to the text. A null text counts as empty."""
-    model = piece_model(spark)
-    rows = model.decode(model.encode(packed(docs, text="text"), add_end=True))
-    rows = with_columns(rows, is_lossless="decoded = nvl(text, '')")
-    return unpacked(rows, ids="ids", n_tokens="bigint(size(ids))", is_lossless="is_lossless")
+    rows = piece_model(spark).round_trip(packed(docs, text="text"), add_end=True)
+    return unpacked(rows, ids="ids", n_tokens="bigint(size(ids))", is_lossless="decoded = nvl(text, '')")
 
 
 STAGES = [

@@ -4,13 +4,15 @@ import json
 from datetime import timedelta
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from gaugeworks.functions.times import EPOCH, in_micros
 from gaugeworks.operators import correlation, crossing
 from gaugeworks.operators.slicing import Cuts
 from gaugeworks.plans.metrics.lookback import Timetable
-from gaugeworks.plans.metrics.samples import CPU_METRIC, read_samples
+from gaugeworks.plans.metrics.samples import CPU_METRIC, read_samples, time_span
 from gaugeworks.plans.models.robust import HuberLine
 from gaugeworks.plans.topics.archiving import land_topics, landed_lines
 from gaugeworks.registry import all_jobs
@@ -101,6 +103,13 @@ def test_far_apart_instants_see_only_their_own_minutes(spark, data):
     assert Timetable(spark.createDataFrame(instants, ["eval_at"])).visible(read_samples(spark, data.path)).count() == 10
 
 
+def test_the_time_span_is_exact_whichever_files_hold_its_ends(spark, tmp_path):
+    for name, times in {"a": [5], "b": [0, 6, 99], "c": [7]}.items():
+        pq.write_table(pa.table({"ts": [at(seconds) for seconds in times]}), tmp_path / f"{name}.parquet")
+    samples = spark.read.parquet(str(tmp_path))
+    assert time_span(samples) == time_span(samples.union(samples)) == (at(0), at(99))
+
+
 def test_a_probe_is_joined_to_one_row_however_many_slices_its_key_has(spark, capsys):
     points = spark.range(4000).selectExpr("1 AS key", "id AS at", "id AS point_id", "4000D - id AS value")
     cuts = Cuts.sample(points, ["key", "at", "point_id"])

@@ -20,7 +20,7 @@ from gaugeworks.plans.files.downloads import download_store_count
 from gaugeworks.plans.files.texts import read_texts, text_write_read
 from gaugeworks.sources.files import write_files
 from gaugeworks.sources.versioned import stored_table
-from gaugeworks.sources.web import HttpService, http_get
+from gaugeworks.sources.web import BrokenAnswer, HttpService, http_get
 from gaugeworks.workspace import Workspace
 from tests.support import at, tuples
 
@@ -217,3 +217,17 @@ def test_retries_pause_and_stop_once_nothing_is_pending(spark, workspace, tmp_pa
     requests = spark.createDataFrame([(1, "flaky")], ["request_id", "url"])
     answers = fetch_json(requests, network.service, workspace, retries=50, pause=timedelta(minutes=5))
     assert (tuples(answers, "attempts", "outcome"), pauses) == ([(2, "ok")], [300])
+
+
+def test_a_download_is_stored_chunk_by_chunk_and_a_broken_one_not_at_all(spark, tmp_path):
+    def transport(url, timeout_seconds):
+        def chunks():
+            yield from (b"one ", b"two")
+            if url == "broken":
+                raise BrokenAnswer(url)
+
+        return 200, chunks()
+
+    calls = spark.createDataFrame([("whole", "a"), ("broken", "b")], ["url", "path"])
+    assert tuples(HttpService(transport=transport).download(calls, str(tmp_path))) == [("whole", "a")]
+    assert [(file.name, file.read_bytes()) for file in tmp_path.glob("[ab]")] == [("a", b"one two")]

@@ -32,7 +32,9 @@ _QUANTITY_SLOTS = (
     (rf" (?:[0-9][^ ]*|(?i:{'|'.join(NUMBER_WORDS)}))(?= )", _NUMBER),
     (rf" (?:[\p{{Sc}}%°]|(?<={_NUMBER} )(?i:(?:{'|'.join(UNITS)})s?))(?= )", _UNIT),
 )
-_ALL_SLOTS = (*_QUANTITY_SLOTS, (r" \p{Lu}\p{Ll}[^ ]*", _NAME))
+_NAME_SLOT = r" \p{Lu}\p{Ll}[^ ]*"
+# Three capitalised words of one sentence with only minor words between them: there, capitals need not mark names.
+_TITLE_CASE = r"\p{Lu}\p{Ll}++(?:[^\p{L}.!?\n]++(?:\p{L}{1,4}+[^\p{L}.!?\n]++){0,2}?\p{Lu}\p{Ll}++){2}"
 
 # Items and windows with less than this say too little to be recognised.
 _MIN_ITEM_TOKENS, _MIN_WINDOW_WORDS = 5, 3
@@ -47,8 +49,9 @@ def with_contamination(
 
     A document holds an item if matching windows of `window` tokens cover `min_coverage` of the item's tokens, or
     `min_words` of them that are unchanged. A shorter item must match whole; one under five tokens, or with a null
-    text, matches nothing. Punctuation and spacing are ignored, and so is case, except that a capitalised word is a
-    name. Where an alignment's slots are inconsistent, only its windows with unchanged slots count.
+    text, matches nothing. Punctuation, spacing and case are ignored. A capitalised word is a name, so in a copy that is
+    all in lower, upper or title case only numbers and units may have changed. Where an alignment's slots are
+    inconsistent, only its windows with unchanged slots count.
 
     Adds `contaminated`, the sorted `item_ids`, the best `coverage` among them (0 without any) and `reparameterised`,
     whether one of them was found with changed slots. Null and empty texts are clean, and so is everything when the
@@ -58,7 +61,7 @@ def with_contamination(
     items = staged(_item_windows(benchmark, window))
     rows = packed(docs, doc=ROW_KEY)
     widths = [row.width for row in items.select("width").distinct().collect()] or [window]
-    templates = _templates(docs.selectExpr(f"{ROW_KEY} AS doc", "text"), _ALL_SLOTS)
+    templates = _templates(docs.selectExpr(f"{ROW_KEY} AS doc", "text"), f"string(text) RLIKE {quoted(_TITLE_CASE)}")
     windows = _maybe_among(_windows(templates, f"array({', '.join(map(str, widths))})"), items)
     windows = windows.selectExpr("doc", "hash", "start AS doc_start", "slice(tokens, start, width) AS found")
     matches = lookup_join(staged(windows), items, ["hash"], "doc")
@@ -82,12 +85,17 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **thresholds: float
     return unpacked(judged.where("NOT contaminated"))
 
 
-def _templates(texts: DataFrame, slots: tuple[tuple[str, str], ...]) -> DataFrame:
-    """Replace `text` by its `tokens` and their `template`, two arrays of the same length."""
+def _templates(texts: DataFrame, also_without_names: str) -> DataFrame:
+    """Replace `text` by its `tokens` and their `template`, two arrays of the same length.
+
+    A text for which the condition `also_without_names` holds gets a second row, in which names stay words.
+    """
+    texts = with_columns(texts, has_names=f"explode(if({also_without_names}, array(true, false), array(true)))")
     tokens = with_costly_column(texts, "tokens", f"regexp_extract_all(string(text), {quoted(_TOKEN)}, 0)").drop("text")
     spaced = "concat(' ', concat_ws(' ', tokens), ' ')"
-    for pattern, placeholder in slots:
+    for pattern, placeholder in _QUANTITY_SLOTS:
         spaced = f"regexp_replace({spaced}, {quoted(pattern)}, ' {placeholder}')"
+    spaced = f"regexp_replace({spaced}, {quoted(_NAME_SLOT)}, if(has_names, ' {_NAME}', '$0'))"
     return with_costly_column(tokens, "template", f"split(trim(lower({spaced})), ' ')")
 
 
@@ -101,7 +109,7 @@ def _windows(templates: DataFrame, widths: str) -> DataFrame:
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """The windows of every item. It is indexed once more with its names as words, to match copies in one case."""
     items = benchmark.selectExpr("named_struct('item_id', item_id, 'digest', xxhash64(text)) AS item", "text")
-    templates = _templates(items, _ALL_SLOTS).union(_templates(items, _QUANTITY_SLOTS))
+    templates = _templates(items, also_without_names="true")
     windows = _windows(templates.where(f"size(tokens) >= {_MIN_ITEM_TOKENS}"), f"array(least({window}, size(tokens)))")
     windows = windows.selectExpr(
         *("hash", "item", "start", "width", "size(tokens) AS item_tokens"),

@@ -21,6 +21,10 @@ def test_slots_may_change_but_only_consistently(spark, monkeypatch, broadcast_by
     verdicts = {
         QUESTION: (True, False),
         QUESTION.upper(): (True, False),
+        QUESTION.title(): (True, False),
+        TEMPLATE.format("Tom", "Ann", "Tom", 9, 4, "miles", "miles").title(): (True, True),
+        "What Is the Square Root of 64?": (True, True),
+        "What Is the Cube Root of 64?": (False, False),
         QUESTION.lower().replace(" ", " |\n"): (True, False),
         TEMPLATE.format("Priya", "Émile", "Priya", "1,200.5", "seven", "miles", "miles"): (True, True),
         TEMPLATE.format("Priya", "Omar", "Chen", 5, 3, "km", "km"): (False, False),

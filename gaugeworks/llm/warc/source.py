@@ -1,11 +1,10 @@
 """The `warc` format for `spark.read` and `DataFrame.write`, as a Python data source."""
 
 import gzip
-import io
 import operator
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import chain
 from typing import Any
@@ -14,8 +13,9 @@ import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import datasource as ds
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
+from gaugeworks.llm.warc.ranges import open_range
 from gaugeworks.llm.warc.records import Record, encode_record, payload_digest, scan_records, split_http
 from gaugeworks.sources.files import open_root
 
@@ -34,6 +34,7 @@ SCHEMA = (
     "http_status INT, payload BINARY"
 )
 
+_DERIVED_COLUMNS = ("content_length", "headers", "file", "http_status", "payload")
 _COMPARISONS = {
     ds.EqualTo: operator.eq,
     ds.GreaterThan: operator.gt,
@@ -46,17 +47,20 @@ _COMPARISONS = {
     ds.StringContains: operator.contains,
 }
 _BATCH_BYTES, _BATCH_RECORDS = 8 * 2**20, 4096
-_FILE_BYTES = 128 * 2**20
+_FILE_BYTES, _WHOLE_FILE_BYTES = 128 * 2**20, 2 * 2**30
 _HTTP_RESPONSE = "application/http; msgtype=response"
 
 
 class WarcDataSource(ds.DataSource):
     """Web archives below a `path` with a scheme, on any shared file system that Arrow supports.
 
-    Reading gives a row of `SCHEMA` per record of every `.warc` and `.warc.gz` file. Predicates on the header columns
-    and on `content_length` are applied before a block is touched, and with a schema that has neither `payload` nor
-    `http_status` no block is decoded. Small files are packed into partitions of `partition_bytes`, but into no fewer
-    than `min_partitions`; a file is never split. `verify` checks SHA-1 payload digests. A damaged file is an error.
+    Reading gives a row of `SCHEMA` per record of every `.warc` and `.warc.gz` file. Any further string column of the
+    schema holds the header of its name, such as `warc_ip_address`. Predicates on header columns and on `content_length`
+    are applied before a block is touched, and with a schema that has neither `payload` nor `http_status` no block is
+    decoded. `verify` checks SHA-1 payload digests. A damaged file is an error.
+
+    Small files are packed into partitions of `partition_bytes`, but into no fewer than `min_partitions`. A file of more
+    than `whole_file_bytes` is cut into byte ranges of a partition each.
 
     Writing takes the header columns, further `headers` and the `payload`, and adds files of about `file_bytes`.
     """
@@ -77,16 +81,37 @@ class WarcDataSource(ds.DataSource):
         return WarcWriter(self.options)
 
 
+@dataclass(frozen=True)
+class _Part:
+    """The bytes of a file from `start` to `stop`."""
+
+    path: str
+    start: int
+    stop: int
+    is_whole: bool = False
+
+    @property
+    def size(self) -> int:
+        """How many bytes those are."""
+        return self.stop - self.start
+
+
 class WarcReader(ds.DataSourceReader):
-    """Plans partitions of whole files and reads their records, headers first."""
+    """Plans partitions of files and byte ranges, and reads their records, headers first."""
 
     def __init__(self, options: Mapping[str, str], schema: StructType):
         self._options, self._schema = options, to_arrow_schema(schema)
         self._filters: list[ds.Filter] = []
+        named = [field for field in schema if field.name not in _DERIVED_COLUMNS]
+        if mistyped := [field.name for field in named if field.dataType != StringType()]:
+            raise ValueError(f"Header columns must be strings: {', '.join(mistyped)}.")
+        headers = {field.name: field.name.replace("_", "-") for field in named} | HEADER_COLUMNS
+        self._headers = {column: name.lower() for column, name in headers.items()}
 
     def pushFilters(self, filters: list[ds.Filter]) -> Iterable[ds.Filter]:
-        self._filters = [predicate for predicate in filters if _is_on_headers(predicate)]
-        return [predicate for predicate in filters if not _is_on_headers(predicate)]
+        columns = (*self._headers, "content_length")
+        self._filters = [predicate for predicate in filters if _is_on(predicate, columns)]
+        return [predicate for predicate in filters if not _is_on(predicate, columns)]
 
     def partitions(self) -> list[ds.InputPartition]:
         filesystem, base = open_root(self._options["path"])
@@ -94,15 +119,16 @@ class WarcReader(ds.DataSourceReader):
         files = [top] if top.is_file else filesystem.get_file_info(arrow_fs.FileSelector(base, recursive=True))
         files = [file for file in files if file.is_file and file.path.endswith((".warc", ".warc.gz"))]
         even_share = sum(file.size for file in files) // int(self._options.get("min_partitions", 1))
-        limit = min(int(self._options.get("partition_bytes", _FILE_BYTES)), even_share)
+        limit = max(1, min(int(self._options.get("partition_bytes", _FILE_BYTES)), even_share))
+        parts = [part for file in files for part in self._parts(file, limit)]
         groups, held = [[]], 0
-        for file in sorted(files, key=lambda file: (-file.size, file.path)):
-            if held and held + file.size > limit:
+        for part in sorted(parts, key=lambda part: (-part.size, part.path)):
+            if held and held + part.size > limit:
                 groups.append([])
                 held = 0
-            groups[-1].append(file.path)
-            held += file.size
-        return [ds.InputPartition(paths) for paths in groups]
+            groups[-1].append(part)
+            held += part.size
+        return [ds.InputPartition(group) for group in groups]
 
     def read(self, partition: ds.InputPartition) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
@@ -115,18 +141,24 @@ class WarcReader(ds.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, self._schema)
 
-    def _rows(self, path: str) -> Iterator[dict[str, Any]]:
+    def _parts(self, file: arrow_fs.FileInfo, size: int) -> list[_Part]:
+        if file.size <= int(self._options.get("whole_file_bytes", _WHOLE_FILE_BYTES)):
+            return [_Part(file.path, 0, file.size, is_whole=True)]
+        return [_Part(file.path, start, min(start + size, file.size)) for start in range(0, file.size, size)]
+
+    def _rows(self, part: _Part) -> Iterator[dict[str, Any]]:
         filesystem, _ = open_root(self._options["path"])
         needs_blocks = not {"payload", "http_status"}.isdisjoint(self._schema.names)
         try:
-            with io.BufferedReader(filesystem.open_input_file(path), 2**18) as file:
-                for record in scan_records(file):
-                    row = {column: record.headers.get(name.lower()) for column, name in HEADER_COLUMNS.items()}
-                    row |= {"content_length": record.length, "headers": record.headers, "file": path}
+            with filesystem.open_input_file(part.path) as file:
+                for record in scan_records(open_range(file, part.start, part.stop)):
+                    row = {column: record.headers.get(name) for column, name in self._headers.items()}
+                    row |= {"content_length": record.length, "headers": record.headers, "file": part.path}
                     if all(_holds(predicate, row) for predicate in self._filters):
                         yield row | self._content(record, row) if needs_blocks else row
         except (ValueError, EOFError, zlib.error, gzip.BadGzipFile) as error:
-            raise ValueError(f"{path} is damaged: {error}") from error
+            doubt = "" if part.is_whole else ", or has an archive as a payload and needs a larger whole_file_bytes"
+            raise ValueError(f"{part.path} is damaged{doubt}: {error}") from error
 
     def _content(self, record: Record, row: dict[str, Any]) -> dict[str, Any]:
         block = record.read_block()
@@ -193,11 +225,11 @@ class WarcWriter(ds.DataSourceArrowWriter):
         return encode_record(headers, block, self._compress)
 
 
-def _is_on_headers(predicate: ds.Filter) -> bool:
+def _is_on(predicate: ds.Filter, columns: Collection[str]) -> bool:
     if isinstance(predicate, ds.Not):
-        return _is_on_headers(predicate.child)
+        return _is_on(predicate.child, columns)
     is_known = isinstance(predicate, (*_COMPARISONS, ds.IsNull, ds.IsNotNull))
-    return is_known and ".".join(predicate.attribute) in (*HEADER_COLUMNS, "content_length")
+    return is_known and ".".join(predicate.attribute) in columns
 
 
 def _holds(predicate: ds.Filter, row: dict[str, Any]) -> bool | None:

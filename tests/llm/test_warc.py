@@ -7,9 +7,12 @@ from hashlib import sha1
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql.datasource import EqualTo
+from pyspark.sql.types import StructType
 
-from gaugeworks.llm.warc import read_archived_pages, read_warc, write_pages
+from gaugeworks.llm.warc import ranges, read_archived_pages, read_warc, write_pages
 from gaugeworks.llm.warc.records import encode_record
+from gaugeworks.llm.warc.source import WarcReader
 from tests.llm.support import bag, frame, prose
 
 PAGES = "page_id BIGINT, url STRING, html STRING"
@@ -100,3 +103,41 @@ def test_a_cut_file_or_a_wrong_digest_is_an_error(spark, tmp_path, content):
     (tmp_path / "a.warc").write_bytes(content)
     with pytest.raises(PythonException, match="a.warc is damaged"):
         read_warc(spark, str(tmp_path / "a.warc"), verify=True).collect()
+
+
+def payloads_by_range(file, range_bytes):
+    options = {"path": f"file:{file}", "whole_file_bytes": 0, "partition_bytes": range_bytes}
+    reader = WarcReader(options, StructType().add("payload", "binary"))
+    return [[row["payload"] for rows in reader.read(part) for row in rows.to_pylist()] for part in reader.partitions()]
+
+
+@pytest.mark.parametrize("layout", ["plain", "sized members", "members", "one member"])
+def test_ranges_of_any_size_hold_each_record_once(tmp_path, monkeypatch, layout):
+    monkeypatch.setattr(ranges, "_SEARCH_BYTES", 37)
+    payloads = [prose(3 * number, number).encode() for number in range(8)] + [b"\x1f\x8b\x08 WARC/1.1\r\n"]
+    records = [encode_record({}, payload, compress=layout == "sized members") for payload in payloads]
+    content = b"".join([gzip.compress(record, 0) for record in records] if layout == "members" else records)
+    (tmp_path / "a.warc").write_bytes(gzip.compress(content) if layout == "one member" else content)
+    for range_bytes in (1, 7, 50, 300):
+        found = payloads_by_range(tmp_path / "a.warc", range_bytes)
+        assert sum(found, []) == payloads
+        assert (payloads in found) == (layout == "one member")
+
+
+def test_a_range_that_starts_inside_an_archived_archive_is_an_error(tmp_path):
+    (tmp_path / "a.warc").write_bytes(encode_record({}, b"".join(FOREIGN), compress=False))
+    with pytest.raises(ValueError, match="larger whole_file_bytes"):
+        payloads_by_range(tmp_path / "a.warc", 100)
+
+
+def test_any_header_can_be_a_column_and_a_pushed_predicate(spark, tmp_path):
+    addresses = [f"192.0.2.{number % 3}" if number else None for number in range(30)]
+    records = [encode_record({"WARC-IP-Address": address}, b"page", compress=True) for address in addresses]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(records))
+    rows = read_warc(spark, str(tmp_path), "warc_ip_address STRING, payload BINARY", whole_file_bytes=0)
+    assert bag(rows.where("warc_ip_address != '192.0.2.1'"), "warc_ip_address") == {
+        ("192.0.2.0",): 9,
+        ("192.0.2.2",): 10,
+    }
+    on_header, on_payload = EqualTo(("warc_ip_address",), "192.0.2.1"), EqualTo(("payload",), b"")
+    assert WarcReader({}, rows.schema).pushFilters([on_header, on_payload]) == [on_payload]

@@ -29,6 +29,10 @@ class Folder:
         """Whether the folder has an entry of this name."""
         return self._fs.exists(self._new_path(self._path, name))
 
+    def size(self) -> int:
+        """The bytes of all files in or below the folder, or of the one file that its path names."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def create(self) -> None:
         """Create the folder if it is absent."""
         self._fs.mkdirs(self._path)

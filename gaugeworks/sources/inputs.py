@@ -5,10 +5,14 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks.schemas import TABLES
+from gaugeworks.sources.folders import Folder
 
 # How much of a backlog one micro-batch takes on.
 MICRO_BATCH_BYTES = 256 * 2**30
 
+# Spark's scans do not cut a file into smaller parts than this.
+_MIN_SPLIT_BYTES = 4 * 2**20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
     """An input table with `schema`, by default its declared one."""
@@ -21,14 +25,15 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str, schema: str
     A table too small to give every core a task is dealt out again; a large one is not shuffled.
     """
     table, cores = read_table(spark, data_dir, name, schema), spark.sparkContext.defaultParallelism
-    return table.repartition(cores) if table.rdd.getNumPartitions() <= cores // 2 else table
+    splits = Folder(spark, f"{data_dir}/{name}.parquet").size() // _MIN_SPLIT_BYTES + 1
+    return table.repartition(cores) if splits <= cores // 2 else table
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, in_order: bool = False) -> DataFrame:
     """An input table as a stream that picks up every file added to it.
 
     Files that wait together have no order among them. A job that depends on the order of arrival
-    asks for `in_order`: it gets them all in one micro-batch and orders the rows itself.
+    asks for `in_order`: it gets them all in one micro-batch, which `in_portions` works off by time of arrival.
     """
     reader = spark.readStream.schema(TABLES[name])
     if not in_order:

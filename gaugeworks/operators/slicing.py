@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import BinaryType, DataType, StringType
 
 from gaugeworks.session import parallelism
 
@@ -21,6 +21,7 @@ MAX_SLICE_ROWS = 4_000_000
 MAX_SLICES = 20_000
 SAMPLED_ROWS_PER_SLICE = 100
 MAX_SAMPLED_ROWS = 1_000_000
+MAX_SAMPLED_BYTES = 64 * 2**20
 
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
@@ -37,13 +38,15 @@ class Cuts:
     def sample(cls, rows: DataFrame, order: Sequence[str], overlap: int = 0) -> "Cuts":
         """Cut at evenly spaced rows of a bounded sample; with `overlap`, also that many sampled rows before each.
 
-        `order` is a list of SQL expressions, each ascending with nulls first.
+        `order` is a list of SQL expressions, each ascending with nulls first. The longer the texts among them are, the
+        fewer rows are sampled.
         """
         place = "struct(" + ", ".join(f"{part} AS part_{i}" for i, part in enumerate(order)) + ")"
-        total = rows.count()
+        total, text_bytes = _measure(rows, order)
+        affordable = min(MAX_SAMPLED_ROWS, total, MAX_SAMPLED_BYTES * total // max(text_bytes, 1))
         wanted = max(parallelism(rows.sparkSession), math.ceil(total / MAX_SLICE_ROWS))
         slices = max(1, min(wanted, MAX_SLICES, total // MIN_SLICE_ROWS))
-        sample_size = min(slices * SAMPLED_ROWS_PER_SLICE, MAX_SAMPLED_ROWS, total)
+        sample_size = min(slices * SAMPLED_ROWS_PER_SLICE, affordable)
 
         is_cut = f"i % stride = 0 OR (i + {overlap}) % stride = 0 AND i + {overlap} < size(sampled)"
         chosen = (
@@ -79,3 +82,11 @@ class Cuts:
 
     def _literal(self, places: list[dict]) -> Column:
         return F.from_json(F.lit(json.dumps(places)), self.array_type, _JSON_OPTIONS)
+
+
+def _measure(rows: DataFrame, order: Sequence[str]) -> tuple[int, int]:
+    """The number of rows, and the bytes of all strings and binaries in their `order`."""
+    parts = zip(order, rows.selectExpr(*order).schema)
+    texts = [part for part, field in parts if isinstance(field.dataType, (StringType, BinaryType))]
+    ((total, *sizes),) = rows.selectExpr("count(*)", *(f"sum(octet_length({text}))" for text in texts)).collect()
+    return total, sum(filter(None, sizes))

@@ -9,13 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from gaugeworks.functions.times import EPOCH, in_micros
-from gaugeworks.operators import correlation, crossing
+from gaugeworks.operators import correlation, crossing, slicing
 from gaugeworks.operators.slicing import Cuts
 from gaugeworks.plans.metrics.lookback import Timetable
 from gaugeworks.plans.metrics.samples import CPU_METRIC, read_samples, time_span
 from gaugeworks.plans.models.robust import HuberLine
 from gaugeworks.plans.topics.archiving import land_topics, landed_lines
 from gaugeworks.registry import all_jobs
+from gaugeworks.sources import inputs
 from gaugeworks.sources.topics import open_topic
 from gaugeworks.sources.versioned import stored_table
 from tests.awkward import awkward_tables
@@ -119,6 +120,21 @@ def test_a_probe_is_joined_to_one_row_however_many_slices_its_key_has(spark, cap
     assert "Aggregate" not in capsys.readouterr().out
 
 
+def test_long_sort_keys_make_the_sample_smaller(spark, monkeypatch):
+    monkeypatch.setattr(slicing, "MAX_SLICE_ROWS", 10)
+    monkeypatch.setattr(slicing, "MAX_SAMPLED_BYTES", 50_000)
+    rows = spark.range(4000).selectExpr("string(id) AS short", "rpad(id, 1000, '.') AS long")
+    assert Cuts.sample(rows, ["short"]).count > 300
+    assert 20 < Cuts.sample(rows, ["long"]).count < 100
+
+
+def test_only_a_small_table_is_dealt_out_for_parsing(spark, data, monkeypatch, capsys):
+    for split_bytes, is_shuffled in ((2**20, True), (1, False)):
+        monkeypatch.setattr(inputs, "_MIN_SPLIT_BYTES", split_bytes)
+        inputs.read_for_parsing(spark, data.path, "sensor_files").explain()
+        assert ("Exchange" in capsys.readouterr().out) == is_shuffled
+
+
 def test_a_crowd_of_correlated_series_takes_one_exact_check(monkeypatch):
     checks, are_correlated = [], correlation._are_correlated
     monkeypatch.setattr(correlation, "_are_correlated", lambda *args: checks.append(args) or are_correlated(*args))

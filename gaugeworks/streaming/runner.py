@@ -1,13 +1,21 @@
 """Running a stream until it has caught up with its source."""
 
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
+from gaugeworks.functions import exprs
+from gaugeworks.functions.numbers import floor_div
+from gaugeworks.functions.times import HOUR, from_micros, to_micros
 from gaugeworks.session import default_settings, parallelism
 from gaugeworks.sources.versioned import VersionedTable
 from gaugeworks.workspace import Workspace, materialize, short_lived_results
 
+# How many rows of an ordered backlog are worked on at a time. An hour's arrivals stay together, however many they are.
+PORTION_ROWS = 2_000_000_000
+_STEPS_PER_BATCH = 2**24
+
 # State that no watermark trims belongs on disk and not on the executors' heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -44,6 +52,39 @@ def catch_up_in_batches(
         query.stop()
 
 
+def in_portions(apply: Callable[[DataFrame, int], None], arrival: str) -> Callable[[DataFrame, int], None]:
+    """A handler of micro-batches that gives a large one to `apply(rows, step)` in portions, by the time `arrival`.
+
+    Shuffles and intermediate results then follow the size of a portion and not that of the backlog. Steps grow from
+    portion to portion and are the same when a batch comes again, so tables skip the portions that they already hold.
+    """
+
+    def apply_to_each(batch: DataFrame, batch_id: int) -> None:
+        for step, portion in enumerate(_portions(batch, arrival), start=batch_id * _STEPS_PER_BATCH):
+            with short_lived_results():
+                apply(portion, step)
+
+    return apply_to_each
+
+
+def _portions(batch: DataFrame, arrival: str) -> list[DataFrame]:
+    """Rows without a time of arrival belong to the first portion."""
+    by_hour = batch.groupBy(*exprs(f"{floor_div(to_micros(arrival), HOUR)} AS hour")).count().dropna()
+    cuts, held = [], 0
+    for hour, count in sorted(by_hour.collect()):
+        if held and held + count > PORTION_ROWS:
+            cuts.append(from_micros(f"{hour * HOUR}L"))
+            held = 0
+        held += count
+    if not cuts:
+        return [batch]
+    # Filters do not reach a micro-batch's files. In a sorted copy, Parquet's statistics lead to each portion's rows.
+    stored = materialize(batch.sortWithinPartitions(arrival))
+    first, last = f"{arrival} IS NULL OR {arrival} < {cuts[0]}", f"{arrival} >= {cuts[-1]}"
+    between = (f"{arrival} >= {start} AND {arrival} < {end}" for start, end in pairwise(cuts))
+    return [stored.where(period) for period in (first, *between, last)]
+
+
 def keep_current(
     aggregate: DataFrame, keys: Sequence[str], workspace: Workspace, name: str, partition_by: str | None = None
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from gaugeworks.plans.sensors.exports import write_intake
 from gaugeworks.registry import job
 from gaugeworks.sources.inputs import stream_table
 from gaugeworks.sources.versioned import VersionedTable
-from gaugeworks.streaming.runner import catch_up_in_batches
+from gaugeworks.streaming.runner import catch_up_in_batches, in_portions
 from gaugeworks.workspace import Workspace, materialize
 
 _CONTENT = ["home_id", "digest"]
@@ -31,7 +31,7 @@ def admit_new_files(files: DataFrame, workspace: Workspace) -> DataFrame:
         write_intake(batch.join(entries.where("is_new"), "file_id", "left_semi"), workspace.path("intake"))
         ledger.append(entries, batch_id)
 
-    catch_up_in_batches(files, workspace, "file_ledger", admit)
+    catch_up_in_batches(files, workspace, "file_ledger", in_portions(admit, "received_at"))
     return ledger.read().drop("digest")
 
 

@@ -17,7 +17,7 @@ from gaugeworks.registry import job
 from gaugeworks.schemas import HUMIDITIES, MEASURE_COLUMNS, MEASURES, ROOMS
 from gaugeworks.sources.inputs import stream_table
 from gaugeworks.sources.versioned import VersionedTable
-from gaugeworks.streaming.runner import catch_up_in_batches, keep_current
+from gaugeworks.streaming.runner import catch_up_in_batches, in_portions, keep_current
 from gaugeworks.workspace import Workspace, materialize
 
 _READING_COLUMNS = "reading_id BIGINT, home_id BIGINT, ts TIMESTAMP_NTZ"
@@ -37,7 +37,8 @@ def keep_first_readings(readings: DataFrame, workspace: Workspace) -> DataFrame:
         firsts = batch.groupBy("home_id", "ts").agg(*exprs(earliest)).select("home_id", "ts", "earliest.*")
         kept.append(firsts.join(kept.read_partitions_of(batch), ["home_id", "ts"], "left_anti"), batch_id)
 
-    catch_up_in_batches(timed(readings, MEASURES, ["landed_at"]), workspace, "distinct_readings", keep)
+    arriving = timed(readings, MEASURES, ["landed_at"])
+    catch_up_in_batches(arriving, workspace, "distinct_readings", in_portions(keep, "landed_at"))
     return kept.read()
 
 
@@ -68,13 +69,16 @@ def raise_humidity_alerts(readings: DataFrame, workspace: Workspace) -> DataFram
     recent = VersionedTable(workspace, "recent_humidity", f"{_READING_COLUMNS}, {humidities}")
 
     def check(batch: DataFrame, batch_id: int) -> None:
+        if recent.has_reached(batch_id):
+            return
         judged = _with_newest_before(batch, recent.read())
         fresh = materialize(judged.where(_IS_FRESH).drop("landed_at", "newest_ts"))
         # The remembered readings are a home's first few here, so they cannot raise an alert again.
         alerts.append(humidity_jumps(fresh), batch_id)
         recent.replace_partitions(top_per_key(fresh, ["home_id"], ["ts DESC"], READINGS_BACK, "age"), batch_id)
 
-    catch_up_in_batches(timed(readings, HUMIDITIES, ["landed_at"]), workspace, "humidity_alerts", check)
+    arriving = timed(readings, HUMIDITIES, ["landed_at"])
+    catch_up_in_batches(arriving, workspace, "humidity_alerts", in_portions(check, "landed_at"))
     return alerts.read()
 
 
@@ -92,6 +96,8 @@ def flag_late_readings(readings: DataFrame, workspace: Workspace, allowed_second
     newest = VersionedTable(workspace, "newest_times", "home_id BIGINT, landed_at TIMESTAMP_NTZ, ts TIMESTAMP_NTZ")
 
     def check(batch: DataFrame, batch_id: int) -> None:
+        if newest.has_reached(batch_id):
+            return
         judged = materialize(_with_newest_before(batch, newest.read()))
         behind = with_columns(judged, behind_seconds=seconds_between("ts", "newest_ts"))
         late.append(behind.where(f"behind_seconds > {allowed_seconds}"), batch_id)
@@ -99,7 +105,7 @@ def flag_late_readings(readings: DataFrame, workspace: Workspace, allowed_second
         advances = judged.where(_IS_FRESH).groupBy("home_id", "landed_at").agg(*exprs("max(ts) AS ts"))
         newest.replace_partitions(top_per_key(advances, ["home_id"], ["landed_at DESC"], 2, "age"), batch_id)
 
-    catch_up_in_batches(timed(readings, [], ["landed_at"]), workspace, "late_readings", check)
+    catch_up_in_batches(timed(readings, [], ["landed_at"]), workspace, "late_readings", in_portions(check, "landed_at"))
     return late.read()
 
 

@@ -10,6 +10,7 @@ from gaugeworks.registry import all_jobs
 from gaugeworks.sources import inputs
 from gaugeworks.sources.folders import Folder
 from gaugeworks.sources.topics import DeliveryLog
+from gaugeworks.streaming import runner
 from gaugeworks.streaming.sensor_topic import sort_messages
 from gaugeworks.workspace import Workspace
 from tests.awkward import awkward_tables
@@ -109,6 +110,16 @@ def test_a_large_backlog_is_taken_in_several_micro_batches(spark, awkward, works
     assert len(Folder(spark, workspace.path("progress", stream, "commits")).names()) >= 3
 
 
+def test_portions_follow_the_arrivals_and_keep_an_hour_together(spark, monkeypatch):
+    monkeypatch.setattr(runner, "PORTION_ROWS", 2)
+    arrivals = [None, *(at(seconds) for seconds in (0, 1, 3599, 3600, 7200, 90_000))]
+    batch, seen = spark.createDataFrame(list(enumerate(arrivals)), "id INT, landed_at TIMESTAMP_NTZ"), {}
+    handle = runner.in_portions(lambda rows, step: seen.update({step: sum(tuples(rows, "id"), ())}), "landed_at")
+    handle(batch, 0)
+    handle(batch.where("id = 6"), 1)
+    assert [ids for _, ids in sorted(seen.items())] == [(0, 1, 2, 3), (4, 5), (6,), (6,)]
+
+
 def test_a_message_redelivered_in_a_loop_lands_once(spark, data):
     message = {"topic": "sensores", "partition_id": 0, "appended_at": at(0), "msg_value": "{}"}
     data.add("topic_messages", [message | {"msg_offset": offset} for offset in [0] * 25_000 + [1, 0]])
@@ -146,3 +157,30 @@ def test_quarantine_keeps_raw_values_and_accepted_rows_are_typed(spark, awkward,
     assert accepted.count() == accepted.where("ts IS NOT NULL AND home_id IS NOT NULL").count() > 0
     assert dict(accepted.dtypes)["air_salon"] == "float"
     assert ("plain text", "not_object") in tuples(quarantined, "msg_value", "verdict")
+
+
+@pytest.fixture(scope="class")
+def hourly_portions():
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(runner, "PORTION_ROWS", 1)
+        yield
+
+
+@pytest.mark.usefixtures("hourly_portions")
+class TestOrderedBacklog:
+    @pytest.mark.parametrize("name", [name for name, (_, order) in STREAMS.items() if order])
+    def test_it_is_worked_off_in_portions_and_survives_a_stop(self, side_by_side, tmp_path, unlucky_workspaces, name):
+        @side_by_side
+        def check(spark, name):
+            data, workspace = with_logged_calls(DataFolder(tmp_path / name)), Workspace.scratch(spark)
+            arrival = STREAMS[name][1][0]
+            for hour, (table, rows) in reversed(list(enumerate(deliveries(name, [0.5])))):
+                data.add(table, [row | {arrival: at(3600 * hour + place // 3)} for place, row in enumerate(rows)])
+            unlucky_workspaces.append(workspace.root)
+            with pytest.raises(StreamingQueryException, match="stopped for the test"):
+                JOBS[name](spark, data.path, workspace)
+            unlucky_workspaces.remove(workspace.root)
+            result = JOBS[name](spark, data.path, workspace)
+            assert_matches_sql(JOBS[name], result, data.path)
+            stored_changes = {file.rpartition("/data/")[2].partition("/")[0] for file in result.inputFiles()}
+            assert len(stored_changes) == 2

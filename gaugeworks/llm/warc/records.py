@@ -87,12 +87,6 @@ def scan_records(file: BinaryIO) -> Iterator[Record]:
             raise ValueError("The archive ends inside a record.")
 
 
-def split_http(block: bytes) -> tuple[int | None, bytes]:
-    """The status code (of a response) and the body of an HTTP message, as it was sent."""
-    status, gap = re.match(rb"HTTP/[\d.]+ (\d{3})", block), re.search(rb"\r?\n\r?\n", block)
-    return status and int(status[1]), block[gap.end() :] if gap else b""
-
-
 def _read_headers(stream: BinaryIO) -> dict[str, str]:
     """The headers of the next record; none at the end of the stream."""
     while (line := stream.readline(_MAX_LINE_BYTES)) in (b"\r\n", b"\n"):

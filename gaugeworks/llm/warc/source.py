@@ -15,8 +15,9 @@ from pyspark.sql import datasource as ds
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructType
 
+from gaugeworks.llm.warc.messages import decoded_body, split_http
 from gaugeworks.llm.warc.ranges import open_range
-from gaugeworks.llm.warc.records import Record, encode_record, payload_digest, scan_records, split_http
+from gaugeworks.llm.warc.records import Record, encode_record, payload_digest, scan_records
 from gaugeworks.sources.files import open_root
 
 # The columns that each hold one header.
@@ -34,7 +35,8 @@ SCHEMA = (
     "http_status INT, payload BINARY"
 )
 
-_DERIVED_COLUMNS = ("content_length", "headers", "file", "http_status", "payload")
+_BLOCK_COLUMNS = ("http_status", "payload", "body")
+_DERIVED_COLUMNS = ("content_length", "headers", "file", *_BLOCK_COLUMNS)
 _COMPARISONS = {
     ds.EqualTo: operator.eq,
     ds.GreaterThan: operator.gt,
@@ -56,8 +58,9 @@ class WarcDataSource(ds.DataSource):
 
     Reading gives a row of `SCHEMA` per record of every `.warc` and `.warc.gz` file. Any further string column of the
     schema holds the header of its name, such as `warc_ip_address`. Predicates on header columns and on `content_length`
-    are applied before a block is touched, and with a schema that has neither `payload` nor `http_status` no block is
-    decoded. `verify` checks SHA-1 payload digests. A damaged file is an error.
+    are applied before a block is touched. `payload` is as the server sent it. A binary column `body` in the schema is
+    the payload without chunking and compression, or null where `decoded_body` cannot undo them. Without these two and
+    `http_status` no block is read. `verify` checks SHA-1 payload digests. A damaged file is an error.
 
     Small files are packed into partitions of `partition_bytes`, but into no fewer than `min_partitions`. A file of more
     than `whole_file_bytes` is cut into byte ranges of a partition each.
@@ -102,6 +105,7 @@ class WarcReader(ds.DataSourceReader):
     def __init__(self, options: Mapping[str, str], schema: StructType):
         self._options, self._schema = options, to_arrow_schema(schema)
         self._filters: list[ds.Filter] = []
+        self._needs_bodies = "body" in schema.names
         named = [field for field in schema if field.name not in _DERIVED_COLUMNS]
         if mistyped := [field.name for field in named if field.dataType != StringType()]:
             raise ValueError(f"Header columns must be strings: {', '.join(mistyped)}.")
@@ -134,7 +138,7 @@ class WarcReader(ds.DataSourceReader):
         rows, held = [], 0
         for row in chain.from_iterable(map(self._rows, partition.value)):
             rows.append(row)
-            held += len(row.get("payload") or b"")
+            held += len(row.get("payload") or b"") + len(row.get("body") or b"")
             if held >= _BATCH_BYTES or len(rows) == _BATCH_RECORDS:
                 yield pa.RecordBatch.from_pylist(rows, self._schema)
                 rows, held = [], 0
@@ -148,7 +152,7 @@ class WarcReader(ds.DataSourceReader):
 
     def _rows(self, part: _Part) -> Iterator[dict[str, Any]]:
         filesystem, _ = open_root(self._options["path"])
-        needs_blocks = not {"payload", "http_status"}.isdisjoint(self._schema.names)
+        needs_blocks = not set(_BLOCK_COLUMNS).isdisjoint(self._schema.names)
         try:
             with filesystem.open_input_file(part.path) as file:
                 for record in scan_records(open_range(file, part.start, part.stop)):
@@ -163,13 +167,14 @@ class WarcReader(ds.DataSourceReader):
     def _content(self, record: Record, row: dict[str, Any]) -> dict[str, Any]:
         block = record.read_block()
         is_http = (row["content_type"] or "").startswith("application/http")
-        status, payload = split_http(block) if is_http else (None, block)
+        status, head, payload = split_http(block) if is_http else (None, b"", block)
         if row["record_type"] == "revisit":
             return {"http_status": status}
         stated = row["payload_digest"] or ""
         if self._options.get("verify") == "true" and stated.startswith("sha1:") and stated != payload_digest(payload):
             raise ValueError(f"The payload of {row['record_id']} does not have its digest.")
-        return {"http_status": status, "payload": payload}
+        body = decoded_body(head, payload) if self._needs_bodies else None
+        return {"http_status": status, "payload": payload, "body": body}
 
 
 @dataclass

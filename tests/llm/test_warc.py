@@ -1,6 +1,7 @@
 """Writing and reading web archives. The pages, and the damaged files, are made up for the tests."""
 
 import gzip
+import zlib
 from base64 import b32encode
 from collections import Counter
 from hashlib import sha1
@@ -10,7 +11,7 @@ from pyspark.errors import PythonException
 from pyspark.sql.datasource import EqualTo
 from pyspark.sql.types import StructType
 
-from gaugeworks.llm.warc import ranges, read_archived_pages, read_warc, write_pages
+from gaugeworks.llm.warc import messages, ranges, read_archived_pages, read_warc, write_pages
 from gaugeworks.llm.warc.records import encode_record
 from gaugeworks.llm.warc.source import WarcReader
 from tests.llm.support import bag, frame, prose
@@ -141,3 +142,29 @@ def test_any_header_can_be_a_column_and_a_pushed_predicate(spark, tmp_path):
     }
     on_header, on_payload = EqualTo(("warc_ip_address",), "192.0.2.1"), EqualTo(("payload",), b"")
     assert WarcReader({}, rows.schema).pushFilters([on_header, on_payload]) == [on_payload]
+
+
+def chunked(body):
+    return b"".join(b"%X;note\r\n%b\r\n" % (len(chunk), chunk) for chunk in (body[:3], body[3:], b""))
+
+
+def test_bodies_are_decoded_as_their_heads_declare(tmp_path, monkeypatch):
+    monkeypatch.setattr(messages, "MAX_INFLATED_BYTES", 1000)
+    page, in_chunks, zipped = b"<p>0\r\n\r\npage</p>", b"Transfer-Encoding: chunked\r\n", b"content-encoding: GZIP\r\n"
+    cases = [
+        (b"", page, page),
+        (in_chunks, chunked(page), page),
+        (in_chunks + zipped, chunked(gzip.compress(page)), page),
+        (b"Content-Encoding: deflate, gzip\r\n", gzip.compress(zlib.compress(page)), page),
+        (zipped, b"", b""),
+        (in_chunks, chunked(page)[:-15], None),
+        (zipped, gzip.compress(page)[:-5], None),
+        (zipped, gzip.compress(page * 100), None),
+        (b"Content-Encoding: br\r\n", page, None),
+    ]
+    blocks = (b"HTTP/1.1 200 OK\r\n" + head + b"\r\n" + sent for head, sent, _ in cases)
+    records = (encode_record({"Content-Type": "application/http"}, block, compress=False) for block in blocks)
+    (tmp_path / "a.warc").write_bytes(b"".join(records))
+    reader = WarcReader({"path": f"file:{tmp_path}"}, StructType().add("payload", "binary").add("body", "binary"))
+    (rows,) = reader.read(*reader.partitions())
+    assert rows.to_pylist() == [{"payload": sent, "body": body} for _, sent, body in cases]

@@ -9,6 +9,9 @@ from gaugeworks.functions import with_columns
 from gaugeworks.session import parallelism
 
 MAX_BROADCAST_BYTES = 64 * 2**20
+HOT_KEY_ROWS = 1_000_000
+
+_SAMPLED_PER_HOT_KEY = 100
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -25,6 +28,20 @@ def lookup_join(
     return salted_join(rows, lookup, keys, spread_by, how)
 
 
+def skew_checked_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """A plain join, or `salted_join` if a sample shows a key with about `HOT_KEY_ROWS` rows or more.
+
+    For rows that are cheap to scan and whose keys are nearly all rare, where salting would double the shuffle.
+    """
+    share = min(1.0, _SAMPLED_PER_HOT_KEY / HOT_KEY_ROWS)
+    sampled = rows.sample(share, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
+    if sampled.where(F.col("_rows") >= share * HOT_KEY_ROWS).isEmpty():
+        return rows.join(lookup, list(keys), how)
+    return salted_join(rows, lookup, keys, spread_by, how)
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:

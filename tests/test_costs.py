@@ -135,6 +135,12 @@ def test_only_a_small_table_is_dealt_out_for_parsing(spark, data, monkeypatch, c
         assert ("Exchange" in capsys.readouterr().out) == is_shuffled
 
 
+def test_a_table_is_measured_on_a_store_that_only_hadoop_can_open(spark, data):
+    data.add("sensor_files", [{"file_id": 1}])
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.mounted.link./tables", f"file://{data.path}")
+    assert inputs.read_for_parsing(spark, "viewfs://mounted/tables", "sensor_files").count() == 1
+
+
 def test_a_crowd_of_correlated_series_takes_one_exact_check(monkeypatch):
     checks, are_correlated = [], correlation._are_correlated
     monkeypatch.setattr(correlation, "_are_correlated", lambda *args: checks.append(args) or are_correlated(*args))

@@ -11,7 +11,7 @@ from gaugeworks.operators import joins, slicing
 from gaugeworks.operators.components import connected_components
 from gaugeworks.operators.correlation import correlated_links
 from gaugeworks.operators.crossing import with_first_at_or_below
-from gaugeworks.operators.joins import lookup_join
+from gaugeworks.operators.joins import lookup_join, skew_checked_join
 from gaugeworks.operators.moving import centred_means
 from gaugeworks.operators.ordered import Running, with_previous, with_row_number, with_running
 from gaugeworks.operators.paging import pages, with_page_slots
@@ -129,6 +129,16 @@ def test_lookup_join_equals_a_plain_join(spark, events, monkeypatch, how, max_br
     assert tuples(lookup_join(events, lookup, ["key"], "id", how)) == tuples(events.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize(("hot_key_rows", "is_salted"), [(1000, True), (4000, False)])
+def test_a_join_is_salted_only_if_a_key_is_hot(spark, events, monkeypatch, capsys, hot_key_rows, is_salted):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", hot_key_rows)
+    lookup = spark.createDataFrame([("hot", 1), ("", 3), (None, 4)], ["key", "found"])
+    joined = skew_checked_join(events, lookup, ["key"], "id", "left")
+    joined.explain()
+    assert ("_salt" in capsys.readouterr().out) == is_salted
+    assert tuples(joined) == tuples(events.join(lookup, "key", "left"))
+
+
 def test_pages_hold_every_copy_of_a_row(spark):
     rows = spark.createDataFrame([(None,), ("a",), *[("b",)] * 5], ["name"])
     slots = [(1, 1, "a"), (1, 2, "b"), (1, 3, "b"), (2, 1, "b"), (2, 2, "b"), (2, 3, "b"), (3, 1, None)]

@@ -11,6 +11,7 @@ from gaugeworks.functions import exprs
 from gaugeworks.llm.corpus import ROW_KEY, staged
 from gaugeworks.llm.hash_table import build_table, look_up
 from gaugeworks.llm.tasks import list_array, map_texts, run_sums, slices, utf8
+from gaugeworks.operators.joins import skew_checked_join
 
 # For some texts: the keys of all of them in one int64 array, and the offsets at which each text's keys start.
 KeysOf = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
@@ -62,7 +63,8 @@ def sum_prices(docs: DataFrame, keys_of: KeysOf, prices: DataFrame) -> DataFrame
     result = map_texts(price_common_keys, "n_keys BIGINT, total DOUBLE, rare ARRAY<BIGINT>")
     rows = docs.select(F.expr(ROW_KEY).alias("doc"), result.alias("result"))
     rows = staged(rows.select(F.monotonically_increasing_id().alias("row"), "doc", "result.*"))
-    rare = rows.select("row", F.explode("rare").alias("key")).join(prices, "key", "left")
+    # A key that was rare where the prices were learned may still be in most of these texts.
+    rare = skew_checked_join(rows.select("row", F.explode("rare").alias("key")), prices, ["key"], "row", "left")
     sums = rare.groupBy("row").agg(*exprs("sum(price) AS rest", "collect_list(if(price IS NULL, key, NULL)) AS keys"))
     joined = rows.drop("rare").join(sums, "row", "left")
     return joined.selectExpr("row", "doc", "n_keys", "total + nvl(rest, 0) AS total", "nvl(keys, array()) AS unlisted")

@@ -19,7 +19,7 @@ from gaugeworks.functions import exprs, with_columns
 from gaugeworks.llm.corpus import staged
 from gaugeworks.llm.keyed_sums import KeysOf, count_keys, sum_prices
 from gaugeworks.llm.tasks import offsets_of
-from gaugeworks.operators.joins import salted_join
+from gaugeworks.operators.joins import salted_join, skew_checked_join
 
 # UTF-8 never uses this byte. It fills the context before a text and is the symbol that ends it.
 _BORDER = b"\xff"
@@ -73,7 +73,7 @@ def ppm_scores(docs: DataFrame, trie: ContextTrie) -> DataFrame:
     sums = staged(sum_prices(docs, trie.keys_of, prices))
 
     novel = sums.selectExpr("row", "explode(unlisted) AS gram")
-    escaped = novel.join(_escaped_prices(staged(novel.select("gram").distinct()), trie), "gram")
+    escaped = skew_checked_join(novel, _escaped_prices(staged(novel.select("gram").distinct()), trie), ["gram"], "row")
     scored = sums.drop("unlisted").join(escaped.groupBy("row").agg(*exprs("sum(price) AS rest")), "row", "left")
     scored = with_columns(scored, score="total + nvl(rest, 0)")
     return scored.selectExpr("doc.doc_id", "doc", "score", f"-score / {math.log10(2)}D / n_keys AS bits_per_byte")

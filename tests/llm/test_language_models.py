@@ -12,6 +12,7 @@ from gaugeworks.llm import keyed_sums
 from gaugeworks.llm.hash_table import build_table, look_up
 from gaugeworks.llm.ppm import ppm_scores, train_ppm
 from gaugeworks.llm.unigram import unigram_scores
+from gaugeworks.operators import joins
 from tests.llm.support import frame, odd_rows, prose
 from tests.support import assert_same_rows
 
@@ -51,8 +52,9 @@ def test_the_plain_model_is_a_distribution():
         assert sum(probability(context, symbol) for symbol in range(256)) == pytest.approx(1)
 
 
-@pytest.mark.parametrize(("order", "broadcast_keys"), [(5, 2**19), (2, 20), (0, 0)])
-def test_ppm_matches_the_plain_model_however_much_is_broadcast(spark, monkeypatch, order, broadcast_keys):
+@pytest.mark.parametrize(("order", "broadcast_keys", "hot_rows"), [(5, 2**19, 10**6), (2, 20, 1000), (0, 0, 10**6)])
+def test_ppm_matches_the_plain_model_however_it_is_joined(spark, monkeypatch, order, broadcast_keys, hot_rows):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", hot_rows)
     monkeypatch.setattr(keyed_sums, "BROADCAST_KEYS", broadcast_keys)
     probability, expected = plain_ppm(TRAINING, order), []
     rows = odd_rows() if order < 5 else odd_rows()[:-1]

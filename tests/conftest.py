@@ -69,7 +69,7 @@ def side_by_side(request, spark, started_checks):
 
     def run(check):
         for item in request.session.items:
-            if item.originalname == request.node.originalname and item not in futures:
+            if item.function is request.node.function and item not in futures:
                 futures[item] = pool.submit(check, spark.newSession(), item.callspec.params["name"])
         futures[request.node].result()
 

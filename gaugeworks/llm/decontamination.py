@@ -3,6 +3,9 @@
 Both sides become templates: lower-case words, with a typed placeholder for each *slot*. Windows of the templates
 are joined by hash. The windows at one offset between an item and a document form an alignment, which counts if its
 slots are filled consistently: a question about Tom and Tom's sister is not one about Ann and Bob's sister.
+
+A window of nearly all slots would fit every list of numbers or names. It is joined by its literal tokens instead, and
+by its template only where it continues an alignment that a window with more words has begun.
 """
 
 from pyspark.sql import DataFrame
@@ -36,7 +39,7 @@ _NAME_SLOT = r" \p{Lu}\p{Ll}[^ ]*"
 # Three capitalised words of one sentence with only minor words between them: there, capitals need not mark names.
 _TITLE_CASE = r"\p{Lu}\p{Ll}++(?:[^\p{L}.!?\n]++(?:\p{L}{1,4}+[^\p{L}.!?\n]++){0,2}?\p{Lu}\p{Ll}++){2}"
 
-# Items and windows with less than this say too little to be recognised.
+# A shorter item says too little to be recognised, and so does the template of a window with fewer words.
 _MIN_ITEM_TOKENS, _MIN_WINDOW_WORDS = 5, 3
 # The filter has at most 2^20 words of 64 bits, however large the benchmark is.
 _FILTER_WORD_BITS = 20
@@ -51,7 +54,8 @@ def with_contamination(
     `min_words` of them that are unchanged. A shorter item must match whole; one under five tokens, or with a null
     text, matches nothing. Punctuation, spacing and case are ignored. A capitalised word is a name, so in a copy that is
     all in lower, upper or title case only numbers and units may have changed. Where an alignment's slots are
-    inconsistent, only its windows with unchanged slots count.
+    inconsistent, only its windows with unchanged slots count. An item without any window of three words besides its
+    slots, such as a bare sum, is recognised by its values, so these must be unchanged.
 
     Adds `contaminated`, the sorted `item_ids`, the best `coverage` among them (0 without any) and `reparameterised`,
     whether one of them was found with changed slots. Null and empty texts are clean, and so is everything when the
@@ -64,7 +68,7 @@ def with_contamination(
     templates = _templates(docs.selectExpr(f"{ROW_KEY} AS doc", "text"), f"string(text) RLIKE {quoted(_TITLE_CASE)}")
     windows = _maybe_among(_windows(templates, f"array({', '.join(map(str, widths))})"), items)
     windows = windows.selectExpr("doc", "hash", "start AS doc_start", "slice(tokens, start, width) AS found")
-    matches = lookup_join(staged(windows), items, ["hash"], "doc")
+    matches = _matches(staged(windows), items)
 
     leaks = _coverage(_alignments(matches)).where((F.col("coverage") >= min_coverage) | (F.col("words") >= min_words))
     verdicts = leaks.groupBy("doc").agg(
@@ -100,10 +104,18 @@ def _templates(texts: DataFrame, also_without_names: str) -> DataFrame:
 
 
 def _windows(templates: DataFrame, widths: str) -> DataFrame:
-    """A row for each `width` and `start` (from 1), with the `hash` of that window of the template."""
-    sized = templates.withColumn("width", F.explode(F.expr(widths))).where("size(tokens) >= width")
+    """A row for each `width` and `start` (from 1), with the `hash` of that window of the template.
+
+    A window that is not `wordy` gets a second, `literal` row with the hash of its lower-case tokens.
+    """
+    marked = with_costly_column(templates, "is_slot", "transform(template, token -> startswith(token, '<'))")
+    sized = marked.withColumn("width", F.explode(F.expr(widths))).where("size(tokens) >= width")
     starts = sized.withColumn("start", F.expr("explode(sequence(1, size(tokens) - width + 1))"))
-    return with_columns(starts, hash="xxhash64(slice(template, start, width))")
+    words = "size(array_remove(slice(is_slot, start, width), true))"
+    windows = with_columns(starts, wordy=f"{words} >= {_MIN_WINDOW_WORDS}")
+    windows = with_columns(windows, literal="explode(if(wordy, array(false), array(false, true)))")
+    spelled = "lower(array_join(slice(tokens, start, width), ' '))"
+    return with_columns(windows, hash=f"if(literal, xxhash64({spelled}), xxhash64(slice(template, start, width)))")
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
@@ -111,11 +123,10 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     items = benchmark.selectExpr("named_struct('item_id', item_id, 'digest', xxhash64(text)) AS item", "text")
     templates = _templates(items, also_without_names="true")
     windows = _windows(templates.where(f"size(tokens) >= {_MIN_ITEM_TOKENS}"), f"array(least({window}, size(tokens)))")
-    windows = windows.selectExpr(
-        *("hash", "item", "start", "width", "size(tokens) AS item_tokens"),
+    return windows.selectExpr(
+        *("hash", "wordy", "literal", "item", "start", "width", "size(tokens) AS item_tokens"),
         *("slice(template, start, width) AS pattern", "slice(tokens, start, width) AS original"),
-    )
-    return windows.where(f"size(filter(pattern, token -> token NOT LIKE '<%')) >= {_MIN_WINDOW_WORDS}").distinct()
+    ).distinct()
 
 
 def _maybe_among(windows: DataFrame, items: DataFrame) -> DataFrame:
@@ -125,6 +136,17 @@ def _maybe_among(windows: DataFrame, items: DataFrame) -> DataFrame:
     return with_columns(windows, **place).join(F.broadcast(words), "word").where("bits & set_bits = bits")
 
 
+def _matches(windows: DataFrame, items: DataFrame) -> DataFrame:
+    """Pair the windows of documents and items: the telling ones anywhere, the others at the offset of a wordy pair."""
+    matches = lookup_join(windows, items.where("wordy OR literal"), ["hash"], "doc")
+    vague = items.where("NOT (wordy OR literal)")
+    if vague.isEmpty():
+        return matches
+    offsets = matches.where("wordy").selectExpr("doc", "item", "doc_start - start AS shift").distinct()
+    expected = with_columns(lookup_join(offsets, vague, ["item"], "doc"), doc_start="start + shift").drop("shift")
+    return matches.unionByName(expected.join(windows, ["doc", "doc_start", "hash"]))
+
+
 def _alignments(matches: DataFrame) -> DataFrame:
     """For each document, item and offset: the item's tokens that count as `covered`, and whether slots `changed`."""
     cell = "named_struct('place', start + i, 'kind', kind, 'was', lower(original[i]), 'now', lower(found[i]))"

@@ -39,6 +39,27 @@ def test_slots_may_change_but_only_consistently(spark, monkeypatch, broadcast_by
     assert dict(zip(verdicts, ((row.contaminated, row.reparameterised) for row in rows))) == verdicts
 
 
+@pytest.mark.parametrize("broadcast_bytes", [2**20, -1])
+def test_items_of_mostly_numbers_are_found_whole(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    items = [
+        "Sort the following numbers in ascending order: 42, 7, 19, 88, 3, 56, 71, 24, 65, 10, 93, 38.",
+        "Find the median of 3, 8, 12, 15, 21, 22, 30, 41, 44, 50.",
+        "What is 128 + 347 - 96?",
+    ]
+    others, clean = ", ".join(map(str, range(100, 112))), ([], 0, False)
+    cases = (str, str.lower, str.upper, str.title)
+    verdicts = {case(item): ([n], 1, False) for n, item in enumerate(items) for case in cases} | {
+        f"Sort the following numbers in ascending order: {others}.": ([0], 1, True),
+        f"Sort the following numbers in ascending order: 1, 2 and then see the pages {others}.": clean,
+        others: clean,
+        "What is 1 + 2 - 3?": clean,
+    }
+    docs = frame(spark, [(n, f"{prose(20, n)} {text} {prose(20, -n)}") for n, text in enumerate(verdicts)])
+    rows = with_contamination(docs, frame(spark, list(enumerate(items)), ITEMS)).orderBy("doc_id").collect()
+    assert dict(zip(verdicts, ((row.item_ids, row.coverage, row.reparameterised) for row in rows))) == verdicts
+
+
 def test_a_long_excerpt_or_an_edited_copy_counts_and_a_short_one_does_not(spark):
     item = prose(60, 1).split()
     item[25] = "Name"

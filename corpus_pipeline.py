@@ -22,8 +22,11 @@ def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's boilerplate lines and count `n_chars` anew. Every row stays, and a null text stays null."""
-    cleaned = drop_boilerplate(packed(docs, source="source", text="text"))
+    """Remove each source's boilerplate lines and count `n_chars` anew. Every row stays, and a null text stays null.
+
+    A page that would lose all its lines stays whole, so that the next stage keeps one copy of a much-copied text.
+    """
+    cleaned = drop_boilerplate(packed(docs, source="source", text="text"), may_empty=False)
     return unpacked(cleaned, text="text", n_chars="bigint(length(text))")
 
 

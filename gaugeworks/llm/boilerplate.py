@@ -12,7 +12,9 @@ _LINES = rf"split(string({own('text')}), '\n')"
 _LINE_KEY = bound("bare", r"btrim(line, ' \t\r')", "if(bare = '', NULL, xxhash64(bare))")
 
 
-def drop_boilerplate(docs: DataFrame, host: str = "source", max_ratio: float = 0.02, min_pages: int = 3) -> DataFrame:
+def drop_boilerplate(
+    docs: DataFrame, host: str = "source", max_ratio: float = 0.02, min_pages: int = 3, may_empty: bool = True
+) -> DataFrame:
     """Remove from `text` each line that is on more than `max_ratio` of its host's pages, and on `min_pages` or more.
 
     `host` is a SQL expression, such as `try_parse_url(url, 'HOST')`; null hosts form one site. Every row is a page,
@@ -21,6 +23,9 @@ def drop_boilerplate(docs: DataFrame, host: str = "source", max_ratio: float = 0
     boilerplate keeps the empty text, and a null text stays null and has no lines. Other columns are passed on unless
     they have the name of an added one, and an empty table stays empty.
 
+    Every line of a much-copied page is frequent, so all its copies are emptied. With `may_empty=False` a page that
+    would keep only blank lines stays whole instead, for a later deduplication to choose among the copies.
+
     Only hashes are shuffled. The texts stay in place unless the hosts' lists are too large to broadcast.
     """
     if not 0 < max_ratio <= 1:
@@ -30,6 +35,8 @@ def drop_boilerplate(docs: DataFrame, host: str = "source", max_ratio: float = 0
     judged = lookup_join(pages, lists, ["host"], "to_json(struct(*))", "left")
     lines = with_costly_column(judged, "lines", _LINES)
     kept = with_costly_column(lines, "kept", f"filter(lines, line -> NOT {_is_listed(_LINE_KEY)})")
+    if not may_empty:
+        kept = with_columns(kept, kept=f"if(exists(kept, line -> {_LINE_KEY} IS NOT NULL), kept, lines)")
     return unpacked(
         kept,
         text=r"array_join(kept, '\n')",

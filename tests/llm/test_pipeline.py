@@ -35,6 +35,17 @@ def test_exactly_the_clean_documents_come_out_cleaned_and_encoded(spark, corpus)
     assert set(bag(result, *checks)) == {(True,) * len(checks)}
 
 
+def test_a_much_copied_page_keeps_its_copy_with_the_least_id(spark, corpus):
+    copied = [prose(60, "one"), f"{prose(30, 'two')}\n \n{prose(30, 'three')}"]
+    texts = [*copied * 3, *(f"{prose(60, number)}\nAll rights reserved" for number in range(6, 9))]
+    rows = [(number, text, "en", "site", len(text)) for number, text in enumerate(texts)]
+    docs = frame(spark, rows, TABLES["documents"])
+    for name in ("line_dedup", "simhash_near_dedup"):
+        docs = staged(dict(STAGES)[name](spark, docs, corpus))
+    expected = [*enumerate(copied), *((number, prose(60, number)) for number in range(6, 9))]
+    assert sorted(bag(docs, "doc_id", "text").elements()) == expected
+
+
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 def test_every_stage_takes_odd_rows_and_keeps_the_columns(spark, corpus, rows):
     docs = frame(spark, [(*row, None, None, None) for row in rows], TABLES["documents"])

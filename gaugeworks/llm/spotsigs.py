@@ -7,6 +7,7 @@ word with the next few content words, describes what a page says and not the fra
 import math
 import re
 from collections.abc import Collection
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ ANCHORS = frozenset(
 )
 
 _WORD = re.compile(r"\w+")
+# So many words without an anchor are more than a menu: a list, a table or prose in another language.
+_LONG_STRETCH = 32
 
 
 def spot_signatures(
@@ -38,8 +41,9 @@ def spot_signatures(
     """The sorted set of 64-bit hashes of a text's signatures.
 
     A signature is an anchor with every `distance`-th of the content words after it, `chain` of them or as many as are
-    left. Case and punctuation are ignored. If a text has no anchor, each of its words serves as one. A text without
-    words is its own single signature, and a null or empty text has none.
+    left. Case and punctuation are ignored. In a stretch without an anchor that has 32 words or more, or over half of
+    the text's content words, each word serves as one. A text without words is its own single signature, and a null or
+    empty text has none.
     """
     anchors = frozenset(anchors)
 
@@ -50,7 +54,10 @@ def spot_signatures(
                 spots.append((word, len(content)))
             else:
                 content.append(word)
-        spots = spots or [(word, after) for after, word in enumerate(content, start=1)]
+        long = min(_LONG_STRETCH, len(content) // 2 + 1)
+        for start, end in pairwise([0, *(at for _, at in spots), len(content)]):
+            if end - start >= long:
+                spots.extend(zip(content[start:end], range(start + 1, end + 1)))
         first, reach = distance - 1, chain * distance
         chains = [f"{word} {' '.join(content[at + first : at + reach : distance])}".encode() for word, at in spots]
         return np.sort(hashes_of(set(chains or filter(None, [text]))))

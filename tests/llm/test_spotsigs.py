@@ -31,6 +31,16 @@ def test_signatures_are_chains_of_content_words_after_anchors(spark):
     assert signatures(spark, [text], distance=2) == [hashed("the on mat", "is red sleeping", "the mat")]
 
 
+@pytest.mark.parametrize("length, framing", [(10, 1), (40, 20)], ids=["most of the page", "long"])
+def test_a_stretch_without_anchors_tells_pages_with_one_frame_apart(spark, length, framing):
+    line = "This is the footer of a site. " * framing
+    lists = [" ".join(f"{stem}{n}" for n in range(length)) for stem in ("bolt", "seed")]
+    for layout in ("{0}\n{1}", "{1}\n{0}", "{0}\n{1}\n{0}"):
+        bolts, seeds, *pages = signatures(spark, [*lists, *(layout.format(line, body) for body in lists)])
+        assert len(pages[0] & bolts) >= length - 2 and not pages[0] & seeds
+        assert len(pages[1] & seeds) >= length - 2 and not pages[1] & bolts
+
+
 def test_likeness_is_exact_unless_the_lengths_rule_the_threshold_out(spark):
     sets = [([1, 2, 3], [2, 3, 4]), ([-1], [-1, 2, 3, 4]), ([], [])]
     pairs = spark.createDataFrame(sets, "a ARRAY<LONG>, b ARRAY<LONG>")

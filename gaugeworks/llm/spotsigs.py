@@ -11,14 +11,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions import bound, exprs, with_columns
 from gaugeworks.llm.corpus import staged
 from gaugeworks.llm.tasks import hashes_of, list_array, map_texts, offsets_of
 from gaugeworks.operators.components import connected_components
-from gaugeworks.operators.joins import salted_join
+from gaugeworks.operators.joins import lookup_join, salted_join
 
 # Articles, forms of "to be" and the commonest joining words of English, German, French and Spanish.
 ANCHORS = frozenset(
@@ -30,6 +30,12 @@ ANCHORS = frozenset(
     """.split()
 )
 
+# A crowd of sets is cut into chunks of at most about this size, compared two at a time.
+CHUNK_SETS = 256
+# About so many signatures are sampled to find the frequent ones. The sample affects the work, never the result.
+SAMPLED_SIGNATURES = 500_000
+
+_FREQUENT_IN_SAMPLE = 10
 _WORD = re.compile(r"\w+")
 # So many words without an anchor are more than a menu: a list, a table or prose in another language.
 _LONG_STRETCH = 32
@@ -74,14 +80,16 @@ def as_fingerprint(signatures: str) -> str:
     return f"lower(concat_ws('', transform({signatures}, signature -> lpad(hex(signature), 16, '0'))))"
 
 
-def pruned_jaccard(one: str, other: str, threshold: float = 0.0) -> str:
+def pruned_jaccard(one: str, other: str, threshold: float = 0.0, lengths: tuple[str, str] | None = None) -> str:
     """SQL for the Jaccard likeness of two sets; 1 if both are empty.
 
-    Sets whose lengths alone rule out `threshold` are not compared and get 0.
+    Sets whose lengths alone rule out `threshold` are not compared and get 0. If their full `lengths` are given, each
+    may leave out members that the other does not have.
     """
-    shorter, longer = (f"{bound_of}(size({one}), size({other}))" for bound_of in ("least", "greatest"))
+    length, other_length = lengths or (f"size({one})", f"size({other})")
+    shorter, longer = (f"{bound_of}({length}, {other_length})" for bound_of in ("least", "greatest"))
     common = f"size(array_intersect({one}, {other}))"
-    exact = bound("common", common, f"common / (size({one}) + size({other}) - common)")
+    exact = bound("common", common, f"common / ({length} + {other_length} - common)")
     return f"CASE WHEN {longer} = 0 THEN 1D WHEN {shorter} / {longer} < {threshold}D THEN 0D ELSE {exact} END"
 
 
@@ -90,63 +98,123 @@ def signature_classes(docs: DataFrame, threshold: float = 0.8, signatures: Colum
 
     `signatures` defaults to `spot_signatures()`. Texts without signatures form one class. Null ids never name a class
     and further columns are left out. No link is missed, but not all pairs are looked at: equal sets are merged first,
-    two sets meet only if they have a rare signature and a length partition in common, and a crowd of near copies is
-    merged through one of its members before the remaining pairs are formed.
+    sets meet by way of a rare signature and a length partition that they have in common, and a crowd of near copies is
+    merged through one of its members before the rest is compared, chunk by chunk.
     """
     if not 0 < threshold < 1:
         raise ValueError("threshold must be between 0 and 1")
     rows = docs.select("doc_id", (spot_signatures() if signatures is None else signatures).alias("signatures"))
-    rows = staged(with_columns(rows, node=f"md5({as_fingerprint('signatures')})"))
-    sets = staged(rows.select("node", "signatures").dropDuplicates(["node"]))
-    index = staged(_pruned_index(sets, threshold))
-
-    hubs = index.groupBy("block").agg(*exprs("min(entry) AS partner"))
-    links = staged(_verified(salted_join(index, hubs, ["block"], "entry"), sets, threshold))
-    classed = staged(_with_class(index.withColumn("node", F.col("entry.node")), links))
-    links = links.union(_verified(_undecided_pairs(classed), sets, threshold))
-
-    members = staged(_with_class(rows.select("doc_id", "node"), links))
+    digest = f"unhex(md5({as_fingerprint('signatures')}))"
+    rows = staged(with_columns(rows, row="monotonically_increasing_id()", length="size(signatures)", digest=digest))
+    copied = rows.groupBy("digest").agg(*exprs("min(row) AS node", "count(*) AS copies")).where("copies > 1")
+    rows = lookup_join(rows, staged(copied.drop("copies")), ["digest"], "row", "left")
+    rows = with_columns(rows, node="nvl(node, row)")
+    sets = staged(_shared_parts(rows.where("node = row"), threshold))
+
+    roots = connected_components(_hub_links(sets, threshold))
+    meetings = _meetings(_pruned_index(_with_class(sets, roots, "node"), threshold), threshold)
+    roots = connected_components(_meeting_links(meetings, sets, threshold).union(roots))
+
+    members = staged(_with_class(rows, roots, "row").select("doc_id", "class"))
     names = members.groupBy("class").agg(F.min("doc_id").alias("class_id"))
     return salted_join(members, names, ["class"], "doc_id").select("doc_id", "class_id")
 
 
+def _shared_parts(sets: DataFrame, threshold: float) -> DataFrame:
+    """Each set's `node` and `length`, with those of its `signatures` that others have too, from common to rare.
+
+    A set that shares too few to reach `threshold` with any other is left out. Frequent signatures are ranked by a
+    sample, so that no task has to gather all sets with one of them; any order will do that all sets agree on.
+    """
+    postings = sets.selectExpr("node", "length", "explode(signatures) AS signature")
+    share = min(1.0, SAMPLED_SIGNATURES / (sets.agg(F.sum("length")).first()[0] or 1))
+    sampled = postings.sample(share, seed=0).groupBy("signature").count().where(f"count >= {_FREQUENT_IN_SAMPLE}")
+    frequent = F.broadcast(staged(with_columns(sampled, count=f"bigint(count / {share}D)")))
+    rare = with_columns(postings.join(frequent, "signature", "anti"), count="count(*) OVER (PARTITION BY signature)")
+    shared = rare.where("count > 1").unionByName(postings.join(frequent, "signature"))
+    shared = with_columns(shared, size="count(*) OVER (PARTITION BY node)").where(f"size / length >= {threshold}D")
+    ranked = "sort_array(collect_list(struct(count, signature)), false).signature AS signatures"
+    return shared.groupBy("node", "length").agg(*exprs(ranked))
+
+
 def _pruned_index(sets: DataFrame, threshold: float) -> DataFrame:
     """An `entry` for each set in the `block` of each of its rarest signatures and each of two length partitions.
 
     Partitions grow by the factor 1 / `threshold`, so alike sets are in the same or in neighbouring ones. With
     signatures ordered from rare to common, alike sets share one among the first `1 - threshold` of each.
     """
-    postings = sets.selectExpr("node", "size(signatures) AS length", "explode(signatures) AS signature")
-    shared = staged(postings.groupBy("signature").count().where("count > 1"))
     # A signature that no other set has comes first in the order and needs no entry, so count from the common end.
-    remaining = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "signature"))
-    ranked = salted_join(postings, shared, ["signature"], "node").withColumn("remaining", remaining)
+    ranked = sets.selectExpr("*", "posexplode(signatures) AS (commoner, signature)").drop("signatures")
     partition = f"floor(ln(length) / {1e-9 - math.log(threshold)}D)"
-    return ranked.where(f"remaining / length >= {threshold}D").selectExpr(
-        f"explode(array(xxhash64(signature, {partition}), xxhash64(signature, {partition} + 1))) AS block",
-        "struct(node, length, remaining) AS entry",
+    return with_columns(
+        ranked.where(f"(commoner + 1) / length >= {threshold}D"),
+        block=f"explode(array(xxhash64(signature, {partition}), xxhash64(signature, {partition} + 1)))",
+        entry="struct(node, length, commoner + 1 AS remaining)",
     )
 
 
-def _undecided_pairs(classed: DataFrame) -> DataFrame:
-    """The entries of a block that are in different classes. Its largest class is only ever on one side of the join."""
-    sizes = classed.groupBy("block", "class").count()
-    largest = sizes.groupBy("block").agg(*exprs("max(struct(count, class)).class AS largest", "count(*) AS classes"))
-    mixed = staged(salted_join(classed, largest.where("classes > 1"), ["block"], "entry"))
-    outsiders = mixed.where("class != largest").selectExpr("block", "entry AS partner", "class AS partner_class")
-    return salted_join(mixed, outsiders, ["block"], "entry").where("class = largest OR class < partner_class")
+def _hopeful(threshold: float) -> str:
+    """SQL for whether enough remains of both `entry` and `partner` to overlap by `threshold`."""
+    overlap = "least(entry.remaining, partner.remaining)"
+    return f"{overlap} / (entry.length + partner.length - {overlap}) >= {threshold}D"
 
 
-def _verified(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The links among pairs of `entry` and `partner`. Sets are fetched only if enough of both remains to overlap."""
-    overlap = "least(entry.remaining, partner.remaining)"
-    hopeful = f"entry.node != partner.node AND {overlap} / (entry.length + partner.length - {overlap}) >= {threshold}D"
-    pairs = staged(candidates.where(hopeful).selectExpr("entry.node AS one", "partner.node AS other").distinct())
-    pairs = salted_join(pairs, sets.toDF("one", "ones"), ["one"], "other")
-    pairs = salted_join(pairs, sets.toDF("other", "others"), ["other"], "one")
-    return pairs.where(f"{pruned_jaccard('ones', 'others', threshold)} >= {threshold}D").select("one", "other")
+def _side(sets: DataFrame, name: str) -> DataFrame:
+    """The rows as one struct column, to be the `entry` or the `partner` of a comparison."""
+    return sets.selectExpr(f"struct(*, size(signatures) AS remaining) AS {name}")
+
+
+def _alike(threshold: float) -> str:
+    """SQL for whether the sets of `entry` and `partner` are linked."""
+    likeness = pruned_jaccard("entry.signatures", "partner.signatures", threshold, ("entry.length", "partner.length"))
+    return f"{_hopeful(threshold)} AND {likeness} >= {threshold}D"
+
+
+def _hub_links(sets: DataFrame, threshold: float) -> DataFrame:
+    """The links between each set and the first set of each of its blocks."""
+    index = _pruned_index(sets, threshold)
+    hubs = index.groupBy("block").agg(*exprs("min(entry) AS partner"))
+    pairs = salted_join(index, hubs, ["block"], "node").where(f"entry.node != partner.node AND {_hopeful(threshold)}")
+    pairs = staged(pairs.selectExpr("entry.node AS one", "partner.node AS other").distinct())
+    pairs = pairs.join(with_columns(_side(sets, "entry"), one="entry.node"), "one")
+    pairs = salted_join(pairs, with_columns(_side(sets, "partner"), other="partner.node"), ["other"], "one")
+    return pairs.where(_alike(threshold)).select("one", "other")
+
+
+def _chunked(index: DataFrame) -> DataFrame:
+    """The entries of blocks with several classes, each with the one `chunk` of its set.
+
+    Chunks are cut from a set's fullest block, which keeps a crowd together. That block's largest class gets chunks of
+    its own, as these need not meet each other.
+    """
+    sizes = index.groupBy("block", "class").count()
+    shapes = sizes.groupBy("block").agg(*exprs("max(struct(count, class)) AS largest", "sum(count) AS size"))
+    mixed = lookup_join(index, staged(shapes.where("size > largest.count")), ["block"], "node")
+    chunks = f"ceil(if(class = largest.class, largest.count, size - largest.count) / {CHUNK_SETS})"
+    place = f"struct(size, block, xxhash64(block, class = largest.class, pmod(xxhash64(node), {chunks})) AS chunk)"
+    return mixed.selectExpr("block", "entry", "class", f"(max({place}) OVER (PARTITION BY node)).chunk AS chunk")
+
+
+def _meetings(index: DataFrame, threshold: float) -> DataFrame:
+    """Each `node`, with its `class` and `chunk`, once for each `host` chunk that may hold a link to another class."""
+    entries = staged(_chunked(index))
+    hosts = entries.groupBy("block", F.col("chunk").alias("host")).agg(
+        *exprs("struct(min(entry.length) AS length, max(entry.remaining) AS remaining) AS partner"),
+        *exprs("if(min(class) = max(class), min(class), NULL) AS only_class"),
+    )
+    met = salted_join(entries, hosts, ["block"], "chunk").where(f"NOT class <=> only_class AND {_hopeful(threshold)}")
+    return staged(met.select("entry.node", "class", "chunk", "host").distinct())
+
+
+def _meeting_links(meetings: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The links between classes. A set travels once for each chunk that it meets, and pairs exist only inside tasks."""
+    guests = sets.join(meetings, "node")
+    mutual = F.expr("entry.host = partner.chunk AND entry.chunk = partner.host")
+    pairs = _side(guests, "entry").join(_side(guests, "partner"), mutual)
+    linked = pairs.where(f"entry.class < partner.class AND {_alike(threshold)}")
+    return linked.selectExpr("entry.class AS one", "partner.class AS other")
 
 
-def _with_class(rows: DataFrame, links: DataFrame) -> DataFrame:
-    rooted = salted_join(rows, connected_components(links), ["node"], "struct(*)", "left")
-    return with_columns(rooted, **{"class": "nvl(root, node)"}).drop("root", "node")
+def _with_class(rows: DataFrame, roots: DataFrame, spread_by: str) -> DataFrame:
+    rooted = lookup_join(rows, roots, ["node"], spread_by, "left")
+    return with_columns(rooted, **{"class": "nvl(root, node)"}).drop("root")

@@ -4,9 +4,13 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from gaugeworks.llm import spotsigs
 from gaugeworks.llm.spotsigs import as_fingerprint, pruned_jaccard, signature_classes, spot_signatures
 from gaugeworks.llm.tasks import hashes_of
+from gaugeworks.operators import joins
+from gaugeworks.workspace import short_lived_results
 from tests.llm.support import bag, classes_of, frame, odd_rows, words
 
 
@@ -19,6 +23,19 @@ def hashed(*chains):
     return set(hashes_of(chain.encode() for chain in chains).tolist())
 
 
+def loose_crowd(count):
+    """Made-up sets that each swap 2 to 7 of the same 40 members, so that only some of their pairs are alike."""
+    rng = random.Random(count)
+    kept = [rng.sample(range(40), 40 - rng.randint(2, 7)) for _ in range(count)]
+    return [{*members, *rng.sample(range(40, 20 * count), 40 - len(members))} for members in kept]
+
+
+def assert_classes_match_all_pairs(spark, sets):
+    table = frame(spark, list(enumerate(map(sorted, sets))), "doc_id BIGINT, members ARRAY<BIGINT>")
+    names = classes_of(range(len(sets)), sets, lambda one, other: len(one & other) / len(one | other) >= 0.8)
+    assert bag(signature_classes(table, signatures=F.col("members")), "*") == Counter(enumerate(names))
+
+
 def test_signatures_are_chains_of_content_words_after_anchors(spark):
     text = "Home | The cat is on the red mat, sleeping."
     assert signatures(spark, [text, "home login help", "?!", "", None]) == [
@@ -60,5 +77,22 @@ def test_classes_are_those_of_all_alike_pairs(spark, threshold):
     assert bag(signature_classes(frame(spark, rows), threshold), "*") == Counter(zip(ids, names))
 
 
+def test_stored_rows_follow_the_size_of_a_crowd_and_not_its_pairs(spark):
+    def stored_rows(count):
+        with short_lived_results() as results:
+            assert_classes_match_all_pairs(spark, loose_crowd(count))
+            return sum(spark.read.parquet(f"{folder.uri}/rows").count() for folder in results)
+
+    assert stored_rows(1200) < 5 * stored_rows(300)
+
+
+def test_classes_do_not_depend_on_chunks_sample_or_broadcasts(spark, monkeypatch):
+    monkeypatch.setattr(spotsigs, "CHUNK_SETS", 4)
+    monkeypatch.setattr(spotsigs, "SAMPLED_SIGNATURES", 450)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    crowd = loose_crowd(200)
+    assert_classes_match_all_pairs(spark, crowd + crowd[:20])
+
+
 def test_an_empty_table(spark):
     assert signature_classes(frame(spark, [])).collect() == []

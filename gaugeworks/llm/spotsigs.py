@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions import bound, exprs, with_columns
 from gaugeworks.llm.corpus import staged
+from gaugeworks.llm.lone_members import count_lone_members
 from gaugeworks.llm.tasks import hashes_of, list_array, map_texts, offsets_of
 from gaugeworks.operators.components import connected_components
-from gaugeworks.operators.joins import lookup_join, salted_join
+from gaugeworks.operators.joins import broadcast_if_small, lookup_join, salted_join
+from gaugeworks.session import parallelism
 
 # Articles, forms of "to be" and the commonest joining words of English, German, French and Spanish.
 ANCHORS = frozenset(
@@ -34,8 +36,16 @@ ANCHORS = frozenset(
 CHUNK_SETS = 256
 # About so many signatures are sampled to find the frequent ones. The sample affects the work, never the result.
 SAMPLED_SIGNATURES = 500_000
+# Tasks are added until each has about so many signatures at most, which it can sort in memory.
+TASK_SIGNATURES = 1_000_000
 
 _FREQUENT_IN_SAMPLE = 10
+# A set is tried against the hubs of so many of its signatures. Links that this misses are found chunk by chunk.
+_HUB_SIGNATURES = 2
+# A block is spread over one task for each so many chunks' worth of entries.
+_TASK_CHUNKS = 4
+# A sketch has two bits for each signature, in at most so many 64-bit words.
+_SKETCH_WORDS = 64
 _WORD = re.compile(r"\w+")
 # So many words without an anchor are more than a menu: a list, a table or prose in another language.
 _LONG_STRETCH = 32
@@ -99,7 +109,8 @@ def signature_classes(docs: DataFrame, threshold: float = 0.8, signatures: Colum
     `signatures` defaults to `spot_signatures()`. Texts without signatures form one class. Null ids never name a class
     and further columns are left out. No link is missed, but not all pairs are looked at: equal sets are merged first,
     sets meet by way of a rare signature and a length partition that they have in common, and a crowd of near copies is
-    merged through one of its members before the rest is compared, chunk by chunk.
+    merged through one of its members before the rest is compared, chunk by chunk. Sets that meet by chance are told
+    apart by small sketches, without being moved.
     """
     if not 0 < threshold < 1:
         raise ValueError("threshold must be between 0 and 1")
@@ -109,10 +120,11 @@ def signature_classes(docs: DataFrame, threshold: float = 0.8, signatures: Colum
     copied = rows.groupBy("digest").agg(*exprs("min(row) AS node", "count(*) AS copies")).where("copies > 1")
     rows = lookup_join(rows, staged(copied.drop("copies")), ["digest"], "row", "left")
     rows = with_columns(rows, node="nvl(node, row)")
-    sets = staged(_shared_parts(rows.where("node = row"), threshold))
+    sets = _shared_parts(_sharing_enough(rows.where("node = row"), threshold), threshold)
+    sets = staged(_with_sketches(sets, threshold))
 
     roots = connected_components(_hub_links(sets, threshold))
-    meetings = _meetings(_pruned_index(_with_class(sets, roots, "node"), threshold), threshold)
+    meetings = _meetings(_pruned_index(_with_class(sets, roots, "node"), threshold), sets, threshold)
     roots = connected_components(_meeting_links(meetings, sets, threshold).union(roots))
 
     members = staged(_with_class(rows, roots, "row").select("doc_id", "class"))
@@ -120,48 +132,99 @@ def signature_classes(docs: DataFrame, threshold: float = 0.8, signatures: Colum
     return salted_join(members, names, ["class"], "doc_id").select("doc_id", "class_id")
 
 
+def _total_and_tasks(sets: DataFrame) -> tuple[int, int]:
+    """How many signatures the sets have in all, and how many tasks to spread them over."""
+    total = sets.agg(F.sum("length")).first()[0] or 0
+    return total, max(parallelism(sets.sparkSession), math.ceil(total / TASK_SIGNATURES))
+
+
+def _sharing_enough(sets: DataFrame, threshold: float) -> DataFrame:
+    """The sets without those that are known to have too many signatures of their own to reach `threshold`."""
+    _, tasks = _total_and_tasks(sets)
+    counted = sets.select("node", "length").join(count_lone_members(sets, "signatures", tasks), "node", "left")
+    kept = counted.where(f"try_divide(length - nvl(lone, 0), length) >= {threshold}D").select("node")
+    return sets.join(broadcast_if_small(staged(kept)), "node", "semi")
+
+
 def _shared_parts(sets: DataFrame, threshold: float) -> DataFrame:
     """Each set's `node` and `length`, with those of its `signatures` that others have too, from common to rare.
 
     A set that shares too few to reach `threshold` with any other is left out. Frequent signatures are ranked by a
     sample, so that no task has to gather all sets with one of them; any order will do that all sets agree on.
+    A set's `commonness` follows the mean logarithm of its signatures' counts, so it peaks in the middle of a crowd.
     """
     postings = sets.selectExpr("node", "length", "explode(signatures) AS signature")
-    share = min(1.0, SAMPLED_SIGNATURES / (sets.agg(F.sum("length")).first()[0] or 1))
+    total, tasks = _total_and_tasks(sets)
+    share = min(1.0, SAMPLED_SIGNATURES / max(total, 1))
     sampled = postings.sample(share, seed=0).groupBy("signature").count().where(f"count >= {_FREQUENT_IN_SAMPLE}")
     frequent = F.broadcast(staged(with_columns(sampled, count=f"bigint(count / {share}D)")))
-    rare = with_columns(postings.join(frequent, "signature", "anti"), count="count(*) OVER (PARTITION BY signature)")
-    shared = rare.where("count > 1").unionByName(postings.join(frequent, "signature"))
-    shared = with_columns(shared, size="count(*) OVER (PARTITION BY node)").where(f"size / length >= {threshold}D")
+    rare = postings.join(frequent, "signature", "anti").repartition(tasks, "signature")
+    rare = with_columns(rare, count="count(*) OVER (PARTITION BY signature)")
+    shared = rare.where("count > 1").unionByName(postings.join(frequent, "signature")).repartition(tasks, "node")
     ranked = "sort_array(collect_list(struct(count, signature)), false).signature AS signatures"
-    return shared.groupBy("node", "length").agg(*exprs(ranked))
+    parts = shared.groupBy("node", "length").agg(*exprs(ranked, "sum(floor(16 * log2(count))) / length AS commonness"))
+    return parts.where(f"size(signatures) / length >= {threshold}D")
+
+
+def _partition(threshold: float) -> str:
+    """SQL for a set's own length partition if `step` is 0, and for the next if it is 1."""
+    return f"(floor(ln(length) / {1e-9 - math.log(threshold)}D) + step)"
+
+
+def _with_sketches(sets: DataFrame, threshold: float) -> DataFrame:
+    """Add `sketches`, one for each of a set's two length partitions and as wide as all others in that partition.
+
+    Each signature flips one bit, so two sets differ in at least as many signatures as their sketches do in bits
+    (Sandes, Teodoro and Melo, "Bitmap Filter", 2020).
+    """
+    words = f"int(least(ceil(2 * pow({threshold}D, -{_partition(threshold)}) / 64), {_SKETCH_WORDS}))"
+    places = bound("words", words, "transform(signatures, s -> int(pmod(xxhash64(s), 64 * words)))")
+    word = "aggregate(filter(places, bit -> bit div 64 = word), 0L, (bits, bit) -> bits ^ shiftleft(1L, bit % 64))"
+    bits = bound("places", places, f"transform(sequence(0, {words} - 1), word -> {word})")
+    sketch = f"struct(size(signatures) AS size, {bits} AS bits)"
+    return with_columns(sets, sketches=f"transform(array(0, 1), step -> {sketch})")
 
 
 def _pruned_index(sets: DataFrame, threshold: float) -> DataFrame:
-    """An `entry` for each set in the `block` of each of its rarest signatures and each of two length partitions.
+    """A row for each set in the `block` of each of its rarest signatures and each of two length partitions.
 
     Partitions grow by the factor 1 / `threshold`, so alike sets are in the same or in neighbouring ones. With
     signatures ordered from rare to common, alike sets share one among the first `1 - threshold` of each.
     """
     # A signature that no other set has comes first in the order and needs no entry, so count from the common end.
-    ranked = sets.selectExpr("*", "posexplode(signatures) AS (commoner, signature)").drop("signatures")
-    partition = f"floor(ln(length) / {1e-9 - math.log(threshold)}D)"
-    return with_columns(
-        ranked.where(f"(commoner + 1) / length >= {threshold}D"),
-        block=f"explode(array(xxhash64(signature, {partition}), xxhash64(signature, {partition} + 1)))",
-        entry="struct(node, length, commoner + 1 AS remaining)",
-    )
+    ranked = sets.selectExpr("node", "length", "class", "posexplode(signatures) AS (commoner, signature)")
+    return _with_blocks(with_columns(ranked.where(_is_indexed(threshold)), remaining="commoner + 1"), threshold)
+
+
+def _is_indexed(threshold: float) -> str:
+    """SQL for whether a signature with so many `commoner` ones is among the rarest of its set."""
+    return f"(commoner + 1) / length >= {threshold}D"
+
+
+def _with_blocks(postings: DataFrame, threshold: float) -> DataFrame:
+    stepped = with_columns(postings, step="explode(array(0, 1))")
+    return with_columns(stepped, block=f"xxhash64(signature, {_partition(threshold)})")
 
 
 def _hopeful(threshold: float) -> str:
     """SQL for whether enough remains of both `entry` and `partner` to overlap by `threshold`."""
-    overlap = "least(entry.remaining, partner.remaining)"
+    return _reaches("least(entry.remaining, partner.remaining)", threshold)
+
+
+def _close(threshold: float) -> str:
+    """SQL for whether `entry` and `partner`, of one block, are hopeful and their sketches allow for `threshold`."""
+    flipped = "zip_with(entry.sketch.bits, partner.sketch.bits, (mine, theirs) -> bit_count(mine ^ theirs))"
+    overlap = f"aggregate({flipped}, entry.sketch.size + partner.sketch.size, (rest, bits) -> rest - bits) div 2"
+    return f"{_hopeful(threshold)} AND {bound('overlap', overlap, _reaches('overlap', threshold))}"
+
+
+def _reaches(overlap: str, threshold: float) -> str:
     return f"{overlap} / (entry.length + partner.length - {overlap}) >= {threshold}D"
 
 
 def _side(sets: DataFrame, name: str) -> DataFrame:
     """The rows as one struct column, to be the `entry` or the `partner` of a comparison."""
-    return sets.selectExpr(f"struct(*, size(signatures) AS remaining) AS {name}")
+    return sets.drop("sketches", "commonness").selectExpr(f"struct(*, size(signatures) AS remaining) AS {name}")
 
 
 def _alike(threshold: float) -> str:
@@ -171,39 +234,71 @@ def _alike(threshold: float) -> str:
 
 
 def _hub_links(sets: DataFrame, threshold: float) -> DataFrame:
-    """The links between each set and the first set of each of its blocks."""
-    index = _pruned_index(sets, threshold)
-    hubs = index.groupBy("block").agg(*exprs("min(entry) AS partner"))
-    pairs = salted_join(index, hubs, ["block"], "node").where(f"entry.node != partner.node AND {_hopeful(threshold)}")
+    """The links between each set and the commonest set in a few of its blocks. Near copies tend to choose the same."""
+    rarest = f"filter(signatures, (signature, commoner) -> {_is_indexed(threshold)})"
+    chosen = with_columns(sets, signature=f"explode(slice(sort_array({rarest}), 1, {_HUB_SIGNATURES}))")
+    entry = "struct(commonness, node, length, size(signatures) AS remaining, sketches[step] AS sketch) AS entry"
+    index = _with_blocks(chosen, threshold).selectExpr("block", entry)
+    hubs = index.groupBy("block").agg(*exprs("max(entry) AS partner"))
+    pairs = salted_join(index, hubs, ["block"], "entry.node")
+    pairs = pairs.where(f"entry.node != partner.node AND {_close(threshold)}")
     pairs = staged(pairs.selectExpr("entry.node AS one", "partner.node AS other").distinct())
     pairs = pairs.join(with_columns(_side(sets, "entry"), one="entry.node"), "one")
     pairs = salted_join(pairs, with_columns(_side(sets, "partner"), other="partner.node"), ["other"], "one")
     return pairs.where(_alike(threshold)).select("one", "other")
 
 
-def _chunked(index: DataFrame) -> DataFrame:
-    """The entries of blocks with several classes, each with the one `chunk` of its set.
+def _mixed_blocks(index: DataFrame) -> DataFrame:
+    """Each `block` with several classes, with its `size` and its `largest` class.
+
+    Sets with a passage in common make up many blocks together. They need to meet only where most of them remains.
+    """
+    sizes = index.groupBy("block", "class").agg(
+        *exprs("count(*) AS count", "bit_xor(xxhash64(node)) AS nodes", "max(remaining) AS remaining")
+    )
+    shapes = sizes.groupBy("block").agg(
+        *exprs("max(struct(count, class)) AS largest", "sum(count) AS size"),
+        *exprs("bit_xor(nodes) AS nodes", "max(remaining) AS remaining"),
+    )
+    mixed = shapes.where("size > largest.count").groupBy("nodes", "size", "largest")
+    return mixed.agg(*exprs("max(struct(remaining, block)).block AS block")).drop("nodes")
+
+
+def _chunked(index: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each `entry` of the blocks with several classes, holding the one `chunk` of its set.
 
     Chunks are cut from a set's fullest block, which keeps a crowd together. That block's largest class gets chunks of
     its own, as these need not meet each other.
     """
-    sizes = index.groupBy("block", "class").count()
-    shapes = sizes.groupBy("block").agg(*exprs("max(struct(count, class)) AS largest", "sum(count) AS size"))
-    mixed = lookup_join(index, staged(shapes.where("size > largest.count")), ["block"], "node")
+    _, tasks = _total_and_tasks(sets)
+    mixed = lookup_join(index, staged(_mixed_blocks(index)), ["block"], "node").repartition(tasks, "node")
     chunks = f"ceil(if(class = largest.class, largest.count, size - largest.count) / {CHUNK_SETS})"
     place = f"struct(size, block, xxhash64(block, class = largest.class, pmod(xxhash64(node), {chunks})) AS chunk)"
-    return mixed.selectExpr("block", "entry", "class", f"(max({place}) OVER (PARTITION BY node)).chunk AS chunk")
+    placed = with_columns(mixed, chunk=f"(max({place}) OVER (PARTITION BY node)).chunk")
+    entry = "struct(node, class, chunk, length, remaining, sketches[step] AS sketch) AS entry"
+    return placed.join(sets.select("node", "sketches"), "node").selectExpr("block", "size", entry)
 
 
-def _meetings(index: DataFrame, threshold: float) -> DataFrame:
+def _meetings(index: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Each `node`, with its `class` and `chunk`, once for each `host` chunk that may hold a link to another class."""
-    entries = staged(_chunked(index))
-    hosts = entries.groupBy("block", F.col("chunk").alias("host")).agg(
+    entries, task_entries = staged(_chunked(index, sets)), _TASK_CHUNKS * CHUNK_SETS
+    may_link = f"partner -> entry.class != partner.class AND {_close(threshold)}"
+
+    _, tasks = _total_and_tasks(sets)
+    small = entries.where(f"size <= {task_entries}").repartition(tasks, "block")
+    small = with_columns(small, partners="collect_list(entry) OVER (PARTITION BY block)")
+    small = small.selectExpr("entry", f"explode(array_distinct(filter(partners, {may_link}).chunk)) AS host")
+
+    large = entries.where(f"size > {task_entries}")
+    hosts = large.groupBy("block", F.col("entry.chunk").alias("host")).agg(
         *exprs("struct(min(entry.length) AS length, max(entry.remaining) AS remaining) AS partner"),
-        *exprs("if(min(class) = max(class), min(class), NULL) AS only_class"),
+        *exprs("if(min(entry.class) = max(entry.class), min(entry.class), NULL) AS only_class"),
+        *exprs("collect_list(entry) AS partners"),
     )
-    met = salted_join(entries, hosts, ["block"], "chunk").where(f"NOT class <=> only_class AND {_hopeful(threshold)}")
-    return staged(met.select("entry.node", "class", "chunk", "host").distinct())
+    large = salted_join(large, hosts, ["block"], f"pmod(xxhash64(entry.node), ceil(size / {task_entries}))")
+    large = large.where(f"NOT entry.class <=> only_class AND {_hopeful(threshold)} AND exists(partners, {may_link})")
+    met = small.union(large.select("entry", "host"))
+    return staged(met.select("entry.node", "entry.class", "entry.chunk", "host").distinct())
 
 
 def _meeting_links(meetings: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:

@@ -30,6 +30,14 @@ def loose_crowd(count):
     return [{*members, *rng.sample(range(40, 20 * count), 40 - len(members))} for members in kept]
 
 
+def stock_phrases(count):
+    """Made-up sets drawn from one stock, so that many meet by chance. Only each tenth is like the one before it."""
+    rng, sets = random.Random(count), []
+    for number in range(count):
+        sets.append(sets[-1][3:] if number % 10 == 9 else rng.sample(range(20_000), 100))
+    return sets
+
+
 def assert_classes_match_all_pairs(spark, sets):
     table = frame(spark, list(enumerate(map(sorted, sets))), "doc_id BIGINT, members ARRAY<BIGINT>")
     names = classes_of(range(len(sets)), sets, lambda one, other: len(one & other) / len(one | other) >= 0.8)
@@ -86,6 +94,29 @@ def test_stored_rows_follow_the_size_of_a_crowd_and_not_its_pairs(spark):
     assert stored_rows(1200) < 5 * stored_rows(300)
 
 
+def test_stored_rows_follow_the_number_of_sets_and_not_their_chance_meetings(spark):
+    def stored_rows(count):
+        table = frame(spark, list(enumerate(map(sorted, stock_phrases(count)))), "doc_id BIGINT, members ARRAY<BIGINT>")
+        with short_lived_results() as results:
+            classes = bag(signature_classes(table, signatures=F.col("members")), "*")
+            assert classes == Counter((number, number - (number % 10 == 9)) for number in range(count))
+            return sum(spark.read.parquet(f"{folder.uri}/rows").count() for folder in results)
+
+    assert stored_rows(12_000) < 3.2 * stored_rows(4000)
+
+
+@pytest.mark.parametrize("chunk_sets", [256, 1], ids=["small blocks", "large blocks"])
+def test_links_right_at_the_threshold_are_found_without_hubs(spark, monkeypatch, chunk_sets):
+    monkeypatch.setattr(spotsigs, "_HUB_SIGNATURES", 0)
+    monkeypatch.setattr(spotsigs, "CHUNK_SETS", chunk_sets)
+    sets = loose_crowd(60)
+    for ninth in (1, 7, 30, 400):
+        starts = [10_000 * ninth + shift for shift in (0, ninth, 2 * ninth + 1, 3 * ninth + 1)]
+        sets += [set(range(start, start + 9 * ninth)) for start in starts]
+        sets += [set(range(-10_000 * ninth, (length - 10_000) * ninth)) for length in (16, 20, 25)]
+    assert_classes_match_all_pairs(spark, sets)
+
+
 def test_classes_do_not_depend_on_chunks_sample_or_broadcasts(spark, monkeypatch):
     monkeypatch.setattr(spotsigs, "CHUNK_SETS", 4)
     monkeypatch.setattr(spotsigs, "SAMPLED_SIGNATURES", 450)

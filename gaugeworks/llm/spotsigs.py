@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions import bound, exprs, with_columns
+from gaugeworks.llm.bundles import bundle_sets, differing
 from gaugeworks.llm.corpus import staged
 from gaugeworks.llm.lone_members import count_lone_members
 from gaugeworks.llm.tasks import hashes_of, list_array, map_texts, offsets_of
@@ -46,6 +47,7 @@ _HUB_SIGNATURES = 2
 _TASK_CHUNKS = 4
 # A sketch has two bits for each signature, in at most so many 64-bit words.
 _SKETCH_WORDS = 64
+_ALL_SIGNATURES = "if(size(variants) = 1, core, array_union(core, flatten(variants.changes)))"
 _WORD = re.compile(r"\w+")
 # So many words without an anchor are more than a menu: a list, a table or prose in another language.
 _LONG_STRETCH = 32
@@ -107,54 +109,68 @@ def signature_classes(docs: DataFrame, threshold: float = 0.8, signatures: Colum
     """For each row: `doc_id` and `class_id`, the least id connected to it by a likeness of `threshold` or more.
 
     `signatures` defaults to `spot_signatures()`. Texts without signatures form one class. Null ids never name a class
-    and further columns are left out. No link is missed, but not all pairs are looked at: equal sets are merged first,
-    sets meet by way of a rare signature and a length partition that they have in common, and a crowd of near copies is
-    merged through one of its members before the rest is compared, chunk by chunk. Sets that meet by chance are told
-    apart by small sketches, without being moved.
+    and further columns are left out. No link is missed, but not all pairs are looked at: copies and near copies are
+    packed into bundles first, bundles meet by way of a rare signature and a length partition that they have in common,
+    and a crowd of them is merged through one of its members before the rest is compared, chunk by chunk. Bundles that
+    meet by chance are told apart by small sketches, without being moved.
     """
     if not 0 < threshold < 1:
         raise ValueError("threshold must be between 0 and 1")
-    rows = docs.select("doc_id", (spot_signatures() if signatures is None else signatures).alias("signatures"))
-    digest = f"unhex(md5({as_fingerprint('signatures')}))"
-    rows = staged(with_columns(rows, row="monotonically_increasing_id()", length="size(signatures)", digest=digest))
-    copied = rows.groupBy("digest").agg(*exprs("min(row) AS node", "count(*) AS copies")).where("copies > 1")
-    rows = lookup_join(rows, staged(copied.drop("copies")), ["digest"], "row", "left")
-    rows = with_columns(rows, node="nvl(node, row)")
-    sets = _shared_parts(_sharing_enough(rows.where("node = row"), threshold), threshold)
-    sets = staged(_with_sketches(sets, threshold))
-
-    roots = connected_components(_hub_links(sets, threshold))
-    meetings = _meetings(_pruned_index(_with_class(sets, roots, "node"), threshold), sets, threshold)
-    roots = connected_components(_meeting_links(meetings, sets, threshold).union(roots))
-
-    members = staged(_with_class(rows, roots, "row").select("doc_id", "class"))
+    signatures = spot_signatures() if signatures is None else signatures
+    bundles = staged(_with_bounds(bundle_sets(docs, signatures, threshold, TASK_SIGNATURES)))
+    sharing = staged(_sharing_enough(bundles.where("length > 0").drop("doc_ids"), threshold))
+    sets = staged(_shared_parts(_with_sketches(sharing, threshold), threshold))
+
+    roots = connected_components(_hub_links(sets, sharing, threshold))
+    meetings = _meetings(_pruned_index(_with_class(sets, roots), threshold), sets, threshold)
+    roots = connected_components(_meeting_links(meetings, sharing, threshold).union(roots))
+
+    classed = _with_class(bundles, roots)
+    members = staged(classed.selectExpr("explode(doc_ids) AS doc_id", "if(length = 0, -1, class) AS class"))
     names = members.groupBy("class").agg(F.min("doc_id").alias("class_id"))
     return salted_join(members, names, ["class"], "doc_id").select("doc_id", "class_id")
 
 
+def _with_bounds(bundles: DataFrame) -> DataFrame:
+    """Add what lets a bundle be searched for as one set, a `node` that has all their signatures, `breadth` in number.
+
+    It goes by the `length` of its shortest set, so whatever rules out a link for it does so for each of its sets.
+    None of these is longer than `longest` or has more than `added` signatures beyond the core's.
+    """
+    return with_columns(
+        bundles,
+        node="monotonically_increasing_id()",
+        breadth=f"size({_ALL_SIGNATURES})",
+        length="array_min(variants.length)",
+        longest="array_max(variants.length)",
+        added="array_max(transform(variants, each -> int((each.length + size(each.changes) - size(core)) div 2)))",
+    )
+
+
 def _total_and_tasks(sets: DataFrame) -> tuple[int, int]:
     """How many signatures the sets have in all, and how many tasks to spread them over."""
-    total = sets.agg(F.sum("length")).first()[0] or 0
+    total = sets.agg(F.sum("breadth")).first()[0] or 0
     return total, max(parallelism(sets.sparkSession), math.ceil(total / TASK_SIGNATURES))
 
 
-def _sharing_enough(sets: DataFrame, threshold: float) -> DataFrame:
-    """The sets without those that are known to have too many signatures of their own to reach `threshold`."""
-    _, tasks = _total_and_tasks(sets)
-    counted = sets.select("node", "length").join(count_lone_members(sets, "signatures", tasks), "node", "left")
-    kept = counted.where(f"try_divide(length - nvl(lone, 0), length) >= {threshold}D").select("node")
-    return sets.join(broadcast_if_small(staged(kept)), "node", "semi")
+def _sharing_enough(bundles: DataFrame, threshold: float) -> DataFrame:
+    """The bundles without those that are known to have too many signatures of their own to reach `threshold`."""
+    _, tasks = _total_and_tasks(bundles)
+    lone = count_lone_members(with_columns(bundles, signatures=_ALL_SIGNATURES), "signatures", tasks)
+    counted = bundles.select("node", "breadth", "length").join(lone, "node", "left")
+    kept = counted.where(f"try_divide(breadth - nvl(lone, 0), length) >= {threshold}D").select("node")
+    return bundles.join(broadcast_if_small(staged(kept)), "node", "semi")
 
 
-def _shared_parts(sets: DataFrame, threshold: float) -> DataFrame:
-    """Each set's `node` and `length`, with those of its `signatures` that others have too, from common to rare.
+def _shared_parts(bundles: DataFrame, threshold: float) -> DataFrame:
+    """Each bundle as one set, with those of its `signatures` that others have too, from common to rare.
 
     A set that shares too few to reach `threshold` with any other is left out. Frequent signatures are ranked by a
     sample, so that no task has to gather all sets with one of them; any order will do that all sets agree on.
     A set's `commonness` follows the mean logarithm of its signatures' counts, so it peaks in the middle of a crowd.
     """
-    postings = sets.selectExpr("node", "length", "explode(signatures) AS signature")
-    total, tasks = _total_and_tasks(sets)
+    postings = bundles.selectExpr("node", f"explode({_ALL_SIGNATURES}) AS signature")
+    total, tasks = _total_and_tasks(bundles)
     share = min(1.0, SAMPLED_SIGNATURES / max(total, 1))
     sampled = postings.sample(share, seed=0).groupBy("signature").count().where(f"count >= {_FREQUENT_IN_SAMPLE}")
     frequent = F.broadcast(staged(with_columns(sampled, count=f"bigint(count / {share}D)")))
@@ -162,37 +178,40 @@ def _shared_parts(sets: DataFrame, threshold: float) -> DataFrame:
     rare = with_columns(rare, count="count(*) OVER (PARTITION BY signature)")
     shared = rare.where("count > 1").unionByName(postings.join(frequent, "signature")).repartition(tasks, "node")
     ranked = "sort_array(collect_list(struct(count, signature)), false).signature AS signatures"
-    parts = shared.groupBy("node", "length").agg(*exprs(ranked, "sum(floor(16 * log2(count))) / length AS commonness"))
-    return parts.where(f"size(signatures) / length >= {threshold}D")
+    parts = shared.groupBy("node").agg(*exprs(ranked, "count(*) AS breadth", "sum(floor(16 * log2(count))) AS weight"))
+    parts = with_columns(parts.join(bundles.select("node", "length", "sketches"), "node"), commonness="weight / length")
+    return parts.where(f"breadth / length >= {threshold}D").drop("weight")
 
 
-def _partition(threshold: float) -> str:
-    """SQL for a set's own length partition if `step` is 0, and for the next if it is 1."""
-    return f"(floor(ln(length) / {1e-9 - math.log(threshold)}D) + step)"
+def _partition(threshold: float, length: str = "length", step: str = "step") -> str:
+    """SQL for the length partition that lies `step` above a set's own."""
+    return f"(floor(ln({length}) / {1e-9 - math.log(threshold)}D) + {step})"
 
 
-def _with_sketches(sets: DataFrame, threshold: float) -> DataFrame:
-    """Add `sketches`, one for each of a set's two length partitions and as wide as all others in that partition.
+def _with_sketches(bundles: DataFrame, threshold: float) -> DataFrame:
+    """Add `sketches` of the core, for the length partitions of a bundle's sets and the next, each in its own width.
 
     Each signature flips one bit, so two sets differ in at least as many signatures as their sketches do in bits
-    (Sandes, Teodoro and Melo, "Bitmap Filter", 2020).
+    (Sandes, Teodoro and Melo, "Bitmap Filter", 2020). A sketch's `size` leaves room for what a variant adds.
     """
+    steps = f"sequence(0, int({_partition(threshold, 'longest', '1')} - {_partition(threshold, step='0')}))"
     words = f"int(least(ceil(2 * pow({threshold}D, -{_partition(threshold)}) / 64), {_SKETCH_WORDS}))"
-    places = bound("words", words, "transform(signatures, s -> int(pmod(xxhash64(s), 64 * words)))")
+    places = bound("words", words, "transform(core, s -> int(pmod(xxhash64(s), 64 * words)))")
     word = "aggregate(filter(places, bit -> bit div 64 = word), 0L, (bits, bit) -> bits ^ shiftleft(1L, bit % 64))"
     bits = bound("places", places, f"transform(sequence(0, {words} - 1), word -> {word})")
-    sketch = f"struct(size(signatures) AS size, {bits} AS bits)"
-    return with_columns(sets, sketches=f"transform(array(0, 1), step -> {sketch})")
+    sketch = f"struct(size(core) + 2 * added AS size, {bits} AS bits)"
+    return with_columns(bundles, sketches=f"transform({steps}, step -> {sketch})")
 
 
 def _pruned_index(sets: DataFrame, threshold: float) -> DataFrame:
-    """A row for each set in the `block` of each of its rarest signatures and each of two length partitions.
+    """A row for each set in the `block` of each of its rarest signatures and each of its length partitions.
 
     Partitions grow by the factor 1 / `threshold`, so alike sets are in the same or in neighbouring ones. With
     signatures ordered from rare to common, alike sets share one among the first `1 - threshold` of each.
     """
     # A signature that no other set has comes first in the order and needs no entry, so count from the common end.
-    ranked = sets.selectExpr("node", "length", "class", "posexplode(signatures) AS (commoner, signature)")
+    sets = with_columns(sets, steps="size(sketches)")
+    ranked = sets.selectExpr("node", "length", "class", "steps", "posexplode(signatures) AS (commoner, signature)")
     return _with_blocks(with_columns(ranked.where(_is_indexed(threshold)), remaining="commoner + 1"), threshold)
 
 
@@ -202,7 +221,7 @@ def _is_indexed(threshold: float) -> str:
 
 
 def _with_blocks(postings: DataFrame, threshold: float) -> DataFrame:
-    stepped = with_columns(postings, step="explode(array(0, 1))")
+    stepped = with_columns(postings, step="explode(sequence(0, steps - 1))")
     return with_columns(stepped, block=f"xxhash64(signature, {_partition(threshold)})")
 
 
@@ -219,32 +238,42 @@ def _close(threshold: float) -> str:
 
 
 def _reaches(overlap: str, threshold: float) -> str:
-    return f"{overlap} / (entry.length + partner.length - {overlap}) >= {threshold}D"
+    return f"{overlap} / greatest(entry.length + partner.length - {overlap}, 1) >= {threshold}D"
 
 
-def _side(sets: DataFrame, name: str) -> DataFrame:
+def _side(bundles: DataFrame, name: str) -> DataFrame:
     """The rows as one struct column, to be the `entry` or the `partner` of a comparison."""
-    return sets.drop("sketches", "commonness").selectExpr(f"struct(*, size(signatures) AS remaining) AS {name}")
+    return bundles.drop("breadth").withColumnRenamed("longest", "remaining").selectExpr(f"struct(*) AS {name}")
 
 
 def _alike(threshold: float) -> str:
-    """SQL for whether the sets of `entry` and `partner` are linked."""
-    likeness = pruned_jaccard("entry.signatures", "partner.signatures", threshold, ("entry.length", "partner.length"))
-    return f"{_hopeful(threshold)} AND {likeness} >= {threshold}D"
+    """SQL for whether any set in the bundle `entry` is linked to any in `partner`.
+
+    Two variants differ where their cores do, unless their changes make up for it, and where only one has a change.
+    """
+    at_most = "size(array_intersect(entry.core, partner.core)) + entry.added + partner.added"
+    apart = "size(rest) + size(theirs.changes) - 2 * size(array_intersect(rest, theirs.changes))"
+    common = f"(mine.length + theirs.length - ({apart})) div 2"
+    linked = bound("common", common, f"common / (mine.length + theirs.length - common) >= {threshold}D")
+    to_theirs = bound("rest", differing("cores", "mine.changes"), f"exists(partner.variants, theirs -> {linked})")
+    any_link = bound("cores", differing("entry.core", "partner.core"), f"exists(entry.variants, mine -> {to_theirs})")
+    possible = f"{_hopeful(threshold)} AND {bound('overlap', at_most, _reaches('overlap', threshold))}"
+    return f"{possible} AND ({pruned_jaccard('entry.core', 'partner.core', threshold)} >= {threshold}D OR {any_link})"
 
 
-def _hub_links(sets: DataFrame, threshold: float) -> DataFrame:
+def _hub_links(sets: DataFrame, bundles: DataFrame, threshold: float) -> DataFrame:
     """The links between each set and the commonest set in a few of its blocks. Near copies tend to choose the same."""
     rarest = f"filter(signatures, (signature, commoner) -> {_is_indexed(threshold)})"
+    sets = with_columns(sets, steps="size(sketches)")
     chosen = with_columns(sets, signature=f"explode(slice(sort_array({rarest}), 1, {_HUB_SIGNATURES}))")
-    entry = "struct(commonness, node, length, size(signatures) AS remaining, sketches[step] AS sketch) AS entry"
+    entry = "struct(commonness, node, length, breadth AS remaining, sketches[step] AS sketch) AS entry"
     index = _with_blocks(chosen, threshold).selectExpr("block", entry)
     hubs = index.groupBy("block").agg(*exprs("max(entry) AS partner"))
     pairs = salted_join(index, hubs, ["block"], "entry.node")
     pairs = pairs.where(f"entry.node != partner.node AND {_close(threshold)}")
     pairs = staged(pairs.selectExpr("entry.node AS one", "partner.node AS other").distinct())
-    pairs = pairs.join(with_columns(_side(sets, "entry"), one="entry.node"), "one")
-    pairs = salted_join(pairs, with_columns(_side(sets, "partner"), other="partner.node"), ["other"], "one")
+    pairs = pairs.join(with_columns(_side(bundles, "entry"), one="entry.node"), "one")
+    pairs = salted_join(pairs, with_columns(_side(bundles, "partner"), other="partner.node"), ["other"], "one")
     return pairs.where(_alike(threshold)).select("one", "other")
 
 
@@ -301,15 +330,15 @@ def _meetings(index: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return staged(met.select("entry.node", "entry.class", "entry.chunk", "host").distinct())
 
 
-def _meeting_links(meetings: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The links between classes. A set travels once for each chunk that it meets, and pairs exist only inside tasks."""
-    guests = sets.join(meetings, "node")
+def _meeting_links(meetings: DataFrame, bundles: DataFrame, threshold: float) -> DataFrame:
+    """The links between classes. A bundle travels once for each chunk it meets, and pairs exist only in tasks."""
+    guests = bundles.join(meetings, "node")
     mutual = F.expr("entry.host = partner.chunk AND entry.chunk = partner.host")
     pairs = _side(guests, "entry").join(_side(guests, "partner"), mutual)
     linked = pairs.where(f"entry.class < partner.class AND {_alike(threshold)}")
     return linked.selectExpr("entry.class AS one", "partner.class AS other")
 
 
-def _with_class(rows: DataFrame, roots: DataFrame, spread_by: str) -> DataFrame:
-    rooted = lookup_join(rows, roots, ["node"], spread_by, "left")
+def _with_class(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    rooted = lookup_join(rows, roots, ["node"], "node", "left")
     return with_columns(rooted, **{"class": "nvl(root, node)"}).drop("root")

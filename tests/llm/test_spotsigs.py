@@ -105,6 +105,33 @@ def test_stored_rows_follow_the_number_of_sets_and_not_their_chance_meetings(spa
     assert stored_rows(12_000) < 3.2 * stored_rows(4000)
 
 
+def test_near_copies_are_stored_in_less_room_than_their_signatures_take(spark):
+    # Made up: 100 families of 20 sets, each with 4 of its 400 members replaced by ones of its own.
+    member = "if(pmod(n + id div 100, 100) = 0, xxhash64(id, n, 0), xxhash64(id % 100, n))"
+    table = spark.range(2000, numPartitions=20).selectExpr(
+        "id AS doc_id", f"sort_array(transform(sequence(1, 400), n -> {member})) AS members"
+    )
+    with short_lived_results() as results:
+        classes = bag(signature_classes(table, signatures=F.col("members")), "*")
+        files = spark.read.format("binaryFile").load([f"{folder.uri}/rows" for folder in results])
+        stored_bytes = files.agg(F.sum("length")).first()[0]
+    assert classes == Counter((number, number % 100) for number in range(2000))
+    assert stored_bytes < 2000 * 400 * 8 / 3
+
+
+@pytest.mark.parametrize("hub_signatures", [2, 0], ids=["with hubs", "without hubs"])
+def test_bundles_are_linked_by_any_of_their_sets_and_not_by_their_union(spark, monkeypatch, hub_signatures):
+    monkeypatch.setattr(spotsigs, "_HUB_SIGNATURES", hub_signatures)
+    rng, sets = random.Random(2), []
+    for origin in range(0, 40_000, 1000):
+        for start in (origin, origin + rng.randint(10, 30)):
+            sets += [set(range(start, start + length)) for length in (80, rng.randint(81, 100), rng.randint(81, 125))]
+    sets += [set(range(-200, -120)), set(range(-200, -100)), set(range(-180, -100))]
+    core = set(range(-500, -420))
+    sets += [core, core | set(range(-420, -400)), core | set(range(-400, -380)), set(range(-490, -380))]
+    assert_classes_match_all_pairs(spark, sets)
+
+
 @pytest.mark.parametrize("chunk_sets", [256, 1], ids=["small blocks", "large blocks"])
 def test_links_right_at_the_threshold_are_found_without_hubs(spark, monkeypatch, chunk_sets):
     monkeypatch.setattr(spotsigs, "_HUB_SIGNATURES", 0)

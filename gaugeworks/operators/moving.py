@@ -15,33 +15,51 @@ _WINDOWS_PER_BLOCK = 48
 
 
 def centred_means(
-    rows: DataFrame, key: str, time: str, row_id: str, columns: Sequence[str], radius: int, max_frame_rows: int = 64
+    rows: DataFrame,
+    key: str,
+    time: str,
+    row_id: str,
+    columns: Sequence[str],
+    radius: int,
+    max_frame_rows: int = 64,
+    whole_keys: bool = False,
 ) -> DataFrame:
     """Replace each column by its mean over the key's rows up to `radius` microseconds before and after.
 
     Spark's sliding frame adds up the whole window again for every row. That is the fastest way for
     short windows and quadratic for long ones, so keys that ever have more than `max_frame_rows` rows
     in a window's length are averaged from running sums instead.
+
+    `whole_keys` is for rows that are known to be sparse, such as a grid. They are neither counted nor cut
+    into blocks, so rows that arrive partitioned by key and sorted by time stay where they are.
     """
     timed = rows.selectExpr(row_id, key, time, *columns, f"{to_micros(time)} AS _at")
+    result = [row_id, key, time, *columns]
+    if whole_keys:
+        return _by_sliding_frame(timed, [key], time, columns, f"INTERVAL {radius} MICROSECONDS").select(result)
     counts = timed.groupBy(key, *exprs(floor_div("_at", 2 * radius))).count()
     dense_keys = materialize(counts.where(f"count > {max_frame_rows}").select(key).distinct())
-    result = [row_id, key, time, *columns]
     if dense_keys.isEmpty():
-        return _by_sliding_frame(timed, key, columns, radius).select(result)
+        return _by_blocks(timed, key, columns, radius).select(result)
     marked = lookup_join(timed, with_columns(dense_keys, _dense="true"), [key], row_id, "left")
-    sparse = _by_sliding_frame(marked.where("_dense IS NULL"), key, columns, radius)
+    sparse = _by_blocks(marked.where("_dense IS NULL"), key, columns, radius)
     dense = _by_running_sums(marked.where("_dense"), key, time, row_id, columns, radius)
     return sparse.select(result).union(dense.select(result))
 
 
-def _by_sliding_frame(rows: DataFrame, key: str, columns: Sequence[str], radius: int) -> DataFrame:
+def _by_sliding_frame(
+    rows: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str], radius: int | str
+) -> DataFrame:
+    window = f"PARTITION BY {', '.join(keys)} ORDER BY {time} RANGE BETWEEN {radius} PRECEDING AND {radius} FOLLOWING"
+    return with_columns(rows, **{column: f"avg({column}) OVER ({window})" for column in columns})
+
+
+def _by_blocks(rows: DataFrame, key: str, columns: Sequence[str], radius: int) -> DataFrame:
     """Slide within blocks of time; rows near an edge are lent to the neighbouring block."""
     block = 2 * radius * _WINDOWS_PER_BLOCK
     blocks = f"sequence({floor_div(f'_at - {radius}', block)}, {floor_div(f'_at + {radius}', block)})"
-    window = f"PARTITION BY {key}, _block ORDER BY _at RANGE BETWEEN {radius} PRECEDING AND {radius} FOLLOWING"
     lent = with_columns(rows, _block=f"explode({blocks})")
-    averaged = with_columns(lent, **{column: f"avg({column}) OVER ({window})" for column in columns})
+    averaged = _by_sliding_frame(lent, [key, "_block"], "_at", columns, radius)
     return averaged.where(f"_block = {floor_div('_at', block)}")
 
 

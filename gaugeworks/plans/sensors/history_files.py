@@ -21,15 +21,15 @@ def export_history(readings: DataFrame, folder: str) -> DataFrame:
     """Replace each home's `<home_id>_history.csv` under `folder` and return the `path` of each file.
 
     The last reading to land for a time counts; gaps are filled on quarter hours, and the result is smoothed. A file
-    therefore has at most 96 records a day, however often its home reports.
+    therefore has at most 96 records a day, however often its home reports, and one task smooths and writes it.
     """
     corrected = last_per_time(timed(readings, MEASURES, also=["landed_at"]), "landed_at, reading_id")
-    filled = resampled(materialize(with_columns(corrected, reading_id=to_micros("ts"))))
-    filled = materialize(with_columns(filled, ts="grid_ts", reading_id=to_micros("grid_ts")).drop("grid_ts"))
+    corrected = materialize(with_columns(corrected, reading_id=to_micros("ts")))
+    filled = resampled(corrected, distinct_times=True, whole_homes=True)
+    filled = with_columns(filled, ts="grid_ts", reading_id=to_micros("grid_ts")).drop("grid_ts")
     record = f"array_join(array(string(ts), {', '.join(map(plain_decimal, MEASURES))}), ',', '') AS piece"
-    records = smoothed(filled).selectExpr(_PATH, "ts AS place", record)
-    write_joined(records, folder, head=",".join(SENSOR_FIELDS) + "\n", separator="\n", tail="\n")
-    return filled.select("home_id").distinct().selectExpr(_PATH)
+    records = smoothed(filled, whole_homes=True).selectExpr("home_id", _PATH, "ts AS place", record)
+    return write_joined(records, folder, head=",".join(SENSOR_FIELDS) + "\n", separator="\n", tail="\n", by="home_id")
 
 
 @job

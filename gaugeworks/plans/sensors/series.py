@@ -12,14 +12,24 @@ from gaugeworks.registry import job
 from gaugeworks.schemas import MEASURES
 
 
-def resampled(readings: DataFrame, step: int = 15 * MINUTE, max_gap: int = 6 * HOUR) -> DataFrame:
+def resampled(
+    readings: DataFrame,
+    step: int = 15 * MINUTE,
+    max_gap: int = 6 * HOUR,
+    distinct_times: bool = False,
+    whole_homes: bool = False,
+) -> DataFrame:
     """Each home's measures at every multiple of `step` microseconds on the clock.
 
     Values at one time are averaged. A grid time takes the value lying on it, or else the straight
     line between its neighbours if those are at most `max_gap` apart. Nothing is extrapolated.
+
+    `distinct_times` promises that no home has a time twice, which saves the shuffle for averaging. With `whole_homes`,
+    a home's grid comes out in one task and in order of time, so that further steps per home need no shuffle or sort.
     """
     raw = with_columns(timed(readings, MEASURES), at=to_micros("ts"))
-    points = raw.groupBy("home_id", "at").agg(*exprs(*(f"avg({measure}) AS {measure}" for measure in MEASURES)))
+    means = exprs(*(f"avg({measure}) AS {measure}" for measure in MEASURES))
+    points = raw if distinct_times else raw.groupBy("home_id", "at").agg(*means)
     earlier = {f"earlier_{measure}": Running.latest(measure) for measure in MEASURES}
     since = {f"since_{measure}": Running.highest(f"nvl2({measure}, at, NULL)") for measure in MEASURES}
     paired = with_running(points, ["home_id"], ["at"], earlier | since, spread_like=raw)
@@ -33,31 +43,47 @@ def resampled(readings: DataFrame, step: int = 15 * MINUTE, max_gap: int = 6 * H
     first, last = ceil_div(f"at - greatest({', '.join(reaches)}) + 1", step), floor_div("at", step)
     steps = with_columns(with_columns(paired, **reaches), first_step=first, last_step=last)
     grid = with_columns(steps, step_no="explode(if(first_step <= last_step, sequence(first_step, last_step), NULL))")
-    return (
-        with_columns(grid, back=f"at - step_no * {step}")
-        .groupBy("home_id", "step_no")
-        .agg(*exprs(*(f"max({_interpolated(measure)}) AS {measure}" for measure in MEASURES)))
-        .selectExpr("home_id", f"{from_micros(f'step_no * {step}')} AS grid_ts", *MEASURES)
-        .dropna("all", subset=MEASURES)
+    fills = with_columns(grid, back=f"at - step_no * {step}").selectExpr(
+        "home_id",
+        f"{from_micros(f'step_no * {step}')} AS grid_ts",
+        *(f"{_interpolated(measure)} AS {measure}" for measure in MEASURES),
     )
+    return _one_row_per_grid_time(fills, whole_homes).dropna("all", subset=MEASURES)
 
 
 def _interpolated(measure: str) -> str:
+    value, earlier = f"double({measure})", f"double(earlier_{measure})"
     return f"""CASE
-        WHEN back = 0 THEN {measure}
-        WHEN back < reach_{measure} THEN {measure} + (earlier_{measure} - {measure}) * back / reach_{measure}
+        WHEN back = 0 THEN {value}
+        WHEN back < reach_{measure} THEN {value} + ({earlier} - {value}) * back / reach_{measure}
     END"""
 
 
+def _one_row_per_grid_time(fills: DataFrame, whole_homes: bool) -> DataFrame:
+    """Put together the measures that different points fill in for the same time."""
+    if not whole_homes:
+        values = exprs(*(f"max({measure}) AS {measure}" for measure in MEASURES))
+        return fills.groupBy("home_id", "grid_ts").agg(*values)
+    # Unlike an aggregation, a window leaves its rows sorted.
+    same_time = "OVER (PARTITION BY home_id, grid_ts ORDER BY grid_ts)"
+    values = {measure: f"max({measure}) {same_time}" for measure in MEASURES}
+    merged = with_columns(fills.repartition("home_id"), **values, fill_no=f"row_number() {same_time}")
+    return merged.where("fill_no = 1").drop("fill_no")
+
+
 @job
 def sensor_resample_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every home on a quarter-hour grid, filling gaps of up to six hours by interpolation."""
     return resampled(read_readings(spark, data_dir))
 
 
-def smoothed(readings: DataFrame, radius: int = 30 * MINUTE) -> DataFrame:
-    """Timed readings with each measure averaged over the home's readings up to `radius` microseconds away."""
-    return centred_means(timed(readings, MEASURES), "home_id", "ts", "reading_id", MEASURES, radius)
+def smoothed(readings: DataFrame, radius: int = 30 * MINUTE, whole_homes: bool = False) -> DataFrame:
+    """Timed readings with each measure averaged over the home's readings up to `radius` microseconds away.
+
+    `whole_homes` keeps each home in one task. That suits a grid, but not raw readings, of which a home may have many.
+    """
+    rows = timed(readings, MEASURES)
+    return centred_means(rows, "home_id", "ts", "reading_id", MEASURES, radius, whole_keys=whole_homes)
 
 
 @job

@@ -64,10 +64,14 @@ def write_files(files: DataFrame, root: str, replace: bool = True) -> int:
     return written.agg(F.sum("files")).first()[0] or 0
 
 
-def write_joined(pieces: DataFrame, root: str, head: str, separator: str, tail: str) -> None:
+def write_joined(pieces: DataFrame, root: str, head: str, separator: str, tail: str, by: str = "path") -> DataFrame:
     """Store for each `path` its text `piece`s, in order of `place`, as one file that appears whole or not at all.
 
     A file is streamed from Spark's sort and never held in memory. A null piece only makes sure that its file exists.
+    The result has the `path` of each file written.
+
+    Pieces are gathered `by` a column that maps one to one to `path`. If they already lie partitioned by it and sorted
+    by it and `place`, Spark neither shuffles nor sorts them again.
     """
     folder = Folder(pieces.sparkSession, root)
     folder.create()
@@ -80,10 +84,10 @@ def write_joined(pieces: DataFrame, root: str, head: str, separator: str, tail:
             texts = (piece for _, piece in group if piece is not None)
             body = (separator * (number > 0) + piece for number, piece in enumerate(texts))
             put_file(filesystem, inside(base, path), map(str.encode, chain([head], body, [tail])))
-        yield from ()
+            yield pa.record_batch({"path": [path]})
 
-    in_order = pieces.repartition("path").sortWithinPartitions("path", "place").select("path", "piece")
-    in_order.mapInArrow(write, "files BIGINT").collect()
+    in_order = pieces.repartition(by).sortWithinPartitions(by, "place").select("path", "piece")
+    return materialize(in_order.mapInArrow(write, "path STRING"))
 
 
 def read_files(manifest: DataFrame, root: str) -> DataFrame:

@@ -28,7 +28,7 @@ from gaugeworks.sources.topics import from_kafka_records, open_topic, to_kafka_r
 from gaugeworks.sources.versioned import stored_table
 from gaugeworks.workspace import Workspace
 from tests.awkward import TEXTS
-from tests.support import assert_matches_sql, at, tuples
+from tests.support import INF, NAN, assert_matches_sql, at, tuples
 
 
 def message(offset, value, partition_id=0):
@@ -157,6 +157,19 @@ def test_exported_history_is_replaced_by_a_rerun_and_feeds_the_main_job(spark, d
     assert tuples(spark.read.parquet(output), "home_id", "readings", "avg_temp_salon") == [(1, 1, 2**-20)]
 
 
+def test_exported_history_merges_uneven_gaps_and_skips_what_is_empty(spark, data, tmp_path):
+    # Made up for the test: two measures with different gaps, broken values, repeated rows and homes without content.
+    values = [(1.1, 400), (None, 410), (NAN, None), (-0.0, INF), (7.3, 470), (2.9, 300)]
+    uneven = [reading(i, 1000 * i - 2000, 0, value) | {"air_salon": air} for i, (value, air) in enumerate(values)]
+    erased, after_a_long_gap = reading(6, 3000, 1, None), reading(7, 90_000, 0, 5)
+    empty_homes = [reading(8, 0, 0, None) | {"home_id": 2}, reading(9, 0, 0, 20) | {"home_id": 3, "ts": None}]
+    data.add("sensor_readings", [*uneven, *uneven, erased, after_a_long_gap, *empty_homes])
+    records = sensor_history_to_csv(spark, data.path, csv_folder=str(tmp_path / "csv"))
+    assert_matches_sql(sensor_history_to_csv, records, data.path)
+    assert tuples(records, "ts") == [(at(seconds),) for seconds in (-1800, -900, 0, 900, 1800, 90_000)]
+    assert [file.name for file in (tmp_path / "csv").rglob("*.csv")] == ["1_history.csv"]
+
+
 def test_offsets_grow_across_publications_and_keys_keep_their_partition(spark, topic):
     messages = spark.range(30).selectExpr("id AS home_id", "string(id % 5) AS msg_key", "'{}' AS msg_value")
     assert [topic.publish(rows) for rows in (messages, messages.limit(0), messages)] == [30, 0, 30]

@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from gaugeworks.registry import all_jobs
+from tests.support import at
 
 JOBS = all_jobs()
 
@@ -18,6 +20,28 @@ def plan_of(spark, sample_data, capsys):
     return plan_of
 
 
+@pytest.fixture
+def stored_plans(monkeypatch, capsys):
+    """The plans of all that is stored as Parquet during the test, intermediate results included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, *args, **options):
+        writer._df.explain()
+        plans.append(capsys.readouterr().out)
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return plans
+
+
+def count_of(operator, plans):
+    return [len(re.findall(rf"\b{operator} ", plan)) for plan in plans]
+
+
+def few_readings():
+    return [{"reading_id": i, "home_id": 1, "ts": at(600 * i), "landed_at": at(0), "air_salon": i} for i in range(5)]
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -50,3 +74,11 @@ def test_humidity_changes_take_one_shuffle(plan_of):
 def test_metric_and_time_filters_reach_the_scan(plan_of, name):
     (filters,) = re.findall("PushedFilters: (.*)", plan_of(name))
     assert "EqualTo(metric," in filters and "GreaterThan(ts," in filters
+
+
+def test_a_grid_is_completed_smoothed_and_written_in_one_shuffle_and_sort(spark, data, stored_plans):
+    data.add("sensor_readings", few_readings())
+    JOBS["sensor_history_to_csv"](spark, data.path)
+    # First the readings are corrected. Then they are dealt out once to be interpolated, and once by home.
+    assert count_of("Exchange", stored_plans) == [1, 2]
+    assert "MapInArrow" in stored_plans[-1] and count_of("Sort", stored_plans)[-1] == 2

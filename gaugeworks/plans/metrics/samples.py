metric_staleness_markers: sort short ids instead of labels

Symptom: On large tables, the tasks that pack samples into minutes spill to disk.
Evidence: Packing sorts every sample of a task with its five text labels twice over and a value that plays no part; on 5 million samples, too few to spill, that stage wrote 98 of the 169 MB shuffled and an executor peaked at 2003 MB.
Fix: Tasks hold only a host id, a series id and the time; scrape times come straight from the scan and only the markers get their labels back. Should two ids collide, the labels are used as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 764 -> 511 s, shuffle 2.61 -> 1.65 GB, spill 1.01 -> 0.00 GB, read 0.97 -> 0.44 GB, longest task 23 -> 9 s, peak JVM execution memory of a task 201 -> 185 MB; at 6 GB of input CPU 2754 -> 1480 s, shuffle 18.06 -> 10.31 GB, spill 6.85 -> 0.00 GB, read 11.90 -> 3.44 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 805 -> 206 MB; with hot keys, at 1 GB of input CPU 716 -> 509 s, shuffle 2.61 -> 1.65 GB, spill 1.01 -> 0.00 GB, read 0.97 -> 0.44 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 201 -> 185 MB.

@@ -71,18 +71,21 @@ def usage_samples(samples: DataFrame, *metrics: str) -> DataFrame:
     return finite_samples(named(samples.where(samples["metric"].isin(*metrics))))
 
 
-def by_minute(samples: DataFrame, ends_inclusive: bool = False, labels: Sequence[str] = SERIES) -> DataFrame:
+def by_minute(
+    samples: DataFrame, ends_inclusive: bool = False, labels: Sequence[str] = SERIES, times_only: bool = False
+) -> DataFrame:
     """One row per series and `minute` with its distinct samples as `points`, sorted structs of `at` and `value`.
 
     Packing happens before the shuffle, so repeated rows vanish there and the long labels travel once
     a minute instead of once a sample. `at` is in microseconds. A sample on the stroke of a minute
     opens that minute, or with `ends_inclusive` closes the one before. With fewer `labels`, series
-    share a row and the labels left out move into the points.
+    share a row and the labels left out move into the points. With `times_only` a point holds nothing
+    but `at`, and any columns may serve as `labels`.
     """
     minute = f"{ceil_div('at', MINUTE)} - 1" if ends_inclusive else floor_div("at", MINUTE)
-    point = ", ".join(("at", "value", *(label for label in SERIES if label not in labels)))
+    point = "at" if times_only else ", ".join(("at", "value", *(label for label in SERIES if label not in labels)))
     return (
-        samples.selectExpr(*SERIES, f"{to_micros('ts')} AS at", "sample_value AS value")
+        with_columns(samples, at=to_micros("ts"), value="sample_value")
         .groupBy(*exprs(f"{minute} AS minute"), *labels)
         .agg(*exprs(f"sort_array(collect_set(struct({point}))) AS points"))
     )

@@ -1,15 +1,23 @@
 """The moments at which series go stale, so that a stopped container need not linger for a whole lookback."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks.functions import exprs, with_columns
-from gaugeworks.functions.times import SECOND, from_micros
+from gaugeworks.functions.times import MINUTE, SECOND, from_micros, period_number, to_micros
 from gaugeworks.operators.joins import lookup_join
 from gaugeworks.operators.ordered import with_previous
 from gaugeworks.plans.metrics.samples import SERIES, by_minute, read_samples
 from gaugeworks.registry import job
 from gaugeworks.workspace import materialize
 
+# Short stand-ins for the labels. The hash skips nulls, so it is also told which labels are null.
+_IDS = {
+    "host_id": "nvl2(host, xxhash64(host), NULL)",
+    "series_id": f"xxhash64({', '.join(f'{label}, {label} IS NULL' for label in SERIES)})",
+}
+
 
 def staleness_markers(samples: DataFrame, interval: int = 5 * SECOND) -> DataFrame:
     """One row per sample after which its series went stale, with the `cause` and when the series came back.
@@ -17,23 +25,37 @@ def staleness_markers(samples: DataFrame, interval: int = 5 * SECOND) -> DataFra
     It is a 'missed_scrape' if the host's next scrape, or without one the end of the table, is one and a half intervals
     or more away. It has 'vanished' if that scrape came in time without the series. Values play no part.
     """
-    minutes = by_minute(samples).selectExpr(*SERIES, "minute", "points.at AS times", "points[0].at AS opens")
-    minutes = materialize(minutes)
-    scrapes = materialize(minutes.selectExpr("host", "minute", "explode(times) AS at").distinct())
+    # To pack minutes, Spark sorts all samples of a task, and labels are most of their bytes. So the work is done on
+    # ids, unless two series or hosts share one, and only the markers get their labels back.
+    labels = materialize(with_columns(samples.select(*SERIES).distinct(), **_IDS))
+    ids_are_unique = "count(DISTINCT series_id) = count(*) AND count(DISTINCT host_id) = count(DISTINCT host)"
+    if not labels.selectExpr(ids_are_unique).first()[0]:
+        return _markers(samples, SERIES, "host", interval)
+    # The markers are stored first, so that the tasks that sort the minutes need not hold the labels as well.
+    markers = materialize(_markers(with_columns(samples, **_IDS), list(_IDS), "host_id", interval))
+    return labels.join(markers, list(_IDS)).drop(*_IDS)
+
+
+def _markers(samples: DataFrame, series: Sequence[str], host: str, interval: int) -> DataFrame:
+    """The markers of the series that the columns `series` tell apart. `host` is one of these columns."""
+    minutes = by_minute(samples, labels=series, times_only=True)
+    minutes = materialize(minutes.selectExpr(*series, "minute", "points.at AS times", "points[0].at AS opens"))
+    scrapes = samples.select(host, "ts").distinct()
+    scrapes = materialize(with_columns(scrapes, minute=period_number("ts", MINUTE), at=to_micros("ts")).drop("ts"))
     table_end = scrapes.selectExpr("nvl(max(at), 0)").first()[0]
     # In descending order, the previous row is the next in time.
     next_scrapes = materialize(
-        with_previous(scrapes, ["host"], ["-at"], ["at"])
-        .groupBy("host", "minute")
+        with_previous(scrapes, [host], ["-at"], ["at"])
+        .groupBy(host, "minute")
         .agg(*exprs("map_from_entries(collect_list(struct(at, previous_at))) AS scrape_after"))
     )
-    linked = with_previous(minutes, SERIES, ["-minute"], ["opens"])
-    linked = lookup_join(linked, next_scrapes, ["host", "minute"], "cgroup")
+    linked = with_previous(minutes, series, ["-minute"], ["opens"])
+    linked = lookup_join(linked, next_scrapes, [host, "minute"], f"struct({', '.join(series)})")
     points = linked.selectExpr("*", "posexplode(times) AS (i, at)")
     points = with_columns(points, next_scrape="scrape_after[at]", returns_at="nvl(get(times, i + 1), previous_opens)")
     points = with_columns(points, is_missed=f"nvl(next_scrape, {table_end}L) - at >= {interval * 3 // 2}")
     return points.where("is_missed OR NOT returns_at <=> next_scrape").selectExpr(
-        *SERIES,
+        *series,
         f"{from_micros('at')} AS last_ts",
         f"{from_micros(f'if(is_missed, at + {interval}, next_scrape)')} AS stale_ts",
         "if(is_missed, 'missed_scrape', 'vanished') AS cause",

@@ -5,13 +5,14 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from gaugeworks.plans.metrics import staleness
 from gaugeworks.plans.metrics.downsampling import metric_downsample
 from gaugeworks.plans.metrics.lookback import Grid
 from gaugeworks.plans.metrics.samples import CPU_METRIC, MEMORY_METRIC
 from gaugeworks.plans.metrics.serving import cpu_range_export, metric_range_export, metric_requests_serve
 from gaugeworks.plans.metrics.usage import cpu_usage_instant, cpu_usage_range, memory_usage_instant, memory_usage_range
 from tests.awkward import awkward_tables
-from tests.support import DataFolder, assert_same_rows, at, tuples
+from tests.support import NAN, DataFolder, assert_same_rows, at, tuples
 
 
 def samples(name, cgroup, values, metrics=(CPU_METRIC, MEMORY_METRIC)):
@@ -90,3 +91,23 @@ def test_downsampling_again_replaces_periods_and_keeps_expired_ones(spark, data,
     later.add("metric_samples", samples("web", "a", {300: 2, 599: 4}, [MEMORY_METRIC]))
     summaries = metric_downsample(spark, later.path, workspace)
     assert tuples(summaries, "period_start", "samples", "mean_value") == [(at(0), 1, 1), (at(300), 2, 3)]
+
+
+@pytest.mark.parametrize("colliding", [None, "series_id", "host_id"])
+def test_staleness_tells_series_and_hosts_apart_exactly(spark, data, monkeypatch, colliding):
+    def series(host, name, cpu, *seconds):
+        labels = {"container_name": name, "metric": "x", "host": host, "cgroup": "x", "cpu": cpu}
+        return [labels | {"ts": at(second), "sample_value": NAN} for second in seconds]
+
+    if colliding:
+        monkeypatch.setitem(staleness._IDS, colliding, "0L")
+    # Made up for the test: labels that differ only in where a null stands, repeats, and a row without a host.
+    data.add("metric_samples", series("x", "x", None, 50, 55, 60, 80) * 2 + series("x", None, "x", 50, 60))
+    data.add("metric_samples", series("x", "", "x", 55) + series("y", "x", None, 52) + series(None, "x", None, 0))
+    assert tuples(staleness.metric_staleness_markers(spark, data.path).drop("metric", "cgroup")) == [
+        ("", "x", "x", at(55), at(60), "vanished", None),
+        ("x", "x", None, at(60), at(65), "missed_scrape", at(80)),
+        ("x", "y", None, at(52), at(57), "missed_scrape", None),
+        (None, "x", "x", at(50), at(55), "vanished", at(60)),
+        (None, "x", "x", at(60), at(65), "missed_scrape", None),
+    ]

@@ -82,3 +82,10 @@ def test_a_grid_is_completed_smoothed_and_written_in_one_shuffle_and_sort(spark,
     # First the readings are corrected. Then they are dealt out once to be interpolated, and once by home.
     assert count_of("Exchange", stored_plans) == [1, 2]
     assert "MapInArrow" in stored_plans[-1] and count_of("Sort", stored_plans)[-1] == 2
+
+
+def test_staleness_packs_samples_without_their_labels_or_values(spark, data, stored_plans):
+    data.add("metric_samples", [{"metric": "up", "host": "a", "cgroup": "b", "ts": at(0), "sample_value": 1}])
+    JOBS["metric_staleness_markers"](spark, data.path)
+    packing = re.findall("ObjectHashAggregate.*collect_set.*", "".join(stored_plans))
+    assert packing and not re.findall("container_name|metric|host#|cgroup|cpu|value", "".join(packing))

sensor_readings_upsert: write rows where they are merged

Symptom: Merging 69 MB of readings and messages wrote and read 539 MB of shuffle.
Evidence: The first load and the merge each shuffled all rows by home and time, and then again by day only to write them (115 and 126 MB).
Fix: Rows are dealt out once in even ranges of time, and the same tasks pick the winners and write their days; a first load with very many readings of one home and time still thins them out before the shuffle.
Effect: at 1 GB of input CPU 670 -> 682 s, shuffle 5.49 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 2.57 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 336 -> 235 MB; at 6 GB of input CPU 2578 -> 2200 s, shuffle 33.42 -> 16.80 GB, spill 0.00 -> 0.00 GB, read 10.20 -> 15.52 GB, longest task 31 -> 29 s, peak JVM execution memory of a task 638 -> 201 MB; with hot keys, at 1 GB of input CPU 660 -> 767 s, shuffle 5.02 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 2.48 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 336 -> 235 MB.

@@ -35,13 +35,18 @@ def skew_checked_join(
 
     For rows that are cheap to scan and whose keys are nearly all rare, where salting would double the shuffle.
     """
-    share = min(1.0, _SAMPLED_PER_HOT_KEY / HOT_KEY_ROWS)
-    sampled = rows.sample(share, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
-    if sampled.where(F.col("_rows") >= share * HOT_KEY_ROWS).isEmpty():
+    if not has_hot_key(rows, keys, HOT_KEY_ROWS):
         return rows.join(lookup, list(keys), how)
     return salted_join(rows, lookup, keys, spread_by, how)
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str], key_rows: int) -> bool:
+    """Whether a sample shows a key with about `key_rows` rows or more."""
+    share = min(1.0, _SAMPLED_PER_HOT_KEY / key_rows)
+    sampled = rows.sample(share, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
+    return not sampled.where(F.col("_rows") >= share * key_rows).isEmpty()
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:

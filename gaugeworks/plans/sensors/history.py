@@ -1,5 +1,6 @@
 """The sensor history: keeping stored tables current without rebuilding them, and replaying it."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,17 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugeworks.functions import exprs, with_columns
 from gaugeworks.functions.numbers import plain_decimal
 from gaugeworks.functions.times import EPOCH, from_micros, in_micros, time_literal
+from gaugeworks.operators.joins import has_hot_key
 from gaugeworks.plans.sensors.messages import as_messages, placed_readings, sensor_messages
 from gaugeworks.plans.sensors.readings import cleaned, read_readings, timed
 from gaugeworks.registry import job
 from gaugeworks.schemas import MEASURE_COLUMNS, MEASURES, ROOMS, SENSOR_TOPIC, TEMPERATURES
 from gaugeworks.sources.inputs import read_for_parsing
 from gaugeworks.sources.topics import open_topic
-from gaugeworks.sources.versioned import VersionedTable
+from gaugeworks.sources.versioned import RangedTable, VersionedTable
 from gaugeworks.workspace import Workspace, materialize
 
 FIRST_REPORT_TIME = datetime(2025, 3, 26, 12)
 
+# So many readings of one home and time, as from a stuck clock, are too many to send to one task.
+HOT_TIME_READINGS = 100_000
+
+_TIME_AND_HOME = ("ts", "home_id")
+
 
 class CurrentReadings:
     """A stored table with one row per home and time, split by day.
@@ -28,11 +35,18 @@ class CurrentReadings:
 
     def __init__(self, workspace: Workspace):
         columns = f"home_id BIGINT, ts TIMESTAMP_NTZ, {MEASURE_COLUMNS}, merge_action STRING"
-        self.table = VersionedTable(workspace, "current_readings", columns, partition_by="date(ts)")
+        self.table = RangedTable(workspace, "current_readings", columns, partition_by="date(ts)")
 
     def start_from(self, readings: DataFrame) -> None:
         """Fill the table, the first time only, with the last reading to land for each home and time."""
-        latest = last_per_time(timed(readings, MEASURES, also=["landed_at"]), "landed_at, reading_id")
+        if self.table.has_reached(0):
+            return
+        history, order = timed(readings, MEASURES, also=["landed_at"]), "landed_at, reading_id"
+        if has_hot_key(history, _TIME_AND_HOME, HOT_TIME_READINGS):
+            # Here each task thins out its own readings first, at the price of a second shuffle for the write.
+            latest = last_per_time(history, order)
+        else:
+            latest = last_per_time(self.table.dealt_out(history, _TIME_AND_HOME), order, within=["_part"])
         self.table.append(with_columns(latest, merge_action="'kept'"), step=0)
 
     def merge(self, messages: DataFrame) -> None:
@@ -40,16 +54,19 @@ class CurrentReadings:
         sent = placed_readings(sensor_messages(messages))
         source = materialize(last_per_time(sent, "appended_at, partition_id, msg_offset"))
         target = self.table.read_partitions_of(source)
-        values = (f"nvl2(source.ts, source.{measure}, target.{measure}) AS {measure}" for measure in MEASURES)
-        action = "nvl2(source.ts, nvl2(target.ts, 'updated', 'inserted'), merge_action) AS merge_action"
-        matched = target.alias("target").join(source.alias("source"), ["home_id", "ts"], "full")
-        self.table.replace_partitions(matched.selectExpr("home_id", "ts", *values, action))
+        # A home and time has at most two rows: the source's, which has no action yet, and then the target's.
+        both = self.table.dealt_out(target.unionByName(source, allowMissingColumns=True), _TIME_AND_HOME)
+        pair = "OVER (PARTITION BY _part, home_id, ts ORDER BY merge_action NULLS FIRST)"
+        action = f"nvl(merge_action, nvl2(lead(merge_action) {pair}, 'updated', 'inserted'))"
+        matched = with_columns(both, merge_action=action, is_replaced=f"lag(ts) {pair} IS NOT NULL")
+        self.table.replace_partitions(matched.where("NOT is_replaced"))
 
 
-def last_per_time(readings: DataFrame, order: str) -> DataFrame:
-    """For each home and time, the measures of the reading that comes last in `order`."""
+def last_per_time(readings: DataFrame, order: str, within: Sequence[str] = ()) -> DataFrame:
+    """For each home and time `within` any further keys, the measures of the reading that comes last in `order`."""
+    keys = [*within, "home_id", "ts"]
     winner = f"max_by(struct({', '.join(MEASURES)}), struct({order})) AS winner"
-    return readings.groupBy("home_id", "ts").agg(*exprs(winner)).select("home_id", "ts", "winner.*")
+    return readings.groupBy(*keys).agg(*exprs(winner)).select(*keys, "winner.*")
 
 
 @job

@@ -199,6 +199,34 @@ class VersionedTable:
         return {name.removeprefix("part="): f"{folder}/{name}" for name in Folder(self._spark, path).names()}
 
 
+class RangedTable(VersionedTable):
+    """A partitioned table whose changes can be worked out in the very tasks that write them."""
+
+    def dealt_out(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """`rows` in even ranges of the columns `order`, which the partitions follow, with their partition as `_part`.
+
+        Rows that still have that column when they are stored are written where they lie. Grouping them by
+        `_part` and `order` on the way therefore shares one shuffle and one sort with the write.
+        """
+        return with_columns(rows.repartitionByRange(*order), _part=self._empty.partition_by)
+
+    def _own(self, rows: DataFrame) -> DataFrame:
+        if "_part" not in rows.columns:
+            return super()._own(rows)
+        schema = StructType([*self._schema, rows.schema["_part"]])
+        return rows.select(*schema.names).to(schema)
+
+    def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
+        if "_part" not in rows.columns:
+            return super()._write(rows, folder)
+        path = f"{self._folder}/{folder}"
+        rows.withColumnRenamed("_part", "part").write.parquet(path, partitionBy="part", compression="snappy")
+        return {
+            name.removeprefix("part=").replace("__HIVE_DEFAULT_PARTITION__", "null"): f"{folder}/{name}"
+            for name in Folder(self._spark, path).names()
+        }
+
+
 def store_table(rows: DataFrame, workspace: Workspace, name: str) -> DataFrame:
     """Make `rows` the whole content of a table in the workspace and return them as stored."""
     table = VersionedTable(workspace, name, rows.schema.toDDL())

@@ -28,7 +28,7 @@ from gaugeworks.sources.topics import from_kafka_records, open_topic, to_kafka_r
 from gaugeworks.sources.versioned import stored_table
 from gaugeworks.workspace import Workspace
 from tests.awkward import TEXTS
-from tests.support import INF, NAN, assert_matches_sql, at, tuples
+from tests.support import INF, NAN, DataFolder, assert_matches_sql, at, tuples
 
 
 def message(offset, value, partition_id=0):
@@ -216,6 +216,34 @@ def test_merging_the_same_messages_again_leaves_the_measures(spark, data, worksp
         assert tuples(merged, "temperature_salon", "air_salon") == [(10, None), (None, 5), (None, 5)]
 
 
+def test_a_merge_matches_by_home_and_time_and_leaves_the_other_actions(spark, data, workspace, tmp_path):
+    def sent(offset, seconds, temperature):
+        return message(offset, json.dumps({"timestamp": str(at(seconds)), "temperature_salon": temperature}))
+
+    def merged(folder):
+        rows = sensor_readings_upsert(spark, folder.path, workspace)
+        return tuples(rows, "home_id", "ts", "temperature_salon", "merge_action")
+
+    # Made up for the test: corrections, repeats, a broken value, and rows without a home, a time or a text.
+    readings = [reading(2, 0, 0, 9), reading(1, 0, 1, 10), reading(3, 60, 0, 11), reading(4, 90_000, 0, NAN)]
+    unplaced = [reading(5, 60, 0, 12) | {"home_id": None}, reading(6, 0, 0, 13) | {"ts": None}]
+    messages = [sent(0, 60, 20), sent(1, 60, None), sent(2, 120, 21), sent(3, -90_000, 22), message(4, None)]
+    data.add("sensor_readings", readings * 2 + unplaced)
+    data.add("topic_messages", [*messages, *messages, sent(5, 60, 23) | {"home_id": None}])
+    expected = [
+        (1, at(-90_000), 22, "inserted"),
+        (1, at(0), 10, "kept"),
+        (1, at(60), None, "updated"),
+        (1, at(120), 21, "inserted"),
+        (1, at(90_000), None, "kept"),
+        (None, at(60), 12, "kept"),
+    ]
+    assert merged(data) == expected
+    later = DataFolder(tmp_path / "later")
+    later.add("topic_messages", [sent(6, 0, 24)])
+    assert merged(later) == [expected[0], (1, at(0), 24, "updated"), *expected[2:]]
+
+
 def test_a_refresh_rewrites_only_touched_dates_and_counts_nothing_twice(spark, data, workspace):
     data.add("sensor_readings", [reading(1, 0, 0, 10), reading(2, 90_000, 5, 30), reading(3, 60, 10, 20)])
     readings, report = read_readings(spark, data.path), DailyTemperatureReport(workspace)

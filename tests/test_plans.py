@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from gaugeworks.plans.sensors import history
 from gaugeworks.registry import all_jobs
 from tests.support import at
 
@@ -26,7 +27,9 @@ def stored_plans(monkeypatch, capsys):
     plans, write = [], DataFrameWriter.parquet
 
     def explain_and_write(writer, *args, **options):
-        writer._df.explain()
+        # A partitioned write sorts its rows, unless they are in order already.
+        rows = writer._df.sortWithinPartitions(options["partitionBy"]) if "partitionBy" in options else writer._df
+        rows.explain()
         plans.append(capsys.readouterr().out)
         write(writer, *args, **options)
 
@@ -89,3 +92,19 @@ def test_staleness_packs_samples_without_their_labels_or_values(spark, data, sto
     JOBS["metric_staleness_markers"](spark, data.path)
     packing = re.findall("ObjectHashAggregate.*collect_set.*", "".join(stored_plans))
     assert packing and not re.findall("container_name|metric|host#|cgroup|cpu|value", "".join(packing))
+
+
+def test_readings_are_stored_and_merged_in_one_shuffle_and_sort_each(spark, data, stored_plans):
+    place = {"topic": "sensores", "partition_id": 0, "msg_offset": 0, "appended_at": at(0)}
+    data.add("sensor_readings", few_readings())
+    data.add("topic_messages", [place | {"home_id": 1, "msg_value": f'{{"timestamp": "{at(0)}"}}'}])
+    JOBS["sensor_readings_upsert"](spark, data.path)
+    stored, _, merged = stored_plans
+    assert count_of("Exchange", [stored, merged]) == count_of("Sort", [stored, merged]) == [1, 1]
+
+
+def test_readings_of_a_stuck_clock_are_thinned_out_before_any_shuffle(spark, data, stored_plans, monkeypatch):
+    monkeypatch.setattr(history, "HOT_TIME_READINGS", 5)
+    data.add("sensor_readings", [reading | {"ts": at(0)} for reading in few_readings()])
+    assert [row.air_salon for row in JOBS["sensor_readings_upsert"](spark, data.path).collect()] == [4]
+    assert "partial_max_by" in stored_plans[0].rpartition("Exchange")[2]

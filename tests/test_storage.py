@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 
 from gaugeworks.sources import versioned
 from gaugeworks.sources.folders import Folder
-from gaugeworks.sources.versioned import VersionedTable, stored_table
+from gaugeworks.sources.versioned import RangedTable, VersionedTable, stored_table
 from gaugeworks.workspace import Workspace, materialize, short_lived_results
 from tests.support import tuples
 
@@ -91,3 +91,12 @@ def test_short_lived_results_go_when_their_block_ends(spark):
 def test_only_a_folder_made_as_temporary_can_be_removed(spark, tmp_path):
     with pytest.raises(PermissionError):
         Folder(spark, str(tmp_path)).remove_temporary()
+
+
+def test_rows_that_are_dealt_out_replace_their_own_partitions(spark, workspace):
+    table = RangedTable(workspace, "things", COLUMNS, partition_by="day")
+    table.append(spark.createDataFrame([(1, 1, "old"), (2, 2, "old"), (3, None, "old")], COLUMNS))
+    new = spark.createDataFrame([(4, 1, "new"), (5, None, "new")], COLUMNS)
+    table.replace_partitions(table.dealt_out(new, ["day", "key"]))
+    assert tuples(table.read()) == [(2, 2, "old"), *tuples(new)]
+    assert tuples(table.read_partitions_of(new)) == tuples(new)
